@@ -124,10 +124,11 @@ def value_accounts(tables: InputTables, names: Sequence[str] = ACCOUNT_TABLES, r
     )
 
 
-def to_master(valued: DataFrame) -> DataFrame:
+def to_master(valued: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The published form of valued accounts, in which deposits count as long-term funding."""
     published = valued.withColumn("liquidity_bucket", by_product(col("liquidity_bucket"), "Long"))
-    return published.select([name for name in MASTER_COLUMNS if name in valued.columns])
+    present = set(valued.columns)
+    return published.selectExpr([name for name in (*MASTER_COLUMNS, *also) if name in present])
 
 
 def _staging(tables: InputTables, names: Sequence[str]) -> DataFrame:

@@ -94,6 +94,6 @@ def account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     events = states.join(F.broadcast(calendar), RUN).withColumn("changed", changed).select(
         source_table().alias("table_name"), "account_id", F.inline(F.array(arrival, departure))
     )
-    return events.where(col("change").isNotNull()).select(
+    return events.where(col("previous_run").isNotNull()).select(
         "table_name", RUN, "account_id", "previous_run", "change", "changed_fields"
     )
