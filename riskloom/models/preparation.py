@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -18,46 +17,41 @@ from riskloom.operators.skew import splittable_join
 from riskloom.plans import formulas
 from riskloom.session import concurrently
 from riskloom.sources.schemas import KEY
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import checkpoint, materialize
 from riskloom.sources.tables import InputTables
 
 # Below every real value, so that a tree can give the missing ones a branch of their own.
 _MISSING = "-1e30D"
 
 
-def _encoder(train: DataFrame, features: Sequence[str], number: str) -> tuple[list, list[str]]:
-    """Stages that replace each feature by a double: text by its code, a number by the SQL template ``number``.
+def _vector(values: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features")
 
-    Null and unseen text share the code after the last. Also returns which features are text.
+
+def tree_examples(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and a vector ``features`` with one slot per feature, stored for the passes of fitting.
+
+    Trees need no scaling, and can split categories in any fixed order. A category's hash is such an order,
+    so nothing has to be fitted, and unseen values are no special case.
     """
-    types = dict(train.dtypes)
+    types = dict(rows.dtypes)
+    slots = [
+        f"double(hash({name}))" if types[name] == "string" else f"if(abs(double({name})) < 1e30D, double({name}), {_MISSING})"
+        for name in features
+    ]
+    return checkpoint(rows.select(*keep, _vector(slots)))
+
+
+def network_examples(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like ``tree_examples``, with amounts on a signed log scale, and a slot for each category of the 'train' rows."""
+    types = dict(rows.dtypes)
     texts = [name for name in features if types[name] == "string"]
-    indexer = StringIndexer(
-        inputCols=texts, outputCols=[f"{name}_code" for name in texts], handleInvalid="keep", stringOrderType="alphabetAsc"
-    )
-    # Arithmetic also drops the indexer's metadata, which would tie the number of tree bins to the categories.
-    inputs = [f"{name}_code + 0" if name in texts else number.format(f"nanvl(double({name}), NULL)") for name in features]
-    listed = ", ".join(f"{value} AS {name}_input" for name, value in zip(features, inputs))
-    return [*([indexer] if texts else []), SQLTransformer(statement=f"SELECT *, {listed} FROM __THIS__")], texts
-
-
-def fit_tree_inputs(train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Assembles ``features`` with one slot per column, in their order. Trees need no scaling."""
-    stages, _ = _encoder(train, features, f"coalesce({{0}}, {_MISSING})")
-    assembler = VectorAssembler(inputCols=[f"{name}_input" for name in features], outputCol="features")
-    return Pipeline(stages=[*stages, assembler]).fit(train)
-
-
-def fit_network_inputs(train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Assembles standardised ``features``: text one-hot, and amounts on a signed log scale that tames their tails."""
-    stages, texts = _encoder(train, features, "coalesce(signum({0}) * least(log1p(abs({0})), 50), 0)")
-    one_hot = [f"{name}_one_hot" for name in texts]
-    if texts:
-        stages.append(OneHotEncoder(inputCols=[f"{name}_input" for name in texts], outputCols=one_hot, handleInvalid="keep"))
-    numbers = [f"{name}_input" for name in features if name not in texts]
-    stages.append(VectorAssembler(inputCols=[*numbers, *one_hot], outputCol="unscaled"))
-    stages.append(StandardScaler(inputCol="unscaled", outputCol="features", withMean=True))
-    return Pipeline(stages=stages).fit(train)
+    categories = rows.where(is_train()).select(F.posexplode(F.array(*map(F.hash, texts)))).distinct().collect()
+    one_hot = [f"double(hash({texts[position]}) = {code})" for position, code in sorted(categories)]
+    amounts = [
+        f"coalesce(nanvl(signum({name}) * least(log1p(abs(double({name}))), 50), 0), 0)" for name in features if name not in texts
+    ]
+    return checkpoint(rows.select(*keep, _vector([*amounts, *one_hot])))
 
 
 def scale(rows: DataFrame, numbers: Sequence[str], fitted_on: DataFrame | None = None) -> DataFrame:

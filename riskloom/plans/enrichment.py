@@ -1,6 +1,6 @@
 """The snapshot formula set in full: capital, returns, stress and classes, once the side feeds are in.
 
-Where both formula sets agree, the warehouse steps are reused. The functions here state what differs.
+Where both formula sets agree, the warehouse columns are reused. The functions here state what differs.
 """
 
 from __future__ import annotations
@@ -20,10 +20,28 @@ from riskloom.sources.tables import InputTables
 DEFAULT_DAYS = 90
 CASHBACK_CONVERSION_FACTOR = 0.4
 
+_SHARED_BASICS = (
+    valuation.terms,
+    valuation.repayments,
+    valuation.collateral,
+    valuation.balances,
+    valuation.transfer_pricing,
+    valuation.credit_standing,
+)
+_SHARED_RESULTS = (
+    valuation.segments,
+    valuation.risk_weight,
+    valuation.capital,
+    valuation.stress,
+    valuation.market_shocks,
+    valuation.regulatory_loss,
+    valuation.stage_split,
+)
+
 
 def _with_terms(accounts: DataFrame) -> DataFrame:
     """Unknown dates count as today, and the vintage is the year of origination."""
-    dated = valuation.with_terms(accounts).fillna(0, ["days_since_origination", "days_since_settlement", "seasoning_months", "term"])
+    dated = accounts.fillna(0, ["days_since_origination", "days_since_settlement", "seasoning_months", "term"])
     return dated.drop("relationship_length_years").withColumns(
         {
             "vintage": formulas.origination_year(),
@@ -42,14 +60,8 @@ def _with_exposure(accounts: DataFrame) -> DataFrame:
     cashback = by_product(or_default(balance * col("cashback_pct"), 0.0), 0.0)
     return accounts.withColumns(
         {
-            "annual_rate": col("interest_rate") / 100,
-            "daily_rate": col("interest_rate") / 100 / 365,
-            "account_principal": F.abs(balance),
             "credit_limit": limit,
             "available_balance": at_least(limit - balance, 0.0),
-            "advance_amount": balance * col("advance_pct"),
-            "aggregated_monthly_balance": balance * col("day_of_month"),
-            "average_monthly_balance": balance,
             "allocated_cash_collateral": collateral,
             "interest_not_bought_to_account": balance - collateral,
             "on_balance_exposure_amt": at_least(interest + collateral - or_default("account_provision", 0.0), 0.0),
@@ -96,7 +108,7 @@ def _with_losses(accounts: DataFrame) -> DataFrame:
 
 def _with_classes(accounts: DataFrame) -> DataFrame:
     """A value outside all bands has no band, and customers are classed by business exposure and arrears."""
-    days, rate, kind = or_default("arrears_days", 0), col("interest_rate"), col("amortization_type")
+    days, rate = or_default("arrears_days", 0), col("interest_rate")
     business_exposure = col("total_business_group_exposure")
     utilisation = F.when(col("credit_limit") > 0, ratio("exposure_at_default", "credit_limit"))
     is_provided, is_uncovered = ~col("account_provision").eqNullSafe(0), col("allocated_cash_collateral") < 0
@@ -113,8 +125,6 @@ def _with_classes(accounts: DataFrame) -> DataFrame:
             "rate_bucket": F.when(rate > 0, up_to(rate, formulas.RATE_BUCKETS | {100: ">8%"}, None)),
             "ead_utilisation": utilisation,
             "utilisation_bucket": F.when(utilisation.isNotNull(), up_to(utilisation, formulas.UTILISATION_BUCKETS, ">100%")),
-            "io_flag": yes_no(kind == "InterestOnly"),
-            "bullet_flag": yes_no(kind == "Bullet"),
             "funding_source": formulas.funding_source(),
             "arrears_bucket": formulas.arrears_bucket(at_least(days, 0)),
             "dpd_flag": yes_no(days > 0),
@@ -133,23 +143,17 @@ def _with_classes(accounts: DataFrame) -> DataFrame:
 def portfolio_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run and account with its inputs and all columns of the snapshot formula set. Nothing is rounded."""
     tables = InputTables(spark, data_dir)
-    valued = valuation.apply_steps(
-        tolerant.with_relationship(tables.accounts(*FEEDS), tables.hot_customers()),
-        tolerant.with_instalments,
-        tolerant.with_credit_loss,
-        _with_terms,
-        _with_exposure,
-        valuation.with_segments,
-        valuation.with_gearing_band,
-        valuation.with_risk_weight,
-        valuation.with_transfer_pricing,
-        valuation.with_capital,
-        valuation.with_stage_split,
-        valuation.with_stress,
-        valuation.with_market_shocks,
-        valuation.with_regulatory_loss,
-        _with_losses,
-        _with_classes,
+    valued = (
+        tolerant.with_relationship(tables.accounts(*FEEDS), tables.hot_customers())
+        .transform(valuation.derive, *_SHARED_BASICS)
+        .drop("lvr", "monthly_rate", "monthly_repayment", "interest_accrued")
+        .transform(tolerant.with_instalments)
+        .transform(tolerant.with_credit_loss)
+        .transform(_with_terms)
+        .transform(_with_exposure)
+        .transform(valuation.derive, *_SHARED_RESULTS)
+        .transform(_with_losses)
+        .transform(_with_classes)
     )
     outlook = {"balance_next_month": tolerant.balance_next_month(), **tolerant.withdrawal_risk(), **tolerant.affordability()}
     enriched = valued.withColumns(formulas.capital_densities() | formulas.run_off() | outlook)

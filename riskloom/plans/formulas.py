@@ -94,10 +94,10 @@ def months_to_maturity() -> Column:
     return ((days + 15 * F.signum(days)) / 30).cast("int")
 
 
-def repayment(balance: Column, monthly_rate: Column, months: Column) -> Column:
+def repayment(balance: Column, monthly_rate: Column) -> Column:
     """The monthly instalment: an annuity, interest alone, or nothing until maturity."""
     interest = balance * monthly_rate
-    growth = F.pow(1 + monthly_rate, months)
+    growth = F.pow(1 + monthly_rate, months_to_maturity())
     kind = col("amortization_type")
     annuity = finite(ratio(interest * growth, growth - 1))
     return first_match([(kind == "P&I", annuity), (kind == "InterestOnly", finite(interest))], 0.0)

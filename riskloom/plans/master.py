@@ -10,6 +10,7 @@ from pyspark.sql.functions import col
 
 from riskloom.plans import valuation
 from riskloom.plans.formulas import by_product
+from riskloom.plans.valuation import derive
 from riskloom.sources.schemas import (
     ACCOUNT_TABLES,
     DEPOSIT_TABLES,
@@ -87,34 +88,15 @@ def staging_columns(table_name: str) -> list[str]:
 
 
 def value_accounts(tables: InputTables, names: Sequence[str] = ACCOUNT_TABLES, ranked: bool = True) -> DataFrame:
-    """Take the accounts of some account tables through every valuation step.
+    """Take the accounts of some account tables through the whole valuation.
 
     Rows are shuffled twice: by account, to meet the feeds, and by customer. Nearly all derived columns
     are added after that, so they never cross the network. Spark drops the feeds that a caller's columns
     do not need. Ranking a hot customer's accounts runs at once, so callers that need no rank turn it off.
     """
-    accounts = valuation.with_balances(tables.accounts(*FEEDS, names=names))
-    valued = valuation.apply_steps(
-        valuation.with_customer_measures(accounts, tables.hot_customers(names), ranked),
-        valuation.with_borrower_classes,
-        valuation.with_terms,
-        valuation.with_repayments,
-        valuation.with_segments,
-        valuation.with_gearing,
-        valuation.with_gearing_band,
-        valuation.with_exposure,
-        valuation.with_credit_loss,
-        valuation.with_stage_split,
-        valuation.with_transfer_pricing,
-        valuation.with_stress,
-        valuation.with_market_shocks,
-        valuation.with_regulatory_loss,
-        valuation.with_risk_weight,
-        valuation.with_capital,
-        valuation.with_returns,
-        valuation.with_reporting_classes,
-    )
-    return valued.withColumns(
+    accounts = derive(tables.accounts(*FEEDS, names=names), valuation.total_exposure)
+    measured = valuation.with_customer_measures(accounts, tables.hot_customers(names), ranked)
+    return derive(measured, *valuation.EVERYTHING).withColumns(
         {
             **{name: F.when(is_from("business_loans"), col(name)) for name in BUSINESS_LOAN_PARAMETERS},
             "monthly_deposit_frequency": by_product(None, col("monthly_deposit_frequency")),

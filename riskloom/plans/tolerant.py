@@ -43,7 +43,7 @@ def with_instalments(accounts: DataFrame, cap_business_lvr: bool = True) -> Data
     lvr = formulas.loan_to_value()
     if cap_business_lvr:
         lvr = F.when(is_from("business_loans"), at_most(lvr, formulas.HIGH_LVR)).otherwise(lvr)
-    instalment = formulas.repayment(F.abs("account_balance"), col("monthly_rate"), formulas.months_to_maturity())
+    instalment = formulas.repayment(F.abs("account_balance"), col("monthly_rate"))
     return add_missing(
         accounts,
         {"lvr": lvr, "monthly_rate": finite(F.pow(1 + col("interest_rate") / 100, 1 / 12) - 1)},

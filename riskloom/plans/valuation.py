@@ -1,16 +1,16 @@
-"""The warehouse formula set: steps that each add one family of columns to the accounts.
+"""The warehouse formula set, as families of columns that ``derive`` adds to the accounts.
 
-Loans and deposits go through the same steps in one pass, so every side feed is joined once. A missing
-input makes the result null rather than a guess. All steps but ``with_customer_measures`` work row by
-row and also run on streams. Each docstring ends with the feeds and earlier steps that the step needs.
+Loans and deposits are valued together, so every side feed is joined once. A missing input makes the
+result null rather than a guess. Families work row by row and therefore also on streams. Their
+expressions do not depend on any DataFrame, so each is built once per process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -22,7 +22,8 @@ from riskloom.plans import formulas
 from riskloom.plans.formulas import by_product
 from riskloom.sources.schemas import RUN
 
-Step = Callable[[DataFrame], DataFrame]
+Columns = Mapping[str, Column]
+Family = Callable[[], Columns]
 
 # Deposits have no collateral to derive a loss rate from. Their provision uses the base rate instead.
 DEPOSIT_LGD = 0.16
@@ -36,322 +37,338 @@ REGULATORY_LGD = {
 }
 
 
-def apply_steps(accounts: DataFrame, *steps: Step) -> DataFrame:
-    return reduce(lambda rows, step: step(rows), steps, accounts)
-
-
-def with_terms(accounts: DataFrame) -> DataFrame:
+@cache
+def terms() -> Columns:
     """Age, remaining term and liquidity class at the portfolio date. Deposits are at call."""
     today = col("date_of_portfolio")
-    term = col("term")
-    return accounts.withColumns(
-        {
-            "days_since_origination": F.datediff(today, "date_of_origination"),
-            "days_since_settlement": F.datediff(today, "date_of_settlement"),
-            "days_until_maturity": F.datediff("date_of_maturity", today),
-            "relationship_length_years": F.year(today) - F.year("date_of_origination"),
-            "day_of_month": F.dayofmonth(today),
-            "vintage": F.year(today) * 100 + F.month(today),
-            "term": by_product(formulas.months_to_maturity(), 0),
-        }
-    ).withColumns(
-        {
-            "seasoning_months": col("days_since_settlement") / 30,
-            "tenor_years": by_product(term / 12),
-            "liquidity_bucket": up_to(term, formulas.LIQUIDITY_BUCKETS, "Long"),
-            "stable_funding_flag": by_product(yes_no(term >= 12), "Y"),
-        }
-    )
+    months, settled_days = formulas.months_to_maturity(), F.datediff(today, "date_of_settlement")
+    return {
+        "days_since_origination": F.datediff(today, "date_of_origination"),
+        "days_since_settlement": settled_days,
+        "days_until_maturity": F.datediff("date_of_maturity", today),
+        "relationship_length_years": F.year(today) - F.year("date_of_origination"),
+        "day_of_month": F.dayofmonth(today),
+        "vintage": F.year(today) * 100 + F.month(today),
+        "term": by_product(months, 0),
+        "seasoning_months": settled_days / 30,
+        "tenor_years": months / 12,
+        "liquidity_bucket": by_product(up_to(months, formulas.LIQUIDITY_BUCKETS, "Long"), "Short"),
+        "stable_funding_flag": by_product(yes_no(months >= 12), "Y"),
+    }
 
 
-def with_repayments(accounts: DataFrame) -> DataFrame:
-    """Nominal periodic rates and the monthly instalment of loans. Needs ``with_terms``."""
-    annual = col("interest_rate") / 100
-    kind = col("amortization_type")
-    return accounts.withColumns(
-        {
-            "annual_rate": annual,
-            "daily_rate": annual / 365,
-            "monthly_rate": annual / 12,
-            "monthly_repayment": by_product(formulas.repayment(col("account_balance"), annual / 12, col("term"))),
-            "io_flag": yes_no(kind == "InterestOnly"),
-            "bullet_flag": yes_no(kind == "Bullet"),
-            "rate_bucket": up_to(col("interest_rate"), formulas.RATE_BUCKETS, ">8%"),
-        }
-    )
+@cache
+def repayments() -> Columns:
+    """Nominal periodic rates, and the monthly instalment of loans."""
+    annual, kind = col("interest_rate") / 100, col("amortization_type")
+    return {
+        "annual_rate": annual,
+        "daily_rate": annual / 365,
+        "monthly_rate": annual / 12,
+        "monthly_repayment": by_product(formulas.repayment(col("account_balance"), annual / 12)),
+        "io_flag": yes_no(kind == "InterestOnly"),
+        "bullet_flag": yes_no(kind == "Bullet"),
+        "rate_bucket": up_to(col("interest_rate"), formulas.RATE_BUCKETS, ">8%"),
+    }
 
 
-def with_segments(accounts: DataFrame) -> DataFrame:
-    """The exposure group, portfolio segment and industry sector that an account is reported under."""
-    source, category = col("account_source"), col("collateral_category")
-    group = first_match(
-        [
-            (~col("is_loan"), "N/A"),
-            (source == "RTE", "RETL"),
-            ((source == "BBK") & (col("account_balance") > formulas.LARGE_LOAN), "CORP"),
-            (formulas.is_residential(), "RESI"),
-            (category.isin(*formulas.COMMERCIAL), "COMM"),
-        ],
-        "N/A",
-    )
-    return accounts.withColumn("exposure_group", group).withColumns(
-        {
-            "portfolio_segment": by_product(
-                translate(col("exposure_group"), formulas.PORTFOLIO_SEGMENTS, "Other"),
-                F.when(col("is_business"), "Business Deposit").otherwise("Retail Deposit"),
-            ),
-            "industry_sector": by_product(translate(category, formulas.INDUSTRY_SECTORS, "UNSEC")),
-        }
-    )
+@cache
+def collateral() -> Columns:
+    """The loan-to-value ratio, whether it calls for mortgage insurance, and the exposure group and asset class."""
+    source, category, lvr = col("account_source"), col("collateral_category"), formulas.loan_to_value()
+    residential, commercial = formulas.is_residential(), category.isin(*formulas.COMMERCIAL)
+    amortising = col("amortization_type") == "P&I"
+    groups = [
+        (source == "RTE", "RETL"),
+        ((source == "BBK") & (col("account_balance") > formulas.LARGE_LOAN), "CORP"),
+        (residential, "RESI"),
+        (commercial, "COMM"),
+    ]
+    asset_classes = [
+        (residential & amortising & (lvr <= formulas.HIGH_LVR), "Standard Residential Mortgage"),
+        (residential, "Non-standard Residential Mortgage"),
+        (commercial & amortising & (lvr <= 0.6), "Standard Commercial Property"),
+        (commercial, "Non-standard Commercial Property"),
+        (category.isin(*formulas.OTHER_SECURED), "Other Secured Exposure"),
+    ]
+    return {
+        "lvr": lvr,
+        "source_lvr": lvr,
+        "lvr_rwa": lvr * 100,
+        "lmi_flag": by_product(yes_no(lvr > formulas.HIGH_LVR)),
+        "exposure_group": by_product(first_match(groups, "N/A"), "N/A"),
+        "regulatory_asset_class": by_product(first_match(asset_classes, "Unsecured Exposure")),
+    }
 
 
-def with_gearing(accounts: DataFrame) -> DataFrame:
-    """The loan-to-value ratio, as a fraction and in percent, and whether it calls for mortgage insurance."""
-    lvr = formulas.loan_to_value()
-    return accounts.withColumns(
-        {"lvr": lvr, "source_lvr": lvr, "lvr_rwa": lvr * 100, "lmi_flag": by_product(yes_no(lvr > formulas.HIGH_LVR))}
-    )
+@cache
+def balances() -> Columns:
+    """Drawn, undrawn, advanced and secured amounts, and accrued interest. Needs the parameters feed."""
+    balance = col("account_balance")
+    accruing_since = by_product(col("date_of_settlement"), col("date_of_origination"))
+    return {
+        "account_principal": F.abs(balance),
+        "credit_limit": col("market_value"),
+        "available_balance": col("market_value") - balance,
+        "advance_amount": balance * col("advance_pct"),
+        "cashback_amount": balance * col("cashback_pct"),
+        "allocated_cash_collateral": by_product(F.abs(balance), balance) * col("collateral_pct"),
+        "interest_accrued": formulas.accrued_interest(F.datediff("date_of_portfolio", accruing_since)),
+        "aggregated_monthly_balance": balance * F.dayofmonth("date_of_portfolio"),
+        "average_monthly_balance": balance,
+    }
 
 
-def with_gearing_band(accounts: DataFrame) -> DataFrame:
-    """The five-point band of the loan-to-value ratio. Needs ``with_gearing``."""
-    return accounts.withColumn("lvr_band", by_product(up_to(col("lvr_rwa"), formulas.LVR_BANDS, ">100%")))
+@cache
+def total_exposure() -> Columns:
+    """All that an account could come to. Needs the parameters feed.
 
+    It stands alone because it is the only derived column that customer measures shuffle.
+    """
+    principal, available, advance = (balances()[name] for name in ("account_principal", "available_balance", "advance_amount"))
+    return {"total_account_exposure": by_product(available + principal + advance, principal)}
 
-def with_balances(accounts: DataFrame) -> DataFrame:
-    """The drawn, undrawn and advanced amounts, and their total. Needs the parameters feed."""
-    balance = col("account_balance")
-    principal, available, advance = F.abs(balance), col("market_value") - balance, balance * col("advance_pct")
-    return accounts.withColumns(
-        {
-            "account_principal": principal,
-            "credit_limit": col("market_value"),
-            "available_balance": available,
-            "advance_amount": advance,
-            "total_account_exposure": by_product(available + principal + advance, principal),
-        }
-    )
 
+@cache
+def transfer_pricing() -> Columns:
+    """The internal price of an account's funds. Needs the treasury feed.
+
+    ``funding_index`` is a fraction and the other rates are percents; they are combined as they stand.
+    """
+    rate, base, index = col("interest_rate"), col("base_rate"), col("funding_index")
+    transfer = base + col("addon_rate")
+    return {
+        "transfer_rate": transfer,
+        "transfer_spread": transfer - rate,
+        "basis_calculation": base - rate,
+        "irr_calculation": rate,
+        "expected_return": rate - index,
+        "liquidity_premium": F.lit(0.0),
+        "funding_cost_rate": by_product(index + col("basis_cost") + col("liquidity_rate")),
+    }
+
+
+@cache
+def credit_standing() -> Columns:
+    """Default probability and risk grade from the credit score, and the impairment stage from the arrears."""
+    return {
+        "pd": formulas.default_probability(),
+        "risk_grade": clip(F.ceil((1000.0 - col("credit_score")) / 35), 1, 20).cast("int"),
+        "stage_of_ecl": formulas.impairment_stage(),
+        "impaired_flag": yes_no(formulas.is_impaired()),
+    }
+
+
+@cache
+def borrower_classes() -> Columns:
+    """The borrower's corporate size classes. Needs ``total_exposure``, then ``with_customer_measures``."""
+    business_exposure = formulas.business_share(col("total_group_exposure"))
+    return {
+        "total_business_group_exposure": by_product(business_exposure),
+        "exposure_sub_class": by_product(formulas.corporate_class(business_exposure)),
+        "asset_class_advanced": by_product(formulas.corporate_class(col("total_customer_exposure"))),
+    }
+
+
+@cache
+def segments() -> Columns:
+    """The gearing band, portfolio segment and industry sector that an account is reported under."""
+    return {
+        "lvr_band": by_product(up_to(col("lvr_rwa"), formulas.LVR_BANDS, ">100%")),
+        "portfolio_segment": by_product(
+            translate(col("exposure_group"), formulas.PORTFOLIO_SEGMENTS, "Other"),
+            F.when(col("is_business"), "Business Deposit").otherwise("Retail Deposit"),
+        ),
+        "industry_sector": by_product(translate(col("collateral_category"), formulas.INDUSTRY_SECTORS, "UNSEC")),
+    }
 
-def with_exposure(accounts: DataFrame) -> DataFrame:
-    """Accrued interest and the exposure on and off the balance sheet. Needs ``with_balances``.
+
+@cache
+def exposure() -> Columns:
+    """The exposure on and off the balance sheet.
 
     A loan's principal is covered by its collateral, which leaves its accrued interest exposed. Without
     a collateral percentage that cover is unknown. A deposit is exposed only while it is overdrawn.
     """
     balance, principal, available = col("account_balance"), col("account_principal"), col("available_balance")
-    interest, collateral, cashback = col("interest_accrued"), col("allocated_cash_collateral"), col("cashback_amount")
-    accruing_since = by_product(col("date_of_settlement"), col("date_of_origination"))
+    interest, secured, cashback = col("interest_accrued"), col("allocated_cash_collateral"), col("cashback_amount")
     on_balance = by_product(
-        first_match([(balance <= 0, 0.0), (col("collateral_pct").isNotNull(), at_least(interest, 0.0))]),
-        at_least(interest + balance - principal * collateral - collateral, 0.0),
-    )
-    accrued = accounts.withColumns(
-        {
-            "interest_accrued": formulas.accrued_interest(F.datediff("date_of_portfolio", accruing_since)),
-            "allocated_cash_collateral": by_product(principal, balance) * col("collateral_pct"),
-            "cashback_amount": balance * col("cashback_pct"),
-            "aggregated_monthly_balance": balance * F.dayofmonth("date_of_portfolio"),
-            "average_monthly_balance": balance,
-        }
-    )
-    return accrued.withColumns(
-        {
-            "interest_not_bought_to_account": by_product(balance, interest) - collateral,
-            "on_balance_exposure_amt": on_balance,
-            "exposure_at_default": F.when(balance <= 0, 0.0).otherwise(on_balance),
-            "exposure_net_credit": by_product(at_least(interest + balance, 0.0), 0.0),
-            "off_bal_amount": by_product(available, 0.0),
-            "credit_conversion_factor": by_product(1.0, 0.0),
-            "credit_exposure_amount": by_product(available + cashback, 0.0),
-            "capital_off_balance_amount": available + cashback,
-            "credit_exposure_amount_cashback": by_product(None, principal - col("advance_amount")),
-        }
+        first_match([(balance <= 0, 0.0), (secured.isNotNull(), at_least(interest, 0.0))]),
+        at_least(interest + balance - principal * secured - secured, 0.0),
     )
+    return {
+        "interest_not_bought_to_account": by_product(balance, interest) - secured,
+        "on_balance_exposure_amt": on_balance,
+        "exposure_at_default": F.when(balance <= 0, 0.0).otherwise(on_balance),
+        "exposure_net_credit": by_product(at_least(interest + balance, 0.0), 0.0),
+        "off_bal_amount": by_product(available, 0.0),
+        "credit_conversion_factor": by_product(1.0, 0.0),
+        "credit_exposure_amount": by_product(available + cashback, 0.0),
+        "capital_off_balance_amount": available + cashback,
+        "credit_exposure_amount_cashback": by_product(None, principal - col("advance_amount")),
+    }
 
 
-def with_credit_loss(accounts: DataFrame) -> DataFrame:
-    """Default probability, loss given default, expected loss and stage. Needs ``with_gearing``, ``with_exposure``."""
+@cache
+def loss_rate() -> Columns:
+    """The share of the exposure that a default would cost."""
     lvr = col("lvr")
-    loan_lgd = formulas.loss_given_default(lvr, lvr > formulas.HIGH_LVR, ratio("arrears_amount", "market_value"))
-    loss = col("pd") * by_product(col("lgd"), DEPOSIT_PROVISION_RATE) * col("exposure_at_default")
-    return accounts.withColumns(
-        {
-            "pd": formulas.default_probability(),
-            "lgd": by_product(loan_lgd, DEPOSIT_LGD),
-            "stage_of_ecl": formulas.impairment_stage(),
-            "impaired_flag": yes_no(formulas.is_impaired()),
-        }
-    ).withColumn("expected_credit_loss", loss)
-
-
-def with_stage_split(accounts: DataFrame) -> DataFrame:
-    """Repeat the loss and its two rates in the columns of the account's stage. Needs ``with_credit_loss``."""
-    split = {
-        f"stage{stage}_{suffix}": F.when(col("stage_of_ecl") == stage, col(measure)).otherwise(0.0)
-        for suffix, measure in {"ecl": "expected_credit_loss", "pd": "pd", "lgd": "lgd"}.items()
-        for stage in (1, 2, 3)
-    }
-    return accounts.withColumns({**split, "impaired_net": split["stage3_ecl"]})
+    of_loans = formulas.loss_given_default(lvr, lvr > formulas.HIGH_LVR, ratio("arrears_amount", "market_value"))
+    return {"lgd": by_product(of_loans, DEPOSIT_LGD)}
 
 
-def with_transfer_pricing(accounts: DataFrame) -> DataFrame:
-    """The internal price of an account's funds. Needs the treasury feed.
+@cache
+def risk_weight() -> Columns:
+    """The standardised risk weight of loans. Mortgage insurance lowers that of retail loans."""
+    group = col("exposure_group")
+    weights = [((group == "RETL") & (col("lmi_flag") == "N"), 0.75), (group == "CORP", 1.0)]
+    return {"risk_weight": by_product(first_match(weights, 0.5))}
 
-    ``funding_index`` is a fraction and the other rates are percents; they are combined as they stand.
-    """
-    rate, base, index = col("interest_rate"), col("base_rate"), col("funding_index")
-    transfer = base + col("addon_rate")
-    return accounts.withColumns(
-        {
-            "transfer_rate": transfer,
-            "transfer_spread": transfer - rate,
-            "basis_calculation": base - rate,
-            "irr_calculation": rate,
-            "expected_return": rate - index,
-            "liquidity_premium": F.lit(0.0),
-            "funding_cost_rate": by_product(index + col("basis_cost") + col("liquidity_rate")),
-        }
-    )
 
+@cache
+def credit_loss() -> Columns:
+    provision_rate = by_product(col("lgd"), DEPOSIT_PROVISION_RATE)
+    return {"expected_credit_loss": col("pd") * provision_rate * col("exposure_at_default")}
 
-def with_stress(accounts: DataFrame) -> DataFrame:
-    """Credit loss under the account's own stress scores. Needs the stress feed and ``with_credit_loss``."""
+
+@cache
+def stress() -> Columns:
+    """Credit loss under the account's own stress scores. Needs the stress feed."""
     score, volatility = col("stress_score"), col("macro_volatility_index")
     stressed_pd = clip(1.5 * col("pd") + 0.05 * score + 0.05 * volatility, 0.001, 0.999)
     downturn_lgd = col("lgd") + 0.1
     gearing_add_on = F.when(col("lvr") > formulas.HIGH_LVR, 0.05).otherwise(0.0)
-    return accounts.withColumns(
-        {
-            "stress_adjusted_pd": stressed_pd,
-            "stress_adjusted_lgd": at_most(downturn_lgd + gearing_add_on, 0.9),
-            "stress_loss_estimate": stressed_pd * at_most(downturn_lgd, 0.9) * col("exposure_at_default"),
-            "stress_scenario_flag": F.when(score + volatility > 1.2, "Severe").otherwise("Base"),
-            "withdrawal_risk": col("withdrawal_history") * volatility,
-        }
-    )
+    return {
+        "stress_adjusted_pd": stressed_pd,
+        "stress_adjusted_lgd": at_most(downturn_lgd + gearing_add_on, 0.9),
+        "stress_loss_estimate": stressed_pd * at_most(downturn_lgd, 0.9) * col("exposure_at_default"),
+        "stress_scenario_flag": F.when(score + volatility > 1.2, "Severe").otherwise("Base"),
+        "withdrawal_risk": col("withdrawal_history") * volatility,
+    }
 
 
-def with_market_shocks(accounts: DataFrame) -> DataFrame:
-    """Currency, spread and rate shocks. Needs ``with_terms``, ``with_segments``, ``with_exposure``."""
-    exposure = col("exposure_at_default")
-    return accounts.withColumns(
-        {
-            "fx_shock_impact": F.when(col("currency") != formulas.HOME_CURRENCY, 0.1 * exposure).otherwise(0.0),
-            "credit_spread_shock_impact": F.when(col("exposure_group") == "CORP", 0.01).otherwise(0.005) * exposure,
-            "interest_rate_shock_impact": col("account_principal") * 0.02 * col("term") / 12,
-        }
-    )
+@cache
+def market_shocks() -> Columns:
+    """What a 10% move in currencies, wider credit spreads, and two more points of interest would cost."""
+    exposed = col("exposure_at_default")
+    return {
+        "fx_shock_impact": F.when(col("currency") != formulas.HOME_CURRENCY, 0.1 * exposed).otherwise(0.0),
+        "credit_spread_shock_impact": F.when(col("exposure_group") == "CORP", 0.01).otherwise(0.005) * exposed,
+        "interest_rate_shock_impact": col("account_principal") * 0.02 * col("term") / 12,
+    }
 
 
-def with_regulatory_loss(accounts: DataFrame) -> DataFrame:
-    """Regulatory asset class, expected loss and risk grade. Needs ``with_credit_loss``."""
-    category, lvr = col("collateral_category"), col("lvr")
-    residential, commercial = formulas.is_residential(), category.isin(*formulas.COMMERCIAL)
-    amortising = col("amortization_type") == "P&I"
-    asset_class = first_match(
-        [
-            (residential & amortising & (lvr <= formulas.HIGH_LVR), "Standard Residential Mortgage"),
-            (residential, "Non-standard Residential Mortgage"),
-            (commercial & amortising & (lvr <= 0.6), "Standard Commercial Property"),
-            (commercial, "Non-standard Commercial Property"),
-            (category.isin(*formulas.OTHER_SECURED), "Other Secured Exposure"),
-            (col("is_loan"), "Unsecured Exposure"),
-        ]
-    )
+@cache
+def regulatory_loss() -> Columns:
+    """Expected loss at the regulator's rates, and the classes that the regulator asks for."""
+    probability = clip(col("pd"), 0.003, 0.2)
     lgd = by_product(translate(col("regulatory_asset_class"), REGULATORY_LGD, 0.6), DEPOSIT_LGD)
-    return accounts.withColumns(
-        {
-            "regulatory_asset_class": asset_class,
-            "regulatory_pd": clip(col("pd"), 0.003, 0.2),
-            "risk_grade": clip(F.ceil((1000.0 - col("credit_score")) / 35), 1, 20).cast("int"),
-        }
-    ).withColumns(
-        {
-            "exposure_class": col("regulatory_asset_class"),
-            "regulatory_lgd": lgd,
-            "basel_expected_loss": col("regulatory_pd") * lgd * col("exposure_at_default"),
-            "risk_class": up_to(col("risk_grade"), formulas.RISK_CLASSES, "High"),
-            "customer_risk_segment": above(col("pd"), formulas.RISK_SEGMENTS, "Low"),
-        }
-    )
-
-
-def with_risk_weight(accounts: DataFrame) -> DataFrame:
-    """The standardised risk weight of loans. Needs ``with_segments``, ``with_gearing``."""
-    group = col("exposure_group")
-    weight = first_match([((group == "RETL") & (col("lmi_flag") == "N"), 0.75), (group == "CORP", 1.0)], 0.5)
-    return accounts.withColumn("risk_weight", by_product(weight))
+    return {
+        "regulatory_pd": probability,
+        "regulatory_lgd": lgd,
+        "basel_expected_loss": probability * lgd * col("exposure_at_default"),
+        "exposure_class": col("regulatory_asset_class"),
+        "risk_class": up_to(col("risk_grade"), formulas.RISK_CLASSES, "High"),
+        "customer_risk_segment": above(col("pd"), formulas.RISK_SEGMENTS, "Low"),
+    }
 
 
-def with_capital(accounts: DataFrame) -> DataFrame:
-    """Risk-weighted assets and capital. Needs ``with_risk_weight``, ``with_exposure``, ``with_transfer_pricing``.
+@cache
+def capital() -> Columns:
+    """Risk-weighted assets, and the capital that they call for.
 
     The off-balance part subtracts the transfer rate from an amount as it stands: that is the published definition.
     """
     weight, account_type = col("risk_weight"), col("account_type")
-    total = col("on_bal_rwa") + col("off_bal_rwa")
+    on_balance = col("exposure_at_default") * weight
+    off_balance = at_least(col("exposure_net_credit") - col("transfer_rate"), 0.0) * weight
+    total = on_balance + off_balance
     buffer = F.when(col("exposure_group") == "CORP", 0.035).otherwise(formulas.CONSERVATION_BUFFER)
-    lvr_source = first_match(
-        [
-            (account_type == "Retail Loan", "0 - Resi LVR"),
-            (col("account_source") == "FWD", "1 - LVR Orig"),
-            (account_type == "Business Loan", "2 - BB CR"),
-        ],
-        "Missing",
-    )
-    return accounts.withColumns(
-        {
-            "on_bal_rwa": col("exposure_at_default") * weight,
-            "off_bal_rwa": at_least(col("exposure_net_credit") - col("transfer_rate"), 0.0) * weight,
-            "risk_weighted_asset_lvr": col("account_principal") * weight,
-            "lvr_source": by_product(lvr_source, "N/A"),
-        }
-    ).withColumns(
-        {
-            "total_rwa": total,
-            "capital_charge": formulas.MIN_CAPITAL_RATIO * total,
-            "capital_buffer_impact": buffer * total,
-        }
-    )
+    lvr_sources = [
+        (account_type == "Retail Loan", "0 - Resi LVR"),
+        (col("account_source") == "FWD", "1 - LVR Orig"),
+        (account_type == "Business Loan", "2 - BB CR"),
+    ]
+    return {
+        "on_bal_rwa": on_balance,
+        "off_bal_rwa": off_balance,
+        "total_rwa": total,
+        "capital_charge": formulas.MIN_CAPITAL_RATIO * total,
+        "capital_buffer_impact": buffer * total,
+        "risk_weighted_asset_lvr": col("account_principal") * weight,
+        "lvr_source": by_product(first_match(lvr_sources, "Missing"), "N/A"),
+    }
+
+
+@cache
+def reporting_classes() -> Columns:
+    """Arrears bucket, default class, utilisation and funding source."""
+    days, exposed, limit = col("arrears_days"), col("exposure_at_default"), col("credit_limit")
+    default_classes = [
+        (formulas.is_residential(), "Defaulted Resi Property"),
+        ((col("account_provision") != 0) & (col("allocated_cash_collateral") < 0), "Other Defaulted Property > 0.2"),
+    ]
+    default_class = first_match(default_classes, "Other Defaulted Property < 0.2")
+    utilisation = ratio(exposed, by_product(limit, col("account_balance")))
+    return {
+        "arrears_bucket": by_product(formulas.arrears_bucket(days), "0"),
+        "dpd_lag": one_zero(days > 0),
+        "dpd_flag": yes_no(days > 0),
+        "defaulted_exposure_class": F.when(formulas.is_impaired(), default_class),
+        "utilisation_bucket": up_to(utilisation, formulas.UTILISATION_BUCKETS, ">100%"),
+        "ead_utilisation": F.when(limit > 0, utilisation).otherwise(0.0),
+        "exposure_density": F.when(exposed > 0, ratio(exposed, "account_principal")),
+        "funding_source": formulas.funding_source(),
+    }
+
+
+@cache
+def stage_split() -> Columns:
+    """The loss and its two rates again, in the columns of the account's stage."""
+    split = {
+        f"stage{stage}_{suffix}": F.when(col("stage_of_ecl") == stage, col(measure)).otherwise(0.0)
+        for suffix, measure in {"ecl": "expected_credit_loss", "pd": "pd", "lgd": "lgd"}.items()
+        for stage in (1, 2, 3)
+    }
+    return {**split, "impaired_net": split["stage3_ecl"]}
 
 
-def with_returns(accounts: DataFrame) -> DataFrame:
-    """Risk-adjusted income and its return on capital. Needs the fees feed, ``with_credit_loss``, ``with_capital``."""
+@cache
+def returns() -> Columns:
+    """Risk-adjusted income, and its return on capital. Needs the fees feed."""
     revenue = col("interest_accrued") + col("fees_charged")
     income = revenue - col("expected_credit_loss") - col("funding_cost") - col("operational_cost")
-    return accounts.withColumns({"risk_adjusted_income": income, "raroc": ratio(income, "capital_charge")})
-
-
-def with_reporting_classes(accounts: DataFrame) -> DataFrame:
-    """Arrears bucket, default class, utilisation and funding source. Needs ``with_exposure``."""
-    days, exposure, limit = col("arrears_days"), col("exposure_at_default"), col("credit_limit")
-    default_class = first_match(
-        [
-            (formulas.is_residential(), "Defaulted Resi Property"),
-            (
-                (col("account_provision") != 0) & (col("allocated_cash_collateral") < 0),
-                "Other Defaulted Property > 0.2",
-            ),
-        ],
-        "Other Defaulted Property < 0.2",
-    )
-    utilisation = ratio(exposure, by_product(limit, col("account_balance")))
-    return accounts.withColumns(
-        {
-            "arrears_bucket": by_product(formulas.arrears_bucket(days), "0"),
-            "dpd_lag": one_zero(days > 0),
-            "dpd_flag": yes_no(days > 0),
-            "defaulted_exposure_class": F.when(formulas.is_impaired(), default_class),
-            "utilisation_bucket": up_to(utilisation, formulas.UTILISATION_BUCKETS, ">100%"),
-            "ead_utilisation": F.when(limit > 0, utilisation).otherwise(0.0),
-            "exposure_density": F.when(exposure > 0, ratio(exposure, "account_principal")),
-            "funding_source": formulas.funding_source(),
-        }
-    )
+    return {"risk_adjusted_income": income, "raroc": ratio(income, "capital_charge")}
 
 
-# What a customer's accounts in one product add up to: result, aggregate and the column it needs.
+# A family uses only raw columns and those of earlier layers. Each layer is one projection, and wide rows
+# are copied once per projection, so there are as few layers as the formulas allow.
+LAYERS: tuple[tuple[Family, ...], ...] = (
+    (terms, repayments, collateral, balances, total_exposure, transfer_pricing, credit_standing, borrower_classes),
+    (segments, exposure, loss_rate, risk_weight),
+    (credit_loss, stress, market_shocks, regulatory_loss, capital, reporting_classes),
+    (stage_split, returns),
+)
+
+# The families behind each of the main results.
+EXPOSURE = (balances, exposure)
+CREDIT_LOSS = (*EXPOSURE, collateral, credit_standing, loss_rate, credit_loss)
+STRESSED = (*CREDIT_LOSS, terms, stress, market_shocks)
+RISK_WEIGHT = (*EXPOSURE, collateral, risk_weight)
+CAPITAL = (*RISK_WEIGHT, transfer_pricing, capital)
+RETURNS = (*CREDIT_LOSS, *CAPITAL, returns)
+EVERYTHING = tuple(family for layer in LAYERS for family in layer)
+
+
+def derive(accounts: DataFrame, *families: Family) -> DataFrame:
+    """Add the columns of ``families``, which may be named in any order and more than once."""
+    for layer in LAYERS:
+        if columns := {name: value for family in layer if family in families for name, value in family().items()}:
+            accounts = accounts.withColumns(columns)
+    return accounts
+
+
+# What a customer's accounts in one product add up to: result, aggregate and the column that it needs.
 _CUSTOMER_MEASURES = (
     ("total_customer_exposure", F.sum, "account_balance"),
     ("total_group_exposure", F.sum, "total_account_exposure"),
@@ -361,39 +378,20 @@ _CUSTOMER_MEASURES = (
     ("average_basis_cost", F.avg, "basis_cost"),
 )
 # An unknown exposure might be the largest, so it ranks first.
-_EXPOSURE_RANK = Rank("group_exposure_rank", "total_account_exposure", spread_by="account_id", nulls_first=True)
+_RANK = Rank("group_exposure_rank", "total_account_exposure", spread_by="account_id", nulls_first=True)
 
 
 def with_customer_measures(accounts: DataFrame, hot_customers: HotKeys, ranked: bool = False) -> DataFrame:
     """Totals and averages over the customer's accounts of the same run and product, and the customer's tier.
 
-    The average treasury rates are added if that feed is attached, and the group exposure after
-    ``with_balances``, which ``ranked`` needs too. Deposits are ranked only for a customer who is overdrawn on balance.
+    The average treasury rates are added if that feed is attached, and the group exposure if ``total_exposure``
+    is there, which ``ranked`` needs too. Deposits are ranked only for a customer who is overdrawn on balance.
     """
-    measures = {name: fold(source) for name, fold, source in _CUSTOMER_MEASURES if source in accounts.columns}
+    present = set(accounts.columns)
+    measures = {name: fold(source) for name, fold, source in _CUSTOMER_MEASURES if source in present}
     peers = ["customer_id", RUN, "is_loan", "is_business"]
-    measured = with_peer_measures(accounts, peers, hot_customers, measures, _EXPOSURE_RANK if ranked else None)
     total = col("total_customer_exposure")
+    columns = {"customer_tier": above(total, formulas.CUSTOMER_TIERS, "Bronze")}
     if ranked:
-        measured = measured.withColumn(_EXPOSURE_RANK.name, F.when(col("is_loan") | (total > 0), col(_EXPOSURE_RANK.name)))
-    return measured.withColumn("customer_tier", above(total, formulas.CUSTOMER_TIERS, "Bronze"))
-
-
-def with_borrower_classes(accounts: DataFrame) -> DataFrame:
-    """The borrower's corporate size classes. Needs ``with_balances``, then ``with_customer_measures``."""
-    business_exposure = formulas.business_share(col("total_group_exposure"))
-    return accounts.withColumns(
-        {
-            "total_business_group_exposure": by_product(business_exposure),
-            "exposure_sub_class": by_product(formulas.corporate_class(business_exposure)),
-            "asset_class_advanced": by_product(formulas.corporate_class(col("total_customer_exposure"))),
-        }
-    )
-
-
-# The steps that lead from accounts with the parameters feed to each of the main results.
-EXPOSURE: tuple[Step, ...] = (with_balances, with_exposure)
-CREDIT_LOSS: tuple[Step, ...] = (*EXPOSURE, with_gearing, with_credit_loss)
-RISK_WEIGHT: tuple[Step, ...] = (*EXPOSURE, with_gearing, with_segments, with_risk_weight)
-CAPITAL: tuple[Step, ...] = (*RISK_WEIGHT, with_transfer_pricing, with_capital)
-STRESSED: tuple[Step, ...] = (*CREDIT_LOSS, with_terms, with_segments, with_stress, with_market_shocks)
+        columns[_RANK.name] = F.when(col("is_loan") | (total > 0), col(_RANK.name))
+    return with_peer_measures(accounts, peers, hot_customers, measures, _RANK if ranked else None).withColumns(columns)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,9 @@ from riskloom.plans.master import staging_columns, to_master, value_accounts
 from riskloom.session import concurrently, small_frame
 from riskloom.sources import files
 from riskloom.sources.schemas import ACCOUNT_TABLES, FEEDS, RAW_TABLES, RUN, require_declared_schema
-from riskloom.sources.scratch import materialize, new_folder
+from riskloom.sources.scratch import new_folder
 from riskloom.sources.sinks import RunTable
-from riskloom.sources.tables import InputTables, is_from, stack, stack_accounts
+from riskloom.sources.tables import InputTables, source_table, stack, stack_accounts
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ class WarehouseTable:
     def __init__(self, spark: SparkSession, output_dir: str, name: str):
         self.name = name
         self._spark = spark
-        self._rows = RunTable(spark, f"{output_dir}/{name}")
+        self._rows = RunTable(spark, f"{output_dir}/staging/table={name}" if name in STAGING else f"{output_dir}/{name}")
         self._record_path = f"{output_dir}/_progress/{name}.json"
         try:
             self._record = json.loads(files.read_text(spark, self._record_path))
@@ -64,14 +65,19 @@ class WarehouseTable:
         }
         return {run: counts for run, counts in wanted.items() if self._record["runs"].get(run) != counts}
 
-    def write(self, rows: DataFrame, runs: SourceSizes) -> None:
-        """Replace ``runs``. They count as unfinished from before the first file until after the last."""
+    @contextmanager
+    def replacing(self, runs: SourceSizes, schema: StructType) -> Iterator[None]:
+        """``runs`` count as unfinished from the start of the block until it has ended well."""
         others = {run: counts for run, counts in self._record["runs"].items() if run not in runs}
-        self._save(rows.schema, others)
-        self._rows.write(rows.where(F.col(RUN).isin(*runs)))
-        self._save(rows.schema, {**others, **runs})
+        self._save(schema, others)
+        yield
+        self._save(schema, {**others, **runs})
         log.info("Built %s for %s", self.name, ", ".join(sorted(runs)))
 
+    def write(self, rows: DataFrame, runs: SourceSizes) -> None:
+        with self.replacing(runs, rows.schema):
+            self._rows.write(rows.where(F.col(RUN).isin(*runs)))
+
     def read(self) -> DataFrame:
         """The rows of the finished runs."""
         rows = self._rows.read(StructType.fromJson(self._record["schema"]))
@@ -96,18 +102,12 @@ def build_warehouse(tables: InputTables, output_dir: str, select: Sequence[str]
     sizes = _source_sizes(tables)
     due = {name: runs for name, table in warehouse.items() if (runs := table.out_of_date(sizes))}
 
-    def write(frames: Mapping[str, DataFrame]) -> None:
-        concurrently(spark, [partial(warehouse[name].write, rows, due[name]) for name, rows in frames.items()])
-
-    write(_staging_rows(tables, {name: runs for name, runs in due.items() if name in STAGING}))
+    if due_staging := {warehouse[name]: runs for name, runs in due.items() if name in STAGING}:
+        _write_staging(tables, output_dir, due_staging)
     if MASTER in due:
-        staged = {source: warehouse[name].read() for name, source in STAGING.items() if warehouse[name].finished_runs}
-        if len(staged) < len(STAGING):
-            # A product without any accounts still contributes its columns.
-            nothing = value_accounts(InputTables(spark, tables.folder, runs=[]))
-            staged = {source: nothing.select(staging_columns(source)) for source in ACCOUNT_TABLES} | staged
-        write({MASTER: to_master(stack_accounts(staged))})
-    write({name: mart(warehouse[MASTER].read()) for name, mart in MARTS.items() if name in due})
+        warehouse[MASTER].write(_stack_staging(tables, warehouse), due[MASTER])
+    marts = {name: mart(warehouse[MASTER].read()) for name, mart in MARTS.items() if name in due}
+    concurrently(spark, [partial(warehouse[name].write, rows, due[name]) for name, rows in marts.items()])
     return _control_totals(spark, [table for table in warehouse.values() if table.finished_runs])
 
 
@@ -123,14 +123,31 @@ def _source_sizes(tables: InputTables) -> SourceSizes:
     return sizes
 
 
-def _staging_rows(tables: InputTables, due: Mapping[str, SourceSizes]) -> dict[str, DataFrame]:
-    """Value the accounts of all due staging tables together, so that each feed is shuffled once, not four times."""
-    if not due:
-        return {}
+def _write_staging(tables: InputTables, output_dir: str, due: Mapping[WarehouseTable, SourceSizes]) -> None:
+    """Value and write all due staging tables in one job, so that each feed is shuffled once, not four times.
+
+    Their files therefore share one layout, of which each table reads the columns of its own product.
+    """
     runs = sorted({run for table_runs in due.values() for run in table_runs})
-    valued = value_accounts(InputTables(tables.spark, tables.folder, runs), [STAGING[name] for name in due])
-    valued = materialize(valued, partition_by=["is_loan", "is_business"])
-    return {name: valued.where(is_from(STAGING[name])).select(staging_columns(STAGING[name])) for name in due}
+    valued = value_accounts(InputTables(tables.spark, tables.folder, runs), [STAGING[table.name] for table in due])
+    schemas = {table: valued.selectExpr(staging_columns(STAGING[table.name])).schema for table in due}
+    columns = dict.fromkeys(name for schema in schemas.values() for name in schema.names)
+    rows = valued.withColumn("table", F.concat(F.lit("stg_"), source_table())).selectExpr("`table`", *columns)
+    wanted = [f"{table.name}/{run}" for table, table_runs in due.items() for run in table_runs]
+    with ExitStack() as unfinished:
+        for table, table_runs in due.items():
+            unfinished.enter_context(table.replacing(table_runs, schemas[table]))
+        staging = RunTable(tables.spark, f"{output_dir}/staging")
+        staging.write(rows.where(F.concat_ws("/", "table", RUN).isin(wanted)), within=["table"])
+
+
+def _stack_staging(tables: InputTables, warehouse: Mapping[str, WarehouseTable]) -> DataFrame:
+    staged = {source: warehouse[name].read() for name, source in STAGING.items() if warehouse[name].finished_runs}
+    if len(staged) < len(STAGING):
+        # A product without any accounts still contributes its columns.
+        nothing = value_accounts(InputTables(tables.spark, tables.folder, runs=[]))
+        staged = {source: nothing.select(staging_columns(source)) for source in ACCOUNT_TABLES} | staged
+    return to_master(stack_accounts(staged))
 
 
 def _control_totals(spark: SparkSession, built: Sequence[WarehouseTable]) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from riskloom.functions.labels import first_match
-from riskloom.functions.numeric import or_default
 from riskloom.plans import formulas
 from riskloom.sources.schemas import ACCOUNT_TABLES, FEEDS, JOIN_KEY, LOAN_TABLES, RAW_TABLES, RUN
 from riskloom.sources.tables import InputTables, stack
@@ -37,18 +36,14 @@ def manifests(tables: Mapping[str, DataFrame], per_run: bool = True, hashed: boo
 
     def describe(table_name: str, rows: DataFrame) -> DataFrame:
         fields = [
-            F.struct(
-                F.lit(name).alias("field_name"),
-                F.lit(data_type).alias("field_type"),
-                (F.count("*") - F.count(name)).alias("null_count"),
-            )
+            f"named_struct('field_name', '{name}', 'field_type', '{data_type}', 'null_count', count(*) - count(`{name}`))"
             for name, data_type in rows.dtypes
         ]
         measures = {
             "table_name": F.lit(table_name),
             "row_count": F.count("*"),
             "field_count": F.lit(len(fields)),
-            "fields": F.array(*fields),
+            "fields": F.expr(f"array({', '.join(fields)})"),
         }
         if hashed:
             # JSON names each value, and tells null from empty text.
@@ -76,22 +71,19 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every account column, and suggest a more compact storage type."""
 
     def describe(table_name: str, rows: DataFrame) -> DataFrame:
-        fields = []
+        hashes, fields = {}, []
         for name, data_type in rows.dtypes:
-            # Adding zero makes -0.0 and 0.0 one value. Hashing first lets the sketch count empty text too.
-            value = col(name) + 0.0 if data_type == "double" else col(name)
-            sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
-            fits_int = F.count(value.try_cast("int")) == F.count(value) if data_type == "bigint" else F.lit(False)
+            # Hashes let the sketch count any type, and empty text, which it would skip.
+            hashes[f"{name}_hash"] = F.expr(f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))")
+            fits_int = f"count(try_cast(`{name}` AS int)) = count(`{name}`)" if data_type == "bigint" else "false"
             fields.append(
-                F.struct(
-                    F.lit(name).alias("field_name"),
-                    F.lit(data_type).alias("field_type"),
-                    F.count(value).alias("non_null_count"),
-                    F.hll_sketch_estimate(sketch).alias("estimate"),
-                    fits_int.alias("fits_int"),
-                )
+                f"""named_struct(
+                    'field_name', '{name}', 'field_type', '{data_type}', 'fits_int', {fits_int},
+                    'non_null_count', count(`{name}_hash`),
+                    'estimate', hll_sketch_estimate(hll_sketch_agg(`{name}_hash`, 14))
+                )"""
             )
-        totals = rows.agg(F.count("*").alias("row_count"), F.array(*fields).alias("fields"))
+        totals = rows.withColumns(hashes).selectExpr("count(*) AS row_count", f"array({', '.join(fields)}) AS fields")
         return totals.select(F.lit(table_name).alias("table_name"), "row_count", F.inline("fields"))
 
     stored = InputTables(spark, data_dir).as_stored(ACCOUNT_TABLES)

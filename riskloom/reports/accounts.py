@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import tolerant, valuation
-from riskloom.plans.valuation import apply_steps
+from riskloom.plans.valuation import derive
 from riskloom.sources.schemas import FEEDS, FEES, KEY, PARAMETERS, STRESS, TREASURY, feed_values
 from riskloom.sources.tables import InputTables
 
@@ -25,7 +25,7 @@ def account_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, remaining term and liquidity class of every account at its portfolio date."""
     return per_account(
-        valuation.with_terms(InputTables(spark, data_dir).accounts()),
+        derive(InputTables(spark, data_dir).accounts(), valuation.terms),
         """days_since_origination days_since_settlement days_until_maturity relationship_length_years
         day_of_month vintage term seasoning_months tenor_years liquidity_bucket stable_funding_flag""",
     )
@@ -34,7 +34,7 @@ def account_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds-transfer price, spread and funding cost rate of every account."""
     return per_account(
-        valuation.with_transfer_pricing(InputTables(spark, data_dir).accounts(TREASURY)),
+        derive(InputTables(spark, data_dir).accounts(TREASURY), valuation.transfer_pricing),
         """transfer_rate transfer_spread basis_calculation irr_calculation expected_return
         liquidity_premium funding_cost_rate""",
     )
@@ -44,7 +44,7 @@ def deposit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates, accrued interest and exposure of every deposit, overdrawn ones included."""
     deposits = InputTables(spark, data_dir).deposits(PARAMETERS)
     return per_account(
-        apply_steps(deposits, valuation.with_terms, valuation.with_repayments, *valuation.EXPOSURE),
+        derive(deposits, *valuation.EXPOSURE, valuation.repayments, valuation.total_exposure),
         """annual_rate daily_rate monthly_rate account_principal total_account_exposure advance_amount
         cashback_amount allocated_cash_collateral interest_accrued interest_not_bought_to_account
         on_balance_exposure_amt exposure_at_default credit_exposure_amount_cashback
@@ -54,14 +54,9 @@ def deposit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deposit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected, stressed and regulatory loss, risk grade and market shocks of every deposit."""
-    valued = apply_steps(
-        InputTables(spark, data_dir).deposits(PARAMETERS, STRESS),
-        *valuation.STRESSED,
-        valuation.with_regulatory_loss,
-        valuation.with_reporting_classes,
-    )
+    deposits = InputTables(spark, data_dir).deposits(PARAMETERS, STRESS)
     return per_account(
-        valued,
+        derive(deposits, *valuation.STRESSED, valuation.regulatory_loss, valuation.reporting_classes),
         """pd lgd expected_credit_loss stress_adjusted_pd stress_adjusted_lgd stress_loss_estimate
         stress_scenario_flag withdrawal_risk regulatory_pd regulatory_lgd basel_expected_loss risk_grade risk_class
         fx_shock_impact credit_spread_shock_impact interest_rate_shock_impact exposure_density utilisation_bucket""",

@@ -8,7 +8,7 @@ from pyspark.sql.functions import col
 
 from riskloom.functions.numeric import or_default, ratio
 from riskloom.plans import formulas, tolerant, valuation
-from riskloom.plans.valuation import apply_steps
+from riskloom.plans.valuation import derive
 from riskloom.sources.schemas import LOAN_TABLES, PARAMETERS, RUN, STRESS, TREASURY
 from riskloom.sources.tables import InputTables
 
@@ -20,7 +20,7 @@ RECONCILED_FIELDS = """
 
 def ecl_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provisioning report: exposure, expected loss and coverage by run, exposure group and stage."""
-    loans = apply_steps(InputTables(spark, data_dir).loans(PARAMETERS), *valuation.CREDIT_LOSS, valuation.with_segments)
+    loans = derive(InputTables(spark, data_dir).loans(PARAMETERS), *valuation.CREDIT_LOSS)
     totals = loans.groupBy(RUN, "exposure_group", "stage_of_ecl").agg(
         F.count("*").alias("loans"),
         F.count_if(col("expected_credit_loss").isNull()).alias("loans_without_ecl"),
@@ -35,7 +35,7 @@ def ecl_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base loss, the scored and the flat stress, and market shocks by run, portfolio segment and severity."""
-    loans = apply_steps(InputTables(spark, data_dir).loans(PARAMETERS, STRESS), *valuation.STRESSED)
+    loans = derive(InputTables(spark, data_dir).loans(PARAMETERS, STRESS), *valuation.STRESSED, valuation.segments)
     flat_pd, flat_lgd = formulas.flat_stress()
     return loans.groupBy(RUN, "portfolio_segment", "stress_scenario_flag").agg(
         F.count("*").alias("loans"),
@@ -50,7 +50,7 @@ def stress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liquidity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal, straight-line run-off and liquidity cost of loans by asset class, funding source and maturity."""
-    loans = valuation.with_terms(InputTables(spark, data_dir).loans(TREASURY)).withColumns(formulas.run_off())
+    loans = derive(InputTables(spark, data_dir).loans(TREASURY), valuation.terms).withColumns(formulas.run_off())
     return loans.groupBy(RUN, "asset_class", formulas.funding_source().alias("funding_source"), "liquidity_bucket").agg(
         F.count("*").alias("loans"),
         F.sum(F.abs("account_balance")).alias("principal"),
@@ -101,7 +101,7 @@ def formula_reconciliation(spark: SparkSession, data_dir: str, tolerance: float
     """
     accounts = InputTables(spark, data_dir).accounts(PARAMETERS)
     values = F.array(*[col(name).cast("double") for name in RECONCILED_FIELDS])
-    warehouse = apply_steps(accounts, *valuation.CREDIT_LOSS, valuation.with_terms, valuation.with_repayments)
+    warehouse = derive(accounts, *valuation.CREDIT_LOSS, valuation.repayments)
     both = tolerant.with_credit_loss(tolerant.with_instalments(warehouse.select(*accounts.columns, values.alias("a"))))
     fields = both.withColumns({"field_name": F.lit(RECONCILED_FIELDS), "b": values})
     pairs = fields.select(RUN, "account_type", "account_id", F.inline(F.arrays_zip("field_name", "a", "b")))

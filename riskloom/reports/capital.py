@@ -123,13 +123,11 @@ def capital_scenarios(
 ) -> DataFrame:
     """Capital requirement, capital ratios and leverage of every run under each scenario."""
     accounts = InputTables(spark, data_dir).accounts(PARAMETERS)
-    return capital_position(valuation.apply_steps(accounts, *valuation.RISK_WEIGHT), scenarios)
+    return capital_position(valuation.derive(accounts, *valuation.RISK_WEIGHT), scenarios)
 
 
 def capital_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-weighted assets by asset class, exposure group, region and year of origination, ranked by size."""
     accounts = InputTables(spark, data_dir).accounts(PARAMETERS)
-    valued = valuation.apply_steps(
-        accounts, *valuation.RISK_WEIGHT, valuation.with_credit_loss, valuation.with_regulatory_loss
-    )
+    valued = valuation.derive(accounts, *valuation.RISK_WEIGHT)
     return rwa_breakdown(valued.withColumn("vintage", formulas.origination_year()))

@@ -37,7 +37,7 @@ def customer_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customer_rwa(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The borrowers with the most risk-weighted assets in each run, and their share of the book."""
-    loans = valuation.apply_steps(InputTables(spark, data_dir).loans(PARAMETERS, TREASURY), *valuation.CAPITAL)
+    loans = valuation.derive(InputTables(spark, data_dir).loans(PARAMETERS, TREASURY), *valuation.CAPITAL)
     # The whole book is totalled in the same pass, as a row without a customer that sorts first.
     totals = loans.groupingSets([[RUN, "customer_id"], [RUN]], RUN, "customer_id").agg(
         F.count("*").alias("loans"), F.sum("total_rwa").alias("total_rwa")

@@ -1,11 +1,11 @@
-"""Views with one row per run and loan. Each reads only the feeds, and runs only the steps, that it needs."""
+"""Views with one row per run and loan. Each reads only the feeds, and derives only the columns, that it needs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import formulas, tolerant, valuation
-from riskloom.plans.valuation import apply_steps
+from riskloom.plans.valuation import derive
 from riskloom.reports.accounts import per_account
 from riskloom.sources.schemas import FEES, KEY, LOAN_TABLES, PARAMETERS, STRESS, TREASURY
 from riskloom.sources.tables import InputTables
@@ -14,7 +14,7 @@ from riskloom.sources.tables import InputTables
 def loan_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periodic rates and the monthly instalment of annuity, interest-only and bullet loans."""
     return per_account(
-        apply_steps(InputTables(spark, data_dir).loans(), valuation.with_terms, valuation.with_repayments),
+        derive(InputTables(spark, data_dir).loans(), valuation.terms, valuation.repayments),
         "annual_rate daily_rate monthly_rate term monthly_repayment io_flag bullet_flag rate_bucket",
     )
 
@@ -23,7 +23,7 @@ def loan_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan-to-value ratio and its band, and the exposure group and sector of every loan."""
     loans = InputTables(spark, data_dir).loans()
     return per_account(
-        apply_steps(loans, valuation.with_gearing, valuation.with_gearing_band, valuation.with_segments),
+        derive(loans, valuation.collateral, valuation.segments),
         "lvr lvr_rwa lmi_flag lvr_band exposure_group portfolio_segment industry_sector",
     )
 
@@ -31,7 +31,7 @@ def loan_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances, accrued interest, and the exposure on and off the balance sheet of every loan."""
     return per_account(
-        apply_steps(InputTables(spark, data_dir).loans(PARAMETERS), *valuation.EXPOSURE),
+        derive(InputTables(spark, data_dir).loans(PARAMETERS), *valuation.EXPOSURE, valuation.total_exposure),
         """account_principal credit_limit available_balance off_bal_amount advance_amount cashback_amount
         allocated_cash_collateral interest_not_bought_to_account interest_accrued exposure_at_default
         on_balance_exposure_amt exposure_net_credit credit_conversion_factor credit_exposure_amount
@@ -43,7 +43,7 @@ def loan_ecl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probability, loss given default, expected credit loss and impairment stage of every loan."""
     loans = InputTables(spark, data_dir).loans(PARAMETERS)
     return per_account(
-        apply_steps(loans, *valuation.CREDIT_LOSS, valuation.with_stage_split),
+        derive(loans, *valuation.CREDIT_LOSS, valuation.stage_split),
         """exposure_at_default pd lgd expected_credit_loss stage_of_ecl stage1_ecl stage2_ecl stage3_ecl
         stage1_pd stage2_pd stage3_pd stage1_lgd stage2_lgd stage3_lgd impaired_net impaired_flag""",
     )
@@ -52,7 +52,7 @@ def loan_ecl(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stressed credit loss, and currency, spread and rate shocks, of every loan."""
     return per_account(
-        apply_steps(InputTables(spark, data_dir).loans(PARAMETERS, STRESS), *valuation.STRESSED),
+        derive(InputTables(spark, data_dir).loans(PARAMETERS, STRESS), *valuation.STRESSED),
         """stress_adjusted_pd stress_adjusted_lgd stress_loss_estimate stress_scenario_flag withdrawal_risk
         fx_shock_impact credit_spread_shock_impact interest_rate_shock_impact""",
     )
@@ -62,7 +62,7 @@ def loan_regulatory_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regulatory asset class, regulatory expected loss and risk grade of every loan."""
     loans = InputTables(spark, data_dir).loans(PARAMETERS)
     return per_account(
-        apply_steps(loans, *valuation.CREDIT_LOSS, valuation.with_regulatory_loss),
+        derive(loans, *valuation.CREDIT_LOSS, valuation.regulatory_loss),
         "regulatory_pd regulatory_lgd regulatory_asset_class exposure_class basel_expected_loss risk_grade risk_class",
     )
 
@@ -70,7 +70,7 @@ def loan_regulatory_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_rwa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk weight, risk-weighted assets, capital charge and buffer of every loan."""
     return per_account(
-        apply_steps(InputTables(spark, data_dir).loans(PARAMETERS, TREASURY), *valuation.CAPITAL),
+        derive(InputTables(spark, data_dir).loans(PARAMETERS, TREASURY), *valuation.CAPITAL),
         """risk_weight on_bal_rwa off_bal_rwa total_rwa capital_charge capital_buffer_impact
         risk_weighted_asset_lvr lvr_source""",
     )
@@ -80,7 +80,7 @@ def loan_raroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-adjusted return on capital of every loan."""
     loans = InputTables(spark, data_dir).loans(PARAMETERS, TREASURY, FEES)
     return per_account(
-        apply_steps(loans, *valuation.CAPITAL, valuation.with_credit_loss, valuation.with_returns),
+        derive(loans, *valuation.RETURNS),
         "risk_adjusted_income capital_charge raroc",
     )
 
@@ -89,7 +89,7 @@ def loan_reporting_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrears bucket, default class, utilisation and funding source of every loan."""
     loans = InputTables(spark, data_dir).loans(PARAMETERS)
     return per_account(
-        apply_steps(loans, *valuation.EXPOSURE, valuation.with_reporting_classes),
+        derive(loans, *valuation.EXPOSURE, valuation.reporting_classes),
         """arrears_bucket dpd_lag dpd_flag defaulted_exposure_class utilisation_bucket ead_utilisation
         exposure_density funding_source""",
     )
@@ -98,10 +98,10 @@ def loan_reporting_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total exposure to each borrower, each loan's rank within it, and the borrower's size class."""
     tables = InputTables(spark, data_dir)
-    loans = valuation.with_balances(tables.loans(PARAMETERS))
+    loans = derive(tables.loans(PARAMETERS), valuation.total_exposure)
     measured = valuation.with_customer_measures(loans, tables.hot_customers(LOAN_TABLES), ranked=True)
     return per_account(
-        valuation.with_borrower_classes(measured),
+        derive(measured, valuation.borrower_classes),
         """customer_id total_account_exposure total_group_exposure total_business_group_exposure
         group_exposure_rank exposure_sub_class asset_class_advanced""",
     )
@@ -110,10 +110,11 @@ def loan_group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_capital_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capital intensity, undrawn exposure and counterparty class of every loan."""
     tables = InputTables(spark, data_dir)
-    loans = apply_steps(tables.loans(PARAMETERS, TREASURY), *valuation.CAPITAL)
+    loans = derive(tables.loans(PARAMETERS, TREASURY), valuation.total_exposure)
     measured = valuation.with_customer_measures(loans, tables.hot_customers(LOAN_TABLES))
     densities = formulas.capital_densities()
-    return valuation.with_borrower_classes(measured).withColumns(densities).select(*KEY, *densities)
+    valued = derive(measured, *valuation.CAPITAL, valuation.borrower_classes)
+    return valued.withColumns(densities).select(*KEY, *densities)
 
 
 def loan_affordability(spark: SparkSession, data_dir: str) -> DataFrame:

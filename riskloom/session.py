@@ -15,25 +15,35 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only affect speed and how times are printed.
-SETTINGS = {
+# No result depends on any of these settings; they affect speed and how times are printed.
+START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+PLANNER_DEFAULTS = {
+    # The JVM never compiles a method above this size, and one fused stage of wide formulas can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a skewed join even if the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def create_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("riskloom").config(map={**SETTINGS, **(overrides or {})})
+    builder = SparkSession.builder.appName("riskloom").config(map={**START_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_planner_defaults(spark: SparkSession) -> None:
+    """Apply those of the ``PLANNER_DEFAULTS`` that the session's owner has not set."""
+    for name, value in PLANNER_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -10,7 +10,7 @@ from pyspark.sql.functions import col
 
 from riskloom.session import concurrently
 from riskloom.sources.schemas import ACCOUNT_TYPES, FEEDS, RAW_TABLES, RUN, SCHEMAS, feed_values
-from riskloom.sources.scratch import materialize, new_folder
+from riskloom.sources.scratch import checkpoint, new_folder
 from riskloom.sources.sinks import RunTable
 from riskloom.sources.tables import InputTables, stack
 
@@ -32,7 +32,7 @@ def extract_rows(portfolio: DataFrame, name: str) -> DataFrame:
 def export_portfolio(portfolio: DataFrame, output_dir: str) -> DataFrame:
     """Write each extract by run, replacing the portfolio's runs only. Returns control totals of the files."""
     spark = portfolio.sparkSession
-    portfolio = materialize(portfolio)
+    portfolio = checkpoint(portfolio)
     known_type = F.when(col("account_type").isin(*ACCOUNT_TYPES.values()), col("account_type"))
     types_by_run = dict(portfolio.groupBy(RUN).agg(F.collect_set(known_type)).collect())
 

@@ -33,12 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, for readers that want whole rows."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
 
-    Unlike ``checkpoint()``, a written table lets each later reader prune columns, and tells the
-    optimizer its real size.
-    """
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a table, from which readers can prune columns and whose size Spark knows."""
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'table')}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -48,10 +48,13 @@ class RunTable:
     def options(self) -> dict[str, str]:
         return _FORMAT_OPTIONS[self.file_format]
 
-    def write(self, rows: DataFrame, empty_runs: Iterable[str] = ()) -> None:
-        """Replace the runs that occur in ``rows``, and the ``empty_runs``, which have no rows any more."""
+    def write(self, rows: DataFrame, empty_runs: Iterable[str] = (), within: Sequence[str] = ()) -> None:
+        """Replace the runs that occur in ``rows``, and the ``empty_runs``, which have no rows any more.
+
+        ``within`` names columns that split the rows into sibling tables, each with runs of its own.
+        """
         writer = rows.write.format(self.file_format).options(**self.options, partitionOverwriteMode="dynamic")
-        writer.mode("overwrite").partitionBy(self.run_column).save(self.path)
+        writer.mode("overwrite").partitionBy(*within, self.run_column).save(self.path)
         for run in empty_runs:
             folder = f"{self.path}/{self.run_column}={run}"
             if files.is_folder(self.spark, folder):

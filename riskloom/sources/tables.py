@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.labels import first_match
 from riskloom.operators.skew import HotKeys
-from riskloom.session import concurrently
+from riskloom.session import apply_planner_defaults, concurrently
 from riskloom.sources import files
 from riskloom.sources.schemas import (
     ACCOUNT_TABLES,
@@ -61,6 +61,9 @@ class InputTables:
     folder: str
     runs: Sequence[str] | None = None
 
+    def __post_init__(self) -> None:
+        apply_planner_defaults(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -102,11 +105,12 @@ class InputTables:
         """Add each feed's values of the same account and run; null where it has no such row.
 
         Copies collapse before the shuffle, and the joins reuse that shuffle: each input moves once.
+        A feed grows with the accounts and is already partitioned like them, so it is never broadcast.
         """
         for feed in feeds:
             values = [F.col(name).alias(alias) for name, alias in feed_values(feed).items()]
             rows = self.read(feed).select(*JOIN_KEY, *values).dropDuplicates(JOIN_KEY)
-            accounts = accounts.join(rows, JOIN_KEY, "left")
+            accounts = accounts.join(rows.hint("merge"), JOIN_KEY, "left")
         return accounts
 
     def hot_customers(self, names: Sequence[str] = ACCOUNT_TABLES) -> HotKeys:

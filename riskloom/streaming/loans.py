@@ -25,6 +25,7 @@ _STATE_SETTINGS = {
 _LOSS_INPUTS = """
     account_id run_timestamp is_loan customer_id date_of_portfolio date_of_origination date_of_settlement
     account_balance market_value interest_rate credit_score arrears_amount arrears_days
+    account_source collateral_category amortization_type
 """.split()
 _LOSSES = """
     run_timestamp string, account_id bigint, customer_id bigint,
@@ -44,7 +45,7 @@ def stream_loan_ecl(
         runs = runs_in(batch)
         new_loans = batch.dropDuplicates(JOIN_KEY).join(stored_keys(losses, runs, batch_no), JOIN_KEY, "left_anti")
         with_parameters = InputTables(spark, data_dir, runs).attach(new_loans, PARAMETERS)
-        losses.append(valuation.apply_steps(with_parameters, *valuation.CREDIT_LOSS), batch_no)
+        losses.append(valuation.derive(with_parameters, *valuation.CREDIT_LOSS), batch_no)
 
     arriving = arriving_accounts(tables, LOAN_TABLES, files_per_batch).select(_LOSS_INPUTS)
     process_available(arriving.writeStream.foreachBatch(value_batch), losses.path)
@@ -63,7 +64,7 @@ def stream_transfer_pricing(
     loans = arriving_accounts(tables, LOAN_TABLES, files_per_batch).select(*JOIN_KEY, "is_loan", "interest_rate")
     rates = tables.stream(TREASURY, files_per_batch).select(*JOIN_KEY, *feed_values(TREASURY))
     matched = loans.dropDuplicates(JOIN_KEY).join(rates.dropDuplicates(JOIN_KEY), JOIN_KEY)
-    priced = valuation.with_transfer_pricing(matched).select(
+    priced = valuation.derive(matched, valuation.transfer_pricing).select(
         *KEY, "interest_rate_type", "transfer_rate", "transfer_spread", "funding_cost_rate"
     )
     with settings(spark, _STATE_SETTINGS):
