@@ -78,9 +78,9 @@ def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
     return report.select("table_name", "baseline_rows", "current_rows", "row_variance", *lists, "verdict", "run_blocked")
 
 
-def data_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_drift_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the newest account tables with their approved CSV baselines: rows, fields and nulls."""
-    return check_data_drift(InputTables(spark, data_dir), new_folder(spark, "governance"))
+    return check_data_drift(InputTables(spark, data_dir), output_dir or new_folder(spark, "governance"))
 
 
 def attest_data(tables: InputTables, output_dir: str, sign_off: SignOff, approve: bool = False) -> DataFrame:

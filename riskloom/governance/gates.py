@@ -22,14 +22,14 @@ _STATE = """
 """
 
 
-def run_gates(tables: InputTables, output_dir: str) -> DataFrame:
-    """Take each workspace's newest run through the gates, and return the state of every gate.
+def governance_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take each workspace's newest run through the gates. One workspace never holds up another.
 
     Each check writes its own result. Waiting gates go to ``review_requests`` and every change of state
     to ``gate_audit``, each once. A gate that this run has passed stays passed: a later call resumes behind
     it and skips any check that no workspace needs. The job itself approves nothing.
     """
-    spark = tables.spark
+    tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "governance")
     audit = Ledger(spark, f"{output_dir}/gate_audit", StructType.fromDDL(f"{_STATE}, pass_no int"))
     latest = F.max(F.struct("pass_no", "gate_no", "needs_review", "is_approved", "state"))
     recorded = audit.read().groupBy(_GATE).agg(latest.alias("latest")).select(*_GATE, "latest.*")
@@ -88,8 +88,3 @@ def _gate_states(workspaces: DataFrame) -> DataFrame:
     earlier_gates = Window.partitionBy("workspace_id").orderBy("gate_no").rowsBetween(Window.unboundedPreceding, -1)
     state = first_match([(F.bool_or(waits).over(earlier_gates), "not_reached"), (waits, "waiting")], "passed")
     return workspaces.select("workspace_id", F.inline(F.array(*gates))).withColumn("state", state)
-
-
-def governance_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take every workspace through the code, data and docs gates. One workspace never holds up another."""
-    return run_gates(InputTables(spark, data_dir), new_folder(spark, "governance"))

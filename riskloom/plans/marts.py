@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,24 +71,30 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def refresh_mart(tables: InputTables, name: str, output_dir: str) -> DataFrame:
-    """Write one mart straight from the raw tables, replacing the runs of ``tables``, and read it back."""
+def refresh_mart(tables: InputTables, name: str, output_dir: str | None) -> DataFrame:
+    """Write one mart straight from the raw tables, replacing only the runs of ``tables``, and read it back."""
     rows = MARTS[name](to_master(value_accounts(tables, ranked=False)))
-    mart = RunTable(tables.spark, f"{output_dir}/{name}")
+    mart = RunTable(tables.spark, f"{output_dir or new_folder(tables.spark, 'marts')}/{name}")
     mart.write(rows)
     return mart.read(rows.schema)
 
 
-def mart_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_account_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[str] | None = None
+) -> DataFrame:
     """Publish each account's balances, pricing, credit loss and segments."""
-    return refresh_mart(InputTables(spark, data_dir), "mart_account_summary", new_folder(spark, "marts"))
+    return refresh_mart(InputTables(spark, data_dir, runs), "mart_account_summary", output_dir)
 
 
-def mart_capital_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_capital_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[str] | None = None
+) -> DataFrame:
     """Publish each account's risk-weighted assets, regulatory loss and stress results."""
-    return refresh_mart(InputTables(spark, data_dir), "mart_capital_summary", new_folder(spark, "marts"))
+    return refresh_mart(InputTables(spark, data_dir, runs), "mart_capital_summary", output_dir)
 
 
-def mart_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_customer_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[str] | None = None
+) -> DataFrame:
     """Publish each customer's totals, average risk and worst stage across all products."""
-    return refresh_mart(InputTables(spark, data_dir), "mart_customer_summary", new_folder(spark, "marts"))
+    return refresh_mart(InputTables(spark, data_dir, runs), "mart_customer_summary", output_dir)

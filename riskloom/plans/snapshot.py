@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ _RESULT = """
 """.split()
 
 
-def checked_accounts(tables: InputTables, names: tuple[str, ...] = ACCOUNT_TABLES) -> DataFrame:
+def checked_accounts(tables: InputTables, names: Sequence[str] = ACCOUNT_TABLES) -> DataFrame:
     """One row per run and account with all stored columns. Raises ``SchemaError`` if a required one is missing."""
     stored = tables.as_stored(names)
     for name, rows in stored.items():
@@ -41,14 +42,21 @@ def checked_accounts(tables: InputTables, names: tuple[str, ...] = ACCOUNT_TABLE
     return stack_accounts(stored).dropDuplicates(JOIN_KEY)
 
 
-def build_snapshot(
-    tables: InputTables, output_dir: str, loss_mode: str = "all", cap_business_lvr: bool = True
+def portfolio_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Sequence[str] | None = None,
+    loss_mode: str = "all",
+    cap_business_lvr: bool = True,
 ) -> DataFrame:
-    """Value every account, write the valid ones to ``snapshot`` and the others to ``quarantine``, by run.
+    """Value every account; write the valid ones to ``snapshot`` and the others to ``quarantine``, by run.
 
     ``loss_mode`` is 'all' to provide for every account, or 'past_due' for those in arrears only. The
-    report ``build_report`` counts records, fields and quarantined rows per account type. Returns all rows.
+    report ``build_report`` counts records, fields and quarantined rows per account type. Returns the main
+    results of all accounts.
     """
+    tables, output_dir = InputTables(spark, data_dir, runs), output_dir or new_folder(spark, "snapshot")
     if loss_mode not in LOSS_MODES:
         raise ValueError(f"loss_mode must be one of {LOSS_MODES}, not {loss_mode!r}")
     accounts = tolerant.with_instalments(checked_accounts(tables), cap_business_lvr)
@@ -62,16 +70,11 @@ def build_snapshot(
         F.count_if(~col("is_valid")).alias("quarantined"),
     )
     report = write_report(by_type, f"{output_dir}/build_report")
-    runs = report.groupBy(RUN).agg(F.sum("records"), F.sum("quarantined")).collect()
-    for run, records, quarantined in runs:
+    totals = report.groupBy(RUN).agg(F.sum("records"), F.sum("quarantined")).collect()
+    for run, records, quarantined in totals:
         log.info("Run %s: %d accounts, %d of them quarantined", run, records, quarantined)
 
-    snapshot, quarantine = (RunTable(tables.spark, f"{output_dir}/{name}") for name in ("snapshot", "quarantine"))
-    snapshot.write(rows.where("is_valid"), [run for run, records, quarantined in runs if quarantined == records])
-    quarantine.write(rows.where("NOT is_valid"), [run for run, _, quarantined in runs if not quarantined])
-    return rows
-
-
-def portfolio_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the risk snapshot, and return each account's main results and whether it was valid."""
-    return build_snapshot(InputTables(spark, data_dir), new_folder(spark, "snapshot")).select(*KEY, *_RESULT)
+    snapshot, quarantine = (RunTable(spark, f"{output_dir}/{name}") for name in ("snapshot", "quarantine"))
+    snapshot.write(rows.where("is_valid"), [run for run, records, quarantined in totals if quarantined == records])
+    quarantine.write(rows.where("NOT is_valid"), [run for run, _, quarantined in totals if not quarantined])
+    return rows.select(*KEY, *_RESULT)

@@ -88,8 +88,14 @@ class WarehouseTable:
         files.write_text(self._spark, self._record_path, json.dumps(self._record))
 
 
-def build_warehouse(tables: InputTables, output_dir: str, select: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
-    """Bring the selected tables, and those they depend on, up to date for the runs of ``tables``.
+def warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    select: Sequence[str] = WAREHOUSE_TABLES,
+    runs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Bring the selected warehouse tables, and those they depend on, up to date for some runs or all.
 
     Returns the row count, customers and exposure of each of these tables by run, as control totals.
     """
@@ -97,12 +103,12 @@ def build_warehouse(tables: InputTables, output_dir: str, select: Sequence[str]
     if unknown:
         raise ValueError(f"Unknown warehouse tables: {', '.join(unknown)}")
     needed = set(select) if set(select) <= set(STAGING) else {*select, *STAGING, MASTER}
-    spark = tables.spark
+    tables, output_dir = InputTables(spark, data_dir, runs), output_dir or new_folder(spark, "warehouse")
     warehouse = {name: WarehouseTable(spark, output_dir, name) for name in WAREHOUSE_TABLES if name in needed}
     sizes = _source_sizes(tables)
-    due = {name: runs for name, table in warehouse.items() if (runs := table.out_of_date(sizes))}
+    due = {name: stale for name, table in warehouse.items() if (stale := table.out_of_date(sizes))}
 
-    if due_staging := {warehouse[name]: runs for name, runs in due.items() if name in STAGING}:
+    if due_staging := {warehouse[name]: stale for name, stale in due.items() if name in STAGING}:
         _write_staging(tables, output_dir, due_staging)
     if MASTER in due:
         warehouse[MASTER].write(_stack_staging(tables, warehouse), due[MASTER])
@@ -167,8 +173,3 @@ def _control_totals(spark: SparkSession, built: Sequence[WarehouseTable]) -> Dat
             F.sum("ead").alias("total_ead"),
         )
     )
-
-
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all eight warehouse tables and return their control totals."""
-    return build_warehouse(InputTables(spark, data_dir), new_folder(spark, "warehouse"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -28,11 +30,18 @@ def _lvr_rules(allow_high_business_lvr: bool) -> dict[str, tuple[Column, Column]
     return rules
 
 
-def validate_loans(tables: InputTables, output_dir: str, allow_high_business_lvr: bool = False) -> DataFrame:
-    """One row per run and rule. The offending loans are written to ``violations``, by run.
+def portfolio_validation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Sequence[str] | None = None,
+    allow_high_business_lvr: bool = False,
+) -> DataFrame:
+    """Check every run against the loan-to-value rules, and write the offending loans to ``violations``.
 
     Raises ``SchemaError`` first if a required column is missing.
     """
+    tables, output_dir = InputTables(spark, data_dir, runs), output_dir or new_folder(spark, "validation")
     rules = _lvr_rules(allow_high_business_lvr)
     details = [*KEY, "account_type", "customer_id", "account_balance", "market_value", "lvr"]
     loans = checked_accounts(tables, LOAN_TABLES).withColumn("lvr", formulas.loan_to_value())
@@ -52,15 +61,10 @@ def validate_loans(tables: InputTables, output_dir: str, allow_high_business_lvr
     broken = names_where({name: covers & breaks for name, (covers, breaks) in rules.items()})
     clean_runs = [run for run, passed in summary.groupBy(RUN).agg(F.bool_and("passed")).collect() if passed]
     offenders = loans.select(*details, F.explode(broken).alias("rule_name"))
-    RunTable(tables.spark, f"{output_dir}/violations").write(offenders, clean_runs)
+    RunTable(spark, f"{output_dir}/violations").write(offenders, clean_runs)
     return summary
 
 
-def portfolio_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every run against the required columns and the loan-to-value rules."""
-    return validate_loans(InputTables(spark, data_dir), new_folder(spark, "validation"))
-
-
 def origination_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each origination date against the window that the holder's age allows, in years of 365 days."""
     age, today, opened = col("age"), col("date_of_portfolio"), col("date_of_origination")

@@ -19,6 +19,8 @@ T = TypeVar("T")
 START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One valuation alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,9 @@ def _measure_lines(extract: DataFrame, name: str) -> DataFrame:
     )
 
 
-def extract_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[str] | None = None
+) -> DataFrame:
     """Export the accounts of ``data_dir`` with all their feeds, and count what the files hold."""
-    portfolio = InputTables(spark, data_dir).accounts(*FEEDS)
+    portfolio = InputTables(spark, data_dir, runs).accounts(*FEEDS)
     return export_portfolio(portfolio, output_dir or new_folder(spark, "extracts"))
