@@ -31,7 +31,7 @@ def governance_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "governance")
     audit = Ledger(spark, f"{output_dir}/gate_audit", StructType.fromDDL(f"{_STATE}, pass_no int"))
-    latest = F.max(F.struct("pass_no", "gate_no", "needs_review", "is_approved", "state"))
+    latest = F.max(F.struct("pass_no", "needs_review", "state"))
     recorded = audit.read().groupBy(_GATE).agg(latest.alias("latest")).select(*_GATE, "latest.*")
 
     # One column per gate holds its finding if it was passed earlier, and null if it is still to be checked.
@@ -41,7 +41,7 @@ def governance_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     requests = states.where(col("state") == "waiting").select(_GATE)
     Ledger(spark, f"{output_dir}/review_requests", requests.schema, file_format="json").append_new(requests, _GATE)
-    changed = states.join(recorded, states.columns, "left_anti")
+    changed = states.join(recorded, [*_GATE, "state"], "left_anti")
     audit.append(changed.withColumn("pass_no", F.lit(len(audit.batches()) + 1)))
     return states
 

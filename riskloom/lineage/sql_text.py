@@ -112,7 +112,7 @@ def select_items(model_files: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*_FILE, "select_no").orderBy("item_no"))
     first_name = F.first("field_name").over(Window.partitionBy(*_FILE, "step", "place").orderBy("select_no"))
     named = items.withColumn("place", place).withColumn("field_name", F.coalesce(first_name, "field_name"))
-    return named.select(
+    return _without_plain_ending(named).select(
         *MODEL,
         "item_no",
         "step",
@@ -123,6 +123,14 @@ def select_items(model_files: DataFrame) -> DataFrame:
     )
 
 
+def _without_plain_ending(items: DataFrame) -> DataFrame:
+    """Drop a closing select that is a lone star on one of the file's steps: it adds nothing to that step."""
+    is_final, in_file = col("step") == FINAL_STEP, Window.partitionBy(_FILE)
+    repeats_a_step = F.arrays_overlap("star_sources", F.collect_set("step").over(in_file)) & (F.size("star_sources") == 1)
+    is_plain = is_final & (F.count_if(is_final).over(in_file) == 1) & repeats_a_step
+    return items.withColumn("is_plain", is_plain).where("is_plain IS NOT TRUE")
+
+
 def lineage_from_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the lineage table from every workspace's current model files, and write it as CSV.
 

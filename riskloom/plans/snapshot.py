@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from pyspark.sql.functions import col
 
 from riskloom.functions.numeric import or_default
 from riskloom.plans import formulas, tolerant
-from riskloom.sources.schemas import ACCOUNT_TABLES, JOIN_KEY, KEY, LOAN_TABLES, RUN, require_columns
+from riskloom.sources.schemas import ACCOUNT_TABLES, JOIN_KEY, KEY, LOAN_TABLES, RUN, SCHEMAS, require_columns
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import RunTable, write_report
-from riskloom.sources.tables import InputTables, stack_accounts
+from riskloom.sources.tables import InputTables, stack, stack_accounts
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +34,20 @@ _RESULT = """
 """.split()
 
 
-def checked_accounts(tables: InputTables, names: Sequence[str] = ACCOUNT_TABLES) -> DataFrame:
-    """One row per run and account with all stored columns. Raises ``SchemaError`` if a required one is missing."""
+def checked_tables(tables: InputTables, names: Sequence[str] = ACCOUNT_TABLES) -> dict[str, DataFrame]:
+    """Account tables with all their stored columns. Raises ``SchemaError`` if a required one is missing."""
     stored = tables.as_stored(names)
     for name, rows in stored.items():
         require_columns(rows, _REQUIRED_OF_LOANS if name in LOAN_TABLES else _REQUIRED, name)
-    return stack_accounts(stored).dropDuplicates(JOIN_KEY)
+    return stored
+
+
+def _alike_sources(stored: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The accounts, stacked by the extra columns that their tables supply, which the others must still compute."""
+    groups: dict[frozenset, dict[str, DataFrame]] = {}
+    for name, rows in stored.items():
+        groups.setdefault(frozenset(rows.columns).difference(SCHEMAS[name]), {})[name] = rows
+    return [stack_accounts(group).dropDuplicates(JOIN_KEY) for group in groups.values()]
 
 
 def portfolio_build(
@@ -59,8 +67,10 @@ def portfolio_build(
     tables, output_dir = InputTables(spark, data_dir, runs), output_dir or new_folder(spark, "snapshot")
     if loss_mode not in LOSS_MODES:
         raise ValueError(f"loss_mode must be one of {LOSS_MODES}, not {loss_mode!r}")
-    accounts = tolerant.with_instalments(checked_accounts(tables), cap_business_lvr)
-    valued = tolerant.with_credit_loss(accounts, past_due_only=loss_mode == "past_due")
+    valued = stack(
+        tolerant.with_credit_loss(tolerant.with_instalments(accounts, cap_business_lvr), loss_mode == "past_due")
+        for accounts in _alike_sources(checked_tables(tables))
+    )
     is_valid = or_default(col("lvr").between(0, formulas.MAX_LVR), True)
     rows = materialize(tolerant.add_missing(valued, {"is_valid": is_valid}), partition_by=["is_valid"])
 
