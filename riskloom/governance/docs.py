@@ -11,6 +11,7 @@ from riskloom.governance import catalog
 from riskloom.governance.approvals import RELEASE_DESK, SignOff, granted, workspace_runs
 from riskloom.governance.code import file_changes
 from riskloom.governance.snapshots import COMPARISON, both_sides, compare_hashes, comparisons, hashes_by_side
+from riskloom.operators.skew import spread
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import KeyedTable, Ledger, write_report
 from riskloom.sources.tables import InputTables, stack
@@ -116,8 +117,7 @@ def approve_docs(tables: InputTables, output_dir: str, sign_off: SignOff, approv
 def _publish_files(versions: DataFrame, path: str) -> None:
     """Write each document as a file of its own, under its workspace and run."""
     documents = versions.unpivot(_VERSION, list(DOCUMENTS), "document", "content")
-    tasks = versions.sparkSession.sparkContext.defaultParallelism
-    writer = documents.repartition(tasks, "workspace_id").write.partitionBy(*_VERSION, "document")
+    writer = spread(documents, "workspace_id").write.partitionBy(*_VERSION, "document")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.functions import col
 from riskloom.functions.labels import first_match, one_zero
 from riskloom.governance.snapshots import is_model_file, model_name
 from riskloom.lineage.edges import MODEL, field_edges, model_items, write_edges
-from riskloom.operators.skew import splittable_join
+from riskloom.operators.skew import splittable_join, spread
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import InputTables
 
@@ -44,7 +44,7 @@ def _tokens(model_files: DataFrame) -> DataFrame:
     """A row per token, in upper case, with its neighbours and its ``depth`` in parentheses."""
     text = F.regexp_replace("file_content", _TABLE_TEMPLATE, '"$1"')
     found = F.posexplode(F.regexp_extract_all(F.upper(text), F.lit(_TOKEN), 1)).alias("position", "token")
-    tokens = model_files.repartition(*_FILE).select(*_FILE, found).where(col("token") != "")
+    tokens = spread(model_files, *_FILE).select(*_FILE, found).where(col("token") != "")
     token, in_file = col("token"), Window.partitionBy(_FILE).orderBy("position")
     named = tokens.withColumn("is_name", token.rlike(r'\A["\p{L}_]') & ~token.isin(_KEYWORDS))
     return named.withColumns(

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from riskloom.operators.ordering import with_preceding
-from riskloom.operators.skew import SALTS, HotKeys
+from riskloom.operators.skew import HotKeys
+from riskloom.sources.scratch import materialize
+
+# For each result, an aggregate function and the column that it is applied to.
+Measures = Mapping[str, tuple[Callable[[str], Column], str]]
 
 
 @dataclass(frozen=True)
 class Rank:
-    """A rank by descending ``value``, in which ties share a place.
-
-    ``spread_by`` tells tied rows apart, so that a large tie is spread over many tasks.
-    """
+    """A rank by descending ``value``, in which ties share a place."""
 
     name: str
     value: str
-    spread_by: str
     dense: bool = False
     nulls_first: bool = False
 
@@ -30,40 +31,48 @@ class Rank:
 
 
 def with_peer_measures(
-    rows: DataFrame, groups: Sequence[str], hot: HotKeys, measures: Mapping[str, Column], rank: Rank | None = None
+    rows: DataFrame, groups: Sequence[str], hot: HotKeys, spread_by: str, measures: Measures, rank: Rank | None = None
 ) -> DataFrame:
-    """Add aggregate ``measures`` of each row's group, and optionally its ``rank``.
+    """Add ``measures`` of each row's group, and optionally its ``rank``, shuffling the whole rows once.
 
-    Groups that were measured as small share one shuffle and a window. Hot groups never meet in a task:
-    they are aggregated in parts, and their totals, one row per group, are joined back.
-    ``groups`` must not be null and must include ``hot.keys``.
+    Groups that were measured as small are served by a window. A hot group is salted by ``spread_by``, so
+    it never meets in a task, and gets its results from a side computation on the few columns involved.
+    ``groups`` must not be null, and are ``hot.keys`` with at most a few flags, which bounds the broadcast.
     """
-
-    def by_window(ordinary: DataFrame) -> DataFrame:
-        peers = Window.partitionBy(*groups)
-        columns = {}
-        if rank:
-            # Sharing the rank's sort order lets all measures run in the same pass.
-            peers = peers.orderBy(rank.order())
-            columns[rank.name] = (F.dense_rank() if rank.dense else F.rank()).over(peers)
-        whole_group = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return ordinary.withColumns(columns | {name: value.over(whole_group) for name, value in measures.items()})
-
-    def by_aggregation(crowded: DataFrame) -> DataFrame:
-        totals = crowded.groupBy(*groups).agg(*[value.alias(name) for name, value in measures.items()])
-        ranked = _with_rank(crowded, groups, rank) if rank else crowded
-        return ranked.join(F.broadcast(totals), list(groups), "left")
-
-    return hot.route(rows, by_window, by_aggregation)
-
-
-def _with_rank(rows: DataFrame, groups: Sequence[str], rank: Rank) -> DataFrame:
-    """Rank the distinct values of each group, then hand each place to the salted rows that have the value."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(rank.spread_by), F.lit(SALTS)))
-    ties = salted.groupBy(*groups, rank.value).agg(F.count("*").alias("size"), F.collect_set("_salt").alias("salts"))
-    ahead = with_preceding(ties, groups, [rank.order()], sums={"ahead": F.lit(1) if rank.dense else F.col("size")})
-    # Inside a struct, a null value equals a null value.
-    tie = F.struct(rank.value).alias("_tie")
-    place = (F.col("ahead") + 1).cast("int").alias(rank.name)
-    places = ahead.select(*groups, tie, F.explode("salts").alias("_salt"), place)
-    return salted.select("*", tie).join(places, ["_salt", *groups, "_tie"], "left").drop("_salt", "_tie")
+    if not hot:
+        return _by_window(rows, groups, measures, rank)
+
+    salted = rows.withColumn("_salt", hot.salt(spread_by))
+    parts = [*groups, "_salt"]
+    crowded = salted.where(hot.matches())
+    if rank:
+        crowded = materialize(crowded.select(*parts, *{rank.value, *(source for _, source in measures.values())}))
+        # Each place travels as an extra row into the parts that have its value, where the window picks it up.
+        salted = salted.unionByName(_places(crowded, groups, rank), allowMissingColumns=True)
+    measured = _by_window(salted, parts, measures, rank)
+
+    totals = F.struct(*[fold(source).alias(name) for name, (fold, source) in measures.items()])
+    joined = measured.join(F.broadcast(crowded.groupBy(*groups).agg(totals.alias("_totals"))), list(groups), "left")
+    whole = {name: F.when(col("_totals").isNull(), col(name)).otherwise(col("_totals")[name]) for name in measures}
+    return joined.withColumns(whole).select(measured.columns).drop("_salt")
+
+
+def _by_window(rows: DataFrame, groups: Sequence[str], measures: Measures, rank: Rank | None) -> DataFrame:
+    # Sharing the rank's order lets all measures run in the same pass.
+    peers = Window.partitionBy(*groups).orderBy(rank.order()) if rank else Window.partitionBy(*groups)
+    whole_group = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: fold(source).over(whole_group) for name, (fold, source) in measures.items()}
+    if not rank:
+        return rows.withColumns(columns)
+    place = (F.dense_rank() if rank.dense else F.rank()).over(peers)
+    if "_place" not in rows.columns:
+        return rows.withColumns(columns | {rank.name: place})
+    ranked = rows.withColumns(columns | {rank.name: F.coalesce(F.max("_place").over(peers), place)})
+    return ranked.where(col("_place").isNull()).drop("_place")
+
+
+def _places(crowded: DataFrame, groups: Sequence[str], rank: Rank) -> DataFrame:
+    """The ``_place`` of each distinct value in its group, once for every salt that has the value."""
+    ties = crowded.groupBy(*groups, rank.value).agg(F.count("*").alias("size"), F.collect_set("_salt").alias("salts"))
+    ahead = with_preceding(ties, groups, [rank.order()], sums={"ahead": F.lit(1) if rank.dense else col("size")})
+    return ahead.select(*groups, rank.value, F.explode("salts").alias("_salt"), (col("ahead") + 1).cast("int").alias("_place"))

@@ -14,6 +14,8 @@ DEFAULT_GROUP_ROWS = 50_000
 # of the rows and takes the ordinary route, which is just as exact.
 MAX_HOT_KEYS = 20_000
 SALTS = 2_048
+# Sizes are estimated from so large a share of the rows that a key at the limit shows about this often.
+_SIGHTINGS = 1_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -33,9 +35,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HotKeys:
-        """Count rows per key in one pre-aggregated pass over the key columns."""
+        """Estimate the rows per key, to a few percent, in one pass over the key columns."""
         limit = max_group_rows(rows.sparkSession) if max_rows is None else max_rows
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > limit)
+        share = min(1.0, _SIGHTINGS / limit)
+        sighted = rows.select(*keys).sample(share, seed=0)
+        sizes = sighted.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") > limit * share)
         largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
         return cls(tuple(keys), tuple(row.hash for row in largest))
 
@@ -57,14 +61,24 @@ class HotKeys:
         is_hot = self.matches()
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
+    def salt(self, spread_by: str) -> Column:
+        """A number that splits the rows of a hot key into many parts, and is 0 for all other rows."""
+        return F.when(self.matches(), F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
+
     def salted_join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join many ``rows`` to a ``lookup`` row per key, spreading each hot key over many tasks."""
         if not self:
             return rows.join(lookup, list(self.keys), how)
-        salts = F.when(self.matches(), SALTS).otherwise(1)
-        spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        salts = F.sequence(F.lit(0), F.when(self.matches(), SALTS - 1).otherwise(0))
+        repeated = lookup.withColumn("_salt", F.explode(salts))
+        return rows.withColumn("_salt", self.salt(spread_by)).join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that take much work per byte. Adaptive execution would merge them into too few tasks."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,6 +88,5 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     was just aggregated by ``keys`` would keep its partitioning and rule that out. Joining on a hash of
     the keys as well gives it a shuffle of its own.
     """
-    spread = F.xxhash64(*keys)
-    joined = rows.withColumn("_spread", spread).join(lookup.withColumn("_spread", spread), ["_spread", *keys], how)
-    return joined.drop("_spread")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

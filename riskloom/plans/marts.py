@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.plans.master import to_master, value_accounts
-from riskloom.sources.schemas import RUN
+from riskloom.sources.schemas import PARAMETERS, RUN, STRESS, TREASURY
 from riskloom.sources.scratch import new_folder
 from riskloom.sources.sinks import RunTable
 from riskloom.sources.tables import InputTables
@@ -73,7 +73,8 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def refresh_mart(tables: InputTables, name: str, output_dir: str | None) -> DataFrame:
     """Write one mart straight from the raw tables, replacing only the runs of ``tables``, and read it back."""
-    rows = MARTS[name](to_master(value_accounts(tables, ranked=False)))
+    feeds = (PARAMETERS, TREASURY, STRESS) if MARTS[name] is capital_mart else (PARAMETERS, TREASURY)
+    rows = MARTS[name](to_master(value_accounts(tables, feeds=feeds, ranked=False)))
     mart = RunTable(tables.spark, f"{output_dir or new_folder(tables.spark, 'marts')}/{name}")
     mart.write(rows)
     return mart.read(rows.schema)

@@ -20,6 +20,7 @@ from riskloom.sources.schemas import (
     LOAN_TABLES,
     PARAMETERS,
     SCHEMAS,
+    STRESS,
     TREASURY,
     feed_values,
 )
@@ -87,23 +88,28 @@ def staging_columns(table_name: str) -> list[str]:
     return [*(name for name in columns if name != "monthly_deposit_frequency"), *_VALUED_LOANS, "total_group_exposure"]
 
 
-def value_accounts(tables: InputTables, names: Sequence[str] = ACCOUNT_TABLES, ranked: bool = True) -> DataFrame:
+def value_accounts(
+    tables: InputTables, names: Sequence[str] = ACCOUNT_TABLES, feeds: Sequence[str] = FEEDS, ranked: bool = True
+) -> DataFrame:
     """Take the accounts of some account tables through the whole valuation.
 
-    Rows are shuffled twice: by account, to meet the feeds, and by customer. Nearly all derived columns
-    are added after that, so they never cross the network. Spark drops the feeds that a caller's columns
-    do not need. Ranking a hot customer's accounts runs at once, so callers that need no rank turn it off.
+    Rows are shuffled twice: by account, to meet the feeds, and by customer. All derived columns but one are
+    added after that, so they never cross the network. Callers may leave out the stress feed, the fees feed
+    and the rank, and then get no columns that depend on them.
     """
-    accounts = derive(tables.accounts(*FEEDS, names=names), valuation.total_exposure)
+    accounts = derive(tables.accounts(*feeds, names=names), valuation.total_exposure)
     measured = valuation.with_customer_measures(accounts, tables.hot_customers(names), ranked)
-    return derive(measured, *valuation.EVERYTHING).withColumns(
-        {
-            **{name: F.when(is_from("business_loans"), col(name)) for name in BUSINESS_LOAN_PARAMETERS},
-            "monthly_deposit_frequency": by_product(None, col("monthly_deposit_frequency")),
-            # Customers are measured within one product, so a second product is never seen here.
-            "cross_sell_flag": F.lit("N"),
-        }
-    )
+    unfed = [family for feed, family in {STRESS: valuation.stress, FEES: valuation.returns}.items() if feed not in feeds]
+    valued = with_own_parameters(derive(measured, *set(valuation.EVERYTHING).difference(unfed)))
+    # Customers are measured within one product, so a second product is never seen here.
+    return valued.withColumn("cross_sell_flag", F.lit("N"))
+
+
+def with_own_parameters(accounts: DataFrame) -> DataFrame:
+    """Blank the parameters that do not apply to an account's product."""
+    of_business_loans = {name: F.when(is_from("business_loans"), col(name)) for name in BUSINESS_LOAN_PARAMETERS}
+    of_deposits = {"monthly_deposit_frequency": by_product(None, col("monthly_deposit_frequency"))}
+    return accounts.withColumns(of_business_loans | of_deposits)
 
 
 def to_master(valued: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql.functions import col
 
 from riskloom.functions.numeric import or_default
 from riskloom.plans import formulas, tolerant
-from riskloom.sources.schemas import ACCOUNT_TABLES, JOIN_KEY, KEY, LOAN_TABLES, RUN, SCHEMAS, require_columns
+from riskloom.sources.schemas import ACCOUNT_TABLES, KEY, LOAN_TABLES, RUN, SCHEMAS, require_columns
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import RunTable, write_report
-from riskloom.sources.tables import InputTables, stack, stack_accounts
+from riskloom.sources.tables import InputTables, stack, stack_accounts, without_copies
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def _alike_sources(stored: Mapping[str, DataFrame]) -> list[DataFrame]:
     groups: dict[frozenset, dict[str, DataFrame]] = {}
     for name, rows in stored.items():
         groups.setdefault(frozenset(rows.columns).difference(SCHEMAS[name]), {})[name] = rows
-    return [stack_accounts(group).dropDuplicates(JOIN_KEY) for group in groups.values()]
+    return [without_copies(stack_accounts(group)) for group in groups.values()]
 
 
 def portfolio_build(

@@ -125,18 +125,18 @@ def withdrawal_risk() -> dict[str, Column]:
 
 def with_relationship(accounts: DataFrame, hot_customers: HotKeys, ranked: bool = True) -> DataFrame:
     """Measures of the customer's whole relationship in the run, across all products. Needs the parameters feed."""
-    exposure = col("total_account_exposure")
     measures = {
-        "customer_accounts": F.count("*"),
-        "total_group_exposure": F.sum(exposure),
-        "average_interest_rate": F.avg("interest_rate"),
-        "customer_since": F.min("date_of_origination"),
+        "customer_accounts": (F.count, "account_id"),
+        "total_group_exposure": (F.sum, "total_account_exposure"),
+        "average_interest_rate": (F.avg, "interest_rate"),
+        "customer_since": (F.min, "date_of_origination"),
     }
-    rank = Rank("exposure_dense_rank", "total_account_exposure", spread_by="account_id", dense=True)
+    rank = Rank("exposure_dense_rank", "total_account_exposure", dense=True)
     exposed = add_missing(accounts, {"total_account_exposure": formulas.committed_exposure()})
-    measured = with_peer_measures(exposed, ["customer_id", RUN], hot_customers, measures, rank if ranked else None)
+    peers = ["customer_id", RUN]
+    measured = with_peer_measures(exposed, peers, hot_customers, "account_id", measures, rank if ranked else None)
     if ranked:
-        measured = measured.withColumn(rank.name, F.when(exposure.isNotNull(), col(rank.name)))
+        measured = measured.withColumn(rank.name, F.when(col(rank.value).isNotNull(), col(rank.name)))
     years = F.round(F.datediff("date_of_portfolio", "customer_since") / 365, 2)
     return add_missing(
         measured, {"cross_sell_flag": yes_no(col("customer_accounts") > 1), "relationship_years": or_default(years, 0.0)}

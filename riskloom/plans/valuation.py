@@ -341,13 +341,23 @@ def returns() -> Columns:
     return {"risk_adjusted_income": income, "raroc": ratio(income, "capital_charge")}
 
 
-# A family uses only raw columns and those of earlier layers. Each layer is one projection, and wide rows
-# are copied once per projection, so there are as few layers as the formulas allow.
+# A family uses only raw columns and those of earlier layers. Each layer is one projection, which copies
+# the row, so there are few layers, and the families that no other needs wait for the last.
 LAYERS: tuple[tuple[Family, ...], ...] = (
-    (terms, repayments, collateral, balances, total_exposure, transfer_pricing, credit_standing, borrower_classes),
-    (segments, exposure, loss_rate, risk_weight),
-    (credit_loss, stress, market_shocks, regulatory_loss, capital, reporting_classes),
-    (stage_split, returns),
+    (terms, collateral, balances, total_exposure, transfer_pricing, credit_standing),
+    (exposure, loss_rate, risk_weight),
+    (credit_loss, capital),
+    (
+        repayments,
+        segments,
+        borrower_classes,
+        stage_split,
+        stress,
+        market_shocks,
+        regulatory_loss,
+        reporting_classes,
+        returns,
+    ),
 )
 
 # The families behind each of the main results.
@@ -368,17 +378,17 @@ def derive(accounts: DataFrame, *families: Family) -> DataFrame:
     return accounts
 
 
-# What a customer's accounts in one product add up to: result, aggregate and the column that it needs.
-_CUSTOMER_MEASURES = (
-    ("total_customer_exposure", F.sum, "account_balance"),
-    ("total_group_exposure", F.sum, "total_account_exposure"),
-    ("average_interest_rate", F.avg, "interest_rate"),
-    ("average_base_rate", F.avg, "base_rate"),
-    ("average_addon_rate", F.avg, "addon_rate"),
-    ("average_basis_cost", F.avg, "basis_cost"),
-)
+# What a customer's accounts in one product add up to.
+_CUSTOMER_MEASURES = {
+    "total_customer_exposure": (F.sum, "account_balance"),
+    "total_group_exposure": (F.sum, "total_account_exposure"),
+    "average_interest_rate": (F.avg, "interest_rate"),
+    "average_base_rate": (F.avg, "base_rate"),
+    "average_addon_rate": (F.avg, "addon_rate"),
+    "average_basis_cost": (F.avg, "basis_cost"),
+}
 # An unknown exposure might be the largest, so it ranks first.
-_RANK = Rank("group_exposure_rank", "total_account_exposure", spread_by="account_id", nulls_first=True)
+_RANK = Rank("group_exposure_rank", "total_account_exposure", nulls_first=True)
 
 
 def with_customer_measures(accounts: DataFrame, hot_customers: HotKeys, ranked: bool = False) -> DataFrame:
@@ -388,10 +398,11 @@ def with_customer_measures(accounts: DataFrame, hot_customers: HotKeys, ranked:
     is there, which ``ranked`` needs too. Deposits are ranked only for a customer who is overdrawn on balance.
     """
     present = set(accounts.columns)
-    measures = {name: fold(source) for name, fold, source in _CUSTOMER_MEASURES if source in present}
+    measures = {name: (fold, source) for name, (fold, source) in _CUSTOMER_MEASURES.items() if source in present}
     peers = ["customer_id", RUN, "is_loan", "is_business"]
     total = col("total_customer_exposure")
     columns = {"customer_tier": above(total, formulas.CUSTOMER_TIERS, "Bronze")}
     if ranked:
         columns[_RANK.name] = F.when(col("is_loan") | (total > 0), col(_RANK.name))
-    return with_peer_measures(accounts, peers, hot_customers, measures, _RANK if ranked else None).withColumns(columns)
+    measured = with_peer_measures(accounts, peers, hot_customers, "account_id", measures, _RANK if ranked else None)
+    return measured.withColumns(columns)

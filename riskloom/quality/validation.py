@@ -12,10 +12,10 @@ from riskloom.functions.labels import first_match, names_where
 from riskloom.functions.numeric import at_least
 from riskloom.plans import formulas
 from riskloom.plans.snapshot import checked_tables
-from riskloom.sources.schemas import JOIN_KEY, KEY, LOAN_TABLES, RUN
+from riskloom.sources.schemas import KEY, LOAN_TABLES, RUN
 from riskloom.sources.scratch import new_folder
 from riskloom.sources.sinks import RunTable, write_report
-from riskloom.sources.tables import InputTables, stack_accounts
+from riskloom.sources.tables import InputTables, stack_accounts, without_copies
 
 MIN_BORROWER_AGE = 18
 MIN_DEPOSITOR_AGE = 12
@@ -44,7 +44,7 @@ def portfolio_validation(
     tables, output_dir = InputTables(spark, data_dir, runs), output_dir or new_folder(spark, "validation")
     rules = _lvr_rules(allow_high_business_lvr)
     details = [*KEY, "account_type", "customer_id", "account_balance", "market_value", "lvr"]
-    loans = stack_accounts(checked_tables(tables, LOAN_TABLES)).dropDuplicates(JOIN_KEY)
+    loans = without_copies(stack_accounts(checked_tables(tables, LOAN_TABLES)))
     loans = loans.withColumn("lvr", formulas.loan_to_value())
 
     outcomes = [

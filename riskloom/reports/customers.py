@@ -11,8 +11,8 @@ from riskloom.functions.numeric import or_default, ratio
 from riskloom.operators.skew import splittable_join
 from riskloom.plans import tolerant, valuation
 from riskloom.reports.accounts import per_account
-from riskloom.sources.schemas import DEPOSIT_TABLES, JOIN_KEY, KEY, PARAMETERS, RUN, TREASURY
-from riskloom.sources.tables import InputTables
+from riskloom.sources.schemas import DEPOSIT_TABLES, KEY, PARAMETERS, RUN, TREASURY
+from riskloom.sources.tables import InputTables, without_copies
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def top_customer_rwa(spark: SparkSession, data_dir: str, count: int = 10) -> Dat
 
 
 def _offset_loans(tables: InputTables) -> DataFrame:
-    return tables.read("retail_loans").where(col("offset_flag") == "Y").dropDuplicates(JOIN_KEY)
+    return without_copies(tables.read("retail_loans").where(col("offset_flag") == "Y"))
 
 
 def offset_links(spark: SparkSession, data_dir: str) -> DataFrame:

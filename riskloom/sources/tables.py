@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.labels import first_match
@@ -44,6 +44,16 @@ def stack_accounts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row per run and account. Rows that share these are equal in all columns, so any of them will do.
+
+    Spark applies the limit of one in every task before the shuffle, so no number of copies can overload a
+    task. Unlike ``dropDuplicates`` it passes rows on whole, and leaves them sorted for the joins that follow.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(JOIN_KEY).orderBy("account_id"))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def is_from(table_name: str) -> Column:
     is_loan, is_business = table_name in LOAN_TABLES, table_name in BUSINESS_TABLES
     return (F.col("is_loan") == is_loan) & (F.col("is_business") == is_business)
@@ -93,7 +103,7 @@ class InputTables:
 
     def accounts(self, *feeds: str, names: Sequence[str] = ACCOUNT_TABLES) -> DataFrame:
         """One row per run and account, with the columns of the given side feeds."""
-        return self.attach(self.account_rows(names).dropDuplicates(JOIN_KEY), *feeds)
+        return self.attach(without_copies(self.account_rows(names)), *feeds)
 
     def loans(self, *feeds: str) -> DataFrame:
         return self.accounts(*feeds, names=LOAN_TABLES)
@@ -108,8 +118,8 @@ class InputTables:
         A feed grows with the accounts and is already partitioned like them, so it is never broadcast.
         """
         for feed in feeds:
-            values = [F.col(name).alias(alias) for name, alias in feed_values(feed).items()]
-            rows = self.read(feed).select(*JOIN_KEY, *values).dropDuplicates(JOIN_KEY)
+            values = [f"{name} AS {alias}" for name, alias in feed_values(feed).items()]
+            rows = without_copies(self.read(feed).selectExpr(*JOIN_KEY, *values))
             accounts = accounts.join(rows.hint("merge"), JOIN_KEY, "left")
         return accounts
 

@@ -11,7 +11,7 @@ from riskloom.sources.schemas import ACCOUNT_TABLES, JOIN_KEY, RUN
 from riskloom.sources.scratch import new_folder
 from riskloom.sources.sinks import KeyedTable, Ledger
 from riskloom.sources.tables import InputTables, source_table
-from riskloom.streaming.batches import arriving_accounts, process_available, runs_in, stored_keys
+from riskloom.streaming.batches import arriving_accounts, earlier_rows, process_available, runs_in
 
 _ARRIVALS = """
     account_id bigint, run_timestamp string, is_loan boolean, is_business boolean,
@@ -39,7 +39,8 @@ def stream_run_monitor(
     totals = Ledger(spark, f"{output_dir}/run_totals", StructType.fromDDL(_TOTALS))
 
     def count_batch(batch: DataFrame, batch_no: int) -> None:
-        seen = stored_keys(arrivals, runs_in(batch), batch_no).distinct().withColumn("is_repeat", F.lit(True))
+        firsts = earlier_rows(arrivals, runs_in(batch), batch_no).where(~col("is_repeat"))
+        seen = firsts.select(*JOIN_KEY, F.lit(True).alias("is_repeat"))
         values = [F.first(name).alias(name) for name in ("is_loan", "is_business", "account_balance")]
         accounts = batch.groupBy(JOIN_KEY).agg(*values, F.count("*").alias("copies"))
         arrivals.append(accounts.join(seen, JOIN_KEY, "left").fillna({"is_repeat": False}), batch_no)
@@ -58,7 +59,7 @@ def stream_run_monitor(
 
     arriving = arriving_accounts(InputTables(spark, data_dir), ACCOUNT_TABLES, files_per_batch)
     needed = arriving.select(*JOIN_KEY, "is_loan", "is_business", "account_balance")
-    process_available(needed.writeStream.foreachBatch(count_batch), totals.path)
+    process_available(needed, count_batch, totals.path)
     return totals.read(list(totals.batches())[-1:])
 
 
@@ -82,5 +83,5 @@ def stream_current_accounts(
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
         current.upsert(batch, _newest_states, batch_no)
 
-    process_available(states.writeStream.foreachBatch(merge_batch), path)
+    process_available(states, merge_batch, path)
     return current.read()

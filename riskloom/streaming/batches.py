@@ -1,14 +1,18 @@
-"""Running streams over arriving files, with progress kept in the job's output folder."""
+"""Running streams over arriving files.
+
+A row may be repeated, or find its partner, however late, so no watermark could ever release it from a
+state store. The jobs therefore remember rows in tables that are partitioned by run: an old run costs
+nothing until one of its rows arrives, and copies collapse before the shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.sources.schemas import JOIN_KEY, RUN
+from riskloom.sources.schemas import RUN
 from riskloom.sources.sinks import Ledger
 from riskloom.sources.tables import InputTables, stack_accounts
 
@@ -17,20 +21,16 @@ def arriving_accounts(tables: InputTables, names: Sequence[str], files_per_batch
     return stack_accounts({name: tables.stream(name, files_per_batch) for name in names})
 
 
-def process_available(writer: DataStreamWriter, table_path: str) -> None:
+def process_available(arriving: DataFrame, handle_batch: Callable[[DataFrame, int], None], table_path: str) -> None:
     """Process the files that have arrived since the last call, then stop. Progress is kept beside the table."""
-    query = writer.option("checkpointLocation", f"{table_path}_progress").trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer = arriving.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{table_path}_progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def runs_in(batch: DataFrame) -> list[str]:
     return [row[RUN] for row in batch.select(RUN).distinct().collect()]
 
 
-def stored_keys(ledger: Ledger, runs: Sequence[str], before_batch: int) -> DataFrame:
-    """The accounts that earlier batches stored for some runs.
-
-    A row may be repeated however late, so no watermark could ever release these keys from a state store.
-    In a table partitioned by run, they cost nothing until a row of their run arrives.
-    """
-    return ledger.read(range(before_batch)).where(F.col(RUN).isin(list(runs))).select(JOIN_KEY)
+def earlier_rows(ledger: Ledger, runs: Sequence[str], batch_no: int) -> DataFrame:
+    """What the batches before ``batch_no`` stored for some runs. A replayed batch sees the same rows again."""
+    return ledger.read(range(batch_no)).where(F.col(RUN).isin(list(runs)))

@@ -3,52 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from riskloom.plans import valuation
-from riskloom.session import settings
-from riskloom.sources.schemas import JOIN_KEY, KEY, LOAN_TABLES, PARAMETERS, RUN, TREASURY, feed_values
-from riskloom.sources.scratch import new_folder
+from riskloom.sources.schemas import JOIN_KEY, LOAN_TABLES, PARAMETERS, RUN, TREASURY, feed_values
+from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import Ledger
-from riskloom.sources.tables import InputTables
-from riskloom.streaming.batches import arriving_accounts, process_available, runs_in, stored_keys
-
-# State that only grows belongs on disk, and is checkpointed by its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from riskloom.sources.tables import InputTables, stack, without_copies
+from riskloom.streaming.batches import arriving_accounts, earlier_rows, process_available, runs_in
 
 _LOSS_INPUTS = """
-    account_id run_timestamp is_loan customer_id date_of_portfolio date_of_origination date_of_settlement
-    account_balance market_value interest_rate credit_score arrears_amount arrears_days
-    account_source collateral_category amortization_type
+    account_id run_timestamp is_loan account_source customer_id date_of_portfolio date_of_origination date_of_settlement
+    account_balance market_value interest_rate credit_score collateral_category amortization_type
+    arrears_amount arrears_days
 """.split()
 _LOSSES = """
     run_timestamp string, account_id bigint, customer_id bigint,
     exposure_at_default double, pd double, lgd double, expected_credit_loss double, stage_of_ecl int
 """
+_PRICES = """
+    run_timestamp string, account_id bigint,
+    interest_rate_type string, transfer_rate double, transfer_spread double, funding_cost_rate double
+"""
 
 
 def stream_loan_ecl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append the expected credit loss of each newly arrived loan to ``loan_ecl``, once, and return that table."""
-    tables = InputTables(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "stream")
     losses = Ledger(spark, f"{output_dir}/loan_ecl", StructType.fromDDL(_LOSSES), [RUN])
 
     def value_batch(batch: DataFrame, batch_no: int) -> None:
         runs = runs_in(batch)
-        new_loans = batch.dropDuplicates(JOIN_KEY).join(stored_keys(losses, runs, batch_no), JOIN_KEY, "left_anti")
+        new_loans = without_copies(batch).join(earlier_rows(losses, runs, batch_no), JOIN_KEY, "left_anti")
         with_parameters = InputTables(spark, data_dir, runs).attach(new_loans, PARAMETERS)
         losses.append(valuation.derive(with_parameters, *valuation.CREDIT_LOSS), batch_no)
 
-    arriving = arriving_accounts(tables, LOAN_TABLES, files_per_batch).select(_LOSS_INPUTS)
-    process_available(arriving.writeStream.foreachBatch(value_batch), losses.path)
+    arriving = arriving_accounts(InputTables(spark, data_dir), LOAN_TABLES, files_per_batch)
+    process_available(arriving.select(_LOSS_INPUTS), value_batch, losses.path)
     return losses.read()
 
 
@@ -57,16 +52,24 @@ def stream_transfer_pricing(
 ) -> DataFrame:
     """Append each loan to ``priced_loans`` once both its row and its treasury row are there, and return that table.
 
-    A partner may come however late, so the join has no watermark; it keeps only the columns that pricing needs.
+    Whichever comes first waits in ``unmatched_rows``. One aggregation by account and run both collapses
+    copies and brings partners together.
     """
-    tables = InputTables(spark, data_dir)
-    path = f"{output_dir or new_folder(spark, 'stream')}/priced_loans"
-    loans = arriving_accounts(tables, LOAN_TABLES, files_per_batch).select(*JOIN_KEY, "is_loan", "interest_rate")
-    rates = tables.stream(TREASURY, files_per_batch).select(*JOIN_KEY, *feed_values(TREASURY))
-    matched = loans.dropDuplicates(JOIN_KEY).join(rates.dropDuplicates(JOIN_KEY), JOIN_KEY)
-    priced = valuation.derive(matched, valuation.transfer_pricing).select(
-        *KEY, "interest_rate_type", "transfer_rate", "transfer_spread", "funding_cost_rate"
-    )
-    with settings(spark, _STATE_SETTINGS):
-        process_available(priced.writeStream.format("parquet").option("path", path), path)
-    return spark.read.schema(priced.schema).parquet(path)
+    tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
+    loans = arriving_accounts(tables, LOAN_TABLES, files_per_batch).select(*JOIN_KEY, "interest_rate", "is_loan")
+    rates = tables.stream(TREASURY, files_per_batch).selectExpr(*JOIN_KEY, *feed_values(TREASURY), "true AS has_rates")
+    arriving = stack([loans, rates])
+    unmatched = Ledger(spark, f"{output_dir}/unmatched_rows", arriving.schema, [RUN])
+    priced = Ledger(spark, f"{output_dir}/priced_loans", StructType.fromDDL(_PRICES), [RUN])
+
+    def price_batch(batch: DataFrame, batch_no: int) -> None:
+        runs = runs_in(batch)
+        halves = stack([batch.withColumn("is_news", F.lit(True)), earlier_rows(unmatched, runs, batch_no)])
+        merged = halves.groupBy(JOIN_KEY).agg(*[F.max(name).alias(name) for name in halves.drop(*JOIN_KEY).columns])
+        news = materialize(merged.where("is_news").join(earlier_rows(priced, runs, batch_no), JOIN_KEY, "left_anti"))
+        is_matched = col("is_loan").isNotNull() & col("has_rates").isNotNull()
+        unmatched.append(news.where(~is_matched), batch_no)
+        priced.append(valuation.derive(news.where(is_matched), valuation.transfer_pricing), batch_no)
+
+    process_available(arriving, price_batch, priced.path)
+    return priced.read()

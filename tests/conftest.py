@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.operators.skew import GROUP_ROWS_SETTING
-from riskloom.session import create_session, settings
+from riskloom.session import create_session
 from tests.awkward import awkward_tables
 from tests.builders import Folder
+from tests.settings import settings
 
 
 @pytest.fixture(scope="session")

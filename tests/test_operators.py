@@ -9,8 +9,9 @@ from riskloom.operators.graph import paths, reach_counts
 from riskloom.operators.ordering import exact_quantile, number_rows, with_preceding
 from riskloom.operators.peers import Rank, with_peer_measures
 from riskloom.operators.skew import GROUP_ROWS_SETTING, HotKeys, splittable_join
-from riskloom.session import settings, small_frame
+from riskloom.session import small_frame
 from tests.compare import assert_same_rows, records
+from tests.settings import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -53,8 +54,8 @@ def test_spark_splits_a_skewed_join_with_an_aggregate(spark):
 @pytest.mark.parametrize(("dense", "nulls_first"), [(False, True), (True, False)])
 def test_peer_measures_of_hot_groups_equal_a_window(skewed, tiny_groups, dense, nulls_first):
     def measured(hot):
-        rank = Rank("place", "value", "id", dense, nulls_first)
-        return with_peer_measures(skewed, ["key"], hot, {"total": F.sum("value"), "size": F.count("*")}, rank)
+        rank = Rank("place", "value", dense, nulls_first)
+        return with_peer_measures(skewed, ["key"], hot, "id", {"total": (F.sum, "value"), "size": (F.count, "id")}, rank)
 
     assert_same_rows(measured(HotKeys.find(skewed, ["key"])), measured(HotKeys(("key",))))
 
