@@ -64,8 +64,8 @@ def code_drift_check(spark: SparkSession, data_dir: str, output_dir: str | None
     runs = materialize(workspace_runs(tables))
     changes = materialize(file_changes(tables, runs))
     report_code_drift(runs, changes, output_dir or new_folder(spark, "governance"))
-    judged = splittable_join(changes, code_verdicts(changes), ["workspace_id"])
-    return judged.select(*changes.columns, "is_bootstrap", "is_blocking")
+    assessed = splittable_join(changes, code_verdicts(changes), ["workspace_id"])
+    return assessed.select(*changes.columns, "is_bootstrap", "is_blocking")
 
 
 def approve_code(

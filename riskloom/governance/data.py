@@ -70,11 +70,11 @@ def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
         "no_baseline": col("baseline_fields").isNull(),
         "row_variance": col("row_variance") > ALERT_VARIANCE,
     }
-    judged = compared.withColumns(
+    assessed = compared.withColumns(
         {"issues": names_where(issues), "verdict": drift_verdict(issues["fields_added"] | issues["fields_removed"])}
     ).withColumns({"run_blocked": _over_run(F.bool_or(col("verdict") == "block")), "manifest_hash": manifest_hash()})
 
-    report = write_report(judged.drop("row_count", "baseline_fields", "baseline_nulls"), f"{output_dir}/data_drift")
+    report = write_report(assessed.drop("row_count", "baseline_fields", "baseline_nulls"), f"{output_dir}/data_drift")
     return report.select("table_name", "baseline_rows", "current_rows", "row_variance", *lists, "verdict", "run_blocked")
 
 

@@ -59,8 +59,8 @@ def docs_drift(tables: InputTables, runs: DataFrame, code_changes: DataFrame) ->
         ],
         "stable",
     )
-    judged = workspaces.withColumns({"status": status, "has_drift": ~status.isin("suppressed", "stable")})
-    return judged.where(col("run_id").isNotNull()).drop("changed_files")
+    assessed = workspaces.withColumns({"status": status, "has_drift": ~status.isin("suppressed", "stable")})
+    return assessed.where(col("run_id").isNotNull()).drop("changed_files")
 
 
 def report_docs_drift(drift: DataFrame, output_dir: str) -> DataFrame:

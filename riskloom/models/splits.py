@@ -15,7 +15,6 @@ from pyspark.sql.functions import col
 
 from riskloom.functions.labels import one_zero, translate
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.skew import splittable_join
 from riskloom.plans import formulas
 from riskloom.session import small_frame
 from riskloom.sources.schemas import JOIN_KEY, KEY, RUN

@@ -58,8 +58,8 @@ def run_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
         row_variance(col("current_rows"), previous_rows).alias("row_variance"),
         F.sort_array(F.array_except("nulls", F.lag("nulls").over(history))).alias("nulls_introduced"),
     )
-    judged = compared.where(col("previous_run").isNotNull()).withColumn("verdict", drift_verdict())
-    return judged.withColumn("run_blocked", F.bool_or(col("verdict") == "block").over(Window.partitionBy(RUN)))
+    assessed = compared.where(col("previous_run").isNotNull()).withColumn("verdict", drift_verdict())
+    return assessed.withColumn("run_blocked", F.bool_or(col("verdict") == "block").over(Window.partitionBy(RUN)))
 
 
 def account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
