@@ -24,7 +24,7 @@ def split_fields(line: Column) -> Column:
 
 def is_fully_split(line: Column, fields: Column) -> Column:
     """Whether the line has content and ``split_fields`` got to its end."""
-    return (line != "") & (F.array_join(fields, ",") == line)
+    return (line != "") & (~line.contains('"') | (F.array_join(fields, ",") == line))
 
 
 def unquote(field: Column) -> Column:

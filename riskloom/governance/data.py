@@ -30,11 +30,11 @@ def manifest_hash() -> Column:
 
 def _baseline_profiles(lines: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
     """Per table: the fields of any of its baseline files, its well-formed lines, and which ``columns`` are ever empty."""
-    names = read_headers(lines).select("table_name", F.explode("names").alias("name"))
-    fields = names.groupBy("table_name").agg(F.collect_set("name").alias("baseline_fields"))
+    headers = read_headers(lines).select("table_name", F.explode_outer("names").alias("name"))
+    fields = headers.groupBy("table_name").agg(F.collect_set("name").alias("baseline_fields"))
     split = split_lines(lines, columns)
     well_formed = F.count_if("is_well_formed")
-    has_nulls = {header_name(name): F.count(col("texts")[name]) < well_formed for name in split.schema["texts"].dataType.names}
+    has_nulls = {header_name(name): F.count(name) < well_formed for names in columns.values() for name in names}
     counts = split.groupBy("table_name").agg(well_formed.alias("baseline_rows"), names_where(has_nulls).alias("baseline_nulls"))
     return fields.join(counts, "table_name", "left")
 

@@ -12,6 +12,7 @@ from riskloom.governance.approvals import RELEASE_DESK, SignOff, granted, worksp
 from riskloom.governance.code import file_changes
 from riskloom.governance.snapshots import COMPARISON, both_sides, compare_hashes, comparisons, hashes_by_side
 from riskloom.operators.skew import spread
+from riskloom.sources import files
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import KeyedTable, Ledger, write_report
 from riskloom.sources.tables import InputTables, stack
@@ -115,10 +116,12 @@ def approve_docs(tables: InputTables, output_dir: str, sign_off: SignOff, approv
 
 
 def _publish_files(versions: DataFrame, path: str) -> None:
-    """Write each document as a file of its own, under its workspace and run."""
+    """Write each document that is not there yet as a file of its own, under its workspace and run."""
+    spark, place = versions.sparkSession, [*_VERSION, "document"]
     documents = versions.unpivot(_VERSION, list(DOCUMENTS), "document", "content")
-    writer = spread(documents, "workspace_id").write.partitionBy(*_VERSION, "document")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
+    if files.is_folder(spark, path):
+        documents = documents.join(spark.read.schema(documents.schema).text(path), place, "left_anti")
+    spread(documents, "workspace_id").write.partitionBy(place).mode("append").text(path)
 
 
 def _version_index(decisions: DataFrame, published: DataFrame, new_versions: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.functions import col
 
 from riskloom.functions.labels import first_match
 from riskloom.plans import formulas
+from riskloom.session import small_frame
 from riskloom.sources.schemas import ACCOUNT_TABLES, FEEDS, JOIN_KEY, LOAN_TABLES, RAW_TABLES, RUN
-from riskloom.sources.tables import InputTables, stack
+from riskloom.sources.tables import InputTables, stack, without_copies
 
 # Fifteen hex digits fit a signed 64-bit integer, and 10^19 of those add up within 38 decimal digits.
 _HEX_DIGITS = 15
@@ -67,30 +68,34 @@ def table_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fits_int(value: Column) -> Column:
+    return value.between(-(2**31), 2**31 - 1)
+
+
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every account column, and suggest a more compact storage type."""
-
-    def describe(table_name: str, rows: DataFrame) -> DataFrame:
-        hashes, fields = {}, []
-        for name, data_type in rows.dtypes:
-            # Hashes let the sketch count any type, and empty text, which it would skip.
-            hashes[f"{name}_hash"] = F.expr(f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))")
-            fits_int = f"count(try_cast(`{name}` AS int)) = count(`{name}`)" if data_type == "bigint" else "false"
-            fields.append(
-                f"""named_struct(
-                    'field_name', '{name}', 'field_type', '{data_type}', 'fits_int', {fits_int},
-                    'non_null_count', count(`{name}_hash`),
-                    'estimate', hll_sketch_estimate(hll_sketch_agg(`{name}_hash`, 14))
-                )"""
-            )
-        totals = rows.withColumns(hashes).selectExpr("count(*) AS row_count", f"array({', '.join(fields)}) AS fields")
-        return totals.select(F.lit(table_name).alias("table_name"), "row_count", F.inline("fields"))
-
-    stored = InputTables(spark, data_dir).as_stored(ACCOUNT_TABLES)
+    fields, cells = [], []
+    for table_name, rows in InputTables(spark, data_dir).as_stored(ACCOUNT_TABLES).items():
+        # Whole numbers stay as they are. Hashes let one sketch count all other types, and empty text too.
+        values = [
+            f"`{name}`" if data_type == "bigint" else f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
+            for name, data_type in rows.dtypes
+        ]
+        exploded = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)")
+        cells.append(exploded.select((col("position") + len(fields)).alias("field_no"), "value"))
+        fields += [(number, table_name, *field) for number, field in enumerate(rows.dtypes, start=len(fields))]
+
+    counted = stack(cells).groupBy("field_no").agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("non_null_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).alias("estimate"),
+        (F.count_if(~_fits_int(col("value"))) == 0).alias("fits_int"),
+    )
+    names = small_frame(spark, fields, "field_no int, table_name string, field_name string, field_type string")
     field_type, distinct = col("field_type"), F.least("estimate", "non_null_count")
     is_repetitive = (field_type == "string") & (distinct < F.greatest(F.lit(256), F.floor(col("row_count") / 100)))
-    suggestions = [(field_type == "double", "float"), (col("fits_int"), "int"), (is_repetitive, "dictionary")]
-    return stack(describe(name, rows) for name, rows in stored.items()).select(
+    suggestions = [(field_type == "double", "float"), ((field_type == "bigint") & col("fits_int"), "int"), (is_repetitive, "dictionary")]
+    return names.join(counted, "field_no", "left").fillna(0).fillna(True).select(
         "table_name",
         "field_name",
         "row_count",
@@ -100,6 +105,24 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_compact_types(rows: DataFrame) -> DataFrame:
+    """Halve the width of numbers: doubles become floats, and bigints become ints where all their values fit.
+
+    Floats keep about seven digits, which suits model inputs but not amounts that must add up to the cent.
+    """
+    integers = [name for name, data_type in rows.dtypes if data_type == "bigint"]
+    casts = {name: col(name).cast("float") for name, data_type in rows.dtypes if data_type == "double"}
+    if integers:
+        fitting = rows.agg(*[F.count_if(~_fits_int(col(name))) == 0 for name in integers]).first()
+        casts |= {name: col(name).cast("int") for name, fits in zip(integers, fitting) if fits}
+    return rows.withColumns(casts)
+
+
+def compact_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run and account in the narrowest number types, for tools that hold the portfolio in memory."""
+    return without_copies(with_compact_types(InputTables(spark, data_dir).account_rows())).drop("is_loan", "is_business")
+
+
 def risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 99th percentile of the main risk inputs by run and account type, within 0.1% in rank."""
     inputs = {

@@ -47,6 +47,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that is not taken."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist before and lasts until the application ends."""
     system, location = _locate(spark, path)

@@ -47,8 +47,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
 def split_lines(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """The data lines with ``is_well_formed`` and the text of the ``columns`` of each line's table.
 
-    The texts are the struct ``texts``. Positions are looked up once per file, and a file's lines may be
-    spread over any number of tasks.
+    Positions are looked up once per file, and a file's lines may be spread over any number of tasks.
     """
     wanted = list(dict.fromkeys(name for names in columns.values() for name in names))
     own = by_table({table: [header_name(name) for name in names] for table, names in columns.items()})
@@ -62,14 +61,15 @@ def split_lines(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataF
     fields = col("fields")
     is_well_formed = csv_text.is_fully_split(col("line_text"), fields) & (F.size(fields) == col("width"))
     checked = data.withColumn("fields", csv_text.split_fields(col("line_text"))).withColumn("is_well_formed", is_well_formed)
-    texts = F.struct(*[csv_text.unquote(F.get(fields, col("positions")[i])).alias(name) for i, name in enumerate(wanted)])
-    return checked.select(*lines.columns, "is_well_formed", F.when(col("is_well_formed"), texts).alias("texts"))
+    texts = F.transform(F.transform("positions", lambda position: F.get(fields, position)), csv_text.unquote)
+    return checked.withColumn("texts", F.when(col("is_well_formed"), texts)).selectExpr(
+        *lines.columns, "is_well_formed", *[f"texts[{i}] AS `{name}`" for i, name in enumerate(wanted)]
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its typed values and its ``status``: 'loaded', 'no_key' or 'malformed'."""
-    split = split_lines(lines, {table: list(SCHEMAS[table]) for table in ACCOUNT_TABLES})
-    texts = split.select(*lines.columns, "is_well_formed", "texts.*")
+    texts = split_lines(lines, {table: list(SCHEMAS[table]) for table in ACCOUNT_TABLES})
     status = first_match(
         [(~col("is_well_formed"), "malformed"), (col("account_id").isNull() | col(RUN).isNull(), "no_key")], "loaded"
     )

@@ -1,6 +1,7 @@
 """The three kinds of table that the jobs write: by run, append-only, and by key.
 
-All are plain partitioned folders, and each expects one writing job at a time.
+All are plain partitioned folders, and each expects one writing job at a time. None ever deletes data:
+what a bank once reported must stay available until its owner decides otherwise.
 """
 
 from __future__ import annotations
@@ -37,34 +38,41 @@ _FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv":
 
 @dataclass(frozen=True)
 class RunTable:
-    """A table with a folder per run, in which writing a run replaces that run and no other."""
+    """A table with a folder per run, in which writing a run replaces that run and no other.
+
+    New runs are written aside and then moved in. The folders that they replace go to ``_superseded``,
+    which Spark does not read as part of the table.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     run_column: str = RUN
 
-    @property
-    def options(self) -> dict[str, str]:
-        return _FORMAT_OPTIONS[self.file_format]
-
     def write(self, rows: DataFrame, empty_runs: Iterable[str] = (), within: Sequence[str] = ()) -> None:
         """Replace the runs that occur in ``rows``, and the ``empty_runs``, which have no rows any more.
 
         ``within`` names columns that split the rows into sibling tables, each with runs of its own.
         """
-        writer = rows.write.format(self.file_format).options(**self.options, partitionOverwriteMode="dynamic")
-        writer.mode("overwrite").partitionBy(*within, self.run_column).save(self.path)
-        for run in empty_runs:
-            folder = f"{self.path}/{self.run_column}={run}"
-            if files.is_folder(self.spark, folder):
-                rows.drop(self.run_column).limit(0).write.save(folder, self.file_format, "overwrite", **self.options)
+        spark, levels, edition = self.spark, [*within, self.run_column], uuid.uuid4().hex
+        files.create_temporary_folder(spark, f"{self.path}/_incoming_{edition}")
+        incoming = f"{self.path}/_incoming_{edition}/rows"
+        rows.write.partitionBy(levels).save(incoming, self.file_format, **_FORMAT_OPTIONS[self.file_format])
+
+        pattern = "/".join(f"{level}=*" for level in levels)
+        stored, written = (set(files.matching(spark, folder, pattern)) for folder in (self.path, incoming))
+        for folder in sorted(written | {f"{self.run_column}={run}" for run in empty_runs}):
+            if folder in stored:
+                files.move(spark, f"{self.path}/{folder}", f"{self.path}/_superseded/{edition}/{folder}")
+            if folder in written:
+                files.move(spark, f"{incoming}/{folder}", f"{self.path}/{folder}")
 
     def read(self, schema: StructType | str) -> DataFrame:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not files.is_folder(self.spark, self.path):
             return small_frame(self.spark, [], struct)
-        return self.spark.read.load(self.path, self.file_format, struct, **self.options).select(struct.names)
+        reader = self.spark.read.options(**_FORMAT_OPTIONS[self.file_format])
+        return reader.load(self.path, self.file_format, struct).select(struct.names)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 import math
 
-from riskloom.quality.profiles import column_cardinality, risk_quantiles
+from riskloom.quality.profiles import column_cardinality, compact_accounts, risk_quantiles
 from riskloom.sources.schemas import ACCOUNT_TABLES
 from riskloom.statements import statement
 from tests.builders import loan
@@ -25,6 +25,13 @@ def test_compact_types_are_suggested(spark, inputs):
     assert {row.field_name: row.suggested_type for row in rows if row.field_name in expected} == expected
 
 
+def test_only_integers_that_all_fit_are_narrowed(spark, inputs):
+    loans = [loan(1, customer_id=2**31, market_value=None), loan(2, market_value=0.5)]
+    compact = compact_accounts(spark, inputs.add(retail_loans=loans * 2).path).select("account_id", "customer_id", "market_value")
+    assert [data_type for _, data_type in compact.dtypes] == ["int", "bigint", "float"]
+    assert sorted(map(tuple, compact.collect())) == [(1, 2**31, None), (2, 2, 0.5)]
+
+
 def test_quantiles_are_within_a_thousandth_in_rank(spark, medium_dir, awkward_dir):
     sql = f"""
         select run_timestamp, account_type, measure, list(value order by value) as sorted
