@@ -67,7 +67,9 @@ def data_attestation(
     return attest_data(InputTables(spark, data_dir, runs), output_dir, SignOff(approver), approve)
 
 
-def docs_approval(spark: SparkSession, data_dir: str, output_dir: str, approver: str, approve: bool = False) -> DataFrame:
+def docs_approval(
+    spark: SparkSession, data_dir: str, output_dir: str, approver: str, approve: bool = False
+) -> DataFrame:
     """Show the documentation that awaits approval; with --approve, publish it and update the index."""
     return approve_docs(InputTables(spark, data_dir), output_dir, SignOff(approver), approve)
 
@@ -81,7 +83,9 @@ def capital_scenarios(spark: SparkSession, data_dir: str, scenario_file: str | N
 
 
 def _commands() -> dict[str, Job]:
-    return all_jobs() | {job.__name__: job for job in (code_approval, data_attestation, docs_approval, capital_scenarios)}
+    return all_jobs() | {
+        job.__name__: job for job in (code_approval, data_attestation, docs_approval, capital_scenarios)
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -89,13 +93,17 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in _commands().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.add_argument("data_dir", help="the folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             # Without a folder of their own, a job's outputs would vanish with the application.
             required = parameter.default is parameter.empty or parameter.name == "output_dir"
             reading = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, default=parameter.default, **reading)
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}", required=required, default=parameter.default, **reading
+            )
         command.add_argument("--save", metavar="DIR", help="write the result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows of the result to print")
     return parser

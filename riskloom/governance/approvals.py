@@ -29,7 +29,11 @@ class SignOff:
     approved_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def columns(self) -> dict[str, Column]:
-        return {"status": F.lit(APPROVED), "approved_at": F.lit(self.approved_at), "approved_by": F.lit(self.approved_by)}
+        return {
+            "status": F.lit(APPROVED),
+            "approved_at": F.lit(self.approved_at),
+            "approved_by": F.lit(self.approved_by),
+        }
 
 
 # The sign-off used when a caller names none. Its fixed time keeps results reproducible.

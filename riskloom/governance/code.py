@@ -39,7 +39,13 @@ def code_verdicts(changes: DataFrame) -> DataFrame:
 
 def report_code_drift(runs: DataFrame, changes: DataFrame, output_dir: str) -> None:
     """Write a JSON result per workspace and run, also for workspaces that have no model files."""
-    nothing_found = {"current_files": 0, "baseline_files": 0, "changed_files": 0, "is_bootstrap": True, "is_blocking": False}
+    nothing_found = {
+        "current_files": 0,
+        "baseline_files": 0,
+        "changed_files": 0,
+        "is_bootstrap": True,
+        "is_blocking": False,
+    }
     results = comparisons(runs, "code").join(code_verdicts(changes), "workspace_id", "left").fillna(nothing_found)
     results = results.withColumns(
         {

@@ -29,13 +29,15 @@ def manifest_hash() -> Column:
 
 
 def _baseline_profiles(lines: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
-    """Per table: the fields of any of its baseline files, its well-formed lines, and which ``columns`` are ever empty."""
+    """Per table: the fields of any of its files, its well-formed lines, and which ``columns`` are ever empty."""
     headers = read_headers(lines).select("table_name", F.explode_outer("names").alias("name"))
     fields = headers.groupBy("table_name").agg(F.collect_set("name").alias("baseline_fields"))
     split = split_lines(lines, columns)
     well_formed = F.count_if("is_well_formed")
     has_nulls = {header_name(name): F.count(name) < well_formed for names in columns.values() for name in names}
-    counts = split.groupBy("table_name").agg(well_formed.alias("baseline_rows"), names_where(has_nulls).alias("baseline_nulls"))
+    counts = split.groupBy("table_name").agg(
+        well_formed.alias("baseline_rows"), names_where(has_nulls).alias("baseline_nulls")
+    )
     return fields.join(counts, "table_name", "left")
 
 
@@ -43,7 +45,9 @@ def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
     """Compare the newest run of each account table with its baseline, and write the JSON report ``data_drift``."""
     newest = list_runs(tables)[-1:]
     current = InputTables(tables.spark, tables.folder, newest).as_stored(ACCOUNT_TABLES)
-    baselines = _baseline_profiles(tables.read("baseline_lines"), {name: rows.columns for name, rows in current.items()})
+    baselines = _baseline_profiles(
+        tables.read("baseline_lines"), {name: rows.columns for name, rows in current.items()}
+    )
 
     def as_header(names: Column) -> Column:
         return F.transform(names, lambda name: F.upper(F.translate(name, "_", "")))
@@ -75,7 +79,9 @@ def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
     ).withColumns({"run_blocked": _over_run(F.bool_or(col("verdict") == "block")), "manifest_hash": manifest_hash()})
 
     report = write_report(assessed.drop("row_count", "baseline_fields", "baseline_nulls"), f"{output_dir}/data_drift")
-    return report.select("table_name", "baseline_rows", "current_rows", "row_variance", *lists, "verdict", "run_blocked")
+    return report.select(
+        "table_name", "baseline_rows", "current_rows", "row_variance", *lists, "verdict", "run_blocked"
+    )
 
 
 def data_drift_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,7 +27,9 @@ def _document_files(tables: InputTables) -> DataFrame:
 
 def _side_by_side(document_files: DataFrame, keys: list[str]) -> DataFrame:
     """One row per snapshot, with a column for each of its two documents."""
-    contents = [F.max(F.when(col("file_path") == path, col("file_content"))).alias(name) for name, path in DOCUMENTS.items()]
+    contents = [
+        F.max(F.when(col("file_path") == path, col("file_content"))).alias(name) for name, path in DOCUMENTS.items()
+    ]
     return document_files.groupBy(keys).agg(*contents)
 
 
@@ -84,7 +86,9 @@ def docs_entry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documented models and sources that were added, changed or deleted since the approved documentation."""
     tables = InputTables(spark, data_dir)
     catalogs = tables.read("workspace_files").where(col("file_path") == DOCUMENTS["catalog"])
-    entry_hashes = F.udf(catalog.entry_hashes, "array<struct<section:string,entry_id:string,hash:string>>", useArrow=True)
+    entry_hashes = F.udf(
+        catalog.entry_hashes, "array<struct<section:string,entry_id:string,hash:string>>", useArrow=True
+    )
     sides = both_sides(catalogs, comparisons(workspace_runs(tables), "docs"))
     entries = sides.select(*COMPARISON, "is_current", F.inline(entry_hashes("file_content")))
     return compare_hashes(entries, ["section", "entry_id"]).where(col("change") != "unchanged")

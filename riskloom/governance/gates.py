@@ -18,7 +18,8 @@ from riskloom.sources.tables import InputTables
 
 _GATE = ["workspace_id", "run_id", "gate"]
 _STATE = """
-    workspace_id bigint, gate_no int, gate string, run_id string, needs_review boolean, is_approved boolean, state string
+    workspace_id bigint, gate_no int, gate string, run_id string,
+    needs_review boolean, is_approved boolean, state string
 """
 
 
@@ -36,7 +37,9 @@ def governance_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     # One column per gate holds its finding if it was passed earlier, and null if it is still to be checked.
     passed = recorded.where(col("state") == "passed").groupBy("workspace_id", "run_id").pivot("gate", list(ARTIFACTS))
-    workspaces = materialize(workspace_runs(tables).join(passed.agg(F.max("needs_review")), ["workspace_id", "run_id"], "left"))
+    workspaces = materialize(
+        workspace_runs(tables).join(passed.agg(F.max("needs_review")), ["workspace_id", "run_id"], "left")
+    )
     states = materialize(_gate_states(_with_findings(tables, workspaces, output_dir)))
 
     requests = states.where(col("state") == "waiting").select(_GATE)

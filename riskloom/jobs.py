@@ -1,4 +1,4 @@
-"""The library's jobs by name. A job is a public function whose first parameters are ``spark`` and ``data_dir``."""
+"""The library's jobs by name. A job is a function whose first parameters are ``spark`` and ``data_dir``."""
 
 from __future__ import annotations
 
@@ -14,11 +14,13 @@ Job = Callable[..., DataFrame]
 _PACKAGES = ("sources", "plans", "reports", "quality", "governance", "lineage", "streaming", "models")
 
 
+def _is_job(member: object) -> bool:
+    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+
+
 def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (importlib.import_module(f"riskloom.{name}") for name in _PACKAGES):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return jobs

@@ -37,7 +37,8 @@ _KEYWORDS = _CLAUSES + """
 _TABLE_TEMPLATE = r"""\{\{\s*(?:source|ref)\s*\((?:\s*['"][^'"]*['"]\s*,)?\s*['"]([^'"]*)['"]\s*\)\s*\}\}"""
 _IGNORED = r"--[^\n]*+|/\*.*?\*/|\{\{.*?\}\}|\{%.*?%\}|\{#.*?#\}"
 _WORD = r'(?:"[^"]*+"|[\p{L}_][\p{L}\p{N}_$]*+)'
-_TOKEN = rf"(?s){_IGNORED}|('(?:[^']++|'')*+'|[0-9][0-9.]*+(?:[eE][+-]?[0-9]++)?|{_WORD}(?:\.(?:{_WORD}|\*))*+|::|[^\s;])"
+_LITERAL = r"'(?:[^']++|'')*+'|[0-9][0-9.]*+(?:[eE][+-]?[0-9]++)?"
+_TOKEN = rf"(?s){_IGNORED}|({_LITERAL}|{_WORD}(?:\.(?:{_WORD}|\*))*+|::|[^\s;])"
 
 
 def _tokens(model_files: DataFrame) -> DataFrame:
@@ -86,11 +87,16 @@ def select_items(model_files: DataFrame) -> DataFrame:
     token, before, after = col("token"), col("before"), col("after")
     name, qualifier = _last_part(token), _last_part(token, 2)
 
-    is_table = (col("clause") == "FROM") & col("is_name") & (before.isin("FROM", "JOIN") | ((before == ",") & col("is_outermost")))
+    is_table = (col("clause") == "FROM") & col("is_name") & (
+        before.isin("FROM", "JOIN") | ((before == ",") & col("is_outermost"))
+    )
     alias = _last_part(first_match([(after == "AS", col("second_after")), (col("precedes_name"), after)], token))
     table = F.when(is_table, F.struct(alias.alias("alias"), name.alias("name")))
     placed = _place(_tokens(model_files)).where(is_table | (col("clause") == "SELECT"))
-    listed = placed.withColumn("tables", F.collect_list(table).over(Window.partitionBy(*_FILE, "select_no"))).where(~is_table)
+    listed = (
+        placed.withColumn("tables", F.collect_list(table).over(Window.partitionBy(*_FILE, "select_no")))
+        .where(~is_table)
+    )
 
     # A bare column can only be attributed if its select reads a single table.
     aliased = F.get(F.filter("tables", lambda read: read["alias"] == qualifier), 0)["name"]
@@ -100,11 +106,14 @@ def select_items(model_files: DataFrame) -> DataFrame:
     follows_value = col("follows_name") | before.isin(")", "END", "NULL") | before.rlike(r"\A[0-9']")
     is_alias = ends_item & ((before == "AS") | (col("is_name") & follows_value))
     is_star = token.endswith(".*")
-    is_column = col("is_name") & ~is_star & ~is_alias & (after != "(") & ~after.startswith("'") & ~before.isin("AS", "::")
+    is_column = (
+        col("is_name") & ~is_star & ~is_alias & (after != "(") & ~after.startswith("'") & ~before.isin("AS", "::")
+    )
     star_sources = first_match([(is_star, F.array(source)), ((token == "*") & ends_item, col("tables.name"))])
+    used = F.struct(source.alias("source_step"), name.alias("source_field"))
     items = listed.groupBy(*_FILE, "step", "select_no", "item_no").agg(
         F.max(F.when(is_alias | (is_column & starts_item & ends_item), name)).alias("field_name"),
-        F.collect_list(F.when(is_column, F.struct(source.alias("source_step"), name.alias("source_field")))).alias("inputs"),
+        F.collect_list(F.when(is_column, used)).alias("inputs"),
         F.max(F.when(starts_item, star_sources)).alias("star_sources"),
     )
 
@@ -126,7 +135,9 @@ def select_items(model_files: DataFrame) -> DataFrame:
 def _without_plain_ending(items: DataFrame) -> DataFrame:
     """Drop a closing select that is a lone star on one of the file's steps: it adds nothing to that step."""
     is_final, in_file = col("step") == FINAL_STEP, Window.partitionBy(_FILE)
-    repeats_a_step = F.arrays_overlap("star_sources", F.collect_set("step").over(in_file)) & (F.size("star_sources") == 1)
+    repeats_a_step = (
+        F.arrays_overlap("star_sources", F.collect_set("step").over(in_file)) & (F.size("star_sources") == 1)
+    )
     is_plain = is_final & (F.count_if(is_final).over(in_file) == 1) & repeats_a_step
     return items.withColumn("is_plain", is_plain).where("is_plain IS NOT TRUE")
 

@@ -21,7 +21,7 @@ def _scored_loans(accounts: DataFrame) -> DataFrame:
 
 
 def pd_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the default probability separates impaired loans in each run: ROC area, precision-recall area, Brier score."""
+    """How well the default probability separates impaired loans in each run: curve areas and Brier score."""
     curve = metrics.score_curve(_scored_loans(InputTables(spark, data_dir).loans()), [RUN])
     measured = metrics.discrimination(curve, [RUN]).withColumnRenamed("scored_rows", "loans")
     return measured.withColumn("class_weight", metrics.positive_weight(col("positives") / col("loans")))
@@ -43,11 +43,13 @@ def pd_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate the default probability to the impairment seen in the earliest rows, keeping its order."""
     loans = _scored_loans(with_time_split(InputTables(spark, data_dir).accounts()))
     calibrated = metrics.calibrate(loans, metrics.fit_calibration(loans.where(is_train())), F.lit(None).cast("double"))
-    return calibrated.select(*KEY, "split_name", col("score").alias("pd"), "label", col("calibrated").alias("calibrated_pd"))
+    return calibrated.select(
+        *KEY, "split_name", col("score").alias("pd"), "label", col("calibrated").alias("calibrated_pd")
+    )
 
 
 def with_next_balance(accounts: DataFrame, history: DataFrame) -> DataFrame:
-    """Keep the accounts whose balance is known for the next calendar month, and add it, from its newest run, as ``actual``."""
+    """The accounts whose balance is known for the next calendar month, with it as ``actual``. The newest run counts."""
     month = F.trunc("date_of_portfolio", "month")
     following = history.groupBy("account_id", F.add_months(month, -1).alias("month")).agg(
         F.max_by("account_balance", RUN).alias("actual")

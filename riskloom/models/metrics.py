@@ -53,7 +53,9 @@ def positive_weight(share: Column) -> Column:
 
 def score_curve(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per group and distinct score (``threshold``), greatest first, with what flagging down to it achieves."""
-    ties = rows.groupBy(*groups, col("score").alias("threshold")).agg(F.count("*").alias("tied"), F.sum("label").alias("hits"))
+    ties = rows.groupBy(*groups, col("score").alias("threshold")).agg(
+        F.count("*").alias("tied"), F.sum("label").alias("hits")
+    )
     ties = materialize(ties)
     totals = ties.groupBy(*groups).agg(F.sum("hits").alias("positives"))
     above = {"thresholds_above": F.lit(1), "rows_above": col("tied"), "hits_above": col("hits")}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -20,38 +20,37 @@ from riskloom.sources.schemas import KEY
 from riskloom.sources.scratch import checkpoint, materialize
 from riskloom.sources.tables import InputTables
 
-# Below every real value, so that a tree can give the missing ones a branch of their own.
-_MISSING = "-1e30D"
+# How a column becomes a slot of a vector, as SQL. For trees a missing number lies below every real one,
+# so that it can get a branch of its own.
+_CATEGORY_SLOT = "double(hash({0}))"
+_TREE_SLOT = "if(abs(double({0})) < 1e30D, double({0}), -1e30D)"
+_NETWORK_SLOT = "coalesce(nanvl(signum({0}) * least(log1p(abs(double({0}))), 50), 0), 0)"
 
 
-def _vector(values: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features")
+def encode(rows: DataFrame, slots: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and a vector ``features`` of SQL ``slots``, stored once for the passes of fitting."""
+    return checkpoint(rows.select(*keep, array_to_vector(F.expr(f"array({', '.join(slots)})")).alias("features")))
 
 
 def tree_examples(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and a vector ``features`` with one slot per feature, stored for the passes of fitting.
+    """Encode rows for any tree model, with one slot per feature.
 
     Trees need no scaling, and can split categories in any fixed order. A category's hash is such an order,
     so nothing has to be fitted, and unseen values are no special case.
     """
     types = dict(rows.dtypes)
-    slots = [
-        f"double(hash({name}))" if types[name] == "string" else f"if(abs(double({name})) < 1e30D, double({name}), {_MISSING})"
-        for name in features
-    ]
-    return checkpoint(rows.select(*keep, _vector(slots)))
+    slots = [(_CATEGORY_SLOT if types[name] == "string" else _TREE_SLOT).format(name) for name in features]
+    return encode(rows, slots, keep)
 
 
-def network_examples(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Like ``tree_examples``, with amounts on a signed log scale, and a slot for each category of the 'train' rows."""
-    types = dict(rows.dtypes)
+def network_slots(train: DataFrame, features: Sequence[str]) -> list[str]:
+    """Amounts on a signed log scale, and one slot for each category in ``train``, which screening keeps few."""
+    types = dict(train.dtypes)
     texts = [name for name in features if types[name] == "string"]
-    categories = rows.where(is_train()).select(F.posexplode(F.array(*map(F.hash, texts)))).distinct().collect()
+    categories = train.select(F.posexplode(F.array(*map(F.hash, texts)))).distinct().collect()
     one_hot = [f"double(hash({texts[position]}) = {code})" for position, code in sorted(categories)]
-    amounts = [
-        f"coalesce(nanvl(signum({name}) * least(log1p(abs(double({name}))), 50), 0), 0)" for name in features if name not in texts
-    ]
-    return checkpoint(rows.select(*keep, _vector([*amounts, *one_hot])))
+    amounts = [_NETWORK_SLOT.format(name) for name in features if name not in texts]
+    return [*amounts, *one_hot]
 
 
 def scale(rows: DataFrame, numbers: Sequence[str], fitted_on: DataFrame | None = None) -> DataFrame:

@@ -52,7 +52,9 @@ def sense_check_sample(spark: SparkSession, data_dir: str, size: int = 5, seed:
     )
 
 
-def capped_sample(spark: SparkSession, data_dir: str, percent: int = 15, cap: int = 200_000, seed: int = 0) -> DataFrame:
+def capped_sample(
+    spark: SparkSession, data_dir: str, percent: int = 15, cap: int = 200_000, seed: int = 0
+) -> DataFrame:
     """Exactly ``percent`` of the portfolio at random, but at most ``cap`` rows; all rows if that would be none."""
     accounts = InputTables(spark, data_dir).accounts()
     population = accounts.select(*KEY, "account_type", "customer_id", "account_balance", "credit_score")

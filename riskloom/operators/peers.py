@@ -75,4 +75,6 @@ def _places(crowded: DataFrame, groups: Sequence[str], rank: Rank) -> DataFrame:
     """The ``_place`` of each distinct value in its group, once for every salt that has the value."""
     ties = crowded.groupBy(*groups, rank.value).agg(F.count("*").alias("size"), F.collect_set("_salt").alias("salts"))
     ahead = with_preceding(ties, groups, [rank.order()], sums={"ahead": F.lit(1) if rank.dense else col("size")})
-    return ahead.select(*groups, rank.value, F.explode("salts").alias("_salt"), (col("ahead") + 1).cast("int").alias("_place"))
+    return ahead.select(
+        *groups, rank.value, F.explode("salts").alias("_salt"), (col("ahead") + 1).cast("int").alias("_place")
+    )

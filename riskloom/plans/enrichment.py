@@ -13,8 +13,9 @@ from riskloom.functions.labels import above, first_match, up_to, yes_no
 from riskloom.functions.numeric import at_least, at_most, or_default, ratio
 from riskloom.plans import formulas, tolerant, valuation
 from riskloom.plans.formulas import by_product
+from riskloom.plans.snapshot import checked_tables
 from riskloom.sources.schemas import FEEDS, KEY
-from riskloom.sources.tables import InputTables
+from riskloom.sources.tables import InputTables, stack_accounts, without_copies
 
 # In this formula set a loan is in default only once it is more than this many days past due.
 DEFAULT_DAYS = 90
@@ -37,6 +38,15 @@ _SHARED_RESULTS = (
     valuation.regulatory_loss,
     valuation.stage_split,
 )
+# Working columns, and warehouse columns whose counterpart has another name here.
+_UNPUBLISHED = "is_loan is_business regulatory_asset_class irr_calculation liquidity_premium withdrawal_risk".split()
+
+
+def _with_rating(accounts: DataFrame) -> DataFrame:
+    """Where an account table carries a ``rating``, that takes the place of the score-based risk grade."""
+    if "rating" not in accounts.columns:
+        return accounts
+    return accounts.withColumn("risk_grade", F.coalesce(col("rating").try_cast("int"), "risk_grade"))
 
 
 def _with_terms(accounts: DataFrame) -> DataFrame:
@@ -124,7 +134,9 @@ def _with_classes(accounts: DataFrame) -> DataFrame:
             "lvr_band": F.when(col("lvr") > 0, col("lvr_band")),
             "rate_bucket": F.when(rate > 0, up_to(rate, formulas.RATE_BUCKETS | {100: ">8%"}, None)),
             "ead_utilisation": utilisation,
-            "utilisation_bucket": F.when(utilisation.isNotNull(), up_to(utilisation, formulas.UTILISATION_BUCKETS, ">100%")),
+            "utilisation_bucket": F.when(
+                utilisation.isNotNull(), up_to(utilisation, formulas.UTILISATION_BUCKETS, ">100%")
+            ),
             "funding_source": formulas.funding_source(),
             "arrears_bucket": formulas.arrears_bucket(at_least(days, 0)),
             "dpd_flag": yes_no(days > 0),
@@ -143,19 +155,24 @@ def _with_classes(accounts: DataFrame) -> DataFrame:
 def portfolio_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run and account with its inputs and all columns of the snapshot formula set. Nothing is rounded."""
     tables = InputTables(spark, data_dir)
+    accounts = tables.attach(without_copies(stack_accounts(checked_tables(tables))), *FEEDS)
     valued = (
-        tolerant.with_relationship(tables.accounts(*FEEDS), tables.hot_customers())
+        tolerant.with_relationship(accounts, tables.hot_customers())
         .transform(valuation.derive, *_SHARED_BASICS)
         .drop("lvr", "monthly_rate", "monthly_repayment", "interest_accrued")
         .transform(tolerant.with_instalments)
         .transform(tolerant.with_credit_loss)
+        .transform(_with_rating)
         .transform(_with_terms)
         .transform(_with_exposure)
         .transform(valuation.derive, *_SHARED_RESULTS)
         .transform(_with_losses)
         .transform(_with_classes)
     )
-    outlook = {"balance_next_month": tolerant.balance_next_month(), **tolerant.withdrawal_risk(), **tolerant.affordability()}
+    outlook = {
+        "balance_next_month": tolerant.balance_next_month(),
+        **tolerant.withdrawal_risk(),
+        **tolerant.affordability(),
+    }
     enriched = valued.withColumns(formulas.capital_densities() | formulas.run_off() | outlook)
-    superseded = {"regulatory_asset_class", "irr_calculation", "liquidity_premium", "withdrawal_risk", "is_loan", "is_business"}
-    return enriched.selectExpr(*KEY, *[name for name in enriched.columns if name not in {*KEY, *superseded}])
+    return enriched.selectExpr(*KEY, *[name for name in enriched.columns if name not in {*KEY, *_UNPUBLISHED}])

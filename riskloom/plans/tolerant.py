@@ -139,5 +139,6 @@ def with_relationship(accounts: DataFrame, hot_customers: HotKeys, ranked: bool
         measured = measured.withColumn(rank.name, F.when(col(rank.value).isNotNull(), col(rank.name)))
     years = F.round(F.datediff("date_of_portfolio", "customer_since") / 365, 2)
     return add_missing(
-        measured, {"cross_sell_flag": yes_no(col("customer_accounts") > 1), "relationship_years": or_default(years, 0.0)}
+        measured,
+        {"cross_sell_flag": yes_no(col("customer_accounts") > 1), "relationship_years": or_default(years, 0.0)},
     )

@@ -125,7 +125,9 @@ def total_exposure() -> Columns:
 
     It stands alone because it is the only derived column that customer measures shuffle.
     """
-    principal, available, advance = (balances()[name] for name in ("account_principal", "available_balance", "advance_amount"))
+    principal, available, advance = (
+        balances()[name] for name in ("account_principal", "available_balance", "advance_amount")
+    )
     return {"total_account_exposure": by_product(available + principal + advance, principal)}
 
 

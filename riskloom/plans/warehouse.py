@@ -43,7 +43,9 @@ class WarehouseTable:
     def __init__(self, spark: SparkSession, output_dir: str, name: str):
         self.name = name
         self._spark = spark
-        self._rows = RunTable(spark, f"{output_dir}/staging/table={name}" if name in STAGING else f"{output_dir}/{name}")
+        self._rows = RunTable(
+            spark, f"{output_dir}/staging/table={name}" if name in STAGING else f"{output_dir}/{name}"
+        )
         self._record_path = f"{output_dir}/_progress/{name}.json"
         try:
             self._record = json.loads(files.read_text(spark, self._record_path))

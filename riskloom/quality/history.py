@@ -41,7 +41,9 @@ def run_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the drift thresholds to every raw table from each run to the next."""
     described = manifests(InputTables(spark, data_dir).as_stored(RAW_TABLES))
     state = F.struct("row_count", fields_with_nulls().alias("nulls"))
-    by_run = described.groupBy(RUN).agg(F.map_from_entries(F.collect_list(F.struct("table_name", state))).alias("states"))
+    by_run = described.groupBy(RUN).agg(
+        F.map_from_entries(F.collect_list(F.struct("table_name", state))).alias("states")
+    )
     # A table that is absent from a run has no rows there, which is drift too.
     found = F.try_element_at("states", col("table_name"))
     grid = by_run.withColumn("table_name", F.explode(F.lit(list(RAW_TABLES)))).withColumns(
@@ -80,7 +82,12 @@ def account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = names_where({name: ~col("before")[name].eqNullSafe(col(name)) for name in compared})
 
     def event(run: str, previous_run: str, change: str, fields: Column) -> Column:
-        described = {RUN: col(run), "previous_run": col(previous_run), "change": F.lit(change), "changed_fields": fields}
+        described = {
+            RUN: col(run),
+            "previous_run": col(previous_run),
+            "change": F.lit(change),
+            "changed_fields": fields,
+        }
         return F.struct(*[value.alias(name) for name, value in described.items()])
 
     no_fields = F.array().cast("array<string>")

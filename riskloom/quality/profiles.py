@@ -37,7 +37,7 @@ def manifests(tables: Mapping[str, DataFrame], per_run: bool = True, hashed: boo
 
     def describe(table_name: str, rows: DataFrame) -> DataFrame:
         fields = [
-            f"named_struct('field_name', '{name}', 'field_type', '{data_type}', 'null_count', count(*) - count(`{name}`))"
+            f"struct('{name}' AS field_name, '{data_type}' AS field_type, count(*) - count(`{name}`) AS null_count)"
             for name, data_type in rows.dtypes
         ]
         measures = {
@@ -94,7 +94,11 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     names = small_frame(spark, fields, "field_no int, table_name string, field_name string, field_type string")
     field_type, distinct = col("field_type"), F.least("estimate", "non_null_count")
     is_repetitive = (field_type == "string") & (distinct < F.greatest(F.lit(256), F.floor(col("row_count") / 100)))
-    suggestions = [(field_type == "double", "float"), ((field_type == "bigint") & col("fits_int"), "int"), (is_repetitive, "dictionary")]
+    suggestions = [
+        (field_type == "double", "float"),
+        ((field_type == "bigint") & col("fits_int"), "int"),
+        (is_repetitive, "dictionary"),
+    ]
     return names.join(counted, "field_no", "left").fillna(0).fillna(True).select(
         "table_name",
         "field_name",
@@ -120,7 +124,9 @@ def with_compact_types(rows: DataFrame) -> DataFrame:
 
 def compact_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run and account in the narrowest number types, for tools that hold the portfolio in memory."""
-    return without_copies(with_compact_types(InputTables(spark, data_dir).account_rows())).drop("is_loan", "is_business")
+    return (
+        without_copies(with_compact_types(InputTables(spark, data_dir).account_rows())).drop("is_loan", "is_business")
+    )
 
 
 def risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

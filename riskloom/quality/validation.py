@@ -72,7 +72,11 @@ def origination_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     years = formulas.by_product(F.least(age - MIN_BORROWER_AGE, F.lit(MAX_LOAN_YEARS)), age - MIN_DEPOSITOR_AGE)
     days = F.when(age.between(0, 150), years * 365)
     earliest = F.date_sub(today, days)
-    problems = [(days.isNull() | opened.isNull(), "unknown"), (opened > today, "future"), (opened < earliest, "too_early")]
+    problems = [
+        (days.isNull() | opened.isNull(), "unknown"),
+        (opened > today, "future"),
+        (opened < earliest, "too_early"),
+    ]
     return InputTables(spark, data_dir).accounts().select(
         *KEY,
         earliest.alias("earliest_date"),

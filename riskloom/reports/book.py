@@ -90,7 +90,9 @@ def stage_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A month's matrix has at most 24 cells.
     cells = Window.partitionBy("month_start")
-    has_both_months = F.bool_or(col("from_stage") != "new").over(cells) & F.bool_or(col("to_stage") != "closed").over(cells)
+    has_both_months = (
+        F.bool_or(col("from_stage") != "new").over(cells) & F.bool_or(col("to_stage") != "closed").over(cells)
+    )
     return matrix.withColumn("comparable", has_both_months).where("comparable").drop("comparable")
 
 

@@ -34,7 +34,9 @@ class Scenario:
     stress_add_on: float = 0.0
 
     def terms(self) -> Column:
-        buffers = self.conservation_buffer + self.countercyclical_buffer + self.systemic_buffer + self.supervisory_buffer
+        buffers = (
+            self.conservation_buffer + self.countercyclical_buffer + self.systemic_buffer + self.supervisory_buffer
+        )
         amounts = {
             "factor": 1 + max(self.stress_add_on, 0),
             "min_capital_ratio": self.min_capital_ratio,
@@ -45,7 +47,9 @@ class Scenario:
             "tier1": self.cet1 + self.additional_tier1,
             "total_capital": self.cet1 + self.additional_tier1 + self.tier2,
         }
-        return F.struct(F.lit(self.name).alias("scenario"), *[F.lit(float(x)).alias(name) for name, x in amounts.items()])
+        return F.struct(
+            F.lit(self.name).alias("scenario"), *[F.lit(float(x)).alias(name) for name, x in amounts.items()]
+        )
 
 
 STANDARD_SCENARIOS = (Scenario("Base"), Scenario("Mild_Stress", stress_add_on=0.1))
@@ -112,7 +116,9 @@ def rwa_breakdown(accounts: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -
     totals = rows.groupBy(RUN, "dimension", "group_value").agg(*[F.sum(name).alias(name) for name in amounts])
     total = col("rwa_on") + col("rwa_off")
     # The window sees one row per class, region or year, not accounts.
-    rank = F.row_number().over(Window.partitionBy(RUN, "dimension").orderBy(total.desc(), F.asc_nulls_last("group_value")))
+    rank = F.row_number().over(
+        Window.partitionBy(RUN, "dimension").orderBy(total.desc(), F.asc_nulls_last("group_value"))
+    )
     return totals.withColumns(
         {"rwa_total": total, "rwa_density": ratio(total, col("ead_on") + col("ead_off")), "rwa_rank": rank}
     ).withColumn("in_top_ten", col("rwa_rank") <= 10)

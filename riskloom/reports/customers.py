@@ -66,7 +66,9 @@ def offset_links(spark: SparkSession, data_dir: str) -> DataFrame:
     balance = col("account_balance")
     largest_first = F.struct(balance.isNull(), -balance, "account_id", "number_id", balance)
     # Loans are reduced to one row per customer first, so that they never multiply deposits.
-    loans = _offset_loans(tables).groupBy("customer_id", RUN).agg(F.min(largest_first).alias("loan"), F.count("*").alias("n"))
+    loans = _offset_loans(tables).groupBy("customer_id", RUN).agg(
+        F.min(largest_first).alias("loan"), F.count("*").alias("n")
+    )
     linked = tables.hot_customers(DEPOSIT_TABLES).salted_join(tables.deposits(), loans, spread_by="account_id")
     return linked.select(
         *KEY,

@@ -39,7 +39,9 @@ def export_portfolio(portfolio: DataFrame, output_dir: str) -> DataFrame:
 
     def export(name: str) -> DataFrame:
         rows = extract_rows(portfolio, name)
-        empty_runs = [run for run, types in types_by_run.items() if name not in FEEDS and ACCOUNT_TYPES[name] not in types]
+        empty_runs = [
+            run for run, types in types_by_run.items() if name not in FEEDS and ACCOUNT_TYPES[name] not in types
+        ]
         table = extract_files(spark, output_dir, name)
         table.write(rows.withColumn("run", col(RUN)), empty_runs)
         return _measure_lines(table.read(rows.schema), name)

@@ -40,7 +40,9 @@ def by_table(names: Mapping[str, Sequence[str]]) -> Column:
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file, with the normalised field ``names`` of its first line."""
     fields = csv_text.split_fields(col("line_text"))
-    names = F.transform(fields, lambda name: F.upper(F.translate(F.coalesce(csv_text.unquote(name), F.lit("")), "_", "")))
+    names = F.transform(
+        fields, lambda name: F.upper(F.translate(F.coalesce(csv_text.unquote(name), F.lit("")), "_", ""))
+    )
     return lines.where(col("line_no") == 1).select("file_id", "table_name", names.alias("names"))
 
 
@@ -60,7 +62,9 @@ def split_lines(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataF
 
     fields = col("fields")
     is_well_formed = csv_text.is_fully_split(col("line_text"), fields) & (F.size(fields) == col("width"))
-    checked = data.withColumn("fields", csv_text.split_fields(col("line_text"))).withColumn("is_well_formed", is_well_formed)
+    checked = (
+        data.withColumn("fields", csv_text.split_fields(col("line_text"))).withColumn("is_well_formed", is_well_formed)
+    )
     texts = F.transform(F.transform("positions", lambda position: F.get(fields, position)), csv_text.unquote)
     return checked.withColumn("texts", F.when(col("is_well_formed"), texts)).selectExpr(
         *lines.columns, "is_well_formed", *[f"texts[{i}] AS `{name}`" for i, name in enumerate(wanted)]

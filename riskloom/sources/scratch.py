@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
-    if context.getCheckpointDir() is None:
+        folder = f"{tempfile.gettempdir()}/riskloom-{uuid.uuid4().hex}"
+        files.create_temporary_folder(spark, folder)
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,16 @@ class RunTable:
         spark, levels, edition = self.spark, [*within, self.run_column], uuid.uuid4().hex
         files.create_temporary_folder(spark, f"{self.path}/_incoming_{edition}")
         incoming = f"{self.path}/_incoming_{edition}/rows"
-        rows.write.partitionBy(levels).save(incoming, self.file_format, **_FORMAT_OPTIONS[self.file_format])
-
-        pattern = "/".join(f"{level}=*" for level in levels)
-        stored, written = (set(files.matching(spark, folder, pattern)) for folder in (self.path, incoming))
-        for folder in sorted(written | {f"{self.run_column}={run}" for run in empty_runs}):
-            if folder in stored:
+        options = _FORMAT_OPTIONS[self.file_format]
+        rows.write.partitionBy(levels).save(incoming, self.file_format, **options)
+        for run in empty_runs:
+            no_rows = rows.drop(self.run_column).limit(0)
+            no_rows.write.save(f"{incoming}/{self.run_column}={quote(run, safe=' ')}", self.file_format, **options)
+
+        for folder in files.matching(spark, incoming, "/".join(f"{level}=*" for level in levels)):
+            if files.is_folder(spark, f"{self.path}/{folder}"):
                 files.move(spark, f"{self.path}/{folder}", f"{self.path}/_superseded/{edition}/{folder}")
-            if folder in written:
-                files.move(spark, f"{incoming}/{folder}", f"{self.path}/{folder}")
+            files.move(spark, f"{incoming}/{folder}", f"{self.path}/{folder}")
 
     def read(self, schema: StructType | str) -> DataFrame:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

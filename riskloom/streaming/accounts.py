@@ -55,7 +55,9 @@ def stream_run_monitor(
             F.when(is_new, col("account_balance")).alias("total_balance"),
         )
         sums = [F.sum(name).alias(name) for name in increments.columns[2:]]
-        totals.append(increments.unionByName(totals.read([batch_no - 1])).groupBy("table_name", RUN).agg(*sums), batch_no)
+        totals.append(
+            increments.unionByName(totals.read([batch_no - 1])).groupBy("table_name", RUN).agg(*sums), batch_no
+        )
 
     arriving = arriving_accounts(InputTables(spark, data_dir), ACCOUNT_TABLES, files_per_batch)
     needed = arriving.select(*JOIN_KEY, "is_loan", "is_business", "account_balance")

@@ -13,7 +13,15 @@ _ACCOUNT_VALUES = {
     "market_value": [0.0, -100.0, 100.0, 100.0, 100.0, 1e6, 2e6],
     "interest_rate": [0.0, -1.5, 2.0, 4.0, 6.0, 8.0, 9.5],
     "credit_score": [0, 5, 300, 580, 700, 750, 790, 900, 998, 1200],
-    "collateral_category": ["Residential Property"] * 3 + ["Agri", "Agri ", "Commercial", "Dev Finance", "PI", "Other", ""],
+    "collateral_category": ["Residential Property"] * 3 + [
+        "Agri",
+        "Agri ",
+        "Commercial",
+        "Dev Finance",
+        "PI",
+        "Other",
+        "",
+    ],
     "amortization_type": ["P&I", "P&I", "p&i", "InterestOnly", "Bullet"],
     "arrears_amount": [0.0, -10.0, 50.0, 500.0],
     "arrears_days": [-1, 0, 0, 1, 29, 30, 59, 60, 89, 90, 91],
@@ -48,7 +56,10 @@ def _account_tables(chance: random.Random) -> dict[str, list[dict]]:
             if chance.random() < 0.9 and not (run == RERUN and (table == "business_loans" or account_id % 3)):
                 tables[table] += [account(table, account_id, run, **values)] * chance.choice([1, 1, 1, 2, 3])
             for name in FEEDS:
-                inputs = {column: chance.choice([None, *_FEED_VALUES[SCHEMAS[name][column]] * 2]) for column in feed_values(name)}
+                inputs = {
+                    column: chance.choice([None, *_FEED_VALUES[SCHEMAS[name][column]] * 2])
+                    for column in feed_values(name)
+                }
                 tables[name] += [feed(account_id, run, **inputs)] * chance.choice([0, 1, 1, 1, 1, 2])
     for rows in tables.values():
         chance.shuffle(rows)
@@ -59,13 +70,19 @@ def _model_items(chance: random.Random, workspace_id: int, model: str, models: l
     names = ["net_exposure", "NET_EXPOSURE", "a", "A", "b", "c", None]
     tables = ["landing", chance.choice(models).upper()]
     steps = ["base", "side", "priced", "graded", "last"]
-    items = [{"step": table, "kind": "column", "field_name": name} for table in tables for name in chance.sample(names, 4)]
+    items = [
+        {"step": table, "kind": "column", "field_name": name} for table in tables for name in chance.sample(names, 4)
+    ]
     for position, step in enumerate(steps):
         for _ in range(chance.randint(1, 3)):
             # Now and then a step reads itself or a later one.
             sources = [*tables, *steps[:position] * 2] if chance.random() < 0.85 else [*steps, "unknown", None]
             inputs = [{"source_step": chance.choice(sources), "source_field": chance.choice(names)} for _ in range(3)]
-            field = {"kind": "field", "field_name": chance.choice(names), "inputs": chance.choice([None, [], inputs, inputs])}
+            field = {
+                "kind": "field",
+                "field_name": chance.choice(names),
+                "inputs": chance.choice([None, [], inputs, inputs]),
+            }
             star = {"kind": "star", "star_source": chance.choice(sources)}
             items.append({"step": chance.choice([step, step.upper()]), **chance.choice([field, star])})
     return [{"workspace_id": workspace_id, "model": model, "item_no": i, **item} for i, item in enumerate(items)]
@@ -87,7 +104,8 @@ def _governance_tables(chance: random.Random) -> dict[str, list[dict]]:
                 "approved_by": chance.choice([None, "desk", "Desk"]),
             }
             artifact = chance.choice(["code", "data", "docs"])
-            approvals += [decision(workspace_id, artifact, chance.choice(runs), chance.randrange(4), **details)] * chance.choice([1, 2])
+            decided = decision(workspace_id, artifact, chance.choice(runs), chance.randrange(4), **details)
+            approvals += [decided] * chance.choice([1, 2])
         for model in models:
             items += _model_items(chance, workspace_id, model, models)
     return {"workspace_files": files, "approvals": approvals, "model_fields": items}

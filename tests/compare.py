@@ -45,7 +45,9 @@ def _in_order(rows: Iterable[dict]) -> list[dict]:
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
-    actual, expected = (_in_order(records(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = (
+        _in_order(records(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys(), f"columns differ: {sorted(got.keys() ^ wanted.keys())}"

@@ -21,7 +21,9 @@ def test_each_kind_of_drift_gets_its_verdict(spark, inputs, output_dir):
         retail_loans=[loan(0, age=None), *[loan(i, NOVEMBER, **links) for i in range(21)]],
         business_loans=[account("business_loans", 30, NOVEMBER, age=None)],
         business_deposits=[account("business_deposits", 40, NOVEMBER)] * 6,
-        baseline_lines=baseline(1, "retail_loans", 20) + baseline(2, "business_loans", 1) + baseline(3, "business_deposits", 5),
+        baseline_lines=baseline(1, "retail_loans", 20) + baseline(2, "business_loans", 1) + baseline(
+            3, "business_deposits", 5
+        ),
     )
     checks = data_drift_check(spark, inputs.path, output_dir).collect()
     assert {row.table_name: (row.row_variance, row.nulls_introduced, row.verdict) for row in checks} == {
@@ -49,8 +51,13 @@ def test_drift_agrees_with_a_plain_reading_of_the_files(spark, medium_dir):
         filled = {name for name in earlier & set(names) if all(fields.get(name) for fields in baselines[table])}
         check = checks[table]
         assert (check.baseline_rows, check.current_rows) == (len(baselines[table]), len(rows))
-        assert (check.fields_added, check.fields_removed) == (sorted(set(names) - earlier), sorted(earlier - set(names)))
-        assert check.nulls_introduced == sorted(name for name in filled if any(row[names[name]] is None for row in rows))
+        assert (check.fields_added, check.fields_removed) == (
+            sorted(set(names) - earlier),
+            sorted(earlier - set(names)),
+        )
+        assert check.nulls_introduced == sorted(
+            name for name in filled if any(row[names[name]] is None for row in rows)
+        )
 
 
 def test_content_hash_sees_every_change_but_not_the_order(spark):
@@ -66,7 +73,9 @@ def test_content_hash_sees_every_change_but_not_the_order(spark):
         "twice": [first, second, second],
         "three times": [first, second, second, second],
     }
-    tables = {name: small_frame(spark, rows, "x string, y string").repartition(len(name)) for name, rows in variants.items()}
+    tables = {
+        name: small_frame(spark, rows, "x string, y string").repartition(len(name)) for name, rows in variants.items()
+    }
     hashes = {row.table_name: row.content_hash for row in manifests(tables, per_run=False, hashed=True).collect()}
     assert hashes.pop("reordered") == hashes["original"]
     assert len(set(hashes.values())) == len(hashes)

@@ -36,7 +36,9 @@ def test_exporting_again_replaces_that_run_and_leaves_out_absent_columns(spark,
     export_portfolio(portfolio, output_dir)
     totals = export_portfolio(portfolio.where(f"run_timestamp = '{NOVEMBER}' and is_loan"), output_dir)
 
-    accounts = totals.where("extract_name like 'retail%'").select("run_timestamp", "extract_name", "row_count", "column_count")
+    accounts = totals.where("extract_name like 'retail%'").select(
+        "run_timestamp", "extract_name", "row_count", "column_count"
+    )
     assert sorted(map(tuple, accounts.collect())) == [
         (OCTOBER, "retail_deposits", 1, 16),
         (OCTOBER, "retail_loans", 1, 25),
@@ -57,7 +59,10 @@ def test_lines_are_split_and_typed_strictly(spark, inputs):
         '"' + 'x""' * 9_000 + '",1,r,,,': ("loaded", 'x"' * 9_000, None, None, None),
         "a,one,r,7,,": ("no_key", "a", 7, None, None),
         "a,1,,7,,": ("no_key", "a", 7, None, None),
-        **dict.fromkeys(["", "a,1,r,7,", "a,1,r,7,,,", 'a,1,r,7,,"open', 'a,1,r,7,,"open""', 'a,1,r,7,,,"'], ("malformed", *[None] * 4)),
+        **dict.fromkeys(
+            ["", "a,1,r,7,", "a,1,r,7,,,", 'a,1,r,7,,"open', 'a,1,r,7,,"open""', 'a,1,r,7,,,"'],
+            ("malformed", *[None] * 4),
+        ),
     }
     inputs.add(baseline_lines=csv_file(1, "retail_loans", header, *cases))
     parsed = parse_lines(InputTables(spark, inputs.path).read("baseline_lines")).orderBy("line_no")
@@ -75,8 +80,10 @@ def test_a_restart_loads_no_file_twice(spark, inputs, output_dir):
         return spark.read.parquet(f"{output_dir}/{name}").orderBy("file_id").collect()
 
     assert [row.account_id for row in table("retail_loans")] == [1, 1, 2]
-    assert [(row.line_no, row.line_text, row.reason) for row in table("quarantine")] == [(4, "cut", "malformed"), (3, "r,", "no_key")]
-    assert [(row.unknown_columns, len(row.missing_columns)) for row in table("header_report")] == [(["BRANCH"], 24), ([], 24)]
+    set_aside = [(row.line_no, row.line_text, row.reason) for row in table("quarantine")]
+    assert set_aside == [(4, "cut", "malformed"), (3, "r,", "no_key")]
+    headers = [(row.unknown_columns, len(row.missing_columns)) for row in table("header_report")]
+    assert headers == [(["BRANCH"], 24), ([], 24)]
 
 
 def split_baselines(data_dir):
@@ -108,5 +115,7 @@ def test_load_agrees_with_pythons_csv_reader(spark, medium_dir):
     for line, fields in split_baselines(medium_dir):
         values = {name: _typed(fields.get(name.replace("_", "").upper(), ""), kind) for name, kind in types.items()}
         status = "loaded" if values["account_id"] and values["run_timestamp"] else "no_key" if fields else "malformed"
-        expected.append({name: line[name] for name in ("file_id", "line_no", "table_name")} | {"status": status} | values)
+        expected.append(
+            {name: line[name] for name in ("file_id", "line_no", "table_name")} | {"status": status} | values
+        )
     assert_same_rows(loaded, expected)

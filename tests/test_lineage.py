@@ -37,7 +37,9 @@ def test_lineage_is_read_from_varied_sql(spark, inputs):
     files += snapshot(1, "r2", {"models/mart/m.sql": MODEL, "models/mart/e.sql": "", "models/mart/x.sql": ')) as ( "'})
     found = {}
     for edge in lineage_from_sql(spark, inputs.add(workspace_files=files, model_fields=columns).path).collect():
-        found.setdefault(f"{edge.step}.{edge.field_name}", set()).add(edge.source_step and f"{edge.source_step}.{edge.source_field}")
+        found.setdefault(f"{edge.step}.{edge.field_name}", set()).add(
+            edge.source_step and f"{edge.source_step}.{edge.source_field}"
+        )
     assert found == {
         "LOANS.ID": {"LOANS_RAW.ID"},
         "LOANS.AMOUNT": {"LOANS_RAW.AMOUNT"},
@@ -67,7 +69,8 @@ def test_lineage_from_sql_equals_that_of_the_parsed_items(spark, medium_dir):
     """
     recovered = {tuple(row.values()) for row in query(medium_dir, stepless)}
     assert len(found) == len(set(found))
-    assert {(*edge[:4], edge[5]) for edge in set(found) - parsed} <= recovered <= {(*edge[:4], edge[5]) for edge in found}
+    assert {(*edge[:4], edge[5]) for edge in set(found) - parsed} <= recovered
+    assert recovered <= {(*edge[:4], edge[5]) for edge in found}
     assert parsed - set(found) == parsed & {(*edge[:4], None, None) for edge in recovered}
 
 

@@ -40,7 +40,9 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed, tiny_gro
 
 
 def test_spark_splits_a_skewed_join_with_an_aggregate(spark):
-    rows = spark.range(40_000, numPartitions=8).select("id", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(40_000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
+    )
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -55,7 +57,9 @@ def test_spark_splits_a_skewed_join_with_an_aggregate(spark):
 def test_peer_measures_of_hot_groups_equal_a_window(skewed, tiny_groups, dense, nulls_first):
     def measured(hot):
         rank = Rank("place", "value", dense, nulls_first)
-        return with_peer_measures(skewed, ["key"], hot, "id", {"total": (F.sum, "value"), "size": (F.count, "id")}, rank)
+        return with_peer_measures(
+            skewed, ["key"], hot, "id", {"total": (F.sum, "value"), "size": (F.count, "id")}, rank
+        )
 
     assert_same_rows(measured(HotKeys.find(skewed, ["key"])), measured(HotKeys(("key",))))
 

@@ -23,7 +23,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    ("job", "shuffles"), [(loan_ecl, 2), (loan_raroc, 4), (master_accounts, 6), (capital_scenarios, 3), (stage_migration, 3)]
+    ("job", "shuffles"),
+    [(loan_ecl, 2), (loan_raroc, 4), (master_accounts, 6), (capital_scenarios, 3), (stage_migration, 3)],
 )
 def test_each_input_is_shuffled_once_and_no_feed_is_broadcast(spark, small_dir, plan_of, job, shuffles):
     plan = plan_of(job(spark, small_dir))

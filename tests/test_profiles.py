@@ -21,13 +21,22 @@ def test_cardinalities_are_close_to_the_exact_counts(spark, medium_dir, awkward_
 def test_compact_types_are_suggested(spark, inputs):
     inputs.add(retail_loans=[loan(i, customer_id=2**31 - i) for i in range(300)])
     rows = column_cardinality(spark, inputs.path).where("table_name = 'retail_loans'").collect()
-    expected = {"account_id": "int", "customer_id": "bigint", "currency": "dictionary", "number_id": "string", "market_value": "float"}
+    expected = {
+        "account_id": "int",
+        "customer_id": "bigint",
+        "currency": "dictionary",
+        "number_id": "string",
+        "market_value": "float",
+    }
     assert {row.field_name: row.suggested_type for row in rows if row.field_name in expected} == expected
 
 
 def test_only_integers_that_all_fit_are_narrowed(spark, inputs):
     loans = [loan(1, customer_id=2**31, market_value=None), loan(2, market_value=0.5)]
-    compact = compact_accounts(spark, inputs.add(retail_loans=loans * 2).path).select("account_id", "customer_id", "market_value")
+    compact = (
+        compact_accounts(spark, inputs.add(retail_loans=loans * 2).path)
+        .select("account_id", "customer_id", "market_value")
+    )
     assert [data_type for _, data_type in compact.dtypes] == ["int", "bigint", "float"]
     assert sorted(map(tuple, compact.collect())) == [(1, 2**31, None), (2, 2, 0.5)]
 

@@ -6,11 +6,12 @@ import pytest
 
 from riskloom.governance import catalog, code, gates
 from riskloom.governance.approvals import RELEASE_DESK, SignOff
-from riskloom.governance.docs import approve_docs, docs_drift_check, docs_entry_changes
+from riskloom.governance.docs import DOCUMENTS, approve_docs, docs_drift_check, docs_entry_changes
 from riskloom.sources.sinks import KeyedTable
 from riskloom.sources.tables import InputTables
+from riskloom.statements import statement
 from tests.builders import decision, snapshot
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, query, records
 
 MODEL = "models/mart/m.sql"
 
@@ -26,7 +27,7 @@ def documented(sql, **descriptions):
 
 @pytest.fixture
 def workspaces(inputs):
-    """Workspaces whose second run is, in order: suppressed, unreadable, bootstrap, drift, stable, and without models."""
+    """In order, the second run is: suppressed, unreadable, bootstrap, drift, stable, and without models."""
     first = documented("select 1", kept="same", edited="old", gone="old")
     second = documented("select 2", kept="same", edited="new", fresh="new")
     later = {
@@ -36,14 +37,23 @@ def workspaces(inputs):
         4: second,
         5: documented("select 2", gone="old", edited="old", kept="same"),
     }
-    files = [row for number, now in later.items() for row in snapshot(number, "r1", first) + snapshot(number, "r2", now)]
+    files = [
+        row for number, now in later.items() for row in snapshot(number, "r1", first) + snapshot(number, "r2", now)
+    ]
     approvals = [decision(number, artifact, "r1") for number in (1, 2, 4, 5) for artifact in ("code", "docs")]
     return inputs.add(workspace_files=files + snapshot(6, "r2", {"notes.md": ""}), approvals=approvals * 2)
 
 
 def test_hashes_are_of_the_canonical_form():
-    columns = {"z": {"description": " "}, "y": {}, "b": {"description": "é\n📈/", "type": "TEXT"}, "a": {"description": "  "}}
-    text = json.dumps({"metadata": 1, "sources": {"id": {"columns": columns, "name": "n"}}}, ensure_ascii=False, indent=2)
+    columns = {
+        "z": {"description": " "},
+        "y": {},
+        "b": {"description": "é\n📈/", "type": "TEXT"},
+        "a": {"description": "  "},
+    }
+    text = json.dumps(
+        {"metadata": 1, "sources": {"id": {"columns": columns, "name": "n"}}}, ensure_ascii=False, indent=2
+    )
     entry = (
         r'{"columns":{"a":{"description":"  ","name":"a"},"b":{"description":"\u00e9\n\ud83d\udcc8/","name":"b"}},'
         '"description":null,"name":"n"}'
@@ -88,6 +98,33 @@ def test_entry_changes(spark, workspaces):
     }
 
 
+def test_docs_checks_agree_with_a_walk_through_each_workspace(spark, medium_dir):
+    files = {tuple(row.values())[:3]: row["file_content"] for row in query(medium_dir, "from workspace_files")}
+    approved = query(
+        medium_dir, "from approvals where artifact = 'docs' and status = 'APPROVED' order by approved_at, run_id"
+    )
+    code_changes = query(medium_dir, f"from ({statement('code_drift_check')}) where change <> 'unchanged'")
+    checks, changes = [], []
+    for head in query(medium_dir, "select workspace_id, max(run_id) as run_id from workspace_files group by all"):
+        workspace, run = head.values()
+        earlier = [row["run_id"] for row in approved if row["workspace_id"] == workspace and row["run_id"] < run]
+        head["baseline_run_id"] = earlier[-1] if earlier else None
+        sides = [[files.get((workspace, at, path)) for path in DOCUMENTS.values()] for at in list(head.values())[1:]]
+        now, then = (catalog.documentation_hash(*texts) for texts in sides)
+        status = "unreadable" if not now else "bootstrap" if not then else "drift" if now != then else "stable"
+        status = status if any(row["workspace_id"] == workspace for row in code_changes) else "suppressed"
+        drifts = status not in ("suppressed", "stable")
+        checks.append(head | {"current_hash": now, "baseline_hash": then, "status": status, "has_drift": drifts})
+
+        now, then = ({(e["section"], e["entry_id"]): e["hash"] for e in catalog.entry_hashes(t[0])} for t in sides)
+        for key in dict(now.items() ^ then.items()):
+            change = "added" if key not in then else "deleted" if key not in now else "modified"
+            hashes = {"current_hash": now.get(key), "baseline_hash": then.get(key)}
+            changes.append(head | {"section": key[0], "entry_id": key[1], "change": change} | hashes)
+    assert_same_rows(docs_drift_check(spark, medium_dir), checks)
+    assert_same_rows(docs_entry_changes(spark, medium_dir), changes)
+
+
 def test_docs_are_published_once_even_after_a_stop(spark, workspaces, output_dir, monkeypatch):
     tables = InputTables(spark, workspaces.path)
     preview = records(approve_docs(tables, output_dir, RELEASE_DESK))
@@ -98,7 +135,10 @@ def test_docs_are_published_once_even_after_a_stop(spark, workspaces, output_dir
 
     index = approve_docs(tables, output_dir, RELEASE_DESK, approve=True)
     assert_same_rows(index, preview)
-    assert {row.workspace_id: (row.published_run_id, row.newly_approved, bool(row.docs_hash), row.versions) for row in index.collect()} == {
+    assert {
+        row.workspace_id: (row.published_run_id, row.newly_approved, bool(row.docs_hash), row.versions)
+        for row in index.collect()
+    } == {
         **dict.fromkeys([1, 2, 5], ("r1", False, False, 1)),
         3: ("r2", True, True, 1),
         4: ("r2", True, True, 2),
@@ -144,6 +184,12 @@ def test_gates_halt_and_resume(spark, workspaces, output_dir):
     assert (editions("code_drift"), editions("data_drift"), editions("docs_drift")) == (2, 2, 3)
 
     audit = spark.read.parquet(f"{output_dir}/gate_audit").where("workspace_id = 1").orderBy("pass_no", "gate_no")
-    assert [(row.pass_no, row.gate) for row in audit.collect()] == [(1, "code"), (1, "data"), (1, "docs"), (2, "data"), (2, "docs")]
+    assert [(row.pass_no, row.gate) for row in audit.collect()] == [
+        (1, "code"),
+        (1, "data"),
+        (1, "docs"),
+        (2, "data"),
+        (2, "docs"),
+    ]
     requests = spark.read.json(f"{output_dir}/review_requests").where("workspace_id = 4")
     assert sorted(row.gate for row in requests.collect()) == ["code", "docs"]

@@ -17,7 +17,9 @@ def content(rows):
 
 
 def failing(rows):
-    return rows.repartition(2).withColumn("amount", F.when(F.col("amount") > 0, F.raise_error("stopped")).otherwise(0).cast("bigint"))
+    return rows.repartition(2).withColumn(
+        "amount", F.when(F.col("amount") > 0, F.raise_error("stopped")).otherwise(0).cast("bigint")
+    )
 
 
 def test_run_table_replaces_only_the_written_and_the_emptied_runs(spark, output_dir):

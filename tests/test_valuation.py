@@ -1,5 +1,6 @@
 """Accounts that are worked out by hand, and the options of the capital reports."""
 
+import pyarrow as pa
 import pytest
 
 from riskloom.plans.enrichment import portfolio_enrichment
@@ -34,18 +35,37 @@ def test_warehouse_formulas(spark, two_accounts):
     assert_values(borrowed, term=12, monthly_repayment=8_606.64297, interest_accrued=6_000, exposure_at_default=6_000)
     assert_values(borrowed, pd=0.2, lgd=0.237, expected_credit_loss=284.4, stage3_ecl=284.4, impaired_flag="Y")
     assert_values(borrowed, risk_weight=0.75, total_rwa=83_997, capital_charge=6_719.76, basel_expected_loss=240)
-    assert_values(borrowed, stress_loss_estimate=0.37 * 0.337 * 6_000, fx_shock_impact=600, stress_scenario_flag="Severe")
-    assert_values(borrowed, raroc=None, credit_exposure_amount=None, total_customer_exposure=100_000, cross_sell_flag="N")
+    assert_values(
+        borrowed, stress_loss_estimate=0.37 * 0.337 * 6_000, fx_shock_impact=600, stress_scenario_flag="Severe"
+    )
+    assert_values(
+        borrowed, raroc=None, credit_exposure_amount=None, total_customer_exposure=100_000, cross_sell_flag="N"
+    )
     assert_values(saved, interest_accrued=-60, exposure_at_default=0, lgd=0.16, total_rwa=None, liquidity_bucket="Long")
 
 
 def test_snapshot_formulas_fill_the_gaps(spark, two_accounts):
     borrowed, saved = records(portfolio_enrichment(spark, two_accounts).orderBy("account_id"))
-    assert_values(borrowed, monthly_rate=1.06 ** (1 / 12) - 1, raroc=(6_100 - 1_284.4) / 6_719.76, credit_exposure_amount=0)
-    assert_values(borrowed, stress_adjusted_pd=0.27, stress_adjusted_lgd=0.317, stress_loss_estimate=0.37 * 0.337 * 6_000)
-    assert_values(borrowed, impaired_flag="N", customer_risk_segment="Medium", vintage=2023, on_balance_exposure_amt=56_000)
+    assert_values(
+        borrowed, monthly_rate=1.06 ** (1 / 12) - 1, raroc=(6_100 - 1_284.4) / 6_719.76, credit_exposure_amount=0
+    )
+    assert_values(
+        borrowed, stress_adjusted_pd=0.27, stress_adjusted_lgd=0.317, stress_loss_estimate=0.37 * 0.337 * 6_000
+    )
+    assert_values(
+        borrowed, impaired_flag="N", customer_risk_segment="Medium", vintage=2023, on_balance_exposure_amt=56_000
+    )
     assert_values(borrowed, total_group_exposure=202_000, cross_sell_flag="Y", term_liquidity_premium=0.01)
-    assert_values(saved, interest_accrued=0, lvr_band=None, exposure_class="N/A", counterparty_class="Deposit", raroc=None)
+    assert_values(
+        saved, interest_accrued=0, lvr_band=None, exposure_class="N/A", counterparty_class="Deposit", raroc=None
+    )
+
+
+def test_a_supplied_rating_replaces_the_score_based_grade(spark, inputs):
+    inputs.add(retail_loans=[loan(1)], retail_deposits=[deposit(2)])
+    inputs.reshape("retail_loans", lambda table: table.append_column("rating", pa.array([15] * len(table), pa.int32())))
+    graded = portfolio_enrichment(spark, inputs.path).select("account_id", "risk_grade", "risk_class")
+    assert sorted(map(tuple, graded.collect())) == [(1, 15, "High"), (2, 6, "Low")]
 
 
 def test_enrichment_agrees_with_the_narrow_jobs_of_its_formula_set(spark, awkward_dir):
@@ -59,9 +79,16 @@ def test_enrichment_agrees_with_the_narrow_jobs_of_its_formula_set(spark, awkwar
 
 def test_capital_takes_scenarios_and_defaults_unusable_inputs(spark):
     rows = [("r", "100", "1.0", "QLD"), ("r", "200", "n/a", None), ("r", "lots", "1.0", None), ("r", "-5", None, None)]
-    accounts = small_frame(spark, rows, "run_timestamp string, exposure_at_default string, risk_weight string, geographic_region string")
+    accounts = small_frame(
+        spark, rows, "run_timestamp string, exposure_at_default string, risk_weight string, geographic_region string"
+    )
     severe = Scenario("Severe", cet1=30, additional_tier1=10, tier2=20, systemic_buffer=0.01, stress_add_on=0.5)
     (position,) = records(capital_position(accounts, [severe]))
-    assert_values(position, total_rwa=300, required_ratio=0.115, required_capital=34.5, cet1_ratio=0.1, leverage_ratio=None)
+    assert_values(
+        position, total_rwa=300, required_ratio=0.115, required_capital=34.5, cet1_ratio=0.1, leverage_ratio=None
+    )
     breakdown = rwa_breakdown(accounts).orderBy("rwa_rank").select("dimension", "group_value", "rwa_total")
-    assert list(map(tuple, breakdown.collect())) == [("geographic_region", "QLD", 100), ("geographic_region", None, 100)]
+    assert list(map(tuple, breakdown.collect())) == [
+        ("geographic_region", "QLD", 100),
+        ("geographic_region", None, 100),
+    ]

@@ -24,7 +24,9 @@ def test_only_new_runs_and_runs_with_late_rows_are_rebuilt(spark, inputs, output
 
     inputs.add(retail_loans=[loan(1, DECEMBER)], simulated_parameters=[feed(1, NOVEMBER, collateral_pct=0.5)])
     assert_matches_statement(warehouse_build(spark, inputs.path, output_dir), "warehouse_build", inputs.path)
-    assert_matches_statement(WarehouseTable(spark, output_dir, "master_accounts").read(), "master_accounts", inputs.path)
+    assert_matches_statement(
+        WarehouseTable(spark, output_dir, "master_accounts").read(), "master_accounts", inputs.path
+    )
     assert data_files(output_dir, f"**/*={OCTOBER}") == october != set()
 
     everything = data_files(output_dir, "**")
@@ -63,7 +65,9 @@ def test_a_selection_builds_what_it_depends_on(spark, inputs, output_dir):
 
 
 def test_sources_are_checked_against_their_declared_types(spark, inputs, output_dir):
-    inputs.reshape("fees_costs", lambda table: table.set_column(3, "fees_charged", table["fees_charged"].cast(pa.string())))
+    inputs.reshape(
+        "fees_costs", lambda table: table.set_column(3, "fees_charged", table["fees_charged"].cast(pa.string()))
+    )
     with pytest.raises(SchemaError, match="fees_charged is string"):
         warehouse_build(spark, inputs.path, output_dir)
 
@@ -80,7 +84,8 @@ def test_refreshing_a_mart_leaves_other_runs_alone(spark, inputs, output_dir):
     mart_account_summary(spark, inputs.add(retail_loans=[loan(1), loan(1, NOVEMBER)]).path, output_dir)
     inputs.add(retail_loans=[loan(2), loan(2, NOVEMBER)])
     mart = mart_account_summary(spark, inputs.path, output_dir, runs=[NOVEMBER])
-    assert sorted((row.run_timestamp, row.account_id) for row in mart.collect()) == [(OCTOBER, 1), (NOVEMBER, 1), (NOVEMBER, 2)]
+    keys = sorted((row.run_timestamp, row.account_id) for row in mart.collect())
+    assert keys == [(OCTOBER, 1), (NOVEMBER, 1), (NOVEMBER, 2)]
 
 
 def test_snapshot_options_and_quarantine(spark, inputs, output_dir):
@@ -91,10 +96,12 @@ def test_snapshot_options_and_quarantine(spark, inputs, output_dir):
         return sorted(row.account_id for row in spark.read.parquet(f"{output_dir}/{name}").collect())
 
     strict = portfolio_build(spark, inputs.path, output_dir, loss_mode="past_due", cap_business_lvr=False)
-    assert [(row.lvr, row.expected_credit_loss > 0) for row in strict.orderBy("account_id").collect()] == [(0.5, False), (2.0, True)]
+    valued = [(row.lvr, row.expected_credit_loss > 0) for row in strict.orderBy("account_id").collect()]
+    assert valued == [(0.5, False), (2.0, True)]
     assert (ids("snapshot"), ids("quarantine")) == ([1], [2])
     report = spark.read.json(f"{output_dir}/build_report").collect()
-    assert {row.account_type: (row.records, row.quarantined) for row in report} == {"Retail Loan": (1, 0), "Business Loan": (1, 1)}
+    counts = {row.account_type: (row.records, row.quarantined) for row in report}
+    assert counts == {"Retail Loan": (1, 0), "Business Loan": (1, 1)}
 
     portfolio_build(spark, inputs.path, output_dir)
     assert (ids("snapshot"), ids("quarantine")) == ([1, 2], [])
@@ -109,10 +116,16 @@ def test_snapshot_keeps_a_column_that_the_source_supplies(spark, inputs):
 
 
 def test_validation_lists_offenders_under_each_rule_they_break(spark, inputs, output_dir):
-    inputs.add(business_loans=[account("business_loans", i, market_value=value) for i, value in enumerate([125e3, 100e3, 50e3])])
+    inputs.add(
+        business_loans=[
+            account("business_loans", i, market_value=value) for i, value in enumerate([125e3, 100e3, 50e3])
+        ]
+    )
 
     def offenders():
-        return sorted((row.account_id, row.rule_name) for row in spark.read.parquet(f"{output_dir}/violations").collect())
+        return sorted(
+            (row.account_id, row.rule_name) for row in spark.read.parquet(f"{output_dir}/violations").collect()
+        )
 
     portfolio_validation(spark, inputs.path, output_dir)
     assert offenders() == [(1, "business_lvr_gt_80"), (2, "business_lvr_gt_80"), (2, "lvr_out_of_bounds")]
