@@ -74,7 +74,7 @@ def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
         "no_baseline": col("baseline_fields").isNull(),
         "row_variance": col("row_variance") > ALERT_VARIANCE,
     }
-    assessed = compared.withColumns(
+    assessed = materialize(compared).withColumns(
         {"issues": names_where(issues), "verdict": drift_verdict(issues["fields_added"] | issues["fields_removed"])}
     ).withColumns({"run_blocked": _over_run(F.bool_or(col("verdict") == "block")), "manifest_hash": manifest_hash()})
 

@@ -46,6 +46,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether every key above the limit is listed."""
+        return len(self.hashes) < MAX_HOT_KEYS
+
     def matches(self) -> Column:
         if not self:
             return F.lit(False)

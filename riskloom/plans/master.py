@@ -67,6 +67,7 @@ _FEED_COLUMNS = [
     "macro_volatility_index",
     "withdrawal_history",
 ]
+_OPTIONAL_FEEDS = {STRESS: valuation.stress, FEES: valuation.returns}
 
 
 def _once(*names: str) -> list[str]:
@@ -99,10 +100,8 @@ def value_accounts(
     """
     accounts = derive(tables.accounts(*feeds, names=names), valuation.total_exposure)
     measured = valuation.with_customer_measures(accounts, tables.hot_customers(names), ranked)
-    unfed = [
-        family for feed, family in {STRESS: valuation.stress, FEES: valuation.returns}.items() if feed not in feeds
-    ]
-    valued = with_own_parameters(derive(measured, *set(valuation.EVERYTHING).difference(unfed)))
+    unfed = {family for feed, family in _OPTIONAL_FEEDS.items() if feed not in feeds}
+    valued = with_own_parameters(derive(measured, *(set(valuation.EVERYTHING) - unfed)))
     # Customers are measured within one product, so a second product is never seen here.
     return valued.withColumn("cross_sell_flag", F.lit("N"))
 

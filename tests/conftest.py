@@ -6,11 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from riskloom.operators.skew import GROUP_ROWS_SETTING
 from riskloom.session import create_session
 from tests.awkward import awkward_tables
 from tests.builders import Folder
-from tests.settings import settings
+from tests.settings import TINY_GROUPS, settings
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +53,5 @@ def output_dir(tmp_path) -> str:
 
 @pytest.fixture
 def tiny_groups(spark) -> Iterator[None]:
-    """Treat any key with more than a few rows as hot, and keep small shuffles in several partitions."""
-    with settings(spark, {GROUP_ROWS_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, TINY_GROUPS):
         yield

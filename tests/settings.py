@@ -5,6 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from riskloom.operators.skew import GROUP_ROWS_SETTING
+
+# Treat any key with more than a few rows as hot, and keep small shuffles in several partitions.
+TINY_GROUPS = {GROUP_ROWS_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
