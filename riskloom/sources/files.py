@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,10 +56,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist before and lasts until the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder with a fresh name inside ``parent``. It lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

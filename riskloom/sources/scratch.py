@@ -20,10 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir() or ""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = f"{tempfile.gettempdir()}/riskloom-{uuid.uuid4().hex}"
-        files.create_temporary_folder(spark, folder)
+        folder = files.TemporaryFolder(spark, tempfile.gettempdir(), "riskloom").path
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -31,9 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An empty folder of this application's own, inside the shared folder."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
+    return files.TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,7 +41,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table, from which readers can prune columns and whose size Spark knows."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'table')}/rows"
+    return _write_and_read(rows, f"{new_folder(rows.sparkSession, 'table')}/rows", partition_by)
+
+
+class Scratch:
+    """Intermediate tables that last as long as a ``with`` block. What outlives the block must not read them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = files.TemporaryFolder(spark, shared_folder(spark), "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.release()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, until the block ends."""
+        return _write_and_read(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.select(rows.columns) if partition_by else table

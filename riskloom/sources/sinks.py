@@ -56,8 +56,7 @@ class RunTable:
         ``within`` names columns that split the rows into sibling tables, each with runs of its own.
         """
         spark, levels, edition = self.spark, [*within, self.run_column], uuid.uuid4().hex
-        files.create_temporary_folder(spark, f"{self.path}/_incoming_{edition}")
-        incoming = f"{self.path}/_incoming_{edition}/rows"
+        incoming = f"{files.TemporaryFolder(spark, self.path, '_incoming').path}/rows"
         options = _FORMAT_OPTIONS[self.file_format]
         rows.write.partitionBy(levels).save(incoming, self.file_format, **options)
         for run in empty_runs:
