@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from riskloom.operators.ordering import with_preceding
-from riskloom.operators.skew import HotKeys
+from riskloom.operators.skew import SkewedRows
 from riskloom.sources.scratch import materialize
 
 # For each result, an aggregate function and the column that it is applied to.
@@ -31,20 +31,20 @@ class Rank:
 
 
 def with_peer_measures(
-    rows: DataFrame, groups: Sequence[str], hot: HotKeys, spread_by: str, measures: Measures, rank: Rank | None = None
+    skewed: SkewedRows, groups: Sequence[str], spread_by: str, measures: Measures, rank: Rank | None = None
 ) -> DataFrame:
     """Add ``measures`` of each row's group, and optionally its ``rank``, shuffling the whole rows once.
 
     Groups that were measured as small are served by a window. A hot group is salted by ``spread_by``, so
     it never meets in a task, and gets its results from a side computation on the few columns involved.
-    ``groups`` must not be null, and are ``hot.keys`` with at most a few flags, which bounds the broadcast.
+    ``groups`` must not be null, and are the hot keys' columns with at most a few flags, which bounds the broadcast.
     """
+    rows, hot = skewed.rows, skewed.hot
     if not hot:
         return _by_window(rows, groups, measures, rank)
 
-    salted = rows.withColumn("_salt", hot.salt(spread_by))
+    salted, crowded = (part.withColumn("_salt", hot.salt(spread_by)) for part in (rows, skewed.only_hot()))
     parts = [*groups, "_salt"]
-    crowded = salted.where(hot.matches())
     if rank:
         crowded = materialize(crowded.select(*parts, *{rank.value, *(source for _, source in measures.values())}))
         # Each place travels as an extra row into the parts that have its value, where the window picks it up.
@@ -52,7 +52,11 @@ def with_peer_measures(
     measured = _by_window(salted, parts, measures, rank)
 
     totals = F.struct(*[fold(source).alias(name) for name, (fold, source) in measures.items()])
-    joined = measured.join(F.broadcast(crowded.groupBy(*groups).agg(totals.alias("_totals"))), list(groups), "left")
+    by_group = crowded.groupBy(*groups).agg(totals.alias("_totals"))
+    if hot.is_complete:
+        joined = measured.join(F.broadcast(by_group), list(groups), "left")
+    else:
+        joined = measured.join(by_group.join(crowded.select(parts).distinct(), list(groups)), parts, "left")
     whole = {name: F.when(col("_totals").isNull(), col(name)).otherwise(col("_totals")[name]) for name in measures}
     return joined.withColumns(whole).select(measured.columns).drop("_salt")
 

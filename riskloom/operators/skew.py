@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
-# Bounds what is collected and broadcast about hot keys. Any further key holds under 1/MAX_HOT_KEYS
-# of the rows and takes the ordinary route, which is just as exact.
+BROADCAST_SETTING = "spark.riskloom.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 << 20
+# Bounds what is collected and broadcast about hot keys. If there are this many, every key is treated as hot.
 MAX_HOT_KEYS = 20_000
 SALTS = 2_048
 # Sizes are estimated from so large a share of the rows that a key at the limit shows about this often.
@@ -48,12 +49,12 @@ class HotKeys:
 
     @property
     def is_complete(self) -> bool:
-        """Whether every key above the limit is listed."""
+        """Whether every key above the limit is listed. If not, all keys match."""
         return len(self.hashes) < MAX_HOT_KEYS
 
     def matches(self) -> Column:
-        if not self:
-            return F.lit(False)
+        if not self or not self.is_complete:
+            return F.lit(bool(self))
         listed = ", ".join(f"{value}L" for value in self.hashes)
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
 
@@ -74,9 +75,32 @@ class HotKeys:
         """Join many ``rows`` to a ``lookup`` row per key, spreading each hot key over many tasks."""
         if not self:
             return rows.join(lookup, list(self.keys), how)
-        salts = F.sequence(F.lit(0), F.when(self.matches(), SALTS - 1).otherwise(0))
-        repeated = lookup.withColumn("_salt", F.explode(salts))
-        return rows.withColumn("_salt", self.salt(spread_by)).join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        salted = rows.withColumn("_salt", self.salt(spread_by))
+        if self.is_complete:
+            salts = F.sequence(F.lit(0), F.when(self.matches(), SALTS - 1).otherwise(0))
+            repeated = lookup.withColumn("_salt", F.explode(salts))
+        else:
+            repeated = lookup.join(salted.select(*self.keys, "_salt").distinct(), list(self.keys))
+        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class SkewedRows:
+    """Rows with their ``hot`` keys.
+
+    ``hot_rows`` holds at least the rows of those keys. Built from scans that skip all other keys, it spares
+    side computations a second shuffle of everything.
+    """
+
+    rows: DataFrame
+    hot: HotKeys
+    hot_rows: DataFrame | None = None
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> SkewedRows:
+        return SkewedRows(step(self.rows), self.hot, None if self.hot_rows is None else step(self.hot_rows))
+
+    def only_hot(self) -> DataFrame:
+        return (self.rows if self.hot_rows is None else self.hot_rows).where(self.hot.matches())
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -95,3 +119,20 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", extra_bytes: Column | int = 0
+) -> DataFrame:
+    """Join ``rows`` to a written ``table``, which is broadcast only if it measures small.
+
+    A row is measured as eight bytes a column, plus ``extra_bytes`` for values of variable width. A larger table
+    is joined by a shuffle of both sides, in which adaptive execution splits the partitions of hot keys.
+    """
+    size = table.agg(F.sum(F.lit(8 * (len(table.columns) + 1)) + extra_bytes)).first()[0] or 0
+    is_small = size <= max_broadcast_bytes(rows.sparkSession)
+    return rows.join(table.hint("broadcast" if is_small else "merge"), list(keys), how)

@@ -63,7 +63,7 @@ def _with_terms(accounts: DataFrame) -> DataFrame:
 
 
 def _with_exposure(accounts: DataFrame) -> DataFrame:
-    """Unknown percentages count as zero, and only cashback is off the balance sheet."""
+    """Unknown collateral and cashback percentages count as zero, and only cashback is off the balance sheet."""
     balance, interest = col("account_balance"), col("interest_accrued")
     limit = by_product(col("market_value"), 0.0)
     collateral = by_product(F.abs(balance) * or_default("collateral_pct", 0.0), 0.0)
@@ -75,13 +75,12 @@ def _with_exposure(accounts: DataFrame) -> DataFrame:
             "allocated_cash_collateral": collateral,
             "interest_not_bought_to_account": balance - collateral,
             "on_balance_exposure_amt": at_least(interest + collateral - or_default("account_provision", 0.0), 0.0),
-            "exposure_net_credit": by_product(at_least(interest + balance, 0.0), 0.0),
+            **tolerant.capital_inputs(),
             "off_bal_amount": F.lit(0.0),
             "credit_conversion_factor": by_product(1.0, 0.0),
             **dict.fromkeys(["cashback_amount", "capital_off_balance_amount", "credit_exposure_amount"], cashback),
             "credit_exposure_amount_cashback": CASHBACK_CONVERSION_FACTOR * cashback,
             "lvr_rwa": col("lvr") * 100,
-            "lmi_flag": yes_no(col("lvr") > tolerant.INSURED_LVR),
             "source_lvr": by_product(at_most(or_default(formulas.loan_to_value(), 1.0), formulas.MAX_LVR)),
             "total_business_group_exposure": formulas.business_share(col("total_group_exposure")),
         }
@@ -91,8 +90,6 @@ def _with_exposure(accounts: DataFrame) -> DataFrame:
 def _with_losses(accounts: DataFrame) -> DataFrame:
     """Unknown amounts count as zero. The stressed loss is the scored one, and the stressed rates the flat ones."""
     exposure, category = or_default("exposure_at_default", 0.0), col("collateral_category")
-    revenue = sum(or_default(name, 0.0) for name in ("interest_accrued", "fees_charged"))
-    costs = sum(or_default(name, 0.0) for name in ("expected_credit_loss", "funding_cost", "operational_cost"))
     regulatory_lgd = first_match(
         [
             (formulas.is_residential(), 0.2),
@@ -105,7 +102,7 @@ def _with_losses(accounts: DataFrame) -> DataFrame:
     by_stage = [f"stage{stage}_{measure}" for stage in (1, 2, 3) for measure in ("ecl", "pd")]
     return accounts.fillna(0.0, by_stage).withColumns(
         {
-            "raroc": ratio(revenue - costs, "capital_charge"),
+            "raroc": ratio(tolerant.risk_adjusted_income(), "capital_charge"),
             "regulatory_lgd": regulatory_lgd,
             "basel_expected_loss": col("regulatory_pd") * regulatory_lgd * exposure,
             "stress_loss_estimate": col("stress_adjusted_pd") * col("stress_adjusted_lgd") * exposure,
@@ -138,6 +135,7 @@ def _with_classes(accounts: DataFrame) -> DataFrame:
                 utilisation.isNotNull(), up_to(utilisation, formulas.UTILISATION_BUCKETS, ">100%")
             ),
             "funding_source": formulas.funding_source(),
+            "funding_cost_rate": formulas.funding_cost_rate(),
             "arrears_bucket": formulas.arrears_bucket(at_least(days, 0)),
             "dpd_flag": yes_no(days > 0),
             "impaired_flag": yes_no(days > DEFAULT_DAYS),
@@ -154,10 +152,11 @@ def _with_classes(accounts: DataFrame) -> DataFrame:
 
 def portfolio_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run and account with its inputs and all columns of the snapshot formula set. Nothing is rounded."""
-    tables = InputTables(spark, data_dir)
-    accounts = tables.attach(without_copies(stack_accounts(checked_tables(tables))), *FEEDS)
+    accounts = InputTables(spark, data_dir).by_customer(
+        lambda tables: tables.attach(without_copies(stack_accounts(checked_tables(tables))), *FEEDS)
+    )
     valued = (
-        tolerant.with_relationship(accounts, tables.hot_customers())
+        tolerant.with_relationship(accounts)
         .transform(valuation.derive, *_SHARED_BASICS)
         .drop("lvr", "monthly_rate", "monthly_repayment", "interest_accrued")
         .transform(tolerant.with_instalments)

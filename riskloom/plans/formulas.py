@@ -173,3 +173,8 @@ def run_off() -> dict[str, Column]:
         "liquidity_charge": 0.01 * term,
         "term_irr": ratio("interest_rate", 1 + F.when(term == 0, 1).otherwise(term)),
     }
+
+
+def funding_cost_rate() -> Column:
+    """What an account's funds cost the bank. Needs the treasury feed."""
+    return col("funding_index") + col("basis_cost") + col("liquidity_rate")

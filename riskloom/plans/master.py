@@ -98,8 +98,8 @@ def value_accounts(
     added after that, so they never cross the network. Callers may leave out the stress feed, the fees feed
     and the rank, and then get no columns that depend on them.
     """
-    accounts = derive(tables.accounts(*feeds, names=names), valuation.total_exposure)
-    measured = valuation.with_customer_measures(accounts, tables.hot_customers(names), ranked)
+    accounts = tables.by_customer(lambda of: derive(of.accounts(*feeds, names=names), valuation.total_exposure), names)
+    measured = valuation.with_customer_measures(accounts, ranked)
     unfed = {family for feed, family in _OPTIONAL_FEEDS.items() if feed not in feeds}
     valued = with_own_parameters(derive(measured, *(set(valuation.EVERYTHING) - unfed)))
     # Customers are measured within one product, so a second product is never seen here.

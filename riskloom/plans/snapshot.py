@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from riskloom.functions.labels import translate
 from riskloom.functions.numeric import or_default
 from riskloom.plans import formulas, tolerant
 from riskloom.sources.schemas import ACCOUNT_TABLES, KEY, LOAN_TABLES, RUN, SCHEMAS, require_columns
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import RunTable, write_report
-from riskloom.sources.tables import InputTables, stack, stack_accounts, without_copies
+from riskloom.sources.tables import InputTables, source_table, stack, stack_accounts, without_copies
 
 log = logging.getLogger(__name__)
 
@@ -67,16 +68,20 @@ def portfolio_build(
     tables, output_dir = InputTables(spark, data_dir, runs), output_dir or new_folder(spark, "snapshot")
     if loss_mode not in LOSS_MODES:
         raise ValueError(f"loss_mode must be one of {LOSS_MODES}, not {loss_mode!r}")
+    stored = checked_tables(tables)
     valued = stack(
         tolerant.with_credit_loss(tolerant.with_instalments(accounts, cap_business_lvr), loss_mode == "past_due")
-        for accounts in _alike_sources(checked_tables(tables))
+        for accounts in _alike_sources(stored)
     )
     is_valid = or_default(col("lvr").between(0, formulas.MAX_LVR), True)
     rows = materialize(tolerant.add_missing(valued, {"is_valid": is_valid}), partition_by=["is_valid"])
 
+    # A type has the fields of its own table and the derived ones, not those that only other tables have.
+    derived = set(rows.columns).difference(stack_accounts(stored).columns).union(_RESULT)
+    fields = {name: len(derived.union(table.columns)) for name, table in stored.items()}
     by_type = rows.groupBy(RUN, "account_type").agg(
         F.count("*").alias("records"),
-        F.lit(len(rows.columns)).alias("fields"),
+        F.max(translate(source_table(), fields)).alias("fields"),
         F.count_if(~col("is_valid")).alias("quarantined"),
     )
     report = write_report(by_type, f"{output_dir}/build_report")

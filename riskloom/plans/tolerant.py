@@ -15,7 +15,7 @@ from pyspark.sql.functions import col
 from riskloom.functions.labels import first_match, one_zero, yes_no
 from riskloom.functions.numeric import at_least, at_most, clip, finite, or_default, ratio
 from riskloom.operators.peers import Rank, with_peer_measures
-from riskloom.operators.skew import HotKeys
+from riskloom.operators.skew import SkewedRows
 from riskloom.plans import formulas
 from riskloom.plans.formulas import by_product
 from riskloom.sources.schemas import RUN
@@ -76,6 +76,20 @@ def with_credit_loss(accounts: DataFrame, past_due_only: bool = False) -> DataFr
     )
 
 
+def capital_inputs() -> dict[str, Column]:
+    """What the capital rules need beyond ``with_credit_loss``."""
+    return {
+        "exposure_net_credit": by_product(at_least(col("interest_accrued") + col("account_balance"), 0.0), 0.0),
+        "lmi_flag": yes_no(col("lvr") > INSURED_LVR),
+    }
+
+
+def risk_adjusted_income() -> Column:
+    """Revenue less expected loss and costs, with unknown amounts as zero. Needs the fees feed and ``with_credit_loss``."""
+    revenue = sum(or_default(name, 0.0) for name in ("interest_accrued", "fees_charged"))
+    return revenue - sum(or_default(name, 0.0) for name in ("expected_credit_loss", "funding_cost", "operational_cost"))
+
+
 def affordability() -> dict[str, Column]:
     """The income that a loan's instalment implies, what is left of it, and a twelve-month default proxy.
 
@@ -123,7 +137,7 @@ def withdrawal_risk() -> dict[str, Column]:
     return {"risk_score": score, "withdrawal_flag": one_zero(score > 0.5)}
 
 
-def with_relationship(accounts: DataFrame, hot_customers: HotKeys, ranked: bool = True) -> DataFrame:
+def with_relationship(accounts: SkewedRows, ranked: bool = True) -> DataFrame:
     """Measures of the customer's whole relationship in the run, across all products. Needs the parameters feed."""
     measures = {
         "customer_accounts": (F.count, "account_id"),
@@ -132,9 +146,9 @@ def with_relationship(accounts: DataFrame, hot_customers: HotKeys, ranked: bool
         "customer_since": (F.min, "date_of_origination"),
     }
     rank = Rank("exposure_dense_rank", "total_account_exposure", dense=True)
-    exposed = add_missing(accounts, {"total_account_exposure": formulas.committed_exposure()})
+    exposed = accounts.transform(lambda rows: add_missing(rows, {rank.value: formulas.committed_exposure()}))
     peers = ["customer_id", RUN]
-    measured = with_peer_measures(exposed, peers, hot_customers, "account_id", measures, rank if ranked else None)
+    measured = with_peer_measures(exposed, peers, "account_id", measures, rank if ranked else None)
     if ranked:
         measured = measured.withColumn(rank.name, F.when(col(rank.value).isNotNull(), col(rank.name)))
     years = F.round(F.datediff("date_of_portfolio", "customer_since") / 365, 2)

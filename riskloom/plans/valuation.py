@@ -17,7 +17,7 @@ from pyspark.sql.functions import col
 from riskloom.functions.labels import above, first_match, one_zero, translate, up_to, yes_no
 from riskloom.functions.numeric import at_least, at_most, clip, ratio
 from riskloom.operators.peers import Rank, with_peer_measures
-from riskloom.operators.skew import HotKeys
+from riskloom.operators.skew import SkewedRows
 from riskloom.plans import formulas
 from riskloom.plans.formulas import by_product
 from riskloom.sources.schemas import RUN
@@ -146,7 +146,7 @@ def transfer_pricing() -> Columns:
         "irr_calculation": rate,
         "expected_return": rate - index,
         "liquidity_premium": F.lit(0.0),
-        "funding_cost_rate": by_product(index + col("basis_cost") + col("liquidity_rate")),
+        "funding_cost_rate": by_product(formulas.funding_cost_rate()),
     }
 
 
@@ -393,18 +393,18 @@ _CUSTOMER_MEASURES = {
 _RANK = Rank("group_exposure_rank", "total_account_exposure", nulls_first=True)
 
 
-def with_customer_measures(accounts: DataFrame, hot_customers: HotKeys, ranked: bool = False) -> DataFrame:
+def with_customer_measures(accounts: SkewedRows, ranked: bool = False) -> DataFrame:
     """Totals and averages over the customer's accounts of the same run and product, and the customer's tier.
 
     The average treasury rates are added if that feed is attached, and the group exposure if ``total_exposure``
     is there, which ``ranked`` needs too. Deposits are ranked only for a customer who is overdrawn on balance.
     """
-    present = set(accounts.columns)
+    present = set(accounts.rows.columns)
     measures = {name: (fold, source) for name, (fold, source) in _CUSTOMER_MEASURES.items() if source in present}
     peers = ["customer_id", RUN, "is_loan", "is_business"]
     total = col("total_customer_exposure")
     columns = {"customer_tier": above(total, formulas.CUSTOMER_TIERS, "Bronze")}
     if ranked:
         columns[_RANK.name] = F.when(col("is_loan") | (total > 0), col(_RANK.name))
-    measured = with_peer_measures(accounts, peers, hot_customers, "account_id", measures, _RANK if ranked else None)
+    measured = with_peer_measures(accounts, peers, "account_id", measures, _RANK if ranked else None)
     return measured.withColumns(columns)

@@ -13,7 +13,7 @@ from riskloom.functions.numeric import or_default
 from riskloom.quality.profiles import fields_with_nulls, manifests
 from riskloom.session import small_frame
 from riskloom.sources.schemas import ACCOUNT_TABLES, JOIN_KEY, RAW_TABLES, RUN, SCHEMAS
-from riskloom.sources.tables import InputTables, source_table, stack
+from riskloom.sources.tables import InputTables, source_table, stack, without_copies
 
 # Shares by which a table's row count may move before it raises an alert, and before it blocks the run.
 ALERT_VARIANCE = 0.05
@@ -72,9 +72,10 @@ def account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = small_frame(spark, neighbours, f"{RUN} string, previous_run string, next_run string")
     compared = sorted({name for table in ACCOUNT_TABLES for name in SCHEMAS[table]} - {*JOIN_KEY, "date_of_portfolio"})
 
-    # Once copies are gone, an account's history has at most one row per run.
+    # One shuffle by account serves both windows. Once copies are gone, a history has at most one row per run.
+    accounts = without_copies(tables.account_rows().repartition("account_id"))
     history = Window.partitionBy("account_id", "is_loan", "is_business").orderBy(RUN)
-    states = tables.accounts().withColumns(
+    states = accounts.withColumns(
         {"before": F.lag(F.struct(RUN, *compared)).over(history), "seen_next": F.lead(RUN).over(history)}
     )
     is_added = ~col("before")[RUN].eqNullSafe(col("previous_run"))

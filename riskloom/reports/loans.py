@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.skew import SkewedRows
 from riskloom.plans import formulas, tolerant, valuation
 from riskloom.plans.valuation import derive
 from riskloom.reports.accounts import per_account
@@ -95,11 +96,13 @@ def loan_reporting_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _by_borrower(tables: InputTables, *feeds: str) -> SkewedRows:
+    return tables.by_customer(lambda of: derive(of.loans(*feeds), valuation.total_exposure), LOAN_TABLES)
+
+
 def loan_group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total exposure to each borrower, each loan's rank within it, and the borrower's size class."""
-    tables = InputTables(spark, data_dir)
-    loans = derive(tables.loans(PARAMETERS), valuation.total_exposure)
-    measured = valuation.with_customer_measures(loans, tables.hot_customers(LOAN_TABLES), ranked=True)
+    measured = valuation.with_customer_measures(_by_borrower(InputTables(spark, data_dir), PARAMETERS), ranked=True)
     return per_account(
         derive(measured, valuation.borrower_classes),
         """customer_id total_account_exposure total_group_exposure total_business_group_exposure
@@ -109,9 +112,7 @@ def loan_group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_capital_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capital intensity, undrawn exposure and counterparty class of every loan."""
-    tables = InputTables(spark, data_dir)
-    loans = derive(tables.loans(PARAMETERS, TREASURY), valuation.total_exposure)
-    measured = valuation.with_customer_measures(loans, tables.hot_customers(LOAN_TABLES))
+    measured = valuation.with_customer_measures(_by_borrower(InputTables(spark, data_dir), PARAMETERS, TREASURY))
     densities = formulas.capital_densities()
     valued = derive(measured, *valuation.CAPITAL, valuation.borrower_classes)
     return valued.withColumns(densities).select(*KEY, *densities)

@@ -23,8 +23,6 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-}
-PLANNER_DEFAULTS = {
     # The JVM never compiles a method above this size, and one fused stage of wide formulas can exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even if the next step must then shuffle again.
@@ -38,13 +36,6 @@ def create_session(master: str | None = None, overrides: Mapping[str, str] | Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def apply_planner_defaults(spark: SparkSession) -> None:
-    """Apply those of the ``PLANNER_DEFAULTS`` that the session's owner has not set."""
-    for name, value in PLANNER_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few parameters or summary rows, whose exact size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

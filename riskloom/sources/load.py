@@ -11,7 +11,7 @@ from pyspark.sql.functions import col
 
 from riskloom.functions import csv_text
 from riskloom.functions.labels import first_match, translate
-from riskloom.operators.skew import splittable_join
+from riskloom.operators.skew import lookup_join
 from riskloom.session import concurrently
 from riskloom.sources.schemas import ACCOUNT_TABLES, RUN, SCHEMAS
 from riskloom.sources.scratch import materialize, new_folder
@@ -49,7 +49,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
 def split_lines(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """The data lines with ``is_well_formed`` and the text of the ``columns`` of each line's table.
 
-    Positions are looked up once per file, and a file's lines may be spread over any number of tasks.
+    Positions are looked up once per file, and a file's lines may be spread over any number of tasks. The layouts
+    are written first, so that their true size is known and the lines need no shuffle unless files are very many.
     """
     wanted = list(dict.fromkeys(name for names in columns.values() for name in names))
     own = by_table({table: [header_name(name) for name in names] for table, names in columns.items()})
@@ -58,7 +59,7 @@ def split_lines(lines: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataF
         lambda name: F.when(F.array_contains(own, name), F.array_position("names", name).cast("int") - 1),
     )
     layouts = read_headers(lines).select("file_id", F.size("names").alias("width"), positions.alias("positions"))
-    data = splittable_join(lines.where(col("line_no") > 1), layouts, ["file_id"])
+    data = lookup_join(lines.where(col("line_no") > 1), materialize(layouts), ["file_id"], extra_bytes=5 * len(wanted))
 
     fields = col("fields")
     is_well_formed = csv_text.is_fully_split(col("line_text"), fields) & (F.size(fields) == col("width"))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.labels import first_match
-from riskloom.operators.skew import HotKeys
-from riskloom.session import apply_planner_defaults, concurrently
+from riskloom.operators.skew import HotKeys, SkewedRows
+from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.schemas import (
     ACCOUNT_TABLES,
@@ -54,6 +54,14 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
+def with_feed(accounts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Left-join a feed. Copies collapse before the shuffle, and the join reuses that shuffle: each input moves once.
+
+    A feed grows with the accounts and is already partitioned like them, so it is never broadcast.
+    """
+    return accounts.join(without_copies(feed).hint("merge"), JOIN_KEY, "left")
+
+
 def is_from(table_name: str) -> Column:
     is_loan, is_business = table_name in LOAN_TABLES, table_name in BUSINESS_TABLES
     return (F.col("is_loan") == is_loan) & (F.col("is_business") == is_business)
@@ -65,26 +73,24 @@ def source_table() -> Column:
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder with one Parquet file or folder per table, optionally narrowed to some runs."""
+    """A folder with one Parquet file or folder per table, optionally narrowed to some runs and customers."""
 
     spark: SparkSession
     folder: str
     runs: Sequence[str] | None = None
-
-    def __post_init__(self) -> None:
-        apply_planner_defaults(self.spark)
+    customers: HotKeys | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table, copies included, under its declared schema."""
-        return self._in_runs(self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name)))
+        return self._narrowed(self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name)))
 
     def as_stored(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables with the columns that their files really have, for jobs that check or describe them."""
         frames = concurrently(self.spark, [partial(self.spark.read.parquet, self.path(name)) for name in names])
-        return {name: self._in_runs(rows) for name, rows in zip(names, frames)}
+        return {name: self._narrowed(rows) for name, rows in zip(names, frames)}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's rows as its files arrive."""
@@ -111,16 +117,15 @@ class InputTables:
     def deposits(self, *feeds: str) -> DataFrame:
         return self.accounts(*feeds, names=DEPOSIT_TABLES)
 
-    def attach(self, accounts: DataFrame, *feeds: str) -> DataFrame:
-        """Add each feed's values of the same account and run; null where it has no such row.
+    def feed(self, name: str) -> DataFrame:
+        """The keys and values of a side feed, copies included."""
+        values = [f"{column} AS {alias}" for column, alias in feed_values(name).items()]
+        return self.read(name).selectExpr(*JOIN_KEY, *values)
 
-        Copies collapse before the shuffle, and the joins reuse that shuffle: each input moves once.
-        A feed grows with the accounts and is already partitioned like them, so it is never broadcast.
-        """
+    def attach(self, accounts: DataFrame, *feeds: str) -> DataFrame:
+        """Add each feed's values of the same account and run; null where it has no such row."""
         for feed in feeds:
-            values = [f"{name} AS {alias}" for name, alias in feed_values(feed).items()]
-            rows = without_copies(self.read(feed).selectExpr(*JOIN_KEY, *values))
-            accounts = accounts.join(rows.hint("merge"), JOIN_KEY, "left")
+            accounts = with_feed(accounts, self.feed(feed))
         return accounts
 
     def hot_customers(self, names: Sequence[str] = ACCOUNT_TABLES) -> HotKeys:
@@ -128,7 +133,14 @@ class InputTables:
         keys = ["customer_id", RUN]
         return HotKeys.find(stack(self.read(name).select(keys) for name in names), keys)
 
-    def _in_runs(self, rows: DataFrame) -> DataFrame:
-        if self.runs is None or RUN not in rows.columns:
-            return rows
-        return rows.where(F.col(RUN).isin(list(self.runs)))
+    def by_customer(self, build: Callable[[InputTables], DataFrame], names: Sequence[str] = ACCOUNT_TABLES) -> SkewedRows:
+        """The accounts that ``build`` makes of these tables, and those that it makes of the hot customers alone."""
+        hot = self.hot_customers(names)
+        return SkewedRows(build(self), hot, build(replace(self, customers=hot)) if hot else None)
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        if self.runs is not None and RUN in rows.columns:
+            rows = rows.where(F.col(RUN).isin(list(self.runs)))
+        if self.customers is not None and "customer_id" in rows.columns:
+            rows = rows.where(self.customers.matches())
+        return rows

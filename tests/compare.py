@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from riskloom.sources.schemas import SCHEMAS
 from riskloom.statements import statement
 
 
@@ -21,9 +22,8 @@ def query(data_dir: str, sql: str) -> list[dict]:
     """Run SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.sql("set timezone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.sql(f"create view {name} as from '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"create view {path.stem} as from '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -57,3 +57,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result, query(data_dir, statement(name)))
+
+
+def roc_area(labels: pd.Series, scores: pd.Series) -> float:
+    differences = np.subtract.outer(np.array(scores[labels == 1]), np.array(scores[labels == 0]))
+    return (np.sign(differences).mean() + 1) / 2

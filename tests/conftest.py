@@ -26,13 +26,18 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("Set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(sample_root) -> str:
+    return f"{sample_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_root) -> str:
+    return f"{sample_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -5,12 +5,17 @@ import re
 import pytest
 
 from riskloom.plans.master import master_accounts
+from riskloom.quality.history import account_changes
 from riskloom.reports.book import stage_migration
 from riskloom.reports.capital import capital_scenarios
+from riskloom.reports.customers import customer_totals
 from riskloom.reports.loans import loan_ecl, loan_raroc
+from riskloom.session import START_SETTINGS
+from riskloom.sources.load import parse_lines
 from riskloom.sources.schemas import TREASURY
 from riskloom.sources.tables import InputTables
 from tests.builders import OCTOBER
+from tests.settings import TINY_GROUPS, settings
 
 
 @pytest.fixture
@@ -45,3 +50,28 @@ def test_scans_read_only_the_needed_columns(spark, small_dir, plan_of):
 def test_a_choice_of_runs_reaches_every_scan(spark, small_dir, plan_of):
     plan = plan_of(InputTables(spark, small_dir, runs=[OCTOBER]).accounts(TREASURY), "formatted")
     assert plan.count(f"EqualTo(run_timestamp,{OCTOBER})") == 5
+
+
+def test_lines_are_not_shuffled_to_meet_their_headers(spark, small_dir, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange hash" not in plan_of(parse_lines(InputTables(spark, small_dir).read("baseline_lines")))
+
+
+def test_account_changes_shuffles_once(spark, small_dir, plan_of):
+    assert plan_of(account_changes(spark, small_dir)).count("Exchange hash") == 1
+
+
+def test_the_totals_of_hot_customers_read_only_their_accounts(spark, small_dir, plan_of):
+    with settings(spark, TINY_GROUPS):
+        plan = plan_of(customer_totals(spark, small_dir))
+    account_scans = re.findall(r"(.*)\n.*FileScan parquet \[[^\]]*customer_id", plan)
+    assert sorted("Filter" in above and "xxhash64" in above for above in account_scans) == [False] * 4 + [True] * 4
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, small_dir):
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, START_SETTINGS):
+        session.conf.unset(name)
+    before = session.conf.getAll
+    loan_ecl(session, small_dir).collect()
+    assert session.conf.getAll == before

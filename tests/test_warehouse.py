@@ -102,6 +102,7 @@ def test_snapshot_options_and_quarantine(spark, inputs, output_dir):
     report = spark.read.json(f"{output_dir}/build_report").collect()
     counts = {row.account_type: (row.records, row.quarantined) for row in report}
     assert counts == {"Retail Loan": (1, 0), "Business Loan": (1, 1)}
+    assert {row.account_type: row.fields for row in report} == {"Retail Loan": 37, "Business Loan": 34}
 
     portfolio_build(spark, inputs.path, output_dir)
     assert (ids("snapshot"), ids("quarantine")) == ([1, 2], [])
