@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from riskloom.functions.labels import first_match
 from riskloom.functions.numeric import or_default, ratio
 from riskloom.plans import formulas, tolerant, valuation
 from riskloom.plans.valuation import derive
@@ -61,39 +64,71 @@ def liquidity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans and balances that move between impairment stages from one calendar month to the next.
+def _monthly_moves(loans: DataFrame, *values: Column | str) -> DataFrame:
+    """Per loan and ``month_start``, the ``values`` of its ``opening`` state a month before and its ``closing`` state.
 
     A loan's state in a month is its row of the newest run, so an incomplete rerun replaces only its own
     loans. Every row closes its own month and opens the next, which pairs the states in one aggregation.
     """
-    rows = InputTables(spark, data_dir).account_rows(LOAN_TABLES)
     month = F.trunc("date_of_portfolio", "month")
-    state = F.struct(RUN, formulas.impairment_stage().cast("string").alias("stage"), "account_balance")
-    sides = rows.select(
+    sides = loans.select(
         "account_id",
-        state.alias("state"),
+        F.struct(RUN, *values).alias("state"),
         F.posexplode(F.array(month, F.add_months(month, 1))).alias("months_ago", "month_start"),
     )
-    moves = sides.groupBy("account_id", "month_start").agg(
+    return sides.groupBy("account_id", "month_start").agg(
         F.max(F.when(col("months_ago") == 1, col("state"))).alias("opening"),
         F.max(F.when(col("months_ago") == 0, col("state"))).alias("closing"),
     )
-    matrix = moves.groupBy(
-        "month_start",
-        or_default("opening.stage", "new").alias("from_stage"),
-        or_default("closing.stage", "closed").alias("to_stage"),
-    ).agg(
+
+
+def _by_month(moves: DataFrame, classes: Sequence[Column], *measures: Column) -> DataFrame:
+    """Aggregate moves into a few classes a month, for the months that have loans and follow a month with loans."""
+    sides = ("opening", "closing")
+    cells = moves.groupBy("month_start", *classes).agg(*measures, *[F.count(side).alias(side) for side in sides])
+    rarer_side = F.least(*[F.sum(side).over(Window.partitionBy("month_start")) for side in sides])
+    return cells.withColumn("comparable", rarer_side > 0).where("comparable").drop("comparable", *sides)
+
+
+def stage_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and balances that move between impairment stages from one calendar month to the next."""
+    rows = InputTables(spark, data_dir).account_rows(LOAN_TABLES)
+    return _by_month(
+        _monthly_moves(rows, formulas.impairment_stage().cast("string").alias("stage"), "account_balance"),
+        [or_default("opening.stage", "new").alias("from_stage"), or_default("closing.stage", "closed").alias("to_stage")],
         F.count("*").alias("loans"),
         F.sum("opening.account_balance").alias("opening_balance"),
         F.sum("closing.account_balance").alias("closing_balance"),
     )
-    # A month's matrix has at most 24 cells.
-    cells = Window.partitionBy("month_start")
-    has_both_months = (
-        F.bool_or(col("from_stage") != "new").over(cells) & F.bool_or(col("to_stage") != "closed").over(cells)
+
+
+def ecl_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in expected credit loss by exposure group. The effects add up to the change.
+
+    A loan that is new, closed or without a loss in either month counts whole. For any other, exposure moves
+    first, then the default probability, then the loss rate.
+    """
+    loans = derive(InputTables(spark, data_dir).loans(PARAMETERS), *valuation.CREDIT_LOSS)
+    amounts = col("exposure_at_default").alias("exposure"), col("expected_credit_loss").alias("loss")
+    then, now = col("opening"), col("closing")
+    opening, closing = or_default(then.loss, 0.0), or_default(now.loss, 0.0)
+    whole = {"new": then.isNull(), "closed": now.isNull(), "unknown": (now.loss - then.loss).isNull()}
+    cause = first_match((applies, name) for name, applies in whole.items())
+    shares = {
+        "exposure": (now.exposure - then.exposure) * then.pd * then.lgd,
+        "pd": now.exposure * (now.pd - then.pd) * then.lgd,
+        "lgd": now.exposure * now.pd * (now.lgd - then.lgd),
+    }
+    effects = {name: F.when(cause == name, closing - opening) for name in whole}
+    effects |= {name: F.when(cause.isNull(), share) for name, share in shares.items()}
+    return _by_month(
+        _monthly_moves(loans, "exposure_group", "pd", "lgd", *amounts),
+        [F.coalesce(now.exposure_group, then.exposure_group).alias("exposure_group")],
+        F.count("*").alias("loans"),
+        F.sum(opening).alias("opening_ecl"),
+        *[F.sum(effect.otherwise(0.0)).alias(f"{name}_effect") for name, effect in effects.items()],
+        F.sum(closing).alias("closing_ecl"),
     )
-    return matrix.withColumn("comparable", has_both_months).where("comparable").drop("comparable")
 
 
 def formula_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from riskloom.functions.labels import first_match
 from riskloom.functions.numeric import or_default, ratio
 from riskloom.operators.skew import splittable_join
-from riskloom.plans import tolerant, valuation
+from riskloom.plans import formulas, tolerant, valuation
 from riskloom.reports.accounts import per_account
-from riskloom.sources.schemas import DEPOSIT_TABLES, KEY, PARAMETERS, RUN, TREASURY
+from riskloom.sources.schemas import DEPOSIT_TABLES, FEES, KEY, PARAMETERS, RUN, TREASURY
 from riskloom.sources.tables import InputTables, without_copies
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with its customer's total balance, average rates and tier within the product."""
-    tables = InputTables(spark, data_dir)
+    accounts = InputTables(spark, data_dir).by_customer(lambda tables: tables.accounts(TREASURY))
     return per_account(
-        valuation.with_customer_measures(tables.accounts(TREASURY), tables.hot_customers()),
+        valuation.with_customer_measures(accounts),
         """customer_id total_customer_exposure average_interest_rate average_base_rate average_addon_rate
         average_basis_cost customer_tier""",
     )
@@ -27,14 +27,39 @@ def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account within its customer's whole relationship, across all four products."""
-    tables = InputTables(spark, data_dir)
+    accounts = InputTables(spark, data_dir).by_customer(lambda tables: tables.accounts(PARAMETERS))
     return per_account(
-        tolerant.with_relationship(tables.accounts(PARAMETERS), tables.hot_customers()),
+        tolerant.with_relationship(accounts),
         """customer_id total_account_exposure customer_accounts cross_sell_flag total_group_exposure
         average_interest_rate exposure_dense_rank relationship_years""",
     )
 
 
+def customer_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, capital, return and funding rates of each customer's whole relationship, by the snapshot formulas."""
+    accounts = InputTables(spark, data_dir).accounts(TREASURY, FEES)
+    grouped = accounts.withColumn("exposure_group", valuation.collateral()["exposure_group"])
+    exposed = tolerant.with_credit_loss(tolerant.with_instalments(grouped)).withColumns(tolerant.capital_inputs())
+    valued = valuation.derive(exposed, valuation.transfer_pricing, valuation.risk_weight, valuation.capital)
+
+    def funding_rate(is_counted: Column) -> Column:
+        rate = formulas.funding_cost_rate()
+        weight = F.when(is_counted & rate.isNotNull(), F.abs("account_balance"))
+        return ratio(F.sum(rate * weight), F.sum(weight))
+
+    is_loan, income, capital = col("is_loan"), F.sum(tolerant.risk_adjusted_income()), F.sum("capital_charge")
+    return valued.groupBy(RUN, "customer_id").agg(
+        F.count_if(is_loan).alias("loans"),
+        F.count_if(~is_loan).alias("deposits"),
+        income.alias("risk_adjusted_income"),
+        capital.alias("capital_charge"),
+        F.count_if(is_loan & col("capital_charge").isNull()).alias("loans_without_charge"),
+        ratio(income, capital).alias("raroc"),
+        funding_rate(is_loan).alias("loan_funding_rate"),
+        funding_rate(~is_loan).alias("deposit_funding_rate"),
+    )
+
+
 def top_customer_rwa(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The borrowers with the most risk-weighted assets in each run, and their share of the book."""
     loans = valuation.derive(InputTables(spark, data_dir).loans(PARAMETERS, TREASURY), *valuation.CAPITAL)
