@@ -42,7 +42,8 @@ class RunTable:
     """A table with a folder per run, in which writing a run replaces that run and no other.
 
     New runs are written aside and then moved in. The folders that they replace go to ``_superseded``,
-    which Spark does not read as part of the table.
+    which Spark does not read as part of the table. On the way they stop in ``_replacing``, from where
+    they are still read for as long as their successor is missing, also after a crash.
     """
 
     spark: SparkSession
@@ -55,25 +56,41 @@ class RunTable:
 
         ``within`` names columns that split the rows into sibling tables, each with runs of its own.
         """
-        spark, levels, edition = self.spark, [*within, self.run_column], uuid.uuid4().hex
-        incoming = f"{files.TemporaryFolder(spark, self.path, '_incoming').path}/rows"
-        options = _FORMAT_OPTIONS[self.file_format]
+        spark, levels = self.spark, [*within, self.run_column]
+        aside = files.TemporaryFolder(spark, self.path, "_incoming")
+        incoming, options = f"{aside.path}/rows", _FORMAT_OPTIONS[self.file_format]
         rows.write.partitionBy(levels).save(incoming, self.file_format, **options)
         for run in empty_runs:
             no_rows = rows.drop(self.run_column).limit(0)
             no_rows.write.save(f"{incoming}/{self.run_column}={quote(run, safe=' ')}", self.file_format, **options)
 
+        edition = uuid.uuid4().hex
         for folder in files.matching(spark, incoming, "/".join(f"{level}=*" for level in levels)):
-            if files.is_folder(spark, f"{self.path}/{folder}"):
-                files.move(spark, f"{self.path}/{folder}", f"{self.path}/_superseded/{edition}/{folder}")
-            files.move(spark, f"{incoming}/{folder}", f"{self.path}/{folder}")
+            self._swap_in(f"{incoming}/{folder}", *f"{self.path}/{folder}".rsplit("/", 1), edition)
+        aside.release()
 
     def read(self, schema: StructType | str) -> DataFrame:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not files.is_folder(self.spark, self.path):
             return small_frame(self.spark, [], struct)
         reader = self.spark.read.options(**_FORMAT_OPTIONS[self.file_format])
-        return reader.load(self.path, self.file_format, struct).select(struct.names)
+        rows = reader.load(self.path, self.file_format, struct)
+
+        aside, runs = f"{self.path}/_replacing", f"{self.run_column}=*"
+        for run in set(files.matching(self.spark, aside, runs)).difference(files.matching(self.spark, self.path, runs)):
+            rows = rows.unionByName(reader.load(f"{aside}/{run}", self.file_format, struct, basePath=aside))
+        return rows.select(struct.names)
+
+    def _swap_in(self, new: str, table: str, run: str, edition: str) -> None:
+        spark, current, aside = self.spark, f"{table}/{run}", f"{table}/_replacing/{run}"
+        if files.is_folder(spark, current):
+            if files.is_folder(spark, aside):
+                # An earlier swap stopped just before its last step.
+                files.move(spark, aside, f"{table}/_superseded/{uuid.uuid4().hex}/{run}")
+            files.move(spark, current, aside)
+        files.move(spark, new, current)
+        if files.is_folder(spark, aside):
+            files.move(spark, aside, f"{table}/_superseded/{edition}/{run}")
 
 
 @dataclass(frozen=True)
@@ -113,53 +130,71 @@ class Ledger:
             rows = splittable_join(rows, self.read().select(*keys).distinct(), keys, "left_anti")
         self.append(rows)
 
-    def read(self, batch_nos: Iterable[int] | None = None) -> DataFrame:
-        """All committed rows, or those of some batches."""
+    def read(self, batch_nos: Iterable[int] | None = None, numbered_as: str | None = None) -> DataFrame:
+        """All committed rows, or those of some batches. ``numbered_as`` names a column for their batch's number."""
         committed = self.batches()
         wanted = committed if batch_nos is None else [number for number in batch_nos if number in committed]
-        return self.read_folders([committed[number] for number in wanted])
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
-        return reader.load(paths, self.file_format, self.schema).select(self.schema.names)
+        paths = [f"{self.path}/{committed[number]}" for number in wanted]
+        if paths:
+            reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
+            rows = reader.load(paths, self.file_format, self.schema)
+        else:
+            rows = small_frame(self.spark, [], self.schema).withColumn("batch", F.lit("0"))
+        number = [F.substring_index("batch", "_", 1).cast("bigint").alias(numbered_as)] if numbered_as else []
+        return rows.select(*self.schema.names, *number)
 
 
 class KeyedTable:
     """A table with one row per key, changed by upserts that readers see whole or not at all.
 
-    Keys are hashed into buckets. An upsert commits new versions of the buckets that it touches, and
-    the table is the newest version of each bucket. ``buckets`` must not change once a table exists.
+    An upsert appends its rows to a ledger of changes, and so costs what it holds. Readers ``combine`` the changes
+    with the newest snapshot. A new snapshot is written once the changes since the last amount to half of it, so
+    a row is rewritten a few times at most. ``combine`` gets rows with a ``change_no`` and returns one per key; it
+    must give the same result when applied to its own results. By default the latest row of a key wins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = 8):
-        self.key = key
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
-        self._versions = Ledger(spark, path, StructType(list(schema)).add("bucket", "integer"), ["bucket"])
-
-    def read(self) -> DataFrame:
-        return self._versions.read_folders(list(self._newest_versions().values())).drop("bucket")
-
-    def upsert(
+    def __init__(
         self,
-        rows: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        batch_no: int | None = None,
-    ) -> None:
-        """Store ``merge(stored, rows)``; by default ``rows`` replace the stored rows of their keys."""
-        newest = self._newest_versions()
-        touched = [row.bucket for row in rows.select(self._bucket).distinct().collect()] if newest else []
-        stored = self._versions.read_folders([newest[bucket] for bucket in touched if bucket in newest]).drop("bucket")
-        merged = merge(stored, rows) if merge else stored.join(rows, self.key, "left_anti").unionByName(rows)
-        self._versions.append(merged.select("*", self._bucket).hint("rebalance", "bucket"), batch_no)
-
-    def _newest_versions(self) -> dict[int, str]:
-        versions = self._versions
-        committed = set(versions.batches().values())
-        folders = files.matching(versions.spark, versions.path, "batch=*/bucket=*")
-        return {int(folder.rsplit("=", 1)[1]): folder for folder in folders if folder.split("/")[0] in committed}
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self._keys, self._combine = keys, combine or self._latest
+        self._changes, self._snapshots = Ledger(spark, path, schema), Ledger(spark, f"{path}_snapshots", schema)
+
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table, or what it was ``before`` a batch. ``narrow`` picks keys before anything is shuffled."""
+        return self._combined(*self._parts(before), narrow)
+
+    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add one row per key. Repeating a committed ``batch_no`` changes nothing."""
+        batch_no = self._changes.append(rows, batch_no)
+        base, changes = self._parts(batch_no + 1)
+        if changes is not None and 2 * changes.count() >= base.count():
+            self._snapshots.append(self._combined(base, changes), batch_no)
+
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The newest snapshot, or else the first batch, and any batches after it."""
+        batches, snapshots = (
+            [number for number in ledger.batches() if before is None or number < before]
+            for ledger in (self._changes, self._snapshots)
+        )
+        ledger, base = (self._snapshots, snapshots[-1:]) if snapshots else (self._changes, batches[:1])
+        later = [number for number in batches if number > base[0]]
+        return ledger.read(base), self._changes.read(later, numbered_as="change_no") if later else None
+
+    def _combined(
+        self, base: DataFrame, changes: DataFrame | None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        if changes is None:
+            return narrow(base) if narrow else base
+        rows = base.withColumn("change_no", F.lit(-1)).unionByName(changes)
+        return self._combine(narrow(rows) if narrow else rows).select(base.columns)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(F.max_by(F.struct("*"), "change_no").alias("latest")).select("latest.*")
 
 
 def write_report(rows: DataFrame, path: str, file_format: str = "json") -> DataFrame:

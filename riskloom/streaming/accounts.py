@@ -11,7 +11,7 @@ from riskloom.sources.schemas import ACCOUNT_TABLES, JOIN_KEY, RUN
 from riskloom.sources.scratch import new_folder
 from riskloom.sources.sinks import KeyedTable, Ledger
 from riskloom.sources.tables import InputTables, source_table
-from riskloom.streaming.batches import arriving_accounts, earlier_rows, process_available, runs_in
+from riskloom.streaming.batches import BatchKeys, arriving_accounts, process_available
 
 _ARRIVALS = """
     account_id bigint, run_timestamp string, is_loan boolean, is_business boolean,
@@ -39,7 +39,7 @@ def stream_run_monitor(
     totals = Ledger(spark, f"{output_dir}/run_totals", StructType.fromDDL(_TOTALS))
 
     def count_batch(batch: DataFrame, batch_no: int) -> None:
-        firsts = earlier_rows(arrivals, runs_in(batch), batch_no).where(~col("is_repeat"))
+        firsts = BatchKeys(batch).earlier_rows(arrivals, batch_no).where(~col("is_repeat"))
         seen = firsts.select(*JOIN_KEY, F.lit(True).alias("is_repeat"))
         values = [F.first(name).alias(name) for name in ("is_loan", "is_business", "account_balance")]
         accounts = batch.groupBy(JOIN_KEY).agg(*values, F.count("*").alias("copies"))
@@ -65,9 +65,9 @@ def stream_run_monitor(
     return totals.read(list(totals.batches())[-1:])
 
 
-def _newest_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _newest_states(states: DataFrame) -> DataFrame:
     """Merging takes a maximum and a minimum, so the order and the repeats of rows cannot matter."""
-    merged = stored.unionByName(arrived).groupBy("account_id").agg(
+    merged = states.groupBy("account_id").agg(
         F.max_by(F.struct(RUN, *_STATE_COLUMNS), RUN).alias("newest"), F.min("first_run").alias("first_run")
     )
     return merged.select("account_id", "first_run", "newest.*")
@@ -80,10 +80,10 @@ def stream_current_accounts(
     arriving = arriving_accounts(InputTables(spark, data_dir), ACCOUNT_TABLES, files_per_batch)
     states = arriving.select("account_id", RUN, col(RUN).alias("first_run"), *_STATE_COLUMNS)
     path = f"{output_dir or new_folder(spark, 'stream')}/current_accounts"
-    current = KeyedTable(spark, path, states.schema, "account_id")
+    current = KeyedTable(spark, path, states.schema, ["account_id"], _newest_states)
 
     def merge_batch(batch: DataFrame, batch_no: int) -> None:
-        current.upsert(batch, _newest_states, batch_no)
+        current.upsert(_newest_states(batch), batch_no)
 
     process_available(states, merge_batch, path)
     return current.read()

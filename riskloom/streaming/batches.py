@@ -2,7 +2,7 @@
 
 A row may be repeated, or find its partner, however late, so no watermark could ever release it from a
 state store. The jobs therefore remember rows in tables that are partitioned by run: an old run costs
-nothing until one of its rows arrives, and copies collapse before the shuffle.
+nothing until one of its rows arrives, and a batch shuffles only the stored rows of its own accounts.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.schemas import RUN
+from riskloom.operators.skew import max_broadcast_bytes
+from riskloom.sources.schemas import JOIN_KEY, RUN
 from riskloom.sources.sinks import Ledger
 from riskloom.sources.tables import InputTables, stack_accounts
 
+# An account id and a run as one of Spark's rows.
+_KEY_BYTES = 48
+
 
 def arriving_accounts(tables: InputTables, names: Sequence[str], files_per_batch: int | None) -> DataFrame:
     return stack_accounts({name: tables.stream(name, files_per_batch) for name in names})
@@ -27,10 +31,20 @@ def process_available(arriving: DataFrame, handle_batch: Callable[[DataFrame, in
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def runs_in(batch: DataFrame) -> list[str]:
-    return [row[RUN] for row in batch.select(RUN).distinct().collect()]
+class BatchKeys:
+    """The accounts and runs of a micro-batch, which are all that it needs of any stored table."""
+
+    def __init__(self, batch: DataFrame):
+        sizes = dict(batch.groupBy(RUN).count().collect())
+        is_small = sum(sizes.values()) * _KEY_BYTES <= max_broadcast_bytes(batch.sparkSession)
+        self._runs = list(sizes)
+        self._keys = F.broadcast(batch.select(JOIN_KEY)) if is_small else None
 
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Skip other runs in the scan and, unless the batch is too large to broadcast, other accounts right after it."""
+        in_runs = stored.where(F.col(RUN).isin(self._runs))
+        return in_runs if self._keys is None else in_runs.join(self._keys, JOIN_KEY, "left_semi")
 
-def earlier_rows(ledger: Ledger, runs: Sequence[str], batch_no: int) -> DataFrame:
-    """What the batches before ``batch_no`` stored for some runs. A replayed batch sees the same rows again."""
-    return ledger.read(range(batch_no)).where(F.col(RUN).isin(list(runs)))
+    def earlier_rows(self, ledger: Ledger, batch_no: int) -> DataFrame:
+        """What the batches before ``batch_no`` stored for these keys. A replayed batch sees the same rows again."""
+        return self.narrow(ledger.read(range(batch_no)))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.types import StructType
 
 from riskloom.plans import valuation
-from riskloom.sources.schemas import JOIN_KEY, LOAN_TABLES, PARAMETERS, RUN, TREASURY, feed_values
-from riskloom.sources.scratch import materialize, new_folder
-from riskloom.sources.sinks import Ledger
-from riskloom.sources.tables import InputTables, stack, without_copies
-from riskloom.streaming.batches import arriving_accounts, earlier_rows, process_available, runs_in
+from riskloom.sources.schemas import JOIN_KEY, LOAN_TABLES, PARAMETERS, RUN, SCHEMAS, TREASURY, ddl, feed_values
+from riskloom.sources.scratch import Scratch, new_folder
+from riskloom.sources.sinks import KeyedTable, Ledger
+from riskloom.sources.tables import InputTables, stack, with_feed, without_copies
+from riskloom.streaming.batches import BatchKeys, arriving_accounts, process_available
 
 _LOSS_INPUTS = """
     account_id run_timestamp is_loan account_source customer_id date_of_portfolio date_of_origination date_of_settlement
@@ -33,43 +33,59 @@ def stream_loan_ecl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append the expected credit loss of each newly arrived loan to ``loan_ecl``, once, and return that table."""
-    output_dir = output_dir or new_folder(spark, "stream")
+    tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     losses = Ledger(spark, f"{output_dir}/loan_ecl", StructType.fromDDL(_LOSSES), [RUN])
 
     def value_batch(batch: DataFrame, batch_no: int) -> None:
-        runs = runs_in(batch)
-        new_loans = without_copies(batch).join(earlier_rows(losses, runs, batch_no), JOIN_KEY, "left_anti")
-        with_parameters = InputTables(spark, data_dir, runs).attach(new_loans, PARAMETERS)
+        keys = BatchKeys(batch)
+        new_loans = without_copies(batch).join(keys.earlier_rows(losses, batch_no), JOIN_KEY, "left_anti")
+        with_parameters = with_feed(new_loans, keys.narrow(tables.feed(PARAMETERS)))
         losses.append(valuation.derive(with_parameters, *valuation.CREDIT_LOSS), batch_no)
 
-    arriving = arriving_accounts(InputTables(spark, data_dir), LOAN_TABLES, files_per_batch)
+    arriving = arriving_accounts(tables, LOAN_TABLES, files_per_batch)
     process_available(arriving.select(_LOSS_INPUTS), value_batch, losses.path)
     return losses.read()
 
 
+def _paired(halves: DataFrame) -> DataFrame:
+    """One aggregation by account and run both collapses copies and brings partners together."""
+    return halves.groupBy(JOIN_KEY).agg(*[F.max(name).alias(name) for name in halves.drop(*JOIN_KEY).columns])
+
+
+def _is_matched() -> Column:
+    return col("is_loan").isNotNull() & col("has_rates").isNotNull()
+
+
+def unmatched_rows(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The loans and treasury rows that wait for a partner. Storing a row with both halves removes it."""
+    rates = ddl({name: SCHEMAS[TREASURY][name] for name in (*JOIN_KEY, *feed_values(TREASURY))})
+    schema = StructType.fromDDL(f"{rates}, interest_rate double, is_loan boolean, has_rates boolean")
+    path = f"{output_dir}/unmatched_rows"
+    return KeyedTable(spark, path, schema, JOIN_KEY, lambda halves: _paired(halves).where(~_is_matched()))
+
+
 def stream_transfer_pricing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each loan to ``priced_loans`` once both its row and its treasury row are there, and return that table.
 
-    Whichever comes first waits in ``unmatched_rows``. One aggregation by account and run both collapses
-    copies and brings partners together.
+    Whichever comes first waits in ``unmatched_rows``, and leaves it when its partner arrives.
     """
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "stream")
     loans = arriving_accounts(tables, LOAN_TABLES, files_per_batch).select(*JOIN_KEY, "interest_rate", "is_loan")
     rates = tables.stream(TREASURY, files_per_batch).selectExpr(*JOIN_KEY, *feed_values(TREASURY), "true AS has_rates")
-    arriving = stack([loans, rates])
-    unmatched = Ledger(spark, f"{output_dir}/unmatched_rows", arriving.schema, [RUN])
+    unmatched = unmatched_rows(spark, output_dir)
     priced = Ledger(spark, f"{output_dir}/priced_loans", StructType.fromDDL(_PRICES), [RUN])
 
     def price_batch(batch: DataFrame, batch_no: int) -> None:
-        runs = runs_in(batch)
-        halves = stack([batch.withColumn("is_news", F.lit(True)), earlier_rows(unmatched, runs, batch_no)])
-        merged = halves.groupBy(JOIN_KEY).agg(*[F.max(name).alias(name) for name in halves.drop(*JOIN_KEY).columns])
-        news = materialize(merged.where("is_news").join(earlier_rows(priced, runs, batch_no), JOIN_KEY, "left_anti"))
-        is_matched = col("is_loan").isNotNull() & col("has_rates").isNotNull()
-        unmatched.append(news.where(~is_matched), batch_no)
-        priced.append(valuation.derive(news.where(is_matched), valuation.transfer_pricing), batch_no)
-
-    process_available(arriving, price_batch, priced.path)
+        keys = BatchKeys(batch)
+        waiting = unmatched.read(batch_no, keys.narrow).withColumn("has_waited", F.lit(True))
+        merged = _paired(stack([batch.withColumn("is_news", F.lit(True)), waiting])).where("is_news")
+        with Scratch(spark) as scratch:
+            news = scratch.table(merged.join(keys.earlier_rows(priced, batch_no), JOIN_KEY, "left_anti"))
+            starts_or_ends_waiting = _is_matched() == col("has_waited").isNotNull()
+            unmatched.upsert(news.where(starts_or_ends_waiting), batch_no)
+            priced.append(valuation.derive(news.where(_is_matched()), valuation.transfer_pricing), batch_no)
+
+    process_available(stack([loans, rates]), price_batch, priced.path)
     return priced.read()

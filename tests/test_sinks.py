@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.session import small_frame
-from riskloom.sources.scratch import materialize, shared_folder
+from riskloom.sources import files
+from riskloom.sources.scratch import Scratch, materialize, shared_folder
 from riskloom.sources.sinks import KeyedTable, Ledger, RunTable
 
 
@@ -29,6 +30,18 @@ def test_run_table_replaces_only_the_written_and_the_emptied_runs(spark, output_
     assert content(table.read(frame(spark).schema)) == [("a", 1), ("b", 20)]
 
 
+@pytest.mark.parametrize(("renames", "visible"), [(0, 1), (1, 1), (2, 2)])
+def test_a_run_stays_readable_wherever_its_swap_stops(spark, output_dir, monkeypatch, renames, visible):
+    table, moves = RunTable(spark, output_dir), [files.move] * renames
+    table.write(frame(spark, ("a", 1)))
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "move", lambda *given: moves.pop()(*given))
+        table.write(frame(spark, ("a", 2)))
+    assert content(table.read(frame(spark).schema)) == [("a", visible)]
+    table.write(frame(spark, ("a", 3)))
+    assert content(table.read(frame(spark).schema)) == [("a", 3)]
+
+
 def test_ledger_ignores_a_stopped_batch_and_a_replayed_one(spark, output_dir):
     ledger = Ledger(spark, output_dir, frame(spark).schema)
     ledger.append(frame(spark, ("a", 1)), batch_no=0)
@@ -45,7 +58,7 @@ def test_ledger_ignores_a_stopped_batch_and_a_replayed_one(spark, output_dir):
 
 
 def test_keyed_table_upserts_whole_or_not_at_all(spark, output_dir):
-    table = KeyedTable(spark, output_dir, frame(spark).schema, "run_timestamp")
+    table = KeyedTable(spark, output_dir, frame(spark).schema, ["run_timestamp"])
     table.upsert(frame(spark, *[(key, 1) for key in "abcdef"]))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(failing(frame(spark, ("a", 0), ("b", 5))))
@@ -53,6 +66,22 @@ def test_keyed_table_upserts_whole_or_not_at_all(spark, output_dir):
     assert dict(content(table.read())) == {"a": 1, "b": 2, "c": 1, "d": 1, "e": 1, "f": 1, "g": 2}
 
 
+def test_keyed_table_compacts_once_changes_amount_to_half_of_it(spark, output_dir):
+    table = KeyedTable(spark, output_dir, frame(spark).schema, ["run_timestamp"])
+    table.upsert(frame(spark, *[(key, 0) for key in "abcdef"]))
+    for amount in range(1, 5):
+        table.upsert(frame(spark, ("a", amount)))
+    assert list(Ledger(spark, f"{output_dir}_snapshots", frame(spark).schema).batches()) == [3]
+    assert [dict(content(table.read(before)))["a"] for before in (1, 3, 4, None)] == [0, 2, 3, 4]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        folder = scratch.table(frame(spark, ("a", 1))).inputFiles()[0].rpartition("/")[0]
+        assert files.is_folder(spark, folder)
+    assert not files.is_folder(spark, folder)
+
+
 def test_intermediate_tables_lie_in_the_sessions_shared_folder(spark):
     (file, *_) = materialize(frame(spark, ("a", 1))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

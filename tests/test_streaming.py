@@ -2,14 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.sources.schemas import ACCOUNT_TABLES, PARAMETERS, TREASURY
+from riskloom.sources.tables import InputTables
 from riskloom.streaming.accounts import stream_current_accounts, stream_run_monitor
-from riskloom.streaming.loans import stream_loan_ecl, stream_transfer_pricing
+from riskloom.streaming.batches import BatchKeys
+from riskloom.streaming.loans import stream_loan_ecl, stream_transfer_pricing, unmatched_rows
 from tests.awkward import awkward_tables
+from tests.builders import feed, loan
 from tests.compare import assert_matches_statement
 
+STREAMS = [stream_loan_ecl, stream_transfer_pricing, stream_run_monitor, stream_current_accounts]
+
 
 def forget_last_commit(output_dir):
     """Leave the progress as a crash would, after a batch's output was written but before Spark noted it."""
@@ -19,7 +25,7 @@ def forget_last_commit(output_dir):
         (commits / name).unlink()
 
 
-@pytest.mark.parametrize("job", [stream_loan_ecl, stream_transfer_pricing, stream_run_monitor, stream_current_accounts])
+@pytest.mark.parametrize("job", STREAMS)
 def test_late_rows_repeats_and_a_crash_change_nothing(spark, inputs, output_dir, job):
     tables = awkward_tables()
     inputs.add(simulated_parameters=tables[PARAMETERS])
@@ -33,3 +39,33 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, inputs, output_dir,
     deliver(1)
     deliver(2)
     assert_matches_statement(job(spark, inputs.path, output_dir, files_per_batch=1), job.__name__, inputs.path)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_small_batch_after_a_large_one_writes_little(spark, inputs, output_dir, job):
+    def rows_written_after(accounts):
+        inputs.add(retail_loans=[loan(number) for number in accounts], ftp_inputs=[feed(number) for number in accounts[::2]])
+        job(spark, inputs.path, output_dir)
+        return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
+
+    large = rows_written_after(range(2_000))
+    assert large >= 2_000 and rows_written_after(range(2_000, 2_010)) - large <= 11
+
+
+def test_a_batch_takes_only_its_own_accounts_from_a_stored_table(spark, inputs, capsys):
+    tables = InputTables(spark, inputs.add(retail_loans=[loan(1), loan(1)], ftp_inputs=[feed(n) for n in range(50)]).path)
+    narrowed = BatchKeys(tables.read("retail_loans")).narrow(tables.read(TREASURY))
+    narrowed.explain()
+    assert "Exchange hash" not in capsys.readouterr().out and narrowed.count() == 1
+
+
+def test_matched_rows_stop_waiting_and_scratch_is_released(spark, inputs, output_dir):
+    def waiting():
+        stream_transfer_pricing(spark, inputs.path, output_dir)
+        return sorted(row.account_id for row in unmatched_rows(spark, output_dir).read().collect())
+
+    inputs.add(retail_loans=[loan(number) for number in range(10)], ftp_inputs=[feed(0), feed(10)])
+    assert waiting() == list(range(1, 11))
+    inputs.add(retail_loans=[loan(10), loan(0), loan(2)], ftp_inputs=[feed(1)])
+    assert waiting() == list(range(2, 10))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*"))
