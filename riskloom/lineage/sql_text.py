@@ -4,8 +4,9 @@ A file is split into tokens, and windows over its tokens find the step, clause a
 That yields the same items as ``model_fields``, from which the edges are built as usual. All windows are
 within one file, so a file is shuffled once and no task needs more than a file.
 
-It understands chains of named steps with joins, unions, wildcards, and expressions of any depth. The
-columns of a subquery count as columns of the tables that it reads.
+It understands chains of named steps with column lists, joins, unions, wildcards, and expressions of any depth.
+It is no SQL parser and does not guess: subqueries, wildcards with modifiers, and names that fit no source or
+several give no edge, and are reported with their file, step and reason instead.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql.functions import col
 
 from riskloom.functions.labels import first_match, one_zero
 from riskloom.governance.snapshots import is_model_file, model_name
-from riskloom.lineage.edges import MODEL, field_edges, model_items, write_edges
+from riskloom.lineage.edges import EDGE, MODEL, model_items, passed_on, step_fields, write_edges
 from riskloom.operators.skew import splittable_join, spread
-from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import InputTables
+from riskloom.sources.scratch import materialize, new_folder
+from riskloom.sources.sinks import write_report
+from riskloom.sources.tables import InputTables, stack
 
 # The name given to a model's closing select, if it does more than pass its last step on.
 FINAL_STEP = "FINAL_SELECT"
@@ -34,6 +36,10 @@ _KEYWORDS = _CLAUSES + """
     PRECEDING RANGE RIGHT ROW ROWS THEN TRUE UNBOUNDED USING WHEN WITH
 """.split()
 
+# Functions whose first argument is a part of a date, and the names of such parts.
+_DATE_FUNCTIONS = "DATEADD DATEDIFF DATE_PART DATE_TRUNC EXTRACT TIMEADD TIMEDIFF TIMESTAMPADD TIMESTAMPDIFF".split()
+_DATE_PART = r"\A(YEAR|QUARTER|MONTH|WEEK|DAY|DAYOFWEEK|DAYOFYEAR|DOW|DOY|HOUR|MINUTE|(MILLI|MICRO|NANO)?SECOND|EPOCH)S?\z"
+
 _TABLE_TEMPLATE = r"""\{\{\s*(?:source|ref)\s*\((?:\s*['"][^'"]*['"]\s*,)?\s*['"]([^'"]*)['"]\s*\)\s*\}\}"""
 _IGNORED = r"--[^\n]*+|/\*.*?\*/|\{\{.*?\}\}|\{%.*?%\}|\{#.*?#\}"
 _WORD = r'(?:"[^"]*+"|[\p{L}_][\p{L}\p{N}_$]*+)'
@@ -52,6 +58,7 @@ def _tokens(model_files: DataFrame) -> DataFrame:
         {
             "depth": F.sum(one_zero(token == "(") - one_zero(token == ")")).over(in_file),
             "before": F.lag(token, 1, "").over(in_file),
+            "second_before": F.lag(token, 2, "").over(in_file),
             "follows_name": F.lag("is_name", 1, False).over(in_file),
             "after": F.lead(token, 1, "").over(in_file),
             "precedes_name": F.lead("is_name", 1, False).over(in_file),
@@ -61,21 +68,31 @@ def _tokens(model_files: DataFrame) -> DataFrame:
 
 
 def _place(tokens: DataFrame) -> DataFrame:
-    """Add the ``step``, ``clause``, ``select_no`` and ``item_no`` that each token belongs to."""
-    token, so_far = col("token"), Window.partitionBy(_FILE).orderBy("position")
-    opens_step = col("is_name") & (col("after") == "AS") & (col("second_after") == "(")
-    step = F.when(col("depth") == 0, first_match([(opens_step, _last_part(token)), (token == "SELECT", FINAL_STEP)]))
-    in_steps = tokens.withColumn("step", F.last(step, ignorenulls=True).over(so_far))
-    is_outermost = col("depth") == one_zero(col("step") != FINAL_STEP)
-    opens_clause = is_outermost & token.isin(_CLAUSES) & ~((token == "FROM") & (col("before") == "DISTINCT"))
-    return in_steps.withColumns(
+    """Add the ``step``, ``clause``, ``select_no`` and ``item_no`` that each token belongs to.
+
+    A step's column list counts as the clause NAMES, and whatever precedes its first select as the clause AS.
+    """
+    token, at_top, so_far = col("token"), col("depth") == 0, Window.partitionBy(_FILE).orderBy("position")
+    has_list = (col("after") == "(") & col("before").isin("WITH", "RECURSIVE", ",")
+    has_body = (col("after") == "AS") & (col("second_after") == "(")
+    is_closing = F.bool_or(at_top & (token == "SELECT")).over(so_far)
+    opens_step = at_top & col("is_name") & (has_list | has_body)
+    step = F.when(is_closing, FINAL_STEP).otherwise(F.last(F.when(opens_step, _last_part(token)), True).over(so_far))
+
+    is_named = col("step") != FINAL_STEP
+    is_outermost = col("depth") == one_zero(is_named)
+    continues_item = F.concat_ws(" ", F.right(col("before"), F.lit(1)), token) == "* EXCEPT"
+    continues_item |= (token == "FROM") & (col("before") == "DISTINCT")
+    opens_clause = is_outermost & token.isin(_CLAUSES) & ~continues_item
+    clause = first_match([(opens_clause | (is_named & at_top & (token == "AS")), token), (is_named & opens_step, "NAMES")])
+    return tokens.withColumn("step", step).withColumns(
         {
             "is_outermost": is_outermost,
-            "clause": F.last(F.when(opens_clause, token), ignorenulls=True).over(so_far),
-            "select_no": F.count_if(opens_clause & (token == "SELECT")).over(so_far),
+            "clause": F.last(clause, ignorenulls=True).over(so_far),
+            "select_no": F.count_if(opens_clause & (token == "SELECT") | is_named & opens_step).over(so_far),
             "item_no": F.count_if(is_outermost & token.isin("SELECT", ",")).over(so_far).cast("int"),
         }
-    ).where((col("depth") > 0) | (col("step") == FINAL_STEP))
+    ).where(col("step").isNotNull() & (~at_top | ~is_named))
 
 
 def _last_part(name: Column, back: int = 1) -> Column:
@@ -83,53 +100,79 @@ def _last_part(name: Column, back: int = 1) -> Column:
 
 
 def select_items(model_files: DataFrame) -> DataFrame:
-    """The ``field`` and ``star`` items of files, given with ``workspace_id``, ``model``, ``file_path`` and content."""
-    token, before, after = col("token"), col("before"), col("after")
-    name, qualifier = _last_part(token), _last_part(token, 2)
+    """The items of files, which are given with ``workspace_id``, ``model``, ``file_path`` and content.
 
-    is_table = (col("clause") == "FROM") & col("is_name") & (
-        before.isin("FROM", "JOIN") | ((before == ",") & col("is_outermost"))
+    An item's ``uses`` are the columns that it names, each with the sources that it may come from. An item that
+    cannot be followed has a ``problem`` instead.
+    """
+    items = _named(_items(_with_tables(_place(_tokens(model_files)))))
+    is_star = col("star_sources").isNotNull()
+    unnamed = [(is_star & col("is_renamed"), "renamed wildcard"), (~is_star & col("field_name").isNull(), "no name")]
+    checked = items.withColumn("problem", F.coalesce("problem", first_match(unnamed)))
+    return _without_plain_ending(checked).select(
+        *_FILE,
+        "item_no",
+        "step",
+        F.when(is_star, "star").otherwise("field").alias("kind"),
+        "field_name",
+        F.explode_outer(F.when(col("problem").isNull(), col("star_sources"))).alias("star_source"),
+        F.when(col("problem").isNull(), col("uses")).alias("uses"),
+        "problem",
     )
+
+
+def _with_tables(placed: DataFrame) -> DataFrame:
+    """The tokens of items, with the ``tables`` that their select reads and whether it ``reads_subquery``."""
+    token, after, in_from = col("token"), col("after"), col("clause") == "FROM"
+    is_table = in_from & col("is_name") & col("is_outermost") & col("before").isin("FROM", "JOIN", ",") & (after != "(")
     alias = _last_part(first_match([(after == "AS", col("second_after")), (col("precedes_name"), after)], token))
-    table = F.when(is_table, F.struct(alias.alias("alias"), name.alias("name")))
-    placed = _place(_tokens(model_files)).where(is_table | (col("clause") == "SELECT"))
-    listed = (
-        placed.withColumn("tables", F.collect_list(table).over(Window.partitionBy(*_FILE, "select_no")))
-        .where(~is_table)
-    )
+    table = F.when(is_table, F.struct(alias.alias("alias"), _last_part(token).alias("name")))
+    is_derived = in_from & (token == "(") & (col("before").isin("FROM", "JOIN", ",") | (after == "SELECT"))
+    is_stray_select = (token == "SELECT") & col("clause").isin("AS", "UNION", "INTERSECT", "EXCEPT")
+
+    in_select = Window.partitionBy(*_FILE, "select_no")
+    listed = placed.where(is_table | is_derived | is_stray_select | col("clause").isin("SELECT", "NAMES"))
+    known = {"tables": F.collect_list(table).over(in_select), "reads_subquery": F.bool_or(is_derived).over(in_select)}
+    return listed.withColumns(known).where(~in_from)
+
+
+def _items(tokens: DataFrame) -> DataFrame:
+    token, before, after = col("token"), col("before"), col("after")
+    name, qualifier = _last_part(token), _last_part(token, 2)
+    fitting = F.filter("tables", lambda read: qualifier.isNull() | qualifier.isin(read["alias"], read["name"]))["name"]
+    sources = F.when(qualifier == col("step"), F.array("step")).otherwise(F.array_distinct(fitting))
 
-    # A bare column can only be attributed if its select reads a single table.
-    aliased = F.get(F.filter("tables", lambda read: read["alias"] == qualifier), 0)["name"]
-    source = F.coalesce(aliased, F.when(F.size("tables") == 1, col("tables")[0]["name"]), qualifier)
     starts_item = col("is_outermost") & before.isin("SELECT", "DISTINCT", "ALL", ",")
     ends_item = col("is_outermost") & after.isin(",", ")", "", *_CLAUSES)
     follows_value = col("follows_name") | before.isin(")", "END", "NULL") | before.rlike(r"\A[0-9']")
-    is_alias = ends_item & ((before == "AS") | (col("is_name") & follows_value))
-    is_star = token.endswith(".*")
-    is_column = (
-        col("is_name") & ~is_star & ~is_alias & (after != "(") & ~after.startswith("'") & ~before.isin("AS", "::")
-    )
-    star_sources = first_match([(is_star, F.array(source)), ((token == "*") & ends_item, col("tables.name"))])
-    used = F.struct(source.alias("source_step"), name.alias("source_field"))
-    items = listed.groupBy(*_FILE, "step", "select_no", "item_no").agg(
+    is_alias = ends_item & ((before == "AS") | (col("is_name") & (follows_value | (col("clause") == "NAMES"))))
+    is_star = token.endswith(".*") | ((token == "*") & starts_item)
+    is_date_part = token.rlike(_DATE_PART) & col("second_before").isin(*_DATE_FUNCTIONS, "INTERVAL")
+    is_other_word = is_star | is_alias | is_date_part | (after == "(") | after.startswith("'") | before.isin("AS", "::")
+    is_column = col("is_name") & ~is_other_word
+
+    # Whether a bare name is from a table or from a subquery beside it, only the table's fields can tell.
+    is_certain = (F.size(sources) == 1) & (qualifier.isNotNull() | ~col("reads_subquery"))
+    use = F.struct(name.alias("name"), sources.alias("sources"), is_certain.alias("is_certain"), qualifier.alias("prefix"))
+    problems = [
+        ((token == "SELECT") & ~col("is_outermost"), "subquery"),
+        (is_star & ((F.size(sources) == 0) | (token == "*") & col("reads_subquery")), "subquery"),
+        (is_star & (~ends_item | (after == "EXCEPT")), "modified wildcard"),
+    ]
+    return tokens.groupBy(*_FILE, "step", "select_no", "item_no", "clause").agg(
         F.max(F.when(is_alias | (is_column & starts_item & ends_item), name)).alias("field_name"),
-        F.collect_list(F.when(is_column, used)).alias("inputs"),
-        F.max(F.when(starts_item, star_sources)).alias("star_sources"),
+        F.collect_set(F.when(is_column, use)).alias("uses"),
+        F.max(F.when(is_star & starts_item, sources)).alias("star_sources"),
+        F.max(first_match(problems)).alias("problem"),
     )
 
-    # The later selects of a union take their names from the first, by position.
+
+def _named(items: DataFrame) -> DataFrame:
+    """Items take their names by position from the step's column list, or else from the first select of a union."""
     place = F.row_number().over(Window.partitionBy(*_FILE, "select_no").orderBy("item_no"))
     first_name = F.first("field_name").over(Window.partitionBy(*_FILE, "step", "place").orderBy("select_no"))
-    named = items.withColumn("place", place).withColumn("field_name", F.coalesce(first_name, "field_name"))
-    return _without_plain_ending(named).select(
-        *MODEL,
-        "item_no",
-        "step",
-        F.when(col("star_sources").isNull(), "field").otherwise("star").alias("kind"),
-        "field_name",
-        F.explode_outer("star_sources").alias("star_source"),
-        "inputs",
-    )
+    names = {"field_name": F.coalesce(first_name, "field_name"), "is_renamed": first_name.isNotNull()}
+    return items.withColumn("place", place).withColumns(names).where(col("clause") != "NAMES")
 
 
 def _without_plain_ending(items: DataFrame) -> DataFrame:
@@ -138,18 +181,52 @@ def _without_plain_ending(items: DataFrame) -> DataFrame:
     repeats_a_step = (
         F.arrays_overlap("star_sources", F.collect_set("step").over(in_file)) & (F.size("star_sources") == 1)
     )
-    is_plain = is_final & (F.count_if(is_final).over(in_file) == 1) & repeats_a_step
+    is_plain = is_final & (F.count_if(is_final).over(in_file) == 1) & repeats_a_step & col("problem").isNull()
     return items.withColumn("is_plain", is_plain).where("is_plain IS NOT TRUE")
 
 
+def _resolved(items: DataFrame, fields: DataFrame) -> DataFrame:
+    """A row per column that an item names, with the one ``source_step`` that has it, or else a ``problem``."""
+    uses = items.select(*_FILE, "step", "item_no", "field_name", F.inline("uses")).withColumnRenamed("name", "source_field")
+    is_plain = col("is_certain") & col("prefix").isNotNull()
+    plain = uses.where(is_plain).withColumn("source_step", col("sources")[0])
+
+    # A bare name may also be a field that an earlier item of the same step has just defined.
+    earlier = items.where(col("kind") == "field").groupBy(*MODEL, "step", col("field_name").alias("source_field"))
+    definitions = earlier.agg(F.min("item_no").alias("defined_at"))
+    offered = fields.selectExpr(*MODEL, "step AS candidate", "field_name AS source_field", "true AS has_it")
+    candidates = uses.where(~is_plain).withColumn("candidate", F.explode_outer("sources"))
+    looked_up = splittable_join(candidates, offered, [*MODEL, "candidate", "source_field"], "left").groupBy(uses.columns)
+    having = looked_up.agg(F.collect_set(F.when(col("has_it"), col("candidate"))).alias("having"))
+
+    fits = F.size("having")
+    is_lateral = col("prefix").isNull() & (col("defined_at") < col("item_no"))
+    only_choice = first_match([(is_lateral, col("step")), (col("is_certain"), F.get("sources", 0))])
+    source = first_match([(fits == 1, F.get("having", 0)), (fits == 0, only_choice)])
+    problem = first_match([(fits > 1, "fits several sources"), (source.isNull(), "fits no known source")])
+    searched = splittable_join(having, definitions, [*MODEL, "step", "source_field"], "left")
+    return stack([plain, searched.withColumns({"source_step": source, "problem": problem})]).select(
+        *_FILE, "step", "field_name", "source_step", "source_field", "problem"
+    )
+
+
 def lineage_from_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the lineage table from every workspace's current model files, and write it as CSV.
 
     Only the columns of the tables that a model reads, which its SQL does not spell out, come from ``model_fields``.
+    What could not be followed is written to ``unresolved``. Only a true constant has an edge without a source.
     """
-    snapshots = InputTables(spark, data_dir).read("workspace_files")
+    tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "lineage")
+    snapshots = tables.read("workspace_files")
     newest = snapshots.groupBy("workspace_id").agg(F.max("run_id").alias("run_id"))
     current = splittable_join(snapshots.where(is_model_file()), newest, newest.columns, "left_semi")
-    table_columns = model_items(InputTables(spark, data_dir)).where(col("kind") == "column")
-    items = materialize(select_items(current.withColumn("model", model_name()))).unionByName(table_columns)
-    return write_edges(field_edges(items), output_dir)
+    items = materialize(select_items(current.withColumn("model", model_name())))
+    fields = materialize(step_fields(stack([items, model_items(tables).where(col("kind") == "column")])))
+    uses = materialize(_resolved(items, fields))
+
+    problems = stack([items, uses]).where(col("problem").isNotNull())
+    unresolved = problems.select(*_FILE, "step", "field_name", "source_field", col("problem").alias("reason"))
+    write_report(unresolved.distinct(), f"{output_dir}/unresolved", "csv")
+    constants = items.where((col("kind") == "field") & (F.size("uses") == 0))
+    computed = stack([uses.where(col("problem").isNull()), constants])
+    return write_edges(computed.select(EDGE).union(passed_on(fields)).distinct(), output_dir)

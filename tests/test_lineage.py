@@ -1,9 +1,14 @@
+import random
+
+import pytest
+
 from riskloom.lineage.edges import lineage_edges
-from riskloom.lineage.impact import lineage_trace
+from riskloom.lineage.impact import lineage_impact_counts, lineage_step_order, lineage_trace
 from riskloom.lineage.sql_text import FINAL_STEP, lineage_from_sql
+from riskloom.operators import graph
 from riskloom.statements import statement
 from tests.builders import snapshot
-from tests.compare import assert_same_rows, query, records
+from tests.compare import assert_matches_statement, assert_same_rows, query, records
 
 MODEL = """
 {{ config(materialized='table') }}
@@ -27,19 +32,28 @@ select value as final_value from both_kinds;
 """
 
 
-def test_lineage_is_read_from_varied_sql(spark, inputs):
-    columns = [
-        {"workspace_id": 1, "model": "m", "item_no": i, "step": "LOANS_RAW", "kind": "column", "field_name": name}
-        for i, name in enumerate(["ID", "AMOUNT"])
+def columns(model, **tables):
+    named = [(table, name) for table, names in tables.items() for name in names.split()]
+    return [
+        {"workspace_id": 1, "model": model, "item_no": number, "step": table, "kind": "column", "field_name": name}
+        for number, (table, name) in enumerate(named)
     ]
+
+
+def sources_by_field(edges):
+    found = {}
+    for edge in edges:
+        source = edge.source_step and f"{edge.source_step}.{edge.source_field}"
+        found.setdefault(f"{edge.step}.{edge.field_name}", set()).add(source)
+    return found
+
+
+def test_lineage_is_read_from_varied_sql(spark, inputs):
     files = snapshot(1, "r1", {"models/mart/m.sql": "select 1 as stale"})
     # The last file is deliberately not SQL.
     files += snapshot(1, "r2", {"models/mart/m.sql": MODEL, "models/mart/e.sql": "", "models/mart/x.sql": ')) as ( "'})
-    found = {}
-    for edge in lineage_from_sql(spark, inputs.add(workspace_files=files, model_fields=columns).path).collect():
-        found.setdefault(f"{edge.step}.{edge.field_name}", set()).add(
-            edge.source_step and f"{edge.source_step}.{edge.source_field}"
-        )
+    inputs.add(workspace_files=files, model_fields=columns("m", LOANS_RAW="ID AMOUNT"))
+    found = sources_by_field(lineage_from_sql(spark, inputs.path).collect())
     assert found == {
         "LOANS.ID": {"LOANS_RAW.ID"},
         "LOANS.AMOUNT": {"LOANS_RAW.AMOUNT"},
@@ -58,6 +72,50 @@ def test_lineage_is_read_from_varied_sql(spark, inputs):
     }
 
 
+# The step J over the tables L (id, amount) and R (id, pct, fee): its edges, and the reasons that are reported.
+HARD_CASES = [
+    ("j as (select amount * pct as cost from l join r on l.id = r.id)", {"J.COST": {"L.AMOUNT", "R.PCT"}}, set()),
+    ("j as (select l.amount + fee as gross from l, r)", {"J.GROSS": {"L.AMOUNT", "R.FEE"}}, set()),
+    ("j as (select datediff(day, p.id, p.amount) as d from l p)", {"J.D": {"L.ID", "L.AMOUNT"}}, set()),
+    ("j (x, y) as (select id, amount + 1 from l)", {"J.X": {"L.ID"}, "J.Y": {"L.AMOUNT"}}, set()),
+    ("j as (select amount as a, a * 2 as b from l)", {"J.A": {"L.AMOUNT"}, "J.B": {"J.A"}}, set()),
+    ("j as (select s.c as d from (select id + amount as c from l) s)", {}, {"fits no known source"}),
+    ("j as (select c, fee from r join (select id as c from l) s on true)", {"J.FEE": {"R.FEE"}}, {"fits no known source"}),
+    ("j as (select id + fee as x from l, r)", {"J.X": {"R.FEE"}}, {"fits several sources"}),
+    ("j as (select (select max(pct) from r) as top from l)", {}, {"subquery"}),
+    ("j as (select * from (select id from l))", {}, {"subquery"}),
+    ("j as (select * exclude (amount) from l)", {}, {"modified wildcard"}),
+    ("j as (select l.* except (amount) from l)", {}, {"modified wildcard"}),
+    ("j (x, y) as (select * from l)", {}, {"renamed wildcard"}),
+    ("j as (select id + 1 from l)", {}, {"no name"}),
+]
+
+
+def test_lineage_is_either_right_or_reported(spark, inputs, output_dir):
+    texts = {f"models/mart/m{n}.sql": f"with {step} select * from j" for n, (step, _, _) in enumerate(HARD_CASES)}
+    tables = [row for n in range(len(HARD_CASES)) for row in columns(f"m{n}", L="ID AMOUNT", R="ID PCT FEE")]
+    inputs.add(workspace_files=snapshot(1, "r1", texts), model_fields=tables)
+    edges = lineage_from_sql(spark, inputs.path, output_dir).collect()
+    unresolved = spark.read.csv(f"{output_dir}/unresolved/*", header=True).collect()
+    for number, (step, sources, reasons) in enumerate(HARD_CASES):
+        assert sources_by_field(edge for edge in edges if edge.model == f"m{number}") == sources, step
+        assert {row.reason for row in unresolved if row.model == f"m{number}"} == reasons, step
+
+
+@pytest.mark.parametrize("job", [lineage_impact_counts, lineage_step_order])
+def test_a_model_too_large_for_a_task_is_measured_without_a_row_per_pair(spark, inputs, monkeypatch, job):
+    def reads(step):
+        earlier = [max(step - chance.choice([1, 1, 2, 3]), 0) for _ in range(2)] + [step, 7] * (step == 6)
+        return [{"source_step": f"s{source}", "source_field": f"f{chance.randrange(8)}"} for source in earlier]
+
+    chance = random.Random(0)
+    fields = [{"step": f"s{n // 60}", "field_name": f"f{n % 60}", "item_no": n, "inputs": reads(n // 60)} for n in range(540)]
+    inputs.add(model_fields=[{"workspace_id": 1, "model": "deep", "kind": "field"} | field for field in fields])
+    monkeypatch.setattr(graph, "MAX_SMALL_GRAPH", 5)
+    monkeypatch.setattr(graph, "_search_by_joins", pytest.fail)
+    assert_matches_statement(job(spark, inputs.path), job.__name__, inputs.path)
+
+
 def test_lineage_from_sql_equals_that_of_the_parsed_items(spark, medium_dir):
     found = [tuple(row) for row in lineage_from_sql(spark, medium_dir).collect()]
     parsed = {tuple(row.values()) for row in query(medium_dir, statement("lineage_edges"))}

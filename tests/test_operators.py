@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.graph import paths, reach_counts
+from riskloom.operators import skew
+from riskloom.operators.graph import depths, paths, reach_counts
 from riskloom.operators.ordering import exact_quantile, number_rows, with_preceding
 from riskloom.operators.peers import Rank, with_peer_measures
-from riskloom.operators.skew import GROUP_ROWS_SETTING, HotKeys, splittable_join
+from riskloom.operators.skew import BROADCAST_SETTING, GROUP_ROWS_SETTING, HotKeys, SkewedRows, lookup_join, splittable_join
 from riskloom.session import small_frame
 from tests.compare import assert_same_rows, records
 from tests.settings import settings
@@ -58,12 +59,31 @@ def test_peer_measures_of_hot_groups_equal_a_window(skewed, tiny_groups, dense,
     def measured(hot):
         rank = Rank("place", "value", dense, nulls_first)
         return with_peer_measures(
-            skewed, ["key"], hot, "id", {"total": (F.sum, "value"), "size": (F.count, "id")}, rank
+            SkewedRows(skewed, hot), ["key"], "id", {"total": (F.sum, "value"), "size": (F.count, "id")}, rank
         )
 
     assert_same_rows(measured(HotKeys.find(skewed, ["key"])), measured(HotKeys(("key",))))
 
 
+def test_hot_keys_too_many_to_list_are_still_split(spark, skewed, tiny_groups, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    hot, lookup = HotKeys.find(skewed, ["key"], max_rows=3), skewed.where("key < 40").groupBy("key").count()
+    assert skewed.groupBy("key", hot.salt("id")).count().agg(F.max("count")).first()[0] <= 3
+    assert_same_rows(hot.salted_join(skewed, lookup, spread_by="id"), skewed.join(lookup, "key", "left"))
+    split, whole = (
+        with_peer_measures(SkewedRows(skewed, keys), ["key"], "id", {"size": (F.count, "id")}, Rank("place", "value"))
+        for keys in (hot, HotKeys(("key",)))
+    )
+    assert_same_rows(split, whole)
+
+
+@pytest.mark.parametrize(("limit", "join"), [("100000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, capsys, limit, join):
+    with settings(spark, {BROADCAST_SETTING: limit}):
+        lookup_join(skewed, skewed.select("id"), ["id"]).explain()
+    assert join in capsys.readouterr().out
+
+
 def test_running_totals_continue_across_slices(skewed, tiny_groups):
     result = with_preceding(skewed, ["key"], ["id"], sums={"total": F.col("id")}, maxima={"last": F.col("id")})
     rows = result.where("key = 0").orderBy("id").collect()
@@ -101,8 +121,8 @@ def test_graph_search(spark, group_rows):
 
     with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
         shortest = distances(paths(links, ["graph"], origins))
-        longest = distances(paths(links.where("graph = 0"), ["graph"], origins.where("graph = 0"), longest=True))
+        longest = depths(links, ["graph"], origins.union(links.select("graph", "target")).distinct()).collect()
         counts = reach_counts(links, ["graph"], origins, label="name").collect()
     assert shortest == [(0, "a", 0), (0, "b", 1), (0, "c", 1), (0, "d", 1), (1, "a", 0), (1, "b", 1), (2, "z", 0)]
-    assert longest[-1] == (0, "d", 2)
+    assert [row.depth for row in sorted(longest)] == [0, 1, 1, 2, None, None, 0]
     assert sorted((row.graph, row.nodes, row.labels) for row in counts) == [(0, 3, 3), (1, 1, 1), (2, 0, 0)]
