@@ -1,7 +1,7 @@
 """Hashes of what documentation files mean, blind to key order, spacing, escapes and statistics.
 
 The files nest arbitrary JSON, which Spark's expressions cannot write in a canonical form, so these
-functions run in Python, one file at a time.
+functions run in Python, on batches of files.
 """
 
 from __future__ import annotations
@@ -9,8 +9,12 @@ from __future__ import annotations
 import hashlib
 import json
 import sys
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Tasks receive these functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,3 +70,15 @@ def entry_hashes(catalog: str | None) -> list[dict[str, str]]:
         ]
     except _UNREADABLE:
         return []
+
+
+def batch_parser(parse: Callable, result: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow``: keep the first column, and turn the others into the column ``result`` with ``parse``."""
+    (field,) = to_arrow_schema(StructType.fromDDL(result))
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = [parse(*(text.as_py() for text in texts)) for texts in zip(*batch.columns[1:])]
+            yield batch.select([0]).append_column(field, pa.array(parsed, field.type))
+
+    return parse_batches

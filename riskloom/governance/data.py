@@ -41,8 +41,8 @@ def _baseline_profiles(lines: DataFrame, columns: dict[str, list[str]]) -> DataF
     return fields.join(counts, "table_name", "left")
 
 
-def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
-    """Compare the newest run of each account table with its baseline, and write the JSON report ``data_drift``."""
+def data_drift(tables: InputTables) -> DataFrame:
+    """Compare the newest run of each account table with its baseline."""
     newest = list_runs(tables)[-1:]
     current = InputTables(tables.spark, tables.folder, newest).as_stored(ACCOUNT_TABLES)
     baselines = _baseline_profiles(
@@ -74,11 +74,14 @@ def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
         "no_baseline": col("baseline_fields").isNull(),
         "row_variance": col("row_variance") > ALERT_VARIANCE,
     }
-    assessed = materialize(compared).withColumns(
+    return materialize(compared).withColumns(
         {"issues": names_where(issues), "verdict": drift_verdict(issues["fields_added"] | issues["fields_removed"])}
     ).withColumns({"run_blocked": _over_run(F.bool_or(col("verdict") == "block")), "manifest_hash": manifest_hash()})
 
-    report = write_report(assessed.drop("row_count", "baseline_fields", "baseline_nulls"), f"{output_dir}/data_drift")
+
+def report_data_drift(drift: DataFrame, output_dir: str) -> DataFrame:
+    """Write the JSON report ``data_drift``, and return its findings."""
+    report = write_report(drift.drop("row_count", "baseline_fields", "baseline_nulls"), f"{output_dir}/data_drift")
     return report.select(
         "table_name", "baseline_rows", "current_rows", "row_variance", *lists, "verdict", "run_blocked"
     )
@@ -86,7 +89,7 @@ def check_data_drift(tables: InputTables, output_dir: str) -> DataFrame:
 
 def data_drift_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the newest account tables with their approved CSV baselines: rows, fields and nulls."""
-    return check_data_drift(InputTables(spark, data_dir), output_dir or new_folder(spark, "governance"))
+    return report_data_drift(data_drift(InputTables(spark, data_dir)), output_dir or new_folder(spark, "governance"))
 
 
 def attest_data(tables: InputTables, output_dir: str, sign_off: SignOff, approve: bool = False) -> DataFrame:

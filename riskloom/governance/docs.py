@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -9,16 +11,16 @@ from pyspark.sql.functions import col
 from riskloom.functions.labels import first_match
 from riskloom.governance import catalog
 from riskloom.governance.approvals import RELEASE_DESK, SignOff, granted, workspace_runs
+from riskloom.governance.archive import VERSION, generated_files
 from riskloom.governance.code import file_changes
 from riskloom.governance.snapshots import COMPARISON, both_sides, compare_hashes, comparisons, hashes_by_side
-from riskloom.operators.skew import spread
-from riskloom.sources import files
+from riskloom.operators.skew import splittable_join, spread
+from riskloom.sources.named_files import write_files
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import KeyedTable, Ledger, write_report
 from riskloom.sources.tables import InputTables, stack
 
 DOCUMENTS = {"catalog": "target/catalog.json", "semantic_manifest": "target/semantic_manifest.json"}
-_VERSION = ["workspace_id", "run_id"]
 
 
 def _document_files(tables: InputTables) -> DataFrame:
@@ -33,6 +35,15 @@ def _side_by_side(document_files: DataFrame, keys: list[str]) -> DataFrame:
     return document_files.groupBy(keys).agg(*contents)
 
 
+def _parsed(rows: DataFrame, texts: Sequence[str], parse: Callable, result: str) -> DataFrame:
+    """Replace the columns ``texts`` by the ``result`` of parsing them. Each distinct content is parsed once."""
+    content = F.concat(*[F.coalesce(F.sha2(name, 256), F.lit("-")) for name in texts])
+    keyed = materialize(rows.withColumn("content", content))
+    distinct = spread(keyed.select("content", *texts).dropDuplicates(["content"]), "content")
+    results = distinct.mapInArrow(catalog.batch_parser(parse, result), f"content string, {result}")
+    return splittable_join(keyed.drop(*texts), results, ["content"]).drop("content")
+
+
 def docs_drift(tables: InputTables, runs: DataFrame, code_changes: DataFrame) -> DataFrame:
     """The documentation status of each workspace in ``runs``. Only the two compared snapshots are parsed.
 
@@ -40,10 +51,9 @@ def docs_drift(tables: InputTables, runs: DataFrame, code_changes: DataFrame) ->
     """
     compared = comparisons(runs, "docs")
     snapshots = _side_by_side(both_sides(_document_files(tables), compared), [*COMPARISON, "is_current"])
-    digest = F.udf(catalog.documentation_hash, "string", useArrow=True)
     facts = [
         compared,
-        snapshots.select(*COMPARISON, "is_current", digest(*DOCUMENTS).alias("hash")),
+        _parsed(snapshots, list(DOCUMENTS), catalog.documentation_hash, "hash string"),
         code_changes.select("workspace_id", (col("change") != "unchanged").alias("code_changed")),
     ]
     workspaces = stack(facts).groupBy("workspace_id").agg(
@@ -69,8 +79,8 @@ def docs_drift(tables: InputTables, runs: DataFrame, code_changes: DataFrame) ->
 def report_docs_drift(drift: DataFrame, output_dir: str) -> DataFrame:
     """Write a JSON result per workspace and run, record each workspace's latest checked run, and return the results."""
     results = write_report(drift.withColumn("is_unreadable", col("current_hash").isNull()), f"{output_dir}/docs_drift")
-    checked = results.select(_VERSION)
-    KeyedTable(drift.sparkSession, f"{output_dir}/latest_docs_check", checked.schema, "workspace_id").upsert(checked)
+    checked = results.select(VERSION)
+    KeyedTable(drift.sparkSession, f"{output_dir}/latest_docs_check", checked.schema, ["workspace_id"]).upsert(checked)
     return results.drop("is_unreadable")
 
 
@@ -86,51 +96,46 @@ def docs_entry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documented models and sources that were added, changed or deleted since the approved documentation."""
     tables = InputTables(spark, data_dir)
     catalogs = tables.read("workspace_files").where(col("file_path") == DOCUMENTS["catalog"])
-    entry_hashes = F.udf(
-        catalog.entry_hashes, "array<struct<section:string,entry_id:string,hash:string>>", useArrow=True
-    )
     sides = both_sides(catalogs, comparisons(workspace_runs(tables), "docs"))
-    entries = sides.select(*COMPARISON, "is_current", F.inline(entry_hashes("file_content")))
+    now, then = (F.max(F.when(col("is_current") == side, col("file_content"))) for side in (True, False))
+    pairs = sides.groupBy(COMPARISON).agg(now.alias("now"), then.alias("then")).where(~col("now").eqNullSafe(col("then")))
+    unequal = pairs.unpivot(COMPARISON, ["now", "then"], "side", "text")
+    result = "entries array<struct<section: string, entry_id: string, hash: string>>"
+    entries = _parsed(unequal, ["text"], catalog.entry_hashes, result).select(
+        *COMPARISON, (col("side") == "now").alias("is_current"), F.inline("entries")
+    )
     return compare_hashes(entries, ["section", "entry_id"]).where(col("change") != "unchanged")
 
 
 def approve_docs(tables: InputTables, output_dir: str, sign_off: SignOff, approve: bool = False) -> DataFrame:
     """Publish drifted documentation that is not yet approved, and return the index of latest versions.
 
-    Files go out first, then the ledger ``docs_baselines``, then ``docs_index``, so the index never points
-    at missing files, and each step can be repeated. Without ``approve`` nothing is written, and the
-    result shows what the index would become.
+    Files go out first, unchanged and under their own names; then the ledger ``docs_baselines``, then
+    ``docs_index``. So the index never points at missing files, and each step can be repeated. Without
+    ``approve`` nothing is written, and the result shows what the index would become.
     """
     spark = tables.spark
     runs = materialize(workspace_runs(tables))
     open_runs = runs.where(~col("docs_approved"))
     due = docs_drift(tables, open_runs, file_changes(tables, open_runs)).where(col("status").isin("drift", "bootstrap"))
-    hashed_files = _document_files(tables).join(due.select(*_VERSION, col("current_hash").alias("docs_hash")), _VERSION)
-    versions = materialize(_side_by_side(hashed_files, [*_VERSION, "docs_hash"]).withColumns(sign_off.columns()))
+    hashed_files = _document_files(tables).join(due.select(*VERSION, col("current_hash").alias("docs_hash")), VERSION)
+    versions = materialize(_side_by_side(hashed_files, [*VERSION, "docs_hash"]).withColumns(sign_off.columns()))
 
     ledger = Ledger(spark, f"{output_dir}/docs_baselines", versions.schema)
     index = _version_index(granted(tables).where(col("artifact") == "docs"), ledger.read(), versions)
     if not approve:
         return index
-    _publish_files(versions, f"{output_dir}/published_docs")
-    ledger.append_new(versions, _VERSION)
-    stored_index = KeyedTable(spark, f"{output_dir}/docs_index", index.schema, "workspace_id")
+    unpublished = versions.select(VERSION).join(ledger.read(), VERSION, "left_anti")
+    write_files(generated_files(_document_files(tables)).join(unpublished, VERSION), f"{output_dir}/published_docs")
+    ledger.append_new(versions, VERSION)
+    stored_index = KeyedTable(spark, f"{output_dir}/docs_index", index.schema, ["workspace_id"])
     stored_index.upsert(index)
     return stored_index.read()
 
 
-def _publish_files(versions: DataFrame, path: str) -> None:
-    """Write each document that is not there yet as a file of its own, under its workspace and run."""
-    spark, place = versions.sparkSession, [*_VERSION, "document"]
-    documents = versions.unpivot(_VERSION, list(DOCUMENTS), "document", "content")
-    if files.is_folder(spark, path):
-        documents = documents.join(spark.read.schema(documents.schema).text(path), place, "left_anti")
-    spread(documents, "workspace_id").write.partitionBy(place).mode("append").text(path)
-
-
 def _version_index(decisions: DataFrame, published: DataFrame, new_versions: DataFrame) -> DataFrame:
-    earlier = [rows.select(*_VERSION, "approved_at", F.lit(False).alias("is_new")) for rows in (decisions, published)]
-    new = new_versions.select(*_VERSION, "approved_at", F.lit(True).alias("is_new"), "docs_hash")
+    earlier = [rows.select(*VERSION, "approved_at", F.lit(False).alias("is_new")) for rows in (decisions, published)]
+    new = new_versions.select(*VERSION, "approved_at", F.lit(True).alias("is_new"), "docs_hash")
     latest = F.max(F.struct("is_new", "approved_at", "run_id", "docs_hash"))
     return stack([*earlier, new]).groupBy("workspace_id").agg(
         latest["run_id"].alias("published_run_id"),

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from riskloom.functions.labels import first_match
 from riskloom.governance.approvals import ARTIFACTS, workspace_runs
 from riskloom.governance.code import code_verdicts, file_changes, report_code_drift
-from riskloom.governance.data import check_data_drift
+from riskloom.governance.data import data_drift, report_data_drift
 from riskloom.governance.docs import docs_drift, report_docs_drift
+from riskloom.sources.schemas import RUN
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import Ledger
 from riskloom.sources.tables import InputTables
@@ -28,51 +29,52 @@ def governance_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Each check writes its own result. Waiting gates go to ``review_requests`` and every change of state
     to ``gate_audit``, each once. A gate that this run has passed stays passed: a later call resumes behind
-    it and skips any check that no workspace needs. The job itself approves nothing.
+    it and skips any check that no workspace needs. Account data is not part of a workspace's snapshot, so the
+    data gate stays passed only for the data that it was passed on. The job itself approves nothing.
     """
     tables, output_dir = InputTables(spark, data_dir), output_dir or new_folder(spark, "governance")
-    audit = Ledger(spark, f"{output_dir}/gate_audit", StructType.fromDDL(f"{_STATE}, pass_no int"))
-    latest = F.max(F.struct("pass_no", "needs_review", "state"))
+    data = data_drift(tables)
+    data_run, manifest_hash, is_blocked = data.select(RUN, "manifest_hash", "run_blocked").first()
+    is_data, evidence = col("gate") == "data", f"{data_run} {manifest_hash}"
+
+    audit = Ledger(spark, f"{output_dir}/gate_audit", StructType.fromDDL(f"{_STATE}, evidence string, pass_no int"))
+    latest = F.max(F.struct("pass_no", "needs_review", "state", "evidence"))
     recorded = audit.read().groupBy(_GATE).agg(latest.alias("latest")).select(*_GATE, "latest.*")
+    standing = recorded.where(~is_data | ((col("evidence") == evidence) & (col("needs_review") == is_blocked)))
 
     # One column per gate holds its finding if it was passed earlier, and null if it is still to be checked.
-    passed = recorded.where(col("state") == "passed").groupBy("workspace_id", "run_id").pivot("gate", list(ARTIFACTS))
+    passed = standing.where(col("state") == "passed").groupBy("workspace_id", "run_id").pivot("gate", list(ARTIFACTS))
     workspaces = materialize(
         workspace_runs(tables).join(passed.agg(F.max("needs_review")), ["workspace_id", "run_id"], "left")
     )
-    states = materialize(_gate_states(_with_findings(tables, workspaces, output_dir)))
+    findings = _with_findings(tables, workspaces, data, output_dir).withColumn("data", F.lit(is_blocked))
+    states = materialize(_gate_states(findings))
 
     requests = states.where(col("state") == "waiting").select(_GATE)
     Ledger(spark, f"{output_dir}/review_requests", requests.schema, file_format="json").append_new(requests, _GATE)
-    changed = states.join(recorded, [*_GATE, "state"], "left_anti")
-    audit.append(changed.withColumn("pass_no", F.lit(len(audit.batches()) + 1)))
+    changed = states.join(standing, [*_GATE, "state"], "left_anti")
+    audit.append(changed.withColumns({"evidence": F.when(is_data, evidence), "pass_no": F.lit(len(audit.batches()) + 1)}))
     return states
 
 
-def _with_findings(tables: InputTables, workspaces: DataFrame, output_dir: str) -> DataFrame:
-    """Run the checks in gate order, and fill in the findings that are still open."""
+def _with_findings(tables: InputTables, workspaces: DataFrame, data: DataFrame, output_dir: str) -> DataFrame:
+    """Report the checks that some workspace needs, in gate order, and fill in the open code and docs findings."""
     is_open = workspaces.agg(*[F.bool_or(col(gate).isNull()).alias(gate) for gate in ARTIFACTS]).first()
-    # Gates are passed in order, so a workspace with any open gate has the last one open.
-    if not is_open["docs"]:
-        return workspaces
+    # Gates are passed in order, so a workspace whose code gate is open has the docs gate open too.
     unfinished = workspaces.where(col("docs").isNull())
-
-    changes = materialize(file_changes(tables, unfinished))
+    changes = materialize(file_changes(tables, unfinished)) if is_open["docs"] else None
     if is_open["code"]:
         report_code_drift(unfinished.where(col("code").isNull()), changes, output_dir)
-    data_blocked = is_open["data"] and check_data_drift(tables, output_dir).first().run_blocked
-    docs = report_docs_drift(docs_drift(tables, unfinished, changes), output_dir)
+    if is_open["data"]:
+        report_data_drift(data, output_dir)
+    if not is_open["docs"]:
+        return workspaces
 
+    docs = report_docs_drift(docs_drift(tables, unfinished, changes), output_dir)
     return (
         workspaces.join(code_verdicts(changes), "workspace_id", "left")
         .join(docs.select("workspace_id", "has_drift"), "workspace_id", "left")
-        .withColumns(
-            {
-                "code": F.coalesce("code", "is_blocking", F.lit(False)),
-                "data": F.coalesce("data", F.lit(data_blocked)),
-                "docs": F.coalesce("docs", "has_drift"),
-            }
-        )
+        .withColumns({"code": F.coalesce("code", "is_blocking", F.lit(False)), "docs": F.coalesce("docs", "has_drift")})
     )
 
 

@@ -7,10 +7,11 @@ import pytest
 from riskloom.governance import catalog, code, gates
 from riskloom.governance.approvals import RELEASE_DESK, SignOff
 from riskloom.governance.docs import DOCUMENTS, approve_docs, docs_drift_check, docs_entry_changes
+from riskloom.sources.schemas import ACCOUNT_TABLES, SCHEMAS
 from riskloom.sources.sinks import KeyedTable
 from riskloom.sources.tables import InputTables
 from riskloom.statements import statement
-from tests.builders import decision, snapshot
+from tests.builders import NOVEMBER, OCTOBER, account, csv_file, decision, loan, snapshot
 from tests.compare import assert_same_rows, query, records
 
 MODEL = "models/mart/m.sql"
@@ -144,8 +145,9 @@ def test_docs_are_published_once_even_after_a_stop(spark, workspaces, output_dir
         4: ("r2", True, True, 2),
     }
     assert sorted(row.workspace_id for row in spark.read.parquet(f"{output_dir}/docs_baselines").collect()) == [3, 4]
-    (published,) = Path(output_dir, "published_docs/workspace_id=4/run_id=r2/document=catalog").glob("part-*")
-    assert json.loads(published.read_text())["nodes"]["fresh"]["description"] == "new"
+    published = Path(output_dir, "published_docs/workspace_id=4/run_id=r2")
+    sources = documented("select 2", kept="same", edited="new", fresh="new")
+    assert {f"target/{file.name}": file.read_text() for file in published.iterdir()} | {MODEL: "select 2"} == sources
 
 
 def test_code_results_cover_every_workspace_and_page_long_lists(spark, workspaces, output_dir, monkeypatch):
@@ -193,3 +195,17 @@ def test_gates_halt_and_resume(spark, workspaces, output_dir):
     ]
     requests = spark.read.json(f"{output_dir}/review_requests").where("workspace_id = 4")
     assert sorted(row.gate for row in requests.collect()) == ["code", "docs"]
+
+
+def test_a_passed_data_gate_opens_again_for_new_data(spark, inputs, output_dir):
+    def data_gates():
+        rows = gates.governance_run(spark, inputs.path, output_dir).where("gate = 'data'").collect()
+        return [(row.needs_review, row.state) for row in rows]
+
+    for number, table in enumerate(ACCOUNT_TABLES):
+        baseline = csv_file(number, table, ",".join(SCHEMAS[table]), "," * (len(SCHEMAS[table]) - 1))
+        inputs.add(baseline_lines=baseline, **{table: [account(table, number, OCTOBER)]})
+    inputs.add(workspace_files=snapshot(1, "r1", documented("select 1")))
+    assert data_gates() == [(False, "passed")]
+    inputs.add(retail_loans=[loan(9, NOVEMBER)], workspace_files=snapshot(2, "r1", documented("select 1")))
+    assert data_gates() == [(True, "waiting")] * 2
