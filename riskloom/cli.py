@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from riskloom.governance.code import approve_code
 from riskloom.governance.data import attest_data
 from riskloom.governance.docs import approve_docs
 from riskloom.jobs import Job, all_jobs
+from riskloom.models.early_warning import score_month
+from riskloom.models.training import Training
 from riskloom.reports import capital
 from riskloom.session import create_session
 from riskloom.sources.schemas import SchemaError
@@ -82,10 +85,22 @@ def capital_scenarios(spark: SparkSession, data_dir: str, scenario_file: str | N
     return capital.capital_scenarios(spark, data_dir, scenarios)
 
 
+def early_warning_month(spark: SparkSession, data_dir: str, output_dir: str, month: str) -> DataFrame:
+    """Score the loans of a month (as YYYY-MM) with the model that early_warning_scores stored in the output folder."""
+    return score_month(InputTables(spark, data_dir), output_dir, date.fromisoformat(f"{month}-01"))
+
+
 def _commands() -> dict[str, Job]:
-    return all_jobs() | {
-        job.__name__: job for job in (code_approval, data_attestation, docs_approval, capital_scenarios)
-    }
+    own = (code_approval, data_attestation, docs_approval, capital_scenarios, early_warning_month)
+    return all_jobs() | {job.__name__: job for job in own}
+
+
+def _options(job: Job) -> list[inspect.Parameter]:
+    """A job's parameters after the first two, with the fields of ``Training`` in the place of ``training``."""
+    parameters = dict(inspect.signature(job).parameters)
+    if parameters.pop("training", None):
+        parameters |= inspect.signature(Training).parameters
+    return list(parameters.values())[2:]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -97,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         command.add_argument("data_dir", help="the folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in _options(job):
             # Without a folder of their own, a job's outputs would vanish with the application.
             required = parameter.default is parameter.empty or parameter.name == "output_dir"
             reading = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
@@ -112,6 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    if "training" in inspect.signature(_commands()[name]).parameters:
+        options["training"] = Training(**{field: options.pop(field) for field in inspect.signature(Training).parameters})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()

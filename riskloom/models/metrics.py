@@ -18,9 +18,6 @@ from riskloom.operators.ordering import with_preceding
 from riskloom.operators.skew import HotKeys, splittable_join
 from riskloom.sources.scratch import materialize
 
-# Calibration pools scores into this many cells, which bounds the points that MLlib gathers to fit it.
-_CALIBRATION_CELLS = 100_000
-
 
 def regression_measures() -> list[Column]:
     """Aggregates for the mean residual, the absolute and squared error, and R², which is null for a constant target."""
@@ -106,10 +103,8 @@ def reliability(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def fit_calibration(rows: DataFrame) -> IsotonicRegressionModel | None:
     """The non-decreasing map from ``score`` to ``calibrated`` that fits the labels best; ``None`` without rows."""
-    cells = rows.groupBy(F.rint(col("score") * _CALIBRATION_CELLS).alias("cell")).agg(
-        F.min("score").alias("score"), F.avg("label").alias("label"), F.count("*").alias("weight")
-    )
-    model = IsotonicRegression(featuresCol="score", weightCol="weight", predictionCol="calibrated").fit(cells)
+    ties = rows.groupBy("score").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    model = IsotonicRegression(featuresCol="score", weightCol="weight", predictionCol="calibrated").fit(ties)
     return model if len(model.boundaries) else None
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -16,31 +18,46 @@ from riskloom.operators.ordering import exact_quantile, number_rows
 from riskloom.operators.skew import splittable_join
 from riskloom.plans import formulas
 from riskloom.session import concurrently
+from riskloom.sources import files
 from riskloom.sources.schemas import KEY
 from riskloom.sources.scratch import checkpoint, materialize
 from riskloom.sources.tables import InputTables
 
 # How a column becomes a slot of a vector, as SQL. For trees a missing number lies below every real one,
 # so that it can get a branch of its own.
-_CATEGORY_SLOT = "double(hash({0}))"
 _TREE_SLOT = "if(abs(double({0})) < 1e30D, double({0}), -1e30D)"
 _NETWORK_SLOT = "coalesce(nanvl(signum({0}) * least(log1p(abs(double({0}))), 50), 0), 0)"
 
 
-def encode(rows: DataFrame, slots: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and a vector ``features`` of SQL ``slots``, stored once for the passes of fitting."""
-    return checkpoint(rows.select(*keep, array_to_vector(F.expr(f"array({', '.join(slots)})")).alias("features")))
+def encode(rows: DataFrame, slots: Sequence[Column], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and a vector ``features`` of ``slots``, stored once for the passes of fitting."""
+    return checkpoint(rows.select(*keep, array_to_vector(F.array(*slots)).alias("features")))
 
 
-def tree_examples(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def category_values(train: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted training values of each text feature, which screening keeps few."""
+    types = dict(train.dtypes)
+    texts = [name for name in features if types[name] == "string"]
+    found = train.select(F.posexplode(F.array(*texts))).dropna().distinct().collect() if texts else []
+    return {name: sorted(value for at, value in found if at == position) for position, name in enumerate(texts)}
+
+
+def tree_examples(
+    rows: DataFrame, features: Sequence[str], categories: Mapping[str, Sequence[str]], keep: Sequence[str]
+) -> DataFrame:
     """Encode rows for any tree model, with one slot per feature.
 
-    Trees need no scaling, and can split categories in any fixed order. A category's hash is such an order,
-    so nothing has to be fitted, and unseen values are no special case.
+    The fitted ``categories`` are numbered from 1 and declared as unordered; a missing or unseen value is 0.
     """
-    types = dict(rows.dtypes)
-    slots = [(_CATEGORY_SLOT if types[name] == "string" else _TREE_SLOT).format(name) for name in features]
-    return encode(rows, slots, keep)
+
+    def slot(name: str) -> Column:
+        if name not in categories:
+            return F.expr(_TREE_SLOT.format(name))
+        return or_default(F.array_position(F.lit(list(categories[name])).cast("array<string>"), col(name)), 0.0)
+
+    nominal = [{"idx": at, "num_vals": len(categories[name]) + 1} for at, name in enumerate(features) if name in categories]
+    description = {"ml_attr": {"num_attrs": len(features), "attrs": {"nominal": nominal}}}
+    return encode(rows, [slot(name) for name in features], keep).withMetadata("features", description)
 
 
 def network_slots(train: DataFrame, features: Sequence[str]) -> list[str]:
@@ -53,12 +70,15 @@ def network_slots(train: DataFrame, features: Sequence[str]) -> list[str]:
     return [*amounts, *one_hot]
 
 
-def scale(rows: DataFrame, numbers: Sequence[str], fitted_on: DataFrame | None = None) -> DataFrame:
-    """Divide each column by its population standard deviation, unless that is 0 or undefined."""
+def _deviations(rows: DataFrame, numbers: Sequence[str]) -> dict[str, float]:
+    """Each column's population standard deviation, or 1 if that is 0 or undefined."""
     # Rounding can leave a constant column with a deviation just above zero.
-    deviations = [F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in numbers]
-    found = (rows if fitted_on is None else fitted_on).agg(*deviations).first()
-    return rows.withColumns({name: col(name) / (deviation or 1.0) for name, deviation in zip(numbers, found)})
+    found = rows.agg(*[F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in numbers]).first()
+    return {name: deviation or 1.0 for name, deviation in zip(numbers, found)}
+
+
+def scale(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: col(name) / deviation for name, deviation in _deviations(rows, numbers).items()})
 
 
 def _vocabulary(train: DataFrame, name: str) -> tuple[DataFrame, int, str | None]:
@@ -68,26 +88,51 @@ def _vocabulary(train: DataFrame, name: str) -> tuple[DataFrame, int, str | None
     return numbered.select(name, (col("position") - 1).cast("int").alias(f"{name}_code")), size, commonest
 
 
-def prepare_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """Impute and scale ``numbers``, and impute and encode ``categories``, with exact statistics of the 'train' rows.
+@dataclass(frozen=True)
+class Preparation:
+    """Exact statistics of training rows. A category's codes are a table, since nothing bounds their number."""
+
+    medians: Mapping[str, float]
+    deviations: Mapping[str, float]
+    modes: Mapping[str, str | None]
+    sizes: Mapping[str, int]
+    codes: Mapping[str, DataFrame]
+
+    @classmethod
+    def fit(cls, train: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Preparation:
+        amounts = train.select([finite(col(name).cast("double")).alias(name) for name in numbers])
+        found, *vocabularies = concurrently(
+            train.sparkSession,
+            [partial(exact_quantile, amounts, numbers, 0.5), *[partial(_vocabulary, train, name) for name in categories]],
+        )
+        medians = {name: median or 0.0 for name, median in found.items()}
+        codes, sizes, modes = (dict(zip(categories, part)) for part in zip(*vocabularies))
+        return cls(medians, _deviations(amounts.fillna(medians), numbers), modes, sizes, codes)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Fill the gaps, and add ``<number>_scaled``, ``<category>_code`` (-1 if unseen) and ``<category>_one_hot``."""
+        filled = {name: or_default(finite(col(name).cast("double")), median) for name, median in self.medians.items()}
+        rows = rows.withColumns({f"{name}_scaled": value / self.deviations[name] for name, value in filled.items()})
+        for name, codes in self.codes.items():
+            coded = splittable_join(rows.withColumn(name, or_default(name, self.modes[name])), codes, [name], "left")
+            one_hot = f"transform(array_repeat(0, {self.sizes[name]}), (zero, position) -> int(position = {name}_code))"
+            rows = coded.fillna({f"{name}_code": -1}).withColumn(f"{name}_one_hot", F.expr(one_hot))
+        return rows
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        concurrently(spark, [partial(codes.write.parquet, f"{folder}/{name}") for name, codes in self.codes.items()])
+        statistics = {name: value for name, value in vars(self).items() if name != "codes"}
+        files.write_text(spark, f"{folder}/statistics.json", json.dumps(statistics))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Preparation:
+        statistics = json.loads(files.read_text(spark, f"{folder}/statistics.json"))
+        return cls(**statistics, codes={name: spark.read.parquet(f"{folder}/{name}") for name in statistics["modes"]})
 
-    Adds ``<number>_scaled``, ``<category>_code`` (-1 if unseen) and ``<category>_one_hot``.
-    """
-    rows = rows.withColumns({f"{name}_scaled": finite(col(name).cast("double")) for name in numbers})
-    scaled = [f"{name}_scaled" for name in numbers]
-    train = rows.where(is_train())
-    medians, *vocabularies = concurrently(
-        rows.sparkSession,
-        [partial(exact_quantile, train, scaled, 0.5), *[partial(_vocabulary, train, name) for name in categories]],
-    )
-    filled = rows.fillna({name: median or 0.0 for name, median in medians.items()})
-    prepared = scale(filled, scaled, fitted_on=filled.where(is_train()))
-
-    for name, (codes, size, commonest) in zip(categories, vocabularies):
-        coded = splittable_join(prepared.withColumn(name, or_default(name, commonest)), codes, [name], "left")
-        one_hot = F.expr(f"transform(array_repeat(0, {size}), (zero, position) -> int(position = {name}_code))")
-        prepared = coded.fillna({f"{name}_code": -1}).withColumn(f"{name}_one_hot", one_hot)
-    return prepared
+
+def prepare_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Impute and scale ``numbers``, and impute and encode ``categories``, with exact statistics of the 'train' rows."""
+    return Preparation.fit(rows.where(is_train()), numbers, categories).apply(rows)
 
 
 def feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:

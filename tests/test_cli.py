@@ -36,3 +36,8 @@ def test_jobs_that_write_need_an_output_folder():
     assert "warehouse_build" in parser.format_help()
     with pytest.raises(SystemExit):
         parser.parse_args(["warehouse_build", "inputs"])
+
+
+def test_training_settings_are_options(spark, awkward_dir, output_dir):
+    with pytest.raises(ValueError, match="sample_size"):
+        main(["anomaly_scores", awkward_dir, "--output-dir", output_dir, "--sample-size", "100001"])
