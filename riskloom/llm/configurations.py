@@ -21,7 +21,7 @@ import numpy as np
 Configuration = tuple[tuple[int, int], ...]
 
 _STEPS_PER_PRICING = 60
-_RATE = 30.0
+_USE_RATE, _PRICE_RATE = 30.0, 0.01
 # Uses are rounded up from each of these fractions in turn, and the best outcome is kept.
 _ROUND_UP_FROM = (0.25, 0.5, 0.75, 1.0)
 
@@ -84,11 +84,13 @@ def _reweigh(
     length, pieces = np.array([entry for configuration in uses for entry in configuration]).T.copy()
     use = np.array(list(uses.values()))
     for _ in range(_STEPS_PER_PRICING):
+        worth = np.bincount(row, prices[length] * pieces)
+        use *= np.exp((_USE_RATE * (worth - 1)).clip(-1, 1))
         cover = np.bincount(length, use[row] * pieces, len(demand))
-        earlier, prices = prices, prices * (demand / cover.clip(1e-9)).clip(0.1, 10) ** (1 / _RATE)
-        # Uses answer to where the prices are heading, which keeps the two from circling each other.
-        worth = np.bincount(row, (2 * prices - earlier)[length] * pieces)
-        use *= np.exp((_RATE * (worth - 1)).clip(-1, 1))
+        shortage = np.log(demand.clip(1e-30) / cover.clip(1e-30))
+        # Restoring the cover at once keeps uses and prices from circling each other.
+        use *= np.exp(np.bincount(row, (prices * shortage)[length] * pieces) / worth)
+        prices = prices * np.exp(_PRICE_RATE * shortage.clip(-2, 2))
     matters = np.bincount(row, use[row] * pieces / demand[length]) > 1e-3
     return {configuration: amount for configuration, amount, kept in zip(uses, use.tolist(), matters) if kept}, prices
 
