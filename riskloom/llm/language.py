@@ -36,7 +36,10 @@ _PREDICTION = "struct<language: string, score: double, is_ambiguous: boolean>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` (of +1 and -1) and ``reliability`` are by language and bit, ``weights`` by feature and bit."""
+    """``codewords`` (of +1 and -1) and ``reliability`` are by language and bit, ``weights`` by feature and bit.
+
+    A last column of ``weights`` is no bit: its margin is negative for a text that training has seen too little of.
+    """
 
     languages: tuple[str, ...]
     codewords: np.ndarray
@@ -45,7 +48,7 @@ class LanguageModel:
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """By text and bit, the log-likelihood ratio of all n-grams. They overlap, so it is damped by their root."""
-        margins = np.zeros((len(texts), self.codewords.shape[1]))
+        margins = np.zeros((len(texts), self.weights.shape[1]))
         for margin, text in zip(margins, texts):
             grams = 1
             for features in n_gram_features(text.as_py() or ""):
@@ -64,16 +67,18 @@ class LanguageModel:
     def predict(self, text: Column | str, min_lead: float = 0.1) -> Column:
         """A struct of the nearest ``language`` for the whole text, its ``score`` (0 to 1) and ``is_ambiguous``.
 
-        A text is ambiguous if the runner-up scores less than ``min_lead`` lower. A text that is null or has no
-        letter, and any text if the model knows no language, is ``und``, with a score of 0 and not ambiguous.
+        A text is ambiguous if the runner-up scores less than ``min_lead`` lower, or if it is mostly foreign to all
+        languages, as one in an unknown script is. A text that is null or has no letter, and any text if the model
+        knows no language, is ``und``, with a score of 0 and not ambiguous.
         """
 
         def classify(texts: pa.Array) -> pa.Array:
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            shares = self.decode(self.margins(texts))
+            margins = self.margins(texts)
+            shares, is_foreign = self.decode(margins[:, :-1]), margins[:, -1] < 0
             runner_up, best = np.sort(np.pad(shares, [(0, 0), (1, 0)]))[:, -2:].T
             names = np.where(has_letter, np.array(self.languages, object)[shares.argmax(axis=1)], UNDETERMINED)
-            fields = [names, best * has_letter, has_letter & (best - runner_up < min_lead)]
+            fields = [names, best * has_letter, has_letter & (is_foreign | (best - runner_up < min_lead))]
             return pa.StructArray.from_arrays(fields, ["language", "score", "is_ambiguous"])
 
         if not self.languages:
@@ -104,8 +109,9 @@ def fit_language_model(
     number = F.array_position(F.lit(list(languages)), col("language")) - 1
     with Scratch(documents.sparkSession) as scratch:
         sample = scratch.table(drawn.withColumn("language", number))
-        code = codewords(len(languages))
-        model = LanguageModel(languages, code, _bit_weights(_feature_counts(sample, len(languages)), code), np.abs(code))
+        code, counts = codewords(len(languages)), _feature_counts(sample, len(languages))
+        weights = np.column_stack([_bit_weights(counts, code), _familiarity(counts)]).astype(np.float32, order="C")
+        model = LanguageModel(languages, code, weights, np.abs(code))
         return replace(model, reliability=_reliability(sample, model))
 
 
@@ -163,7 +169,16 @@ def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
     sides = (shares.T @ (code == bit) / (code == bit).sum(axis=0).clip(1) for bit in (1, -1))
     plus, minus = (np.log(side + _SMOOTHING / len(side)) for side in sides)
-    return np.ascontiguousarray(plus - minus, np.float32)
+    return plus - minus
+
+
+def _familiarity(counts: np.ndarray) -> np.ndarray:
+    """Weights that sum below 0 if a text has under half the share of known n-grams that its language should have.
+
+    That share is taken from the least covered language, by Good and Turing's estimate.
+    """
+    expected = 1 - ((counts == 1).sum(axis=1) / counts.sum(axis=1).clip(1)).max()
+    return counts.any(axis=0) - expected / 2
 
 
 def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -171,7 +186,7 @@ def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_right = model.margins(batch["text"]) * model.codewords[batch["language"].to_numpy()] > 0
+            is_right = model.margins(batch["text"])[:, :-1] * model.codewords[batch["language"].to_numpy()] > 0
             yield pa.record_batch({"language": batch["language"], "is_right": lists_of(is_right)})
 
     judged = sample.mapInArrow(judge, "language bigint, is_right array<boolean>")

@@ -25,8 +25,9 @@ from pyspark.sql.functions import col
 
 from riskloom.llm.batches import bounds_of, flat, lists_of, matrix, text_or_empty, text_slices
 from riskloom.llm.components import connected_components, unite
-from riskloom.llm.relations import first_per, lookup_join, named
+from riskloom.llm.relations import first_per, named
 from riskloom.llm.tiles import spanning_links
+from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import Scratch, materialize
 
 _SLICE_BYTES = 2 << 20

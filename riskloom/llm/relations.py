@@ -1,4 +1,4 @@
-"""Joins and selections that stay balanced when one key holds a large share of the rows."""
+"""Selections that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,25 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_SETTING = "spark.riskloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 << 20
 # Repeated keys are broadcast as at most this many distinct marks, however many there are.
 MARKS = 1 << 20
 
 
-def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", extra_bytes: Column | int = 0
-) -> DataFrame:
-    """Join ``rows`` to a written ``table``, which is broadcast only if it measures small.
-
-    A row is measured as eight bytes a column, plus ``extra_bytes`` for values of variable width. A larger table
-    is joined by a shuffle of both sides, in which adaptive execution splits the partitions of hot keys.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.lit(8 * (len(table.columns) + 1)) + extra_bytes)).first()[0] or 0
-    return rows.join(table.hint("broadcast" if size <= limit else "merge"), list(keys), how)
-
-
 def first_per(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Every task drops its own later rows before the shuffle."""
     place = "_" + max(rows.columns, key=len)

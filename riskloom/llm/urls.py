@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from riskloom.llm.relations import lookup_join, named
+from riskloom.llm.relations import named
+from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -161,7 +162,7 @@ def _lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 
     That fails for shapes near 0. A small ``beta`` is raised, which lowers the bound; a small ``alpha`` gives 0.
     """
-    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.5))
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.2))
     spread_x, spread_y = 1 / (9 * F.greatest(alpha, F.lit(1 / 9))), 1 / (9 * beta)
     mean_x, mean_y = 1 - spread_x, 1 - spread_y
     margin = F.greatest(mean_x**2 - z * z * spread_x, F.lit(0))

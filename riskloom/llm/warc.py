@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from riskloom.llm.relations import first_per, lookup_join, named, split_repeats
+from riskloom.llm.relations import first_per, named, split_repeats
+from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import materialize
 
 RESPONSE, REVISIT = "response", "revisit"
