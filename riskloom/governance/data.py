@@ -16,6 +16,8 @@ from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import Ledger, RunTable, write_report
 from riskloom.sources.tables import InputTables
 
+_FIELD_LISTS = ["fields_added", "fields_removed", "nulls_introduced"]
+
 
 def _over_run(aggregate: Column) -> Column:
     """Aggregate the manifests of a run, of which there is one per account table."""
@@ -69,8 +71,7 @@ def data_drift(tables: InputTables) -> DataFrame:
             }
         )
     )
-    lists = ["fields_added", "fields_removed", "nulls_introduced"]
-    issues = {name: F.size(name) > 0 for name in lists} | {
+    issues = {name: F.size(name) > 0 for name in _FIELD_LISTS} | {
         "no_baseline": col("baseline_fields").isNull(),
         "row_variance": col("row_variance") > ALERT_VARIANCE,
     }
@@ -83,7 +84,7 @@ def report_data_drift(drift: DataFrame, output_dir: str) -> DataFrame:
     """Write the JSON report ``data_drift``, and return its findings."""
     report = write_report(drift.drop("row_count", "baseline_fields", "baseline_nulls"), f"{output_dir}/data_drift")
     return report.select(
-        "table_name", "baseline_rows", "current_rows", "row_variance", *lists, "verdict", "run_blocked"
+        "table_name", "baseline_rows", "current_rows", "row_variance", *_FIELD_LISTS, "verdict", "run_blocked"
     )
 
 

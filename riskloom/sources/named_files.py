@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.skew import spread
 from riskloom.sources import files
@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def write_files(rows: DataFrame, root: str) -> None:
     """Write each row's text ``content`` in UTF-8 to ``root/folder/file_name``. No name may lead out of the folder."""
-    uri = _uri(rows, root)
+    uri = arrow_uri(rows.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
@@ -45,7 +45,7 @@ def write_files(rows: DataFrame, root: str) -> None:
 
 def describe_files(folders: DataFrame, root: str) -> DataFrame:
     """Each row once per file below ``root/folder``, with its ``file_name``, ``byte_count`` and SHA-256 ``file_hash``."""
-    uri = _uri(folders, root)
+    uri = arrow_uri(folders.sparkSession, root)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
@@ -67,5 +67,6 @@ def describe_files(folders: DataFrame, root: str) -> DataFrame:
     return spread(folders, "folder").mapInArrow(describe, schema)
 
 
-def _uri(rows: DataFrame, root: str) -> str:
-    return re.sub("^s3[an]:", "s3:", files.qualified(rows.sparkSession, root))
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The name under which Arrow finds what Spark calls ``path``."""
+    return re.sub("^s3[an]:", "s3:", files.qualified(spark, path))
