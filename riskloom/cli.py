@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 from pathlib import Path
 
@@ -128,7 +129,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     if "training" in inspect.signature(_commands()[name]).parameters:
-        options["training"] = Training(**{field: options.pop(field) for field in inspect.signature(Training).parameters})
+        options["training"] = Training(**{field.name: options.pop(field.name) for field in fields(Training)})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()

@@ -98,8 +98,8 @@ def docs_entry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogs = tables.read("workspace_files").where(col("file_path") == DOCUMENTS["catalog"])
     sides = both_sides(catalogs, comparisons(workspace_runs(tables), "docs"))
     now, then = (F.max(F.when(col("is_current") == side, col("file_content"))) for side in (True, False))
-    pairs = sides.groupBy(COMPARISON).agg(now.alias("now"), then.alias("then")).where(~col("now").eqNullSafe(col("then")))
-    unequal = pairs.unpivot(COMPARISON, ["now", "then"], "side", "text")
+    pairs = sides.groupBy(COMPARISON).agg(now.alias("now"), then.alias("then"))
+    unequal = pairs.where(~col("now").eqNullSafe(col("then"))).unpivot(COMPARISON, ["now", "then"], "side", "text")
     result = "entries array<struct<section: string, entry_id: string, hash: string>>"
     entries = _parsed(unequal, ["text"], catalog.entry_hashes, result).select(
         *COMPARISON, (col("side") == "now").alias("is_current"), F.inline("entries")

@@ -53,7 +53,8 @@ def governance_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     requests = states.where(col("state") == "waiting").select(_GATE)
     Ledger(spark, f"{output_dir}/review_requests", requests.schema, file_format="json").append_new(requests, _GATE)
     changed = states.join(standing, [*_GATE, "state"], "left_anti")
-    audit.append(changed.withColumns({"evidence": F.when(is_data, evidence), "pass_no": F.lit(len(audit.batches()) + 1)}))
+    stamps = {"evidence": F.when(is_data, evidence), "pass_no": F.lit(len(audit.batches()) + 1)}
+    audit.append(changed.withColumns(stamps))
     return states
 
 

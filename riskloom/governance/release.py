@@ -80,7 +80,9 @@ def run_release(
         Ledger(spark, f"{output_dir}/{name}", rows.schema, file_format="json").append_new(rows, ["decision_id"])
 
     totals = _published_accounts(spark, f"{output_dir}/released").groupBy(RUN).agg(
-        F.count("*").alias("accounts"), F.sum("expected_credit_loss").alias("total_ecl"), F.sum("total_rwa").alias("total_rwa")
+        F.count("*").alias("accounts"),
+        F.sum("expected_credit_loss").alias("total_ecl"),
+        F.sum("total_rwa").alias("total_rwa"),
     )
     listed = decided.drop("table_rows").withColumn("is_current", col(RUN).isin(released[-1:]))
     return listed.join(totals, RUN, "left").fillna({"accounts": 0})

@@ -38,7 +38,9 @@ _KEYWORDS = _CLAUSES + """
 
 # Functions whose first argument is a part of a date, and the names of such parts.
 _DATE_FUNCTIONS = "DATEADD DATEDIFF DATE_PART DATE_TRUNC EXTRACT TIMEADD TIMEDIFF TIMESTAMPADD TIMESTAMPDIFF".split()
-_DATE_PART = r"\A(YEAR|QUARTER|MONTH|WEEK|DAY|DAYOFWEEK|DAYOFYEAR|DOW|DOY|HOUR|MINUTE|(MILLI|MICRO|NANO)?SECOND|EPOCH)S?\z"
+_DATE_PARTS = """
+    YEAR QUARTER MONTH WEEK DAY DAYOFWEEK DAYOFYEAR DOW DOY HOUR MINUTE SECOND MILLISECOND MICROSECOND NANOSECOND EPOCH
+""".split()
 
 _TABLE_TEMPLATE = r"""\{\{\s*(?:source|ref)\s*\((?:\s*['"][^'"]*['"]\s*,)?\s*['"]([^'"]*)['"]\s*\)\s*\}\}"""
 _IGNORED = r"--[^\n]*+|/\*.*?\*/|\{\{.*?\}\}|\{%.*?%\}|\{#.*?#\}"
@@ -84,7 +86,8 @@ def _place(tokens: DataFrame) -> DataFrame:
     continues_item = F.concat_ws(" ", F.right(col("before"), F.lit(1)), token) == "* EXCEPT"
     continues_item |= (token == "FROM") & (col("before") == "DISTINCT")
     opens_clause = is_outermost & token.isin(_CLAUSES) & ~continues_item
-    clause = first_match([(opens_clause | (is_named & at_top & (token == "AS")), token), (is_named & opens_step, "NAMES")])
+    opens_clause |= is_named & at_top & (token == "AS")
+    clause = first_match([(opens_clause, token), (is_named & opens_step, "NAMES")])
     return tokens.withColumn("step", step).withColumns(
         {
             "is_outermost": is_outermost,
@@ -147,13 +150,15 @@ def _items(tokens: DataFrame) -> DataFrame:
     follows_value = col("follows_name") | before.isin(")", "END", "NULL") | before.rlike(r"\A[0-9']")
     is_alias = ends_item & ((before == "AS") | (col("is_name") & (follows_value | (col("clause") == "NAMES"))))
     is_star = token.endswith(".*") | ((token == "*") & starts_item)
-    is_date_part = token.rlike(_DATE_PART) & col("second_before").isin(*_DATE_FUNCTIONS, "INTERVAL")
+    expects_date_part = col("second_before").isin(*_DATE_FUNCTIONS, "INTERVAL")
+    is_date_part = expects_date_part & F.rtrim(token, F.lit("S")).isin(_DATE_PARTS)
     is_other_word = is_star | is_alias | is_date_part | (after == "(") | after.startswith("'") | before.isin("AS", "::")
     is_column = col("is_name") & ~is_other_word
 
     # Whether a bare name is from a table or from a subquery beside it, only the table's fields can tell.
     is_certain = (F.size(sources) == 1) & (qualifier.isNotNull() | ~col("reads_subquery"))
-    use = F.struct(name.alias("name"), sources.alias("sources"), is_certain.alias("is_certain"), qualifier.alias("prefix"))
+    facts = {"source_field": name, "prefix": qualifier, "sources": sources, "is_certain": is_certain}
+    use = F.struct(*[value.alias(label) for label, value in facts.items()])
     problems = [
         ((token == "SELECT") & ~col("is_outermost"), "subquery"),
         (is_star & ((F.size(sources) == 0) | (token == "*") & col("reads_subquery")), "subquery"),
@@ -187,7 +192,7 @@ def _without_plain_ending(items: DataFrame) -> DataFrame:
 
 def _resolved(items: DataFrame, fields: DataFrame) -> DataFrame:
     """A row per column that an item names, with the one ``source_step`` that has it, or else a ``problem``."""
-    uses = items.select(*_FILE, "step", "item_no", "field_name", F.inline("uses")).withColumnRenamed("name", "source_field")
+    uses = items.select(*_FILE, "step", "item_no", "field_name", F.inline("uses"))
     is_plain = col("is_certain") & col("prefix").isNotNull()
     plain = uses.where(is_plain).withColumn("source_step", col("sources")[0])
 
@@ -196,8 +201,8 @@ def _resolved(items: DataFrame, fields: DataFrame) -> DataFrame:
     definitions = earlier.agg(F.min("item_no").alias("defined_at"))
     offered = fields.selectExpr(*MODEL, "step AS candidate", "field_name AS source_field", "true AS has_it")
     candidates = uses.where(~is_plain).withColumn("candidate", F.explode_outer("sources"))
-    looked_up = splittable_join(candidates, offered, [*MODEL, "candidate", "source_field"], "left").groupBy(uses.columns)
-    having = looked_up.agg(F.collect_set(F.when(col("has_it"), col("candidate"))).alias("having"))
+    looked_up = splittable_join(candidates, offered, [*MODEL, "candidate", "source_field"], "left")
+    having = looked_up.groupBy(uses.columns).agg(F.collect_set(F.when(col("has_it"), col("candidate"))).alias("having"))
 
     fits = F.size("having")
     is_lateral = col("prefix").isNull() & (col("defined_at") < col("item_no"))

@@ -94,12 +94,14 @@ def with_stored_scores(states: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _write_scores(scored: DataFrame, output_dir: str) -> None:
-    RunTable(scored.sparkSession, f"{output_dir}/early_warning/scores", run_column="month_start").write(scored.select(_SCORES))
+    by_month = RunTable(scored.sparkSession, f"{output_dir}/early_warning/scores", run_column="month_start")
+    by_month.write(scored.select(_SCORES))
 
 
 def score_month(tables: InputTables, output_dir: str, month_start: date) -> DataFrame:
     """Score one month with the stored model, without fitting, and replace that month's written scores."""
-    scored = materialize(with_stored_scores(monthly_states(tables).where(col("month_start") == month_start), output_dir))
+    states = monthly_states(tables).where(col("month_start") == month_start)
+    scored = materialize(with_stored_scores(states, output_dir))
     _write_scores(scored, output_dir)
     return scored.select(_SCORES)
 
@@ -113,7 +115,8 @@ def early_warning_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     output_dir = output_dir or new_folder(spark, "models")
     states = materialize(monthly_states(InputTables(spark, data_dir)))
     months_ago = F.months_between(F.lit(states.agg(F.max("month_start")).first()[0]), "month_start")
-    states = states.withColumn("split_name", first_match([(months_ago == 0, "score"), (months_ago == 1, "validation")], TRAIN))
+    split_name = first_match([(months_ago == 0, "score"), (months_ago == 1, "validation")], TRAIN)
+    states = states.withColumn("split_name", split_name)
     store_model(states.where(is_train() & col("label").isNotNull()), output_dir)
 
     scored = materialize(with_stored_scores(states, output_dir))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -55,7 +55,7 @@ def tree_examples(
             return F.expr(_TREE_SLOT.format(name))
         return or_default(F.array_position(F.lit(list(categories[name])).cast("array<string>"), col(name)), 0.0)
 
-    nominal = [{"idx": at, "num_vals": len(categories[name]) + 1} for at, name in enumerate(features) if name in categories]
+    nominal = [{"idx": features.index(name), "num_vals": len(values) + 1} for name, values in categories.items()]
     description = {"ml_attr": {"num_attrs": len(features), "attrs": {"nominal": nominal}}}
     return encode(rows, [slot(name) for name in features], keep).withMetadata("features", description)
 
@@ -103,7 +103,7 @@ class Preparation:
         amounts = train.select([finite(col(name).cast("double")).alias(name) for name in numbers])
         found, *vocabularies = concurrently(
             train.sparkSession,
-            [partial(exact_quantile, amounts, numbers, 0.5), *[partial(_vocabulary, train, name) for name in categories]],
+            [partial(exact_quantile, amounts, numbers, 0.5), *[partial(_vocabulary, train, of) for of in categories]],
         )
         medians = {name: median or 0.0 for name, median in found.items()}
         codes, sizes, modes = (dict(zip(categories, part)) for part in zip(*vocabularies))

@@ -79,13 +79,14 @@ def with_credit_loss(accounts: DataFrame, past_due_only: bool = False) -> DataFr
 def capital_inputs() -> dict[str, Column]:
     """What the capital rules need beyond ``with_credit_loss``."""
     return {
+        "account_principal": F.abs("account_balance"),
         "exposure_net_credit": by_product(at_least(col("interest_accrued") + col("account_balance"), 0.0), 0.0),
         "lmi_flag": yes_no(col("lvr") > INSURED_LVR),
     }
 
 
 def risk_adjusted_income() -> Column:
-    """Revenue less expected loss and costs, with unknown amounts as zero. Needs the fees feed and ``with_credit_loss``."""
+    """Revenue less loss and costs, with unknown amounts as zero. Needs the fees feed and ``with_credit_loss``."""
     revenue = sum(or_default(name, 0.0) for name in ("interest_accrued", "fees_charged"))
     return revenue - sum(or_default(name, 0.0) for name in ("expected_credit_loss", "funding_cost", "operational_cost"))
 

@@ -93,9 +93,10 @@ def _by_month(moves: DataFrame, classes: Sequence[Column], *measures: Column) ->
 def stage_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans and balances that move between impairment stages from one calendar month to the next."""
     rows = InputTables(spark, data_dir).account_rows(LOAN_TABLES)
+    from_stage, to_stage = or_default("opening.stage", "new"), or_default("closing.stage", "closed")
     return _by_month(
         _monthly_moves(rows, formulas.impairment_stage().cast("string").alias("stage"), "account_balance"),
-        [or_default("opening.stage", "new").alias("from_stage"), or_default("closing.stage", "closed").alias("to_stage")],
+        [from_stage.alias("from_stage"), to_stage.alias("to_stage")],
         F.count("*").alias("loans"),
         F.sum("opening.account_balance").alias("opening_balance"),
         F.sum("closing.account_balance").alias("closing_balance"),

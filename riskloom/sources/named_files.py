@@ -40,11 +40,12 @@ def write_files(rows: DataFrame, root: str) -> None:
                     stream.write(row["content"].encode())
             yield batch.select(["folder"])
 
-    spread(rows.select("folder", "file_name", "content"), "folder", "file_name").mapInArrow(write, "folder string").count()
+    named = rows.select("folder", "file_name", "content")
+    spread(named, "folder", "file_name").mapInArrow(write, "folder string").count()
 
 
 def describe_files(folders: DataFrame, root: str) -> DataFrame:
-    """Each row once per file below ``root/folder``, with its ``file_name``, ``byte_count`` and SHA-256 ``file_hash``."""
+    """Each row once per file below ``root/folder``, with ``file_name``, ``byte_count`` and SHA-256 ``file_hash``."""
     uri = arrow_uri(folders.sparkSession, root)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

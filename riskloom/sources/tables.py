@@ -133,7 +133,9 @@ class InputTables:
         keys = ["customer_id", RUN]
         return HotKeys.find(stack(self.read(name).select(keys) for name in names), keys)
 
-    def by_customer(self, build: Callable[[InputTables], DataFrame], names: Sequence[str] = ACCOUNT_TABLES) -> SkewedRows:
+    def by_customer(
+        self, build: Callable[[InputTables], DataFrame], names: Sequence[str] = ACCOUNT_TABLES
+    ) -> SkewedRows:
         """The accounts that ``build`` makes of these tables, and those that it makes of the hot customers alone."""
         hot = self.hot_customers(names)
         return SkewedRows(build(self), hot, build(replace(self, customers=hot)) if hot else None)

@@ -41,7 +41,7 @@ class BatchKeys:
         self._keys = F.broadcast(batch.select(JOIN_KEY)) if is_small else None
 
     def narrow(self, stored: DataFrame) -> DataFrame:
-        """Skip other runs in the scan and, unless the batch is too large to broadcast, other accounts right after it."""
+        """Skip other runs in the scan and, unless the batch is too large to broadcast, other accounts after it."""
         in_runs = stored.where(F.col(RUN).isin(self._runs))
         return in_runs if self._keys is None else in_runs.join(self._keys, JOIN_KEY, "left_semi")
 

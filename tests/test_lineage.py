@@ -80,7 +80,7 @@ HARD_CASES = [
     ("j (x, y) as (select id, amount + 1 from l)", {"J.X": {"L.ID"}, "J.Y": {"L.AMOUNT"}}, set()),
     ("j as (select amount as a, a * 2 as b from l)", {"J.A": {"L.AMOUNT"}, "J.B": {"J.A"}}, set()),
     ("j as (select s.c as d from (select id + amount as c from l) s)", {}, {"fits no known source"}),
-    ("j as (select c, fee from r join (select id as c from l) s on true)", {"J.FEE": {"R.FEE"}}, {"fits no known source"}),
+    ("j as (select c, fee from r, (select id as c from l) s)", {"J.FEE": {"R.FEE"}}, {"fits no known source"}),
     ("j as (select id + fee as x from l, r)", {"J.X": {"R.FEE"}}, {"fits several sources"}),
     ("j as (select (select max(pct) from r) as top from l)", {}, {"subquery"}),
     ("j as (select * from (select id from l))", {}, {"subquery"}),
@@ -109,7 +109,7 @@ def test_a_model_too_large_for_a_task_is_measured_without_a_row_per_pair(spark,
         return [{"source_step": f"s{source}", "source_field": f"f{chance.randrange(8)}"} for source in earlier]
 
     chance = random.Random(0)
-    fields = [{"step": f"s{n // 60}", "field_name": f"f{n % 60}", "item_no": n, "inputs": reads(n // 60)} for n in range(540)]
+    fields = [dict(step=f"s{n // 60}", field_name=f"f{n % 60}", item_no=n, inputs=reads(n // 60)) for n in range(540)]
     inputs.add(model_fields=[{"workspace_id": 1, "model": "deep", "kind": "field"} | field for field in fields])
     monkeypatch.setattr(graph, "MAX_SMALL_GRAPH", 5)
     monkeypatch.setattr(graph, "_search_by_joins", pytest.fail)

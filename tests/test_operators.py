@@ -9,7 +9,7 @@ from riskloom.operators import skew
 from riskloom.operators.graph import depths, paths, reach_counts
 from riskloom.operators.ordering import exact_quantile, number_rows, with_preceding
 from riskloom.operators.peers import Rank, with_peer_measures
-from riskloom.operators.skew import BROADCAST_SETTING, GROUP_ROWS_SETTING, HotKeys, SkewedRows, lookup_join, splittable_join
+from riskloom.operators.skew import GROUP_ROWS_SETTING, HotKeys, SkewedRows, lookup_join, splittable_join
 from riskloom.session import small_frame
 from tests.compare import assert_same_rows, records
 from tests.settings import settings
@@ -79,7 +79,7 @@ def test_hot_keys_too_many_to_list_are_still_split(spark, skewed, tiny_groups, m
 
 @pytest.mark.parametrize(("limit", "join"), [("100000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, capsys, limit, join):
-    with settings(spark, {BROADCAST_SETTING: limit}):
+    with settings(spark, {skew.BROADCAST_SETTING: limit}):
         lookup_join(skewed, skewed.select("id"), ["id"]).explain()
     assert join in capsys.readouterr().out
 

@@ -43,8 +43,9 @@ def test_runs_are_released_one_by_one_and_a_held_run_waits_for_approval(spark, i
     ]
     assert first_files < set(Path(output_dir).glob("released/run_timestamp=*/*/*.parquet"))
     for name in MARTS:
-        mart = spark.read.option("basePath", f"{output_dir}/released").parquet(f"{output_dir}/released/run*/mart={name}")
-        assert_same_rows(mart.drop("mart"), query(inputs.path, f"from ({statement(name)}) where run_timestamp <> '{RERUN}'"))
+        mart = spark.read.load(f"{output_dir}/released/run*/mart={name}", basePath=f"{output_dir}/released")
+        expected = query(inputs.path, f"from ({statement(name)}) where run_timestamp <> '{RERUN}'")
+        assert_same_rows(mart.drop("mart"), expected)
 
     assert decisions(run_release(spark, inputs.path, output_dir, [RERUN], reviewer="desk"))[2:] == [
         (RERUN, NOVEMBER, ["retail_loans"], True, True, 5),
@@ -60,7 +61,8 @@ def test_archived_files_keep_their_names_and_bytes_and_are_verified(spark, input
     ignored = dict.fromkeys(["target/../x", "target//x", "target/x/", "target/./x", "Target/x", "target/"], "no")
     generated = {f"target/{name}": content for name, content in kept.items()} | ignored
     approvals = [decision(1, "docs", run, hour) for hour, run in enumerate(["r2", "r1", "r1", "gone"])]
-    inputs.add(workspace_files=[row for run in ("r1", "r2", "r3") for row in snapshot(1, run, generated)], approvals=approvals)
+    snapshots = [row for run in ("r1", "r2", "r3") for row in snapshot(1, run, generated)]
+    inputs.add(workspace_files=snapshots, approvals=approvals)
 
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Ledger, "append")
@@ -70,7 +72,8 @@ def test_archived_files_keep_their_names_and_bytes_and_are_verified(spark, input
     archived = docs_archive(spark, inputs.path, output_dir)
     assert_matches_statement(archived, "docs_archive", inputs.path)
     assert {(row.run_id, row.is_latest) for row in archived.collect()} == {("r1", True), ("r2", False), ("gone", False)}
-    assert {str(path.relative_to(version)): path.read_bytes().decode() for path in version.rglob("*") if path.is_file()} == kept
+    written = filter(Path.is_file, version.rglob("*"))
+    assert {str(path.relative_to(version)): path.read_bytes().decode() for path in written} == kept
 
     (version / "catalog.json").write_text("tampered with")
     docs_archive(spark, inputs.path, output_dir)

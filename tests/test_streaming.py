@@ -44,7 +44,7 @@ def test_late_rows_repeats_and_a_crash_change_nothing(spark, inputs, output_dir,
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_small_batch_after_a_large_one_writes_little(spark, inputs, output_dir, job):
     def rows_written_after(accounts):
-        inputs.add(retail_loans=[loan(number) for number in accounts], ftp_inputs=[feed(number) for number in accounts[::2]])
+        inputs.add(retail_loans=list(map(loan, accounts)), ftp_inputs=list(map(feed, accounts[::2])))
         job(spark, inputs.path, output_dir)
         return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet"))
 
@@ -53,7 +53,8 @@ def test_a_small_batch_after_a_large_one_writes_little(spark, inputs, output_dir
 
 
 def test_a_batch_takes_only_its_own_accounts_from_a_stored_table(spark, inputs, capsys):
-    tables = InputTables(spark, inputs.add(retail_loans=[loan(1), loan(1)], ftp_inputs=[feed(n) for n in range(50)]).path)
+    inputs.add(retail_loans=[loan(1), loan(1)], ftp_inputs=[feed(number) for number in range(50)])
+    tables = InputTables(spark, inputs.path)
     narrowed = BatchKeys(tables.read("retail_loans")).narrow(tables.read(TREASURY))
     narrowed.explain()
     assert "Exchange hash" not in capsys.readouterr().out and narrowed.count() == 1
