@@ -4,7 +4,8 @@ A configuration is a multiset of lengths that fits in one sequence. The linear p
 asks how often to use each, so that every length is covered and the fewest sequences are used. It is solved by
 multiplicative weights: the price of a length is multiplied up while the length is short of cover, and the use of a
 configuration while its lengths are worth more than one sequence. A knapsack dynamic program prices all
-configurations at once and brings in the most valuable ones. The fractional uses are then rounded.
+configurations at once and brings in the most valuable ones. The fractional uses are then rounded. As is usual for
+such a program, it starts from the configurations of a greedy packing, so that it is feasible throughout.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -21,9 +24,13 @@ import numpy as np
 Configuration = tuple[tuple[int, int], ...]
 
 _STEPS_PER_PRICING = 60
+# Pricing rounds that may pass without a better plan.
+_PATIENCE = 25
+# A new configuration starts with this share of the uses that its scarcest length would allow.
+_FIRST_USE = 0.02
 _USE_RATE, _PRICE_RATE = 30.0, 0.01
 # Uses are rounded up from each of these fractions in turn, and the best outcome is kept.
-_ROUND_UP_FROM = (0.25, 0.5, 0.75, 1.0)
+_ROUND_UP_FROM = (0.3, 0.7, 1.0)
 
 
 @dataclass(frozen=True)
@@ -38,26 +45,29 @@ class PackingPlan:
         return sum(self.uses.values())
 
 
-def plan_packing(histogram: Mapping[int, int], capacity: int, rounds: int = 40, tolerance: float = 1e-4) -> PackingPlan:
-    """A plan with exactly one place for each piece. It stops early once it is within ``tolerance`` of its bound."""
+def plan_packing(histogram: Mapping[int, int], capacity: int, rounds: int = 99, tolerance: float = 1e-4) -> PackingPlan:
+    """A plan with exactly one place for each piece. It stops within ``tolerance`` of its bound, or when stuck."""
     if not histogram:
         return PackingPlan({}, 0)
     if not 1 <= min(histogram) <= max(histogram) <= capacity:
         raise ValueError(f"Lengths must lie between 1 and {capacity}")
     demand = np.bincount(list(histogram), list(histogram.values()), capacity + 1)
     prices = (demand > 0) * np.arange(capacity + 1) / capacity
-    uses, best, lower_bound = {}, None, 0
+    roundings = [partial(_rounded, histogram, capacity, top_up) for top_up in (_best_subset, _best_fit)]
+    uses = min((rounded({}, 1.0) for rounded in roundings), key=Counter.total)
+    best, lower_bound, totals = None, 0, []
     for _ in range(rounds):
         priced, most_worth = _most_valuable(prices, demand)
         # Prices under which no sequence is worth more than 1 solve the dual program.
         lower_bound = max(lower_bound, math.ceil(prices @ demand / most_worth * (1 - 1e-12)))
         for configuration in priced:
             scarcest = min(demand[length] / pieces for length, pieces in configuration)
-            uses[configuration] = max(uses.get(configuration, 0), scarcest * (0.02 if best else 0.5))
+            uses[configuration] = max(uses.get(configuration, 0), _FIRST_USE * scarcest)
         uses, prices = _reweigh(uses, prices, demand)
-        rounded = [_rounded(uses, histogram, capacity, fraction) for fraction in _ROUND_UP_FROM]
-        best = min([*rounded, best or rounded[0]], key=Counter.total)
-        if best.total() <= lower_bound * (1 + tolerance):
+        plans = [rounded(uses, fraction) for rounded in roundings for fraction in _ROUND_UP_FROM]
+        best = min([*plans, best or plans[0]], key=Counter.total)
+        totals.append(best.total())
+        if totals[-1] <= lower_bound * (1 + tolerance) or totals.count(totals[-1]) > _PATIENCE:
             break
     return PackingPlan(dict(best), lower_bound)
 
@@ -82,7 +92,7 @@ def _reweigh(
     """Multiplicative updates of prices and uses in turn. Configurations that fall out of use are dropped."""
     row = np.repeat(np.arange(len(uses)), [len(configuration) for configuration in uses])
     length, pieces = np.array([entry for configuration in uses for entry in configuration]).T.copy()
-    use = np.array(list(uses.values()))
+    use = np.array(list(uses.values()), np.float64)
     for _ in range(_STEPS_PER_PRICING):
         worth = np.bincount(row, prices[length] * pieces)
         use *= np.exp((_USE_RATE * (worth - 1)).clip(-1, 1))
@@ -96,21 +106,23 @@ def _reweigh(
 
 
 def _rounded(
-    uses: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int, round_up_from: float
+    histogram: Mapping[int, int],
+    capacity: int,
+    top_up: Callable[[Iterable[int], int], list[int]],
+    uses: Mapping[Configuration, float],
+    round_up_from: float,
 ) -> Counter[Configuration]:
-    """Whole uses. Room that a configuration leaves, or whose length has run out, goes to the pieces that fit best."""
+    """Whole uses. Room that a configuration leaves, or whose length has run out, is filled by ``top_up``."""
     left, lengths, plan = dict(histogram), sorted(histogram), Counter()
 
     def fill(wanted: Configuration, sequences: float) -> None:
         while sequences > 0 and lengths:
-            held = {length: min(pieces, left[length]) for length, pieces in wanted if left[length]}
+            held = {length: min(pieces, left[length]) for length, pieces in wanted if left[length]} or {lengths[-1]: 1}
             room = capacity - sum(length * pieces for length, pieces in held.items())
-            place = bisect_right(lengths, room)
-            while place:
-                length = lengths[place - 1]
-                added = min(room // length, left[length] - held.get(length, 0))
-                held[length], room = held.get(length, 0) + added, room - added * length
-                place = bisect_right(lengths, room, hi=place - 1)
+            fitting = (lengths[place] for place in reversed(range(bisect_right(lengths, room))))
+            spare = (repeat(length, min(room // length, left[length] - held.get(length, 0))) for length in fitting)
+            for length in top_up(chain.from_iterable(spare), room):
+                held = _with_piece(held, length)
             repeats = min(sequences, *(left[length] // pieces for length, pieces in held.items()))
             plan[_configuration(held)] += repeats
             sequences -= repeats
@@ -125,6 +137,34 @@ def _rounded(
     return plan
 
 
+def _best_fit(pieces: Iterable[int], room: int) -> list[int]:
+    """Of pieces in falling order, each that still fits."""
+    chosen = []
+    for length in pieces:
+        if length <= room:
+            chosen.append(length)
+            room -= length
+        if not room:
+            break
+    return chosen
+
+
+def _best_subset(pieces: Iterable[int], room: int) -> list[int]:
+    """Those of the pieces that leave the least of ``room``, earlier ones preferred. A bit marks each reachable sum."""
+    sums, steps = 1, []
+    for length in pieces:
+        steps.append((length, sums))
+        sums |= sums << length & (2 << room) - 1
+        if sums >> room:
+            break
+    chosen, rest = [], sums.bit_length() - 1
+    for length, earlier_sums in reversed(steps):
+        if not earlier_sums >> rest & 1:
+            chosen.append(length)
+            rest -= length
+    return chosen
+
+
 def _with_piece(pieces: Mapping[int, int], length: int) -> dict[int, int]:
     return {**pieces, length: pieces.get(length, 0) + 1}
 
