@@ -55,7 +55,8 @@ def page_records(
     linked = lookup_join(captures, originals, ["digest"], "left", extra_bytes=width)
 
     is_revisit = F.coalesce(col("id") > col("first.id"), F.lit(False))
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http = _header("HTTP/1.1 200 OK", content)
     blocks = linked.withColumn("block", F.when(is_revisit, http).otherwise(F.concat(http, "payload")))
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     fields = {
@@ -151,7 +152,8 @@ def _split(records: DataFrame) -> DataFrame:
     holds_payload = ~F.lower(field(warc, "WARC-Type")).eqNullSafe(REVISIT)
     is_http = F.lower(field(warc, "Content-Type")).startswith("application/http")
     preamble = F.when(~holds_payload, block_length).when(is_http, F.coalesce(_header_length(block), block_length))
-    is_whole = (field(warc, "Content-Length").try_cast("bigint") == block_length) & F.endswith(record, F.lit(_BLANK_LINE))
+    has_its_length = field(warc, "Content-Length").try_cast("bigint") == block_length
+    is_whole = has_its_length & F.endswith(record, F.lit(_BLANK_LINE))
     name = field(warc, "WARC-Record-ID")
     cut = _checked(F.length(warc) + preamble.otherwise(0), is_whole, "Malformed WARC record", name)
 
@@ -160,7 +162,8 @@ def _split(records: DataFrame) -> DataFrame:
     parts = located.withColumn("cut", cut).withColumns(
         {"payload": payload, "declared": declared, "holds_payload": holds_payload}
     )
-    digests = parts.withColumn("digest", F.when(col("holds_payload"), F.sha2("payload", 256)).otherwise(col("declared")))
+    digest = F.when(col("holds_payload"), F.sha2("payload", 256)).otherwise(col("declared"))
+    digests = parts.withColumn("digest", digest)
     agrees = col("declared").isNull() | (col("digest") == col("declared"))
     return digests.select(
         F.substring(record, 1, col("cut")).alias("header"),

@@ -1,9 +1,11 @@
+import gzip
 import hashlib
 from datetime import UTC, datetime
 
 import pytest
 
 from riskloom.llm.warc import page_records, read_archive, write_archive
+from riskloom.llm.warc_files import read_warc_files, write_warc_files
 from riskloom.session import small_frame
 from tests.llm.corpora import prose, with_extra_columns
 
@@ -91,3 +93,19 @@ def test_a_damaged_store_is_noticed(spark, output_dir, stored, complaint):
 def test_an_empty_table_gives_an_empty_archive(spark, output_dir):
     write_archive(page_records(small_frame(spark, [], PAGES), CAPTURED), output_dir)
     assert read_archive(spark, output_dir).collect() == []
+
+
+def test_standard_files_pass_through_an_archive_unchanged(spark, tmp_path):
+    records = [record(block) for block in (b"", b"WARC/1.0\r\n\r\n", b"\xff" * 9_000_000, b"same", b"same")]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/first crawl.warc").write_bytes(b"".join(records[:2]))
+    (tmp_path / "in/second.warc.gz").write_bytes(b"".join(map(gzip.compress, records[2:])))
+    write_archive(read_warc_files(spark, f"{tmp_path}/in"), f"{tmp_path}/archive")
+    write_warc_files(read_archive(spark, f"{tmp_path}/archive"), f"{tmp_path}/out")
+
+    assert sorted(row.record for row in read_warc_files(spark, f"{tmp_path}/out").collect()) == sorted(records)
+    assert sum(len(gzip.decompress(file.read_bytes())) for file in tmp_path.glob("out/*")) == sum(map(len, records))
+    # This file is cut off on purpose.
+    (tmp_path / "in/third.warc").write_bytes(records[3][:-5])
+    with pytest.raises(Exception, match="third.warc holds a malformed record"):
+        read_warc_files(spark, f"{tmp_path}/in").count()
