@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from riskloom.llm.batches import bounds_of, flat, lists_of, map_groups, nested, slices, text_or_empty, text_slices
-from riskloom.llm.relations import named
+from riskloom.llm.batches import bounds_of, flat, lists_of, map_groups, nested, slices, text_slices
+from riskloom.llm.relations import identified_texts
 from riskloom.llm.vocabulary import Vocabulary
 
 # A text of more bytes is spread over tasks, in leaves of at most so many.
@@ -51,7 +51,7 @@ def encode(
             for part in text_slices(batch["text"], SLICE_BYTES):
                 yield pa.record_batch({"id": batch["id"][part], "ids": encode_texts(vocabulary, batch["text"][part])})
 
-    texts = documents.select(named(id_column).cast("bigint").alias("id"), text_or_empty(named(text_column)).alias("text"))
+    texts = identified_texts(documents, id_column, text_column)
     is_long = F.octet_length("text") > leaf_bytes
     single_leaves = texts.where(~is_long).mapInArrow(encode_whole, "id bigint, ids array<int>")
     trees = _encode_across_tasks(texts.where(is_long), vocabulary, leaf_bytes)
@@ -157,7 +157,8 @@ def _encode_across_tasks(texts: DataFrame, vocabulary: Vocabulary, leaf_bytes: i
 def _stretches(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """The distinct stretches that the tokenizer treats apart, and each text as a list of their numbers."""
     texts = texts.cast(pa.string())
-    parts = pc.ascii_split_whitespace(texts) if vocabulary.splits_at_spaces else nested(texts, np.arange(len(texts) + 1))
+    unsplit = nested(texts, np.arange(len(texts) + 1))
+    parts = pc.ascii_split_whitespace(texts) if vocabulary.splits_at_spaces else unsplit
     coded = parts.flatten().dictionary_encode()
     return coded.dictionary, nested(coded.indices, bounds_of(parts.value_lengths().to_numpy()))
 

@@ -187,5 +187,5 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         edges = [{"stop": 0}, *removed, {"start": len(text)}]
         return b"".join(text[before["stop"] : after["start"]] for before, after in pairwise(edges))
 
-    pairs = zip(texts, spans)
-    return pa.array([remainder(text.as_py(), cuts.as_py()) if text.is_valid else None for text, cuts in pairs], "binary")
+    remainders = [remainder(text.as_py(), cuts.as_py()) if text.is_valid else None for text, cuts in zip(texts, spans)]
+    return pa.array(remainders, pa.binary())

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from riskloom.llm.batches import lists_of, text_or_empty
-from riskloom.llm.relations import named
+from riskloom.llm.batches import lists_of
+from riskloom.llm.relations import named, text_or_empty
 from riskloom.sources.scratch import Scratch
 
 UNDETERMINED = "und"

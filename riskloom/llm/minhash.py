@@ -9,11 +9,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from riskloom.llm.batches import bounds_of, flat, lists_of, matrix, text_or_empty, text_slices
+from riskloom.llm.batches import bounds_of, flat, lists_of, matrix, text_slices
+from riskloom.llm.chances import least_successes
 from riskloom.llm.components import connected_components, unite
-from riskloom.llm.relations import first_per, named
+from riskloom.llm.relations import first_per, named, text_or_empty
 from riskloom.llm.tiles import spanning_links
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import Scratch, materialize
@@ -93,11 +93,8 @@ class MinHash:
 
     def least_estimate(self) -> float:
         """The estimate below which a pair at the threshold falls with a chance of at most ``estimate_risk``."""
-        if self.threshold == 1:
-            return 1.0
-        agree, n = self.threshold + (1 - self.threshold) / 2**self.bits, self.hashes
-        logs = (math.log(math.comb(n, k)) + k * math.log(agree) + (n - k) * math.log1p(-agree) for k in range(n + 1))
-        return self._corrected(sum(tail <= self.estimate_risk for tail in accumulate(map(math.exp, logs))))
+        equal_field = self.threshold + (1 - self.threshold) / 2**self.bits
+        return self._corrected(least_successes(self.hashes, equal_field, self.estimate_risk))
 
     def _corrected(self, equal_fields: np.ndarray | int) -> np.ndarray | float:
         by_chance = 1 / 2**self.bits

@@ -6,20 +6,21 @@ every piece, and the n-th piece of a length takes the n-th place of that length.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from riskloom.llm.batches import bounds_of, flat, nested, text_or_empty, text_slices
+from riskloom.llm.batches import bounds_of, flat, nested, text_slices
 from riskloom.llm.bpe import SLICE_BYTES, encode_texts
 from riskloom.llm.configurations import PackingPlan, plan_packing
-from riskloom.llm.relations import named
+from riskloom.llm.relations import identified_texts, named
 from riskloom.llm.vocabulary import Vocabulary
+from riskloom.operators.ordering import number_rows
 from riskloom.session import small_frame
 from riskloom.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def cut_into_pieces(
                 columns = [batch["id"][part].take(owner), piece.astype(np.int32), piece * capacity, length, ids]
                 yield pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
 
-    texts = documents.select(named(id_column).cast("bigint").alias("id"), text_or_empty(named(text_column)).alias("text"))
+    texts = identified_texts(documents, id_column, text_column)
     pieces = texts.mapInArrow(cut, "id bigint, piece int, start bigint, length bigint, ids array<int>")
     return pieces.withColumnRenamed("id", id_column)
 
@@ -69,15 +70,18 @@ def pack(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "pie
         pieces.select(
             F.when(col("length") > 0, col("length").cast("bigint")).alias("length"),
             F.xxhash64(*map(named, keys)).alias("order"),
+            F.spark_partition_id().alias("origin"),
             F.struct("*").alias("piece"),
         )
     )
     sized = rows.where(col("length").isNotNull())
     histogram = dict(sized.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     # The number of places depends on the capacity and not on the number of pieces.
-    places = F.broadcast(small_frame(spark, _places(plan_packing(histogram, capacity)), _PLACES))
+    places = F.broadcast(small_frame(spark, _places(plan_packing(histogram, capacity), histogram), _PLACES))
+    # The partition that a row came from only lets Spark divide a great many rows of equal keys among tasks.
+    ranked, _ = number_rows(sized, ["length", "order", "origin"], "rank")
     nth = col("rank") - col("first_rank")
-    placed = _ranked(sized, histogram).join(places, "length").where((nth >= 0) & (col("rank") < col("end_rank")))
+    placed = ranked.join(places, "length").where((nth >= 0) & (col("rank") < col("end_rank")))
     packed = placed.select(
         "piece",
         F.expr("first_sequence + (rank - first_rank) DIV pieces").alias("sequence_id"),
@@ -95,9 +99,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), col("parts.offset").alias("offsets"))
 
 
-def _places(plan: PackingPlan) -> Iterator[tuple[int, ...]]:
+def _places(plan: PackingPlan, histogram: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
     """A row of ``_PLACES`` for each length of each configuration, with the ranks of the pieces that it takes."""
-    taken, sequence = Counter(), 0
+    lengths, sequence = sorted(histogram), 0
+    taken = dict(zip(lengths, accumulate((histogram[length] for length in lengths), initial=1)))
     for configuration, sequences in plan.uses.items():
         offset = 0
         for length, pieces in configuration:
@@ -105,19 +110,3 @@ def _places(plan: PackingPlan) -> Iterator[tuple[int, ...]]:
             taken[length] += sequences * pieces
             offset += length * pieces
         sequence += sequences
-
-
-def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add each row's ``rank`` among those of its length. A frequent length is numbered in many lanes at once."""
-    spark = rows.sparkSession
-    lane_rows = sum(histogram.values()) // (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
-    lanes = [(length, -(-count // lane_rows)) for length, count in histogram.items()]
-    dealt = rows.join(F.broadcast(small_frame(spark, lanes, "length bigint, lanes bigint")), "length")
-    dealt = dealt.withColumn("lane", F.pmod("order", col("lanes")))
-
-    # There is a lane for each length, and eight more for each partition.
-    sizes = dealt.groupBy("length", "lane").count()
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - col("count")
-    within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("order")) - 1
-    starts = F.broadcast(sizes.select("length", "lane", before.alias("before")))
-    return dealt.join(starts, ["length", "lane"]).withColumn("rank", col("before") + within)

@@ -48,7 +48,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = chunking.remove_repeated_passages(documents, spans_column="removed_spans")
     removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
-    return cleaned.select("doc_id", (removed > 0).alias("has_repeats"), removed.alias("removed_bytes"), "removed_spans", "text")
+    return cleaned.select(
+        "doc_id", (removed > 0).alias("has_repeats"), removed.alias("removed_bytes"), "removed_spans", "text"
+    )
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,8 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     """Pack documents. A checksum stands in for the tokens of each piece, so that they need not be shuffled."""
     vocabulary = Vocabulary(tokenizer_file(tokenizer_dir))
     pieces = packing.cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", _digest_of_ids(zlib.crc32, "bigint")).drop("ids"), SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", _digest_of_ids(zlib.crc32, "bigint")).drop("ids")
+    return packing.pack(checked, SEQUENCE_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

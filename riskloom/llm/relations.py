@@ -1,4 +1,4 @@
-"""Selections that stay balanced when one key holds a large share of the rows."""
+"""Reading the columns that callers name, and selections that stay balanced when one key holds many of the rows."""
 
 from __future__ import annotations
 
@@ -31,6 +31,17 @@ def named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def text_or_empty(text: Column | str) -> Column:
+    """A text that tasks can decode: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Just the ``id`` and the decodable ``text`` of each row."""
+    text = text_or_empty(named(text_column))
+    return documents.select(named(id_column).cast("bigint").alias("id"), text.alias("text"))
+
+
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
     return F.coalesce(F.forall(vector, lambda component: F.abs(component) < float("inf")), F.lit(False))

@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -56,10 +57,11 @@ class _Tile:
         # Doubles multiply far faster, and are exact as long as no sum can pass 2^53.
         kind = np.float64 if largest * self.queries.shape[1] < 1 << 53 else np.int64
         for dimensions in np.array_split(np.arange(self.queries.shape[1]), lists):
-            yield (self.queries[:, dimensions].astype(kind) @ self.vectors[:, dimensions].astype(kind).T).astype(np.int64)
+            scores = self.queries[:, dimensions].astype(kind) @ self.vectors[:, dimensions].astype(kind).T
+            yield scores.astype(np.int64)
 
     def resolve(self, pairs: np.ndarray) -> np.ndarray:
-        """Rows of query, candidate id and exact score, for those of the flat ``pairs`` that reach the cutoff."""
+        """Phase 3: rows of query, candidate id and exact score, for the flat ``pairs`` that reach the cutoff."""
         query, row = np.divmod(pairs, len(self.ids))
         scores, step = np.empty(len(pairs), np.int64), _LOOKUP_COMPONENTS // (self.queries.shape[1] + 1) + 1
         for part in (slice(start, start + step) for start in range(0, len(pairs), step)):
@@ -103,18 +105,26 @@ def top_k(
         for block in range(blocks):
             rows = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().sort_by("id")
             ids, vectors = rows["id"].to_numpy(), _padded(rows["vector"].combine_chunks(), width)
-            cutoffs = np.full(len(ids), _NO_CUTOFF)
-
-            offered = _ranked(stored, ids, vectors, cutoffs, k, partial(_list_heads, lists=lists, k=k))
-            kth_best = offered.where(col("rank") == k).toArrow()
-            cutoffs[np.searchsorted(ids, kth_best["query_id"])] = kth_best["score"]
-
-            answers = _ranked(stored, ids, vectors, cutoffs, k, partial(_above_threshold, lists=lists))
-            answers.write.parquet(f"{folder}/{block}")
+            _search_block(stored, ids, vectors, k, lists, f"{folder}/{block}")
     found = spark.read.schema(_RESULT).option("recursiveFileLookup", True).parquet(folder)
     return found.withColumnRenamed("id", id_column)
 
 
+def _search_block(stored: DataFrame, ids: np.ndarray, vectors: np.ndarray, k: int, lists: int, path: str) -> None:
+    """Take one block of queries, sorted by id, through the three phases, and write its answers."""
+    context = stored.sparkSession.sparkContext
+    block, no_cutoffs = context.broadcast((ids, vectors)), context.broadcast(np.full(len(ids), _NO_CUTOFF))
+    offered = _ranked(stored, block, no_cutoffs, k, partial(_list_heads, lists=lists, k=k))
+    kth_best = offered.where(col("rank") == k).toArrow()
+
+    found = np.full(len(ids), _NO_CUTOFF)
+    found[np.searchsorted(ids, kth_best["query_id"])] = kth_best["score"]
+    cutoffs = context.broadcast(found)
+    _ranked(stored, block, cutoffs, k, partial(_above_threshold, lists=lists)).write.parquet(path)
+    for variable in (block, no_cutoffs, cutoffs):
+        variable.unpersist()
+
+
 def _list_heads(tile: _Tile, lists: int, k: int) -> np.ndarray:
     """Phase 1: the pairs at the top of any list. One more than ``k``, since the query itself may be among them."""
     depth = min(k + 1, len(tile.ids))
@@ -138,16 +148,12 @@ def _above_threshold(tile: _Tile, lists: int) -> np.ndarray:
 
 
 def _ranked(
-    stored: DataFrame,
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    cutoffs: np.ndarray,
-    k: int,
-    choose: Callable[[_Tile], np.ndarray],
+    stored: DataFrame, block: Broadcast, cutoffs: Broadcast, k: int, choose: Callable[[_Tile], np.ndarray]
 ) -> DataFrame:
     """One pass over the candidates: the ``k`` best of the pairs that ``choose`` picks, by their exact scores."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = block.value
         parts = [slice(start, start + _TILE_QUERIES) for start in range(0, len(queries), _TILE_QUERIES)]
         leaders = [np.empty((0, 3), np.int64) for _ in parts]
         for batch in batches:
@@ -155,7 +161,7 @@ def _ranked(
                 rows = batch[start : start + _TILE_CANDIDATES]
                 ids, vectors = rows["id"].to_numpy(), _padded(rows["vector"], queries.shape[1])
                 for place, part in enumerate(parts):
-                    tile = _Tile(query_ids[part], queries[part], cutoffs[part], ids, vectors)
+                    tile = _Tile(query_ids[part], queries[part], cutoffs.value[part], ids, vectors)
                     leaders[place] = _best(np.vstack([leaders[place], tile.resolve(choose(tile))]), k)
         for part, (query, ids, scores) in zip(parts, map(np.transpose, leaders)):
             yield pa.record_batch({"query_id": query_ids[part][query], "id": ids, "score": scores})

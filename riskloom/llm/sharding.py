@@ -61,7 +61,7 @@ def write_shards(
 
 
 def fisher_yates(size: Column, seed: Column) -> Column:
-    """A uniformly random order of 0 to ``size`` - 1: each number in turn joins the end and swaps with a random place."""
+    """A uniformly random order of 0 to ``size`` - 1: each in turn joins the end and swaps with a random place."""
 
     def swap_in(order: Column, number: Column) -> Column:
         place = F.pmod(F.xxhash64(seed, number), number + 1).cast("int")
@@ -76,7 +76,8 @@ def _positions(scattered: DataFrame, seed: int) -> DataFrame:
     sizes = scattered.groupBy("pile", "bucket").count().withColumn("all", F.lit(0))
     buckets = with_preceding(sizes, ["all"], ["bucket"], sums={"first": col("count")})
     order = fisher_yates(col("count"), F.xxhash64(F.lit(seed), "bucket"))
-    shuffled = buckets.repartition("pile").withColumn("positions", F.transform(order, lambda place: col("first") + place))
+    positions = F.transform(order, lambda place: col("first") + place)
+    shuffled = buckets.repartition("pile").withColumn("positions", positions)
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "positions")))
     return shuffled.groupBy("pile").agg(F.flatten(in_order["positions"]).alias("positions"))
 

@@ -36,7 +36,8 @@ def test_decoding_corrects_wrong_bits(languages):
 def test_an_unreliable_bit_counts_less():
     code, margins = np.array([[1, 1], [-1, -1]]), np.array([[2.0, -3.0]])
     for reliability, winner in (([1.0, 1.0], 1), ([1.0, 0.5], 0)):
-        assert LanguageModel(("a", "b"), code, np.empty(0), np.array([reliability] * 2)).decode(margins).argmax() == winner
+        model = LanguageModel(("a", "b"), code, np.empty(0), np.array([reliability] * 2))
+        assert model.decode(margins).argmax() == winner
 
 
 def test_unseen_texts_are_recognised(spark, model):

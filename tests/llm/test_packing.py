@@ -44,7 +44,8 @@ def test_a_plan_has_exactly_one_place_for_each_piece(histogram):
 
 
 @pytest.mark.parametrize(
-    ("histogram", "optimum"), [({51: 60, 27: 60, 26: 60, 23: 120}, 90), ({40: 100, 30: 200}, 100), ({44: 90, 28: 180}, 90)]
+    ("histogram", "optimum"),
+    [({51: 60, 27: 60, 26: 60, 23: 120}, 90), ({40: 100, 30: 200}, 100), ({44: 90, 28: 180}, 90)],
 )
 def test_the_program_finds_optima_that_greedy_packing_misses(histogram, optimum):
     assert plan_packing(histogram, 100).sequences == optimum < best_fit_decreasing(histogram, 100)
@@ -94,6 +95,7 @@ def test_the_manifest_has_the_checksums_of_the_library_and_wastes_no_sequence(sp
     pieces, tokens = packed_pieces(spark, small_dir).collect(), sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == tokens
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *ids[piece.doc_id][piece.start :][:2_048]))
+        own = ids[piece.doc_id][piece.start :][:2_048]
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *own))
     assert_gapless(pieces, 2_048)
     assert len({piece.sequence_id for piece in pieces}) == -(-tokens // 2_048)

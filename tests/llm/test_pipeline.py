@@ -11,7 +11,8 @@ LETTERS = {"aa": "abcdefghijklm", "bb": "nopqrstuvwxyz"}
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer):
     rows = [(seed, prose(seed, 150, letters=LETTERS[lang]), lang) for seed, lang in enumerate([*LETTERS] * 10)]
     clean, quoted = {number: text for number, text, _ in rows}, " ".join(rows[2][1].split()[40:100])
-    rows += [(30, None, "aa"), (31, "", None), (32, "12 34", "bb"), (33, rows[0][1], None), (34, rows[1][1] + " nop", "bb")]
+    rows += [(30, None, "aa"), (31, "", None), (32, "12 34", "bb")]
+    rows += [(33, rows[0][1], None), (34, rows[1][1] + " nop", "bb")]
     rows += [(35, f"{prose(35, 90, letters=LETTERS['aa'])} {quoted}", "aa"), rows[4]]
     rows += [(None, prose(36, 20_000, letters=LETTERS["bb"]), None)]
     docs = with_extra_columns(small_frame(spark, [(*row, None, None) for row in rows], SCHEMA), "id", "length", "kept")

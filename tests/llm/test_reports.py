@@ -30,7 +30,12 @@ def folder(small_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "report",
-    [queries.near_duplicate_documents, queries.near_duplicate_embeddings, queries.nearest_vectors, queries.archived_pages],
+    [
+        queries.near_duplicate_documents,
+        queries.near_duplicate_embeddings,
+        queries.nearest_vectors,
+        queries.archived_pages,
+    ],
 )
 def test_report_matches_its_statement(spark, folder, report):
     assert_matches_statement(report(spark, folder), report.__name__, folder)

@@ -18,7 +18,7 @@ def brute_force(queries, candidates, k):
             yield query, rank, other, -score
 
 
-@pytest.mark.parametrize(("lists", "size"), [(2, 2), (3, 100), (9, 300_000_000)], ids=["ties", "signed", "beyond doubles"])
+@pytest.mark.parametrize(("lists", "size"), [(2, 2), (3, 100), (9, 300_000_000)], ids=["ties", "signed", "huge"])
 def test_results_equal_brute_force(spark, as_if_large, lists, size):
     chance = random.Random(lists)
     vectors = [[chance.randint(-size, size) for _ in range(7)] for _ in range(200)]
@@ -31,7 +31,7 @@ def test_results_equal_brute_force(spark, as_if_large, lists, size):
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [0.5, -0.001]), (2, [-1.0, 0.0]), (3, [-0.5, 0.25])]
-    odd = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (8, [1e30, 0.0]), (None, [1.0, 1.0])]
+    odd = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (8, [1e30]), (None, [1.0, 1.0])]
     rows = small_frame(spark, usable * 2 + odd, "vec_id bigint, embedding array<float>")
     vectors = with_extra_columns(rows.withColumn("embedding", quantized(col("embedding"), 256)), "id", "score", "rank")
     integers = [(1, [128, -1]), (2, [-256, 0]), (3, [-128, 64])]

@@ -59,4 +59,5 @@ def test_fewer_records_than_shards(spark, output_dir, size):
 
 def test_the_report_describes_every_document(spark, small_dir):
     sizes = {row.doc_id: len(row.text.encode()) + 1 for row in read_table(spark, small_dir, "documents").collect()}
-    assert sorted((row.doc_id, row.size) for row in in_order(shuffled_shards(spark, small_dir), 8)) == sorted(sizes.items())
+    rows = in_order(shuffled_shards(spark, small_dir), 8)
+    assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes.items())
