@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,8 @@ BLOCK_COMPONENTS = 2_000_000
 # Tasks score this many queries against this many candidates at a time.
 _TILE_QUERIES, _TILE_CANDIDATES = 128, 4_096
 _LOOKUP_COMPONENTS = 1 << 20
-# Squared lengths up to this keep every score, and every bound on one, within 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**61
-_NO_CUTOFF = -(1 << 62)
+_MAX_SCORE = (1 << 63) - 1
+_NO_CUTOFF = -_MAX_SCORE
 _RESULT = "query_id bigint, rank int, id bigint, score bigint"
 
 
@@ -51,21 +50,31 @@ class _Tile:
     ids: np.ndarray
     vectors: np.ndarray
 
+    @cached_property
+    def bound(self) -> int:
+        """A number above the size of any sum of products."""
+        sizes = [max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (self.queries, self.vectors)]
+        return math.prod(sizes) * self.queries.shape[1] + 1
+
+    @property
+    def integers(self) -> type:
+        return np.int64 if self.bound < 1 << 61 else object
+
     def score_lists(self, lists: int) -> Iterator[np.ndarray]:
         """The partial scores of each range of dimensions, by query and candidate."""
-        largest = int(np.abs(self.queries).max(initial=0)) * int(np.abs(self.vectors).max(initial=0))
         # Doubles multiply far faster, and are exact as long as no sum can pass 2^53.
-        kind = np.float64 if largest * self.queries.shape[1] < 1 << 53 else np.int64
+        kind = np.float64 if self.bound < 1 << 53 else self.integers
         for dimensions in np.array_split(np.arange(self.queries.shape[1]), lists):
             scores = self.queries[:, dimensions].astype(kind) @ self.vectors[:, dimensions].astype(kind).T
-            yield scores.astype(np.int64)
+            yield scores.astype(self.integers)
 
     def resolve(self, pairs: np.ndarray) -> np.ndarray:
         """Phase 3: rows of query, candidate id and exact score, for the flat ``pairs`` that reach the cutoff."""
         query, row = np.divmod(pairs, len(self.ids))
         scores, step = np.empty(len(pairs), np.int64), _LOOKUP_COMPONENTS // (self.queries.shape[1] + 1) + 1
         for part in (slice(start, start + step) for start in range(0, len(pairs), step)):
-            scores[part] = np.einsum("ij,ij->i", self.queries[query[part]], self.vectors[row[part]])
+            exact = np.einsum("ij,ij->i", self.queries[query[part]], self.vectors[row[part]], dtype=self.integers)
+            scores[part] = exact.clip(-_MAX_SCORE, _MAX_SCORE)
         counts = (scores >= self.cutoffs[query]) & (self.query_ids[query] != self.ids[row])
         return np.column_stack([query, self.ids[row], scores])[counts]
 
@@ -90,8 +99,8 @@ def top_k(
     candidates gets all of them. Queries run against all candidates in blocks of about ``block_components``.
 
     A shorter vector counts as padded with zeros. Rows without an id or a vector take no part, nor do vectors with
-    a null component or so long (over 1.5e9) that their scores might not fit in 64 bits. Of rows that share an id,
-    the least vector stands for it. Other columns are ignored.
+    a null component. A score beyond 64 bits counts as the nearest one that fits. Of rows that share an id, the
+    least vector stands for it. Other columns are ignored.
     """
     if k < 1 or lists < 1:
         raise ValueError("k and lists must be positive")
@@ -122,7 +131,7 @@ def _search_block(stored: DataFrame, ids: np.ndarray, vectors: np.ndarray, k: in
     cutoffs = context.broadcast(found)
     _ranked(stored, block, cutoffs, k, partial(_above_threshold, lists=lists)).write.parquet(path)
     for variable in (block, no_cutoffs, cutoffs):
-        variable.unpersist()
+        variable.destroy()
 
 
 def _list_heads(tile: _Tile, lists: int, k: int) -> np.ndarray:
@@ -134,7 +143,9 @@ def _list_heads(tile: _Tile, lists: int, k: int) -> np.ndarray:
 
 def _above_threshold(tile: _Tile, lists: int) -> np.ndarray:
     """Phase 2: the pairs that some list reports, and that can reach the cutoff if all other lists just miss it."""
-    thresholds = -(-tile.cutoffs // lists)
+    cutoffs = tile.cutoffs.astype(tile.integers).clip(-tile.bound, tile.bound)
+    cutoffs[tile.cutoffs == _NO_CUTOFF] = -tile.bound
+    thresholds = -(-cutoffs // lists)
     reported, excesses = [], []
     for scores in tile.score_lists(lists):
         entries = np.flatnonzero(scores >= thresholds[:, None])
@@ -144,7 +155,7 @@ def _above_threshold(tile: _Tile, lists: int) -> np.ndarray:
     query = pairs // len(tile.ids)
     upper_bounds = lists * (thresholds[query] - 1)
     np.add.at(upper_bounds, pair_of_entry, np.concatenate(excesses))
-    return pairs[upper_bounds >= tile.cutoffs[query]]
+    return pairs[upper_bounds >= cutoffs[query]]
 
 
 def _ranked(
@@ -181,8 +192,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     typed = rows.select(
         named(id_column).cast("bigint").alias("id"), named(vector_column).cast("array<bigint>").alias("vector")
     )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return first_per(typed.where(col("id").isNotNull() & (squared_length <= _MAX_SQUARED_LENGTH)), ["id"], ["vector"])
+    is_whole = col("id").isNotNull() & F.forall("vector", lambda component: component.isNotNull())
+    return first_per(typed.where(is_whole), ["id"], ["vector"])
 
 
 def _padded(vectors: pa.ListArray, width: int) -> np.ndarray:

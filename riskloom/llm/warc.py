@@ -15,7 +15,7 @@ from pyspark.sql.functions import col
 
 from riskloom.llm.relations import first_per, named, split_repeats
 from riskloom.operators.skew import lookup_join
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import Scratch, materialize
 
 RESPONSE, REVISIT = "response", "revisit"
 # The standard's name for a revisit whose payload equals an earlier one.
@@ -83,17 +83,15 @@ def write_archive(records: DataFrame, path: str) -> None:
     A null record is skipped. A record whose length is not the declared one, or whose payload does not have the
     hexadecimal SHA-256 that it declares, fails the job.
     """
-    parts = _split(records.select("record").dropna())
-    parts.select("header", "digest", "holds_payload").write.parquet(f"{path}/headers", compression="zstd")
+    with Scratch(records.sparkSession) as scratch:
+        parts = scratch.table(_split(records.select("record").dropna()))
+        parts.select("header", "digest", "holds_payload").write.parquet(f"{path}/headers", compression="zstd")
 
-    headers = records.sparkSession.read.schema(_HEADERS).parquet(f"{path}/headers")
-    repeated = headers.where("holds_payload").groupBy("digest").count().where("count > 1")
-    payloads = parts.where("holds_payload").select("digest", "payload")
-    if not repeated.isEmpty():
+        payloads = parts.where("holds_payload").select("digest", "payload")
         # Payloads that occur once go straight to their files.
-        single, several = split_repeats(payloads, "digest", repeated)
-        payloads = single.unionByName(first_per(several, ["digest"], ["digest"]))
-    payloads.write.parquet(f"{path}/payloads", compression="zstd")
+        single, several = split_repeats(payloads, "digest", payloads.groupBy("digest").count().where("count > 1"))
+        distinct = single.unionByName(first_per(several, ["digest"], ["digest"]))
+        distinct.write.parquet(f"{path}/payloads", compression="zstd")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

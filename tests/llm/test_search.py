@@ -9,11 +9,13 @@ from riskloom.session import small_frame
 from tests.llm.corpora import with_extra_columns
 
 SCHEMA = "vec_id bigint, embedding array<bigint>"
+LARGEST = 2**63 - 1
 
 
 def brute_force(queries, candidates, k):
     for query, asked in queries:
-        scores = [(-sum(a * b for a, b in zip(asked, vector)), other) for other, vector in candidates if other != query]
+        exact = [(sum(a * b for a, b in zip(asked, vector)), other) for other, vector in candidates if other != query]
+        scores = [(-max(-LARGEST, min(score, LARGEST)), other) for score, other in exact]
         for rank, (score, other) in enumerate(sorted(scores)[:k], start=1):
             yield query, rank, other, -score
 
@@ -30,11 +32,11 @@ def test_results_equal_brute_force(spark, as_if_large, lists, size):
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(1, [0.5, -0.001]), (2, [-1.0, 0.0]), (3, [-0.5, 0.25])]
-    odd = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (8, [1e30]), (None, [1.0, 1.0])]
+    usable = [(1, [0.5, -0.001]), (2, [-1.0, 0.0]), (3, [-0.5, 0.25]), (8, [1e30]), (9, [2.0**45, 1.0])]
+    odd = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (None, [1.0, 1.0])]
     rows = small_frame(spark, usable * 2 + odd, "vec_id bigint, embedding array<float>")
     vectors = with_extra_columns(rows.withColumn("embedding", quantized(col("embedding"), 256)), "id", "score", "rank")
-    integers = [(1, [128, -1]), (2, [-256, 0]), (3, [-128, 64])]
+    integers = [(1, [128, -1]), (2, [-256, 0]), (3, [-128, 64]), (8, [LARGEST]), (9, [2**53, 256])]
     assert sorted(map(tuple, top_k(vectors, vectors, k=5).collect())) == list(brute_force(integers, integers, 5))
 
 
