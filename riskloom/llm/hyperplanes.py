@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by random hyperplanes (Charikar, "Similarity Estimation Techniques", 2002).
 
-Each of several tables hashes a vector to the signs of a few random projections. Vectors that share a bucket are
-compared by their exact cosine, and a pair counts only in the first table that brings it together. Tasks return
-each vector's number of links and a spanning forest, never the pairs.
+Each of several tables hashes a vector to the signs of a few random projections, and a pair counts only in the
+first table that brings it together. At first only the signs go to the buckets. A vector follows them to those where
+it has a partner with nearly the same signs, and there the exact cosine decides. Tasks return each vector's number
+of links and a spanning forest, never the pairs.
 
 Two shortcuts keep large families cheap, and both are exact. Equal vectors collapse into one with a weight. Vectors
 within half the threshold angle of a common centre are all linked with each other, so they are counted, not compared.
@@ -11,7 +12,7 @@ within half the threshold angle of a common centre are all linked with each othe
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from riskloom.llm.batches import lists_of, map_groups, matrix
+from riskloom.llm.chances import least_successes
 from riskloom.llm.components import connected_components, unite
 from riskloom.llm.relations import first_per, is_finite, named
 from riskloom.llm.tiles import NO_COHORT, deal_into_tiles
@@ -30,6 +32,13 @@ from riskloom.sources.scratch import Scratch, materialize
 # Centres of large families are looked for among this many vectors, and need this many of them around.
 CENTRE_SAMPLE = 2_048
 CENTRE_SUPPORT = 8
+# So many signs are compared before the vectors are, and a pair at the threshold fails that test this rarely.
+SCREENED_SIGNS = 256
+SCREENING_RISK = 1e-7
+
+_BUCKET = ["scope", "table", "key"]
+_TILE = [*_BUCKET, "low", "high"]
+_PLACE = [*_TILE, "block", "id"]
 
 # By scope (a label and a length of vector): the cohort numbers and the unit vectors of the centres.
 Centres = dict[int, list[tuple[int, np.ndarray]]]
@@ -52,11 +61,15 @@ class Hyperplanes:
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("The threshold and the miss rate must lie between 0 and 1")
 
+    @property
+    def same_sign(self) -> float:
+        """The chance that a random hyperplane leaves a pair at the threshold on one side."""
+        return 1 - math.acos(self.threshold) / math.pi
+
     def shape(self, vectors: int) -> tuple[int, int]:
         """The number of tables, and of bits in each, that keep the miss rate among so many vectors."""
         bits = max(self.min_bits, (vectors // self.bucket_rows).bit_length())
-        same_bucket = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-same_bucket)), bits
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-(self.same_sign**bits))), bits
 
 
 def near_duplicate_vectors(
@@ -85,9 +98,11 @@ def near_duplicate_vectors(
         vectors = scratch.table(first_per(rows.where(col("id").isNotNull()), ["id"], [F.asc_nulls_last("digest")]))
         copies = vectors.where(col("digest").isNotNull()).groupBy("digest", "scope", "vector")
         originals = scratch.table(copies.agg(F.min("id").alias("id"), F.count("*").alias("weight")))
-        hashed = scratch.table(_hashed(originals, method))
+        tables, bits = method.shape(originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+        hashed = scratch.table(_hashed(originals, method, tables, bits))
 
-        links = scratch.table(_links_in_buckets(hashed, method, scratch).unionByName(_links_in_cohorts(hashed)))
+        candidates = _candidates(hashed, method, bits, scratch).join(hashed.drop("scope", "keys"), "id")
+        links = scratch.table(_verified(candidates, method.threshold, bits).unionByName(_links_in_cohorts(hashed)))
         components = connected_components(links, scratch)
         counts = links.groupBy("id").agg(F.sum("links").alias("links"))
         classes = originals.join(counts, "id", "left").join(components, "id", "left")
@@ -115,6 +130,14 @@ def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _keys(signs: np.ndarray, tables: int, bits: int) -> np.ndarray:
+    return signs[:, : tables * bits].reshape(len(signs), tables, bits) @ (1 << np.arange(bits))
+
+
+def _signs(rows: pa.RecordBatch) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(rows["signs"].to_pylist()), np.uint8)).reshape(len(rows), -1)
+
+
 def _by_scope(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     ordered = batch.sort_by("scope")
     scopes, starts = np.unique(ordered["scope"].to_numpy(), return_index=True)
@@ -139,27 +162,30 @@ def _centres(originals: DataFrame, threshold: float) -> Centres:
     return centres
 
 
-def _hashed(originals: DataFrame, method: Hyperplanes) -> DataFrame:
-    """Add each vector's ``keys``, one for each table, and its ``cohort``."""
-    tables, bits = method.shape(originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+def _hashed(originals: DataFrame, method: Hyperplanes, tables: int, bits: int) -> DataFrame:
+    """Add each vector's packed ``signs``, the ``keys`` that they give in each table, and its ``cohort``."""
     centres = _centres(originals, method.threshold)
     # The margin keeps rounding from admitting a vector that lies just outside half the angle.
     half_angle_cosine = math.sqrt((1 + method.threshold) / 2) + 1e-9
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.empty((0, tables * bits))
+        planes = np.empty((0, max(tables * bits, SCREENED_SIGNS)))
         for scope, rows in (part for batch in batches for part in _by_scope(batch)):
             units = _unit_vectors(rows["vector"])
             if len(planes) != units.shape[1]:
-                planes = np.random.default_rng(method.seed).standard_normal((units.shape[1], tables * bits))
-            keys = (units @ planes >= 0).reshape(len(rows), tables, bits) @ (1 << np.arange(bits))
+                planes = np.random.default_rng(method.seed).standard_normal((units.shape[1], planes.shape[1]))
+            signs = units @ planes >= 0
             cohorts = np.full(len(rows), NO_COHORT)
             for cohort, centre in reversed(centres.get(scope, [])):
                 cohorts[units @ centre >= half_angle_cosine] = cohort
-            yield rows.append_column("keys", lists_of(keys)).append_column("cohort", pa.array(cohorts))
+            yield (
+                rows.append_column("signs", pa.array(map(bytes, np.packbits(signs, axis=1)), pa.binary()))
+                .append_column("keys", lists_of(_keys(signs, tables, bits)))
+                .append_column("cohort", pa.array(cohorts))
+            )
 
     rows = originals.drop("digest")
-    return rows.mapInArrow(hash_vectors, f"{rows.schema.toDDL()}, keys array<bigint>, cohort bigint")
+    return rows.mapInArrow(hash_vectors, f"{rows.schema.toDDL()}, signs binary, keys array<bigint>, cohort bigint")
 
 
 def _links_in_cohorts(hashed: DataFrame) -> DataFrame:
@@ -169,38 +195,61 @@ def _links_in_cohorts(hashed: DataFrame) -> DataFrame:
     return members.join(cohorts, "cohort").select("id", "root", (col("total") - col("weight")).alias("links"))
 
 
-def _links_in_buckets(hashed: DataFrame, method: Hyperplanes, scratch: Scratch) -> DataFrame:
+def _candidates(hashed: DataFrame, method: Hyperplanes, bits: int, scratch: Scratch) -> DataFrame:
+    """The tiles in which each vector faces a new partner whose signs leave the threshold within reach."""
+    least_lead = 2 * least_successes(SCREENED_SIGNS, method.same_sign, SCREENING_RISK) - SCREENED_SIGNS
+
+    def directions(tile: pa.RecordBatch) -> np.ndarray:
+        return _signs(tile)[:, :SCREENED_SIGNS] * np.float32(2) - 1
+
+    def screen(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        has_partner = np.zeros(len(batch), bool)
+        for left, right in _new_pairs(batch, bounds, directions, least_lead, bits):
+            has_partner[left] = has_partner[right] = True
+        return batch.select(_PLACE).filter(has_partner)
+
+    members = hashed.select("scope", "id", "cohort", "signs", F.posexplode("keys").alias("table", "key"))
+    tiles = deal_into_tiles(members.withColumn("load", F.lit(1)), _BUCKET, method.block_rows, scratch).drop("load")
+    return map_groups(tiles, _TILE, ["id"], screen, tiles.select(_PLACE).schema)
+
+
+def _verified(candidates: DataFrame, threshold: float, bits: int) -> DataFrame:
     """Per tile and vector that has links there: their number, and the ``root`` of its tree in the tile."""
 
     def verify(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
         ids, weights = batch["id"].to_numpy(), batch["weight"].to_numpy()
         roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-        for start, stop in pairwise(bounds):
-            if stop - start > 1:
-                left, right = (start + ends for ends in _new_pairs(batch[start:stop], method.threshold))
-                np.add.at(links, left, weights[right])
-                np.add.at(links, right, weights[left])
-                unite(roots, left, right)
+        for left, right in _new_pairs(batch, bounds, lambda tile: _unit_vectors(tile["vector"]), threshold, bits):
+            np.add.at(links, left, weights[right])
+            np.add.at(links, right, weights[left])
+            unite(roots, left, right)
         return pa.record_batch({"id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
-    bucket = ["scope", "table", "key"]
-    entries = hashed.select("*", F.posexplode("keys").alias("table", "key"))
-    members = entries.withColumns({"keys": F.slice("keys", 1, col("table")), "load": F.lit(1)})
-    tiles = deal_into_tiles(members, bucket, method.block_rows, scratch).drop("load")
-    return map_groups(tiles, [*bucket, "low", "high"], ["id"], verify, "id bigint, root bigint, links bigint")
-
-
-def _new_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of a tile's rows that neither a cohort nor an earlier table has counted."""
-    units, blocks, cohorts = _unit_vectors(tile["vector"]), tile["block"].to_numpy(), tile["cohort"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    is_linked = units[rows] @ units[columns].T >= threshold
-    left, right = np.nonzero(np.triu(is_linked, 1) if low == high else is_linked)
-    left, right = rows[left], columns[right]
-
-    is_new = (cohorts[left] == NO_COHORT) | (cohorts[left] != cohorts[right])
-    for earlier_keys in matrix(tile["keys"]).T:
-        left, right = left[is_new], right[is_new]
-        is_new = earlier_keys[left] != earlier_keys[right]
-    return left[is_new], right[is_new]
+    return map_groups(candidates, _TILE, ["id"], verify, "id bigint, root bigint, links bigint")
+
+
+def _new_pairs(
+    batch: pa.RecordBatch,
+    bounds: np.ndarray,
+    points_of: Callable[[pa.RecordBatch], np.ndarray],
+    least: float,
+    bits: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per tile, the pairs with an inner product of ``least`` or more that no cohort or earlier table has counted."""
+    for start, stop in pairwise(bounds):
+        if stop - start < 2:
+            continue
+        tile = batch[start:stop]
+        points, blocks, cohorts = points_of(tile), tile["block"].to_numpy(), tile["cohort"].to_numpy()
+        table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+        rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+        is_close = points[rows] @ points[columns].T >= least
+        left, right = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
+        left, right = rows[left], columns[right]
+
+        is_new = (cohorts[left] == NO_COHORT) | (cohorts[left] != cohorts[right])
+        if is_new.any():
+            for earlier_keys in _keys(_signs(tile), table, bits).T:
+                left, right = left[is_new], right[is_new]
+                is_new = earlier_keys[left] != earlier_keys[right]
+            yield start + left[is_new], start + right[is_new]
