@@ -118,7 +118,8 @@ def approve_docs(tables: InputTables, output_dir: str, sign_off: SignOff, approv
     runs = materialize(workspace_runs(tables))
     open_runs = runs.where(~col("docs_approved"))
     due = docs_drift(tables, open_runs, file_changes(tables, open_runs)).where(col("status").isin("drift", "bootstrap"))
-    hashed_files = _document_files(tables).join(due.select(*VERSION, col("current_hash").alias("docs_hash")), VERSION)
+    hashes = due.select(*VERSION, col("current_hash").alias("docs_hash"))
+    hashed_files = splittable_join(_document_files(tables), hashes, VERSION)
     versions = materialize(_side_by_side(hashed_files, [*VERSION, "docs_hash"]).withColumns(sign_off.columns()))
 
     ledger = Ledger(spark, f"{output_dir}/docs_baselines", versions.schema)
@@ -126,7 +127,8 @@ def approve_docs(tables: InputTables, output_dir: str, sign_off: SignOff, approv
     if not approve:
         return index
     unpublished = versions.select(VERSION).join(ledger.read(), VERSION, "left_anti")
-    write_files(generated_files(_document_files(tables)).join(unpublished, VERSION), f"{output_dir}/published_docs")
+    new_files = splittable_join(generated_files(_document_files(tables)), unpublished, VERSION)
+    write_files(new_files, f"{output_dir}/published_docs")
     ledger.append_new(versions, VERSION)
     stored_index = KeyedTable(spark, f"{output_dir}/docs_index", index.schema, ["workspace_id"])
     stored_index.upsert(index)

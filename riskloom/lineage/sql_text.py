@@ -143,7 +143,8 @@ def _items(tokens: DataFrame) -> DataFrame:
     token, before, after = col("token"), col("before"), col("after")
     name, qualifier = _last_part(token), _last_part(token, 2)
     fitting = F.filter("tables", lambda read: qualifier.isNull() | qualifier.isin(read["alias"], read["name"]))["name"]
-    sources = F.when(qualifier == col("step"), F.array("step")).otherwise(F.array_distinct(fitting))
+    reads_itself = (F.size(fitting) == 0) & (qualifier == col("step"))
+    sources = F.when(reads_itself, F.array("step")).otherwise(F.array_distinct(fitting))
 
     starts_item = col("is_outermost") & before.isin("SELECT", "DISTINCT", "ALL", ",")
     ends_item = col("is_outermost") & after.isin(",", ")", "", *_CLAUSES)

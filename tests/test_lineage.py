@@ -79,6 +79,7 @@ HARD_CASES = [
     ("j as (select datediff(day, p.id, p.amount) as d from l p)", {"J.D": {"L.ID", "L.AMOUNT"}}, set()),
     ("j (x, y) as (select id, amount + 1 from l)", {"J.X": {"L.ID"}, "J.Y": {"L.AMOUNT"}}, set()),
     ("j as (select amount as a, a * 2 as b from l)", {"J.A": {"L.AMOUNT"}, "J.B": {"J.A"}}, set()),
+    ("j as (select j.id from l j)", {"J.ID": {"L.ID"}}, set()),
     ("j as (select s.c as d from (select id + amount as c from l) s)", {}, {"fits no known source"}),
     ("j as (select c, fee from r, (select id as c from l) s)", {"J.FEE": {"R.FEE"}}, {"fits no known source"}),
     ("j as (select id + fee as x from l, r)", {"J.X": {"R.FEE"}}, {"fits several sources"}),
