@@ -13,15 +13,17 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
+from itertools import islice, repeat, takewhile
 
 import numpy as np
 
 # Pairs of a length and its number of pieces, longest first.
 Configuration = tuple[tuple[int, int], ...]
+# Lists the pieces up to a length that are still to be placed, longest first.
+SparePieces = Callable[[int], Iterator[int]]
 
 _STEPS_PER_PRICING = 60
 # Pricing rounds that may pass without a better plan.
@@ -108,20 +110,23 @@ def _reweigh(
 def _rounded(
     histogram: Mapping[int, int],
     capacity: int,
-    top_up: Callable[[Iterable[int], int], list[int]],
+    top_up: Callable[[SparePieces, int], list[int]],
     uses: Mapping[Configuration, float],
     round_up_from: float,
 ) -> Counter[Configuration]:
     """Whole uses. Room that a configuration leaves, or whose length has run out, is filled by ``top_up``."""
     left, lengths, plan = dict(histogram), sorted(histogram), Counter()
 
+    def spare(held: Mapping[int, int], longest: int) -> Iterator[int]:
+        for place in reversed(range(bisect_right(lengths, longest))):
+            length = lengths[place]
+            yield from repeat(length, min(capacity // length, left[length] - held.get(length, 0)))
+
     def fill(wanted: Configuration, sequences: float) -> None:
         while sequences > 0 and lengths:
             held = {length: min(pieces, left[length]) for length, pieces in wanted if left[length]} or {lengths[-1]: 1}
             room = capacity - sum(length * pieces for length, pieces in held.items())
-            fitting = (lengths[place] for place in reversed(range(bisect_right(lengths, room))))
-            spare = (repeat(length, min(room // length, left[length] - held.get(length, 0))) for length in fitting)
-            for length in top_up(chain.from_iterable(spare), room):
+            for length in top_up(partial(spare, held), room):
                 held = _with_piece(held, length)
             repeats = min(sequences, *(left[length] // pieces for length, pieces in held.items()))
             plan[_configuration(held)] += repeats
@@ -137,22 +142,19 @@ def _rounded(
     return plan
 
 
-def _best_fit(pieces: Iterable[int], room: int) -> list[int]:
-    """Of pieces in falling order, each that still fits."""
-    chosen = []
-    for length in pieces:
-        if length <= room:
-            chosen.append(length)
-            room -= length
-        if not room:
-            break
+def _best_fit(spare: SparePieces, room: int) -> list[int]:
+    """The longest piece that fits, again and again."""
+    chosen, longest = [], room
+    while length := next(spare(longest), 0):
+        chosen += islice(takewhile(length.__eq__, spare(length)), (room - sum(chosen)) // length)
+        longest = min(room - sum(chosen), length - 1)
     return chosen
 
 
-def _best_subset(pieces: Iterable[int], room: int) -> list[int]:
-    """Those of the pieces that leave the least of ``room``, earlier ones preferred. A bit marks each reachable sum."""
+def _best_subset(spare: SparePieces, room: int) -> list[int]:
+    """The pieces that together leave the least of ``room``, longer ones preferred. A bit marks each reachable sum."""
     sums, steps = 1, []
-    for length in pieces:
+    for length in spare(room):
         steps.append((length, sums))
         sums |= sums << length & (2 << room) - 1
         if sums >> room:

@@ -22,6 +22,7 @@ from riskloom.llm.batches import bounds_of, flat, nested
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Printable characters below the combining marks. NFC leaves them alone, and all Unicode versions class them alike.
 _PLAIN = r"^[\x{21}-\x{7E}\x{A1}-\x{24F}]*$"
+# The steps of the usual lower-casing word tokenizer, which plain text can be taken through in bulk.
 _PLAIN_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -55,10 +56,9 @@ class Vocabulary:
         _check_supported(settings)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._added = {token["content"]: token["id"] for token in added}
+        steps = (settings["normalizer"] or {}).get("normalizers"), settings["pre_tokenizer"].get("pretokenizers")
         # Such a tokenizer drops white space and never looks across it.
-        self.splits_at_spaces = (settings["normalizer"] or {}).get("normalizers") == _PLAIN_NORMALIZERS and settings[
-            "pre_tokenizer"
-        ].get("pretokenizers") == _PLAIN_PRE_TOKENIZERS
+        self.splits_at_spaces = steps == (_PLAIN_NORMALIZERS, _PLAIN_PRE_TOKENIZERS)
 
         ids, suffix = model["vocab"] | self._added, model["end_of_word_suffix"] or ""
         self.size = max(ids.values()) + 1
@@ -168,12 +168,10 @@ def _check_supported(settings: dict) -> None:
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
         raise ValueError("Only byte-level BPE tokenizers are supported")
     unsupported = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
-    for token in settings["added_tokens"]:
-        unsupported += [name for name in ("single_word", "lstrip", "rstrip", "normalized") if token[name]]
+    flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else [])]
+    unsupported += [flag for token in settings["added_tokens"] for flag in flags if token[flag]]
     if decoder and decoder["type"] != "ByteLevel":
         unsupported.append(f"a {decoder['type']} decoder")
-    if settings["normalizer"] is None:
-        unsupported = [name for name in unsupported if name != "normalized"]
     if unsupported:
         raise ValueError(f"The tokenizer uses {', '.join(sorted(set(unsupported)))}, which is not supported")
 
