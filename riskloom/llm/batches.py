@@ -24,8 +24,13 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in batches of at most ``max_bytes`` of ``text``, or of one longer text."""
+    for batch in batches:
+        for part in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), max_bytes):
+            yield batch[part]
+        # A worker outlives its task, and Arrow's allocator would hold on to the peak of every job that it has served.
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

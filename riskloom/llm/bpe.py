@@ -47,9 +47,8 @@ def encode(
     """
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                yield pa.record_batch({"id": batch["id"][part], "ids": encode_texts(vocabulary, batch["text"][part])})
+        for batch in text_slices(batches, SLICE_BYTES):
+            yield pa.record_batch({"id": batch["id"], "ids": encode_texts(vocabulary, batch["text"])})
 
     texts = identified_texts(documents, id_column, text_column)
     is_long = F.octet_length("text") > leaf_bytes
@@ -126,14 +125,13 @@ def _encode_across_tasks(texts: DataFrame, vocabulary: Vocabulary, leaf_bytes: i
     """Scatter the leaves of each text, encode them wherever they land, and gather them for the joins."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                distinct, uses = _stretches(vocabulary, batch["text"][part])
-                trees = [halves(run, leaf_bytes) for run in _each(_assembled(vocabulary.spell(distinct), uses))]
-                rows = batch[part].drop_columns("text").take([row for row, tree in enumerate(trees) for _ in tree])
-                numbers = pa.array([number for tree in trees for number in range(len(tree))], pa.int32())
-                symbols = lists_of([leaf for tree in trees for leaf in tree])
-                yield rows.append_column("leaf", numbers).append_column("symbols", symbols)
+        for batch in text_slices(batches, SLICE_BYTES):
+            distinct, uses = _stretches(vocabulary, batch["text"])
+            trees = [halves(run, leaf_bytes) for run in _each(_assembled(vocabulary.spell(distinct), uses))]
+            rows = batch.drop_columns("text").take([row for row, tree in enumerate(trees) for _ in tree])
+            numbers = pa.array([number for tree in trees for number in range(len(tree))], pa.int32())
+            symbols = lists_of([leaf for tree in trees for leaf in tree])
+            yield rows.append_column("leaf", numbers).append_column("symbols", symbols)
 
     def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ from riskloom.llm.relations import named
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import materialize
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # The hash has this many bits and shifts by one for each byte, so it forgets all but this many bytes.
 _WINDOW = 16
 _NO_CUT = 0xFFFF
@@ -153,10 +153,9 @@ def _chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
         return pa.record_batch(found | {"is_repeat": np.any(elsewhere, axis=0)})
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], _SLICE_BYTES):
-                keys = np.column_stack([batch[name][part] for name in _DOCUMENT])
-                yield describe(batch[part].take(np.unique(keys, axis=0, return_index=True)[1]))
+        for batch in text_slices(batches, _SLICE_BYTES):
+            keys = np.column_stack([batch[name] for name in _DOCUMENT])
+            yield describe(batch.take(np.unique(keys, axis=0, return_index=True)[1]))
 
     return texts.mapInArrow(chunk, "digest bigint, id bigint, version int, start int, size int, is_repeat boolean")
 

@@ -30,7 +30,7 @@ from riskloom.llm.tiles import spanning_links
 from riskloom.operators.skew import lookup_join
 from riskloom.sources.scratch import Scratch, materialize
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _SHINGLES_AT_ONCE = 1_024
 # An odd 64-bit multiplier: 2^64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -220,9 +220,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for batch in batches:
-        for part in text_slices(batch["text"], _SLICE_BYTES):
-            yield batch[part].drop_columns("text"), shingle_sets(batch["text"][part], words)
+    for batch in text_slices(batches, _SLICE_BYTES):
+        yield batch.drop_columns("text"), shingle_sets(batch["text"], words)
 
 
 def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:

@@ -6,8 +6,9 @@ every piece, and the n-th piece of a length takes the n-th place of that length.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,28 +35,34 @@ def cut_into_pieces(
     end_id: int,
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep_ids: bool = True,
 ) -> DataFrame:
-    """Each row's tokens and ``end_id`` in pieces: its id, ``piece``, ``start``, ``length`` and the ``ids``.
+    """Each row's tokens and ``end_id`` in pieces: its id, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids``.
 
+    The checksum is that of the ids as little-endian 32-bit integers. Without ``keep_ids`` it stands in for them.
     Only a document of more than ``capacity`` tokens is cut, and all its pieces but the last are full. A null or
     empty text is the end token alone. Rows with a null or repeated id are cut like any other.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], SLICE_BYTES):
-                tokens, bounds = flat(encode_texts(vocabulary, batch["text"][part]))
-                sizes = np.diff(bounds) + 1
-                owner = np.repeat(np.arange(len(sizes)), -(-sizes // capacity))
-                piece = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                length = np.minimum(sizes[owner] - piece * capacity, capacity)
-                ids = nested(np.insert(tokens, bounds[1:], end_id), bounds_of(length))
-                columns = [batch["id"][part].take(owner), piece.astype(np.int32), piece * capacity, length, ids]
-                yield pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
-
+        for batch in text_slices(batches, SLICE_BYTES):
+            tokens, bounds = flat(encode_texts(vocabulary, batch["text"]))
+            sizes, ids = np.diff(bounds) + 1, np.insert(tokens, bounds[1:], end_id).astype("<i4")
+            owner = np.repeat(np.arange(len(sizes)), -(-sizes // capacity))
+            piece = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            length = np.minimum(sizes[owner] - piece * capacity, capacity)
+            columns = {
+                "id": batch["id"].take(owner),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": length,
+                "ids_crc32": [zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds_of(length))],
+            }
+            yield pa.record_batch(columns | {"ids": nested(ids, bounds_of(length))} if keep_ids else columns)
+
+    schema = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     texts = identified_texts(documents, id_column, text_column)
-    pieces = texts.mapInArrow(cut, "id bigint, piece int, start bigint, length bigint, ids array<int>")
-    return pieces.withColumnRenamed("id", id_column)
+    return texts.mapInArrow(cut, f"{schema}, ids array<int>" if keep_ids else schema).withColumnRenamed("id", id_column)
 
 
 def pack(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "piece")) -> DataFrame:

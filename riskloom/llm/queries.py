@@ -7,14 +7,11 @@ url, html) and ``labels`` (doc_id, quality, toxic).
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Callable
 from datetime import UTC, datetime
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -64,7 +61,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
+        F.arrow_udf(_digests_of_ids, "string")("ids").alias("ids_sha256"),
         F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -86,9 +83,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents. A checksum stands in for the tokens of each piece, so that they need not be shuffled."""
     vocabulary = Vocabulary(tokenizer_file(tokenizer_dir))
-    pieces = packing.cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checked = pieces.withColumn("ids_crc32", _digest_of_ids(zlib.crc32, "bigint")).drop("ids")
-    return packing.pack(checked, SEQUENCE_TOKENS)
+    pieces = packing.cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, keep_ids=False)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +139,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], str | int], kind: str) -> Column:
-    """A digest of the column ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def of_each(ids: pa.Array) -> pa.Array:
-        numbers, bounds = flat(ids)
-        return pa.array([digest(numbers[start:stop].astype("<u4")) for start, stop in pairwise(bounds.tolist())])
-
-    return F.arrow_udf(of_each, kind)("ids")
+def _digests_of_ids(ids: pa.Array) -> pa.Array:
+    """The SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
+    numbers, bounds = flat(ids)
+    return pa.array([hashlib.sha256(numbers[start:stop].astype("<u4")).hexdigest() for start, stop in pairwise(bounds)])
