@@ -6,12 +6,15 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import chunking, language, minhash
 from riskloom.llm.queries import packing_manifest, read_table
-from riskloom.sources.scratch import materialize
+from riskloom.session import create_session
+from riskloom.sources.scratch import new_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +49,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each result is written under its stage's name and read again.
+
+    Without an ``output_dir`` the results go to the shared folder, and last as long as the application.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_dir or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        docs = read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.sf_dir, arguments.output_dir)
