@@ -29,6 +29,7 @@ _SLICE_BYTES = 2 << 20
 _WINDOW = 16
 _NO_CUT = 0xFFFF
 _DOCUMENT = ["id", "version"]
+_CHUNKS = "digest bigint, id bigint, version int, start int, size int, words int, is_repeat boolean"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Chunker:
     """Chunks are longer than ``radius`` bytes, except at the ends of a text, and about twice that on average."""
 
     radius: int = 16
-    max_bytes: int = 120
+    max_bytes: int = 56
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -94,6 +95,7 @@ class Chunker:
 def remove_repeated_passages(
     documents: DataFrame,
     min_bytes: int = 128,
+    min_words: int = 20,
     chunker: Chunker = Chunker(),
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -102,9 +104,10 @@ def remove_repeated_passages(
     """Every row of ``documents``, without the passages of its text that occurred before.
 
     A chunk occurred before if a document with a smaller id, or an earlier place in its own, has the same digest.
-    A passage is a run of such chunks of ``min_bytes`` or more; shorter runs are common phrases, and stay. Some
-    thirty bytes at either end of a repeat stay too, since their chunks reach into the text around it. If
-    ``spans_column`` is given, that column is set to the removed (``start``, ``stop``) byte ranges of the old text.
+    A passage is a run of such chunks that reaches ``min_bytes`` or, where words are short, ``min_words``; shorter
+    runs are common phrases, and stay. Some thirty bytes at either end of a repeat stay too, since their chunks reach
+    into the text around it. If ``spans_column`` is given, that column is set to the removed (``start``, ``stop``)
+    byte ranges of the old text.
 
     Null and empty texts, and rows without an id, pass unchanged. A full copy is left with an empty text. Rows equal
     in id and text are one document and get the same result; different texts of one id are ordered by their hash.
@@ -116,7 +119,7 @@ def remove_repeated_passages(
         F.struct(*[named(name) for name in documents.columns if name != text_column]).alias("others"),
     )
     chunks = _chunks(rows.select(*_DOCUMENT, "text").dropna(), chunker)
-    passages = materialize(_passages(_seen_before(chunks), min_bytes))
+    passages = materialize(_passages(_seen_before(chunks), min_bytes, min_words))
     marked = lookup_join(rows, passages, _DOCUMENT, "left", extra_bytes=32 * F.size("spans"))
 
     # Only the texts that change travel to Python.
@@ -136,17 +139,27 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _word_counts(chunks: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """How many words are followed by white space within each chunk."""
+    is_space, bounds = np.frombuffer(b"".join([*chunks, b" "]), np.uint8) <= 0x20, bounds_of(sizes)
+    ends_word = ~is_space[:-1] & is_space[1:]
+    ends_word[bounds[1:] - 1] = False
+    return np.add.reduceat(ends_word, bounds[:-1], dtype=np.int32)
+
+
 def _chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
     """A row per chunk. It ``is_repeat`` if an earlier occurrence lies among the few megabytes read with it."""
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, start, chunks = chunker.split(batch["text"].to_pylist())
+        sizes = np.fromiter(map(len, chunks), np.int32, len(chunks))
         found = {
             "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks)).view(np.int64),
             "id": batch["id"].to_numpy()[owner],
             "version": batch["version"].to_numpy()[owner],
             "start": start.astype(np.int32),
-            "size": np.fromiter(map(len, chunks), np.int32, len(chunks)),
+            "size": sizes,
+            "words": _word_counts(chunks, sizes),
         }
         _, firsts, same_digest = np.unique(found["digest"], return_index=True, return_inverse=True)
         elsewhere = [found[name] != found[name][firsts[same_digest]] for name in (*_DOCUMENT, "start")]
@@ -157,7 +170,7 @@ def _chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
             keys = np.column_stack([batch[name] for name in _DOCUMENT])
             yield describe(batch.take(np.unique(keys, axis=0, return_index=True)[1]))
 
-    return texts.mapInArrow(chunk, "digest bigint, id bigint, version int, start int, size int, is_repeat boolean")
+    return texts.mapInArrow(chunk, _CHUNKS)
 
 
 def _seen_before(chunks: DataFrame) -> DataFrame:
@@ -168,16 +181,19 @@ def _seen_before(chunks: DataFrame) -> DataFrame:
     salted = chunks.withColumn("salt", F.when(col("is_repeat"), F.hash("id", "start")))
     place = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*_DOCUMENT, "start"))
     later = salted.withColumn("place", place).where("is_repeat OR place > 1")
-    return later.select(*_DOCUMENT, "start", (col("start") + col("size")).alias("stop"))
+    return later.select(*_DOCUMENT, "start", (col("start") + col("size")).alias("stop"), "words")
 
 
-def _passages(repeats: DataFrame, min_bytes: int) -> DataFrame:
+def _passages(repeats: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
     """Per document, the sorted ``spans`` of adjoining repeated chunks that are long enough to go."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
     opens = F.coalesce(col("start") > F.lag("stop").over(in_order), F.lit(True))
-    runs = repeats.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
-    spans = runs.groupBy(*_DOCUMENT, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    long_enough = spans.where(col("stop") - col("start") >= min_bytes)
+    compared = repeats.withColumns({"opens": opens, "last_start": F.lag("start").over(in_order)})
+    runs = compared.withColumn("run", F.count_if("opens").over(in_order))
+    # Repeated rows that were read apart report the same chunk again.
+    words = F.sum(F.when(~col("start").eqNullSafe(col("last_start")), col("words"))).alias("words")
+    spans = runs.groupBy(*_DOCUMENT, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), words)
+    long_enough = spans.where((col("stop") - col("start") >= min_bytes) | (col("words") >= min_words))
     return long_enough.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 

@@ -1,3 +1,4 @@
+import re
 from itertools import groupby
 
 import numpy as np
@@ -6,13 +7,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.chunking import Chunker, remove_repeated_passages
-from tests.llm.corpora import documents, prose, with_extra_columns
+from tests.llm.corpora import documents, prose, with_extra_columns, words
 
 
 def chunks(text):
     return Chunker().split([text.encode()])[2]
 
 
+def short_words(seed, count):
+    return " ".join(word[:3] for word in words(seed, count, letters="abcdefghijklmnop"))
+
+
+def is_phrase(run):
+    return len(run) < 128 and len(re.findall(rb"\S\s", run)) < 20
+
+
 def without_repeats(texts):
     """Read the texts in order, remembering every chunk."""
     seen = set()
@@ -22,7 +31,7 @@ def without_repeats(texts):
             marked.append((chunk in seen, chunk))
             seen.add(chunk)
         runs = [(again, b"".join(chunk for _, chunk in run)) for again, run in groupby(marked, lambda pair: pair[0])]
-        yield b"".join(run for again, run in runs if not again or len(run) < 128).decode()
+        yield b"".join(run for again, run in runs if not again or is_phrase(run)).decode()
 
 
 def test_the_hash_is_the_rolling_gear_hash():
@@ -65,6 +74,23 @@ def test_planted_passages_go_and_clean_texts_stay(spark, request, route):
     assert len(found[211]) < 200
 
 
+def test_passages_of_short_or_ever_the_same_words_go(spark):
+    passages = [short_words(seed, 51) for seed in range(150)]
+    passages += [" ".join([word] * 51) for word in sorted(set(words(0, 50))) if len(word) > 3]
+    texts = [f"{prose(n, 15)} {passage} {prose(5_000 + n, 15)}" for n, passage in enumerate(passages * 2)]
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)))
+    found = [row.text for row in cleaned.orderBy("doc_id").collect()]
+    assert found == list(without_repeats(texts)) and found[:150] == texts[:150]
+    assert all(len(after) <= len(before) - 70 for before, after in list(zip(texts, found))[len(passages) :])
+
+
+def test_a_phrase_stays_however_often_its_row_is_repeated(spark, as_if_large):
+    phrase = prose(1, 17)
+    rows = [(1, phrase), *[(2, f"{phrase} {prose(2, 30)}")] * 200]
+    cleaned = remove_repeated_passages(documents(spark, rows).repartition(4))
+    assert sorted(map(tuple, cleaned.collect())) == rows
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text, other = prose(1, 80), prose(2, 80)
     rows = [(1, text), (1, text), (2, text), (2, text), (2, other), (None, text), (3, None), (4, "")]
@@ -78,5 +104,6 @@ def test_odd_rows_and_clashing_columns(spark):
     assert [tuple(span) for row in found for span in row.removed] == [(0, len(text.encode()))] * 2
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_repeated_passages(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, "")]])
+def test_a_table_without_text_stays_as_it_is(spark, rows):
+    assert remove_repeated_passages(documents(spark, rows)).collect() == rows
