@@ -105,7 +105,7 @@ def fit_language_model(
 
     languages = tuple(sorted(language for language, _ in sizes))
     size = F.create_map(*[F.lit(value) for row in sizes for value in row])[col("language")]
-    drawn = labelled.where(F.pmod(F.hash("text"), size) < sample_per_language).distinct()
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), size) < sample_per_language).distinct()
     number = F.array_position(F.lit(list(languages)), col("language")) - 1
     with Scratch(documents.sparkSession) as scratch:
         sample = scratch.table(drawn.withColumn("language", number))
