@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,11 +106,16 @@ class Ledger:
     schema: StructType
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    # A commit is final, so a marker that was found once is not looked for again.
+    _marked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def batches(self) -> dict[int, str]:
         """The folder of each committed batch, oldest first."""
-        folders = [marker.split("/")[0] for marker in files.matching(self.spark, self.path, f"batch=*/{_COMMITTED}")]
-        return {int(folder.removeprefix("batch=").split("_")[0]): folder for folder in folders}
+        attempts = set(files.matching(self.spark, self.path, "batch=*"))
+        for folder in attempts - self._marked:
+            if files.is_file(self.spark, f"{self.path}/{folder}/{_COMMITTED}"):
+                self._marked.add(folder)
+        return {int(folder.removeprefix("batch=").split("_")[0]): folder for folder in sorted(attempts & self._marked)}
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> int:
         """Add a batch and return its number. Repeating a committed ``batch_no`` does nothing."""

@@ -57,6 +57,20 @@ def test_ledger_ignores_a_stopped_batch_and_a_replayed_one(spark, output_dir):
     assert content(ledger.read()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_a_ledger_checks_each_marker_once_and_still_sees_later_commits(spark, output_dir, monkeypatch):
+    writer, reader = (Ledger(spark, output_dir, frame(spark).schema) for _ in range(2))
+    for amount in range(3):
+        writer.append(frame(spark, ("a", amount)))
+    files.write_text(spark, f"{output_dir}/batch=000000000007_slow/_SUCCESS", "")
+    assert list(reader.batches()) == [0, 1, 2]
+
+    marker, checked, is_file = f"{output_dir}/batch=000000000007_slow/_COMMITTED", [], files.is_file
+    files.write_text(spark, marker, "")
+    monkeypatch.setattr(files, "is_file", lambda session, path: checked.append(path) or is_file(session, path))
+    assert list(reader.batches()) == list(reader.batches()) == [0, 1, 2, 7]
+    assert checked == [marker]
+
+
 def test_keyed_table_upserts_whole_or_not_at_all(spark, output_dir):
     table = KeyedTable(spark, output_dir, frame(spark).schema, ["run_timestamp"])
     table.upsert(frame(spark, *[(key, 1) for key in "abcdef"]))
