@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
-from riskloom.models import blocks, classification
+from riskloom.models import blocks, boosting, classification, regression
 from riskloom.models.preparation import tree_examples
 from riskloom.models.screening import ModelData
 from riskloom.models.training import Training
@@ -48,3 +49,16 @@ def test_folds_share_their_passes_and_score_as_mllib_does(spark, loans, monkeypa
     for name in ("fold", "probability"):
         assert np.allclose(in_order(found.predictions, name), in_order(expected.predictions, name))
     assert np.allclose(found.model.featureImportances.toArray(), expected.model.featureImportances.toArray())
+
+
+def test_boosted_regression_has_the_rounds_and_importances_of_mllib(spark, loans, monkeypatch, output_dir):
+    rows, training = examples(loans, "raroc"), Training(min_rounds=1, max_rounds=9, max_depth=3, tolerance=0.5)
+    expected = regression._boosted_trees(rows, training)
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    monkeypatch.setattr(boosting, "_STORED_EVERY", 2)
+    with settings(spark, IN_BLOCKS):
+        regression._boosted_trees(rows, training).save(output_dir)
+    found = GBTRegressionModel.load(output_dir)
+    assert 1 < found.getNumTrees == expected.getNumTrees < training.max_rounds
+    assert np.allclose(found.featureImportances.toArray(), expected.featureImportances.toArray())
+    assert np.allclose(*[in_order(model.transform(rows), "prediction") for model in (found, expected)])
