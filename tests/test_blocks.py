@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 
 from riskloom.models import blocks, boosting, classification, regression
 from riskloom.models.preparation import tree_examples
@@ -62,3 +62,13 @@ def test_boosted_regression_has_the_rounds_and_importances_of_mllib(spark, loans
     assert 1 < found.getNumTrees == expected.getNumTrees < training.max_rounds
     assert np.allclose(found.featureImportances.toArray(), expected.featureImportances.toArray())
     assert np.allclose(*[in_order(model.transform(rows), "prediction") for model in (found, expected)])
+
+
+def test_a_forest_in_blocks_is_as_good_as_that_of_mllib(spark, loans, monkeypatch):
+    data = ModelData(None, loans.withColumn("account_balance", F.lit(1.0)), Training(forest_depth=4))
+    expected = regression.fit_raroc(data)
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    with settings(spark, IN_BLOCKS):
+        found = regression.fit_raroc(data)
+    assert found.model.getNumTrees == 200 and found.scored_rows == 1_500
+    assert found.metrics["mae"] == pytest.approx(expected.metrics["mae"], rel=0.1)
