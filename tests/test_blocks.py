@@ -12,6 +12,7 @@ from riskloom.models.training import Training
 from riskloom.session import small_frame
 from riskloom.sources.schemas import KEY
 from tests.builders import OCTOBER
+from tests.compare import roc_area
 from tests.settings import settings
 
 IN_BLOCKS = {blocks.CACHED_ROWS_SETTING: "10"}
@@ -72,3 +73,13 @@ def test_a_forest_in_blocks_is_as_good_as_that_of_mllib(spark, loans, monkeypatc
         found = regression.fit_raroc(data)
     assert found.model.getNumTrees == 200 and found.scored_rows == 1_500
     assert found.metrics["mae"] == pytest.approx(expected.metrics["mae"], rel=0.1)
+
+
+def test_a_network_trained_in_blocks_scores_with_the_loss_that_it_reported(spark, loans):
+    training = Training(max_iterations=8)
+    with settings(spark, IN_BLOCKS):
+        rows = examples(loans, "default_12m")
+        scorer, [(iterations, _, loss)] = classification._fit_network(rows, training)
+    unseen = scorer.score(rows.where(training.is_held_out())).toPandas()
+    assert iterations == 8 and roc_area(unseen.label, unseen.score) > 0.8
+    assert loss == pytest.approx(-np.log(abs(1 - unseen.label - unseen.score)).mean(), rel=1e-4)
