@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 
-from riskloom.models import blocks, boosting, classification, regression
+from riskloom.models import blocks, boosting, classification, packs, regression
 from riskloom.models.preparation import tree_examples
 from riskloom.models.screening import ModelData
 from riskloom.models.training import Training
@@ -83,3 +83,12 @@ def test_a_network_trained_in_blocks_scores_with_the_loss_that_it_reported(spark
     unseen = scorer.score(rows.where(training.is_held_out())).toPandas()
     assert iterations == 8 and roc_area(unseen.label, unseen.score) > 0.8
     assert loss == pytest.approx(-np.log(abs(1 - unseen.label - unseen.score)).mean(), rel=1e-4)
+
+
+def test_the_standard_pack_prepares_only_its_own_targets(spark, inputs, monkeypatch):
+    def build(tables, targets=(), **_):
+        raise LookupError(" ".join(sorted(targets)))
+
+    monkeypatch.setattr(ModelData, "build", build)
+    with pytest.raises(LookupError, match="^exposure_at_default lgd pd raroc stage_of_ecl$"):
+        packs.train_all_models(spark, inputs.path)
