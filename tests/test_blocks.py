@@ -92,3 +92,13 @@ def test_the_standard_pack_prepares_only_its_own_targets(spark, inputs, monkeypa
     monkeypatch.setattr(ModelData, "build", build)
     with pytest.raises(LookupError, match="^exposure_at_default lgd pd raroc stage_of_ecl$"):
         packs.train_all_models(spark, inputs.path)
+
+
+def test_features_that_are_counted_together_keep_their_own_histograms():
+    random = np.random.default_rng(0)
+    cells = np.array([random.integers(size, size=500) for size in (32, 1, 2, 200, 5, 32)], np.uint8)
+    rows, place, amount = np.arange(0, 500, 2), random.integers(3, size=250), random.normal(size=250)
+    expected = np.zeros((3, 6, 200))
+    for feature, column in enumerate(cells):
+        np.add.at(expected, (place, feature, column[rows]), amount)
+    assert np.allclose(boosting._feature_histograms(cells, rows, place, [amount], 3, 200)[0], expected)
