@@ -11,7 +11,8 @@ from riskloom.models.screening import ModelData
 from riskloom.models.training import Training
 from riskloom.session import small_frame
 from riskloom.sources.schemas import KEY
-from tests.builders import OCTOBER
+from riskloom.sources.tables import InputTables
+from tests.builders import DECEMBER, NOVEMBER, OCTOBER, RERUN, deposit
 from tests.compare import roc_area
 from tests.settings import settings
 
@@ -94,6 +95,15 @@ def test_the_standard_pack_prepares_only_its_own_targets(spark, inputs, monkeypa
         packs.train_all_models(spark, inputs.path)
 
 
+def test_the_next_balance_comes_with_the_master_and_is_no_feature(spark, inputs):
+    balances = {(1, OCTOBER): -1.0, (1, NOVEMBER): -2.0, (1, RERUN): -3.0, (2, OCTOBER): -4.0, (2, DECEMBER): -5.0}
+    inputs.add(retail_deposits=[deposit(*key, account_balance=balance) for key, balance in balances.items()] * 2)
+    data = ModelData.build(InputTables(spark, inputs.path), ["balance_next_month"])
+    found = data.master.orderBy(F.desc("account_balance")).select("balance_next_month").collect()
+    assert [row[0] for row in found] == [-3.0, None, None, None, None]
+    assert "balance_next_month" not in data.features("pd")
+
+
 def test_features_that_are_counted_together_keep_their_own_histograms():
     random = np.random.default_rng(0)
     cells = np.array([random.integers(size, size=500) for size in (32, 1, 2, 200, 5, 32)], np.uint8)
