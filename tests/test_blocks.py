@@ -104,6 +104,16 @@ def test_the_next_balance_comes_with_the_master_and_is_no_feature(spark, inputs)
     assert "balance_next_month" not in data.features("pd")
 
 
+def test_the_calibrating_twin_grows_in_the_passes_of_its_model(spark, loans, monkeypatch):
+    passes, sums = [], blocks.Blocks.sums
+    monkeypatch.setattr(blocks.Blocks, "sums", lambda self, some: passes.append(len(some)) or sums(self, some))
+    data = ModelData(None, loans.drop("raroc").withColumn("arrears_days", 120 * F.col("default_12m")), BRIEF)
+    with settings(spark, IN_BLOCKS):
+        result = classification.fit_impairment_trees(data)
+    assert passes == [2, 2, 1] * 2 and result.metrics["roc_auc"] > 0.8
+    assert result.predictions.orderBy("probability").toPandas().calibrated_probability.is_monotonic_increasing
+
+
 def test_features_that_are_counted_together_keep_their_own_histograms():
     random = np.random.default_rng(0)
     cells = np.array([random.integers(size, size=500) for size in (32, 1, 2, 200, 5, 32)], np.uint8)
