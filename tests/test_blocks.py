@@ -11,6 +11,7 @@ from riskloom.models.screening import ModelData
 from riskloom.models.training import Training
 from riskloom.session import small_frame
 from riskloom.sources.schemas import KEY
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.tables import InputTables
 from tests.builders import DECEMBER, NOVEMBER, OCTOBER, RERUN, deposit
 from tests.compare import roc_area
@@ -114,6 +115,17 @@ def test_the_calibrating_twin_grows_in_the_passes_of_its_model(spark, loans, mon
     assert result.predictions.orderBy("probability").toPandas().calibrated_probability.is_monotonic_increasing
 
 
+def test_many_rows_are_not_copied_but_packed_and_each_counts_once(spark, loans, monkeypatch):
+    monkeypatch.setattr(type(loans), "checkpoint", None)
+    monkeypatch.setattr(blocks, "_BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(blocks, "_HELD_BYTES", 9_000)
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    with settings(spark, IN_BLOCKS | short_batches), Scratch(spark) as scratch:
+        packed = blocks.Blocks.pack(scratch, examples(loans, "raroc"), np.array, [F.lit(1), F.col("account_id")])
+        assert packed.table.count() >= 15
+        assert packed.sums([lambda block: block[1].sum(axis=1)])[0].tolist() == [1_500, sum(range(1_500))]
+
+
 def test_features_that_are_counted_together_keep_their_own_histograms():
     random = np.random.default_rng(0)
     cells = np.array([random.integers(size, size=500) for size in (32, 1, 2, 200, 5, 32)], np.uint8)
