@@ -2,10 +2,11 @@ import random
 
 import pytest
 
-from riskloom.lineage.edges import lineage_edges
+from riskloom.lineage.edges import field_edges, lineage_edges, model_items, step_fields
 from riskloom.lineage.impact import lineage_impact_counts, lineage_step_order, lineage_trace
 from riskloom.lineage.sql_text import FINAL_STEP, lineage_from_sql
 from riskloom.operators import graph
+from riskloom.sources.tables import InputTables
 from riskloom.statements import statement
 from tests.builders import snapshot
 from tests.compare import assert_matches_statement, assert_same_rows, query, records
@@ -142,3 +143,13 @@ def test_edges_of_one_model_are_written_as_csv(spark, awkward_dir, output_dir):
 def test_a_field_that_is_found_nowhere_is_reported(spark, awkward_dir, caplog):
     assert lineage_trace(spark, awkward_dir, step="priced", field="no_such_field").isEmpty()
     assert "no_such_field" in caplog.text
+
+
+def test_stars_are_expanded_in_more_tasks_as_the_items_grow(spark, inputs, monkeypatch):
+    monkeypatch.setattr("riskloom.lineage.edges.ITEMS_PER_TASK", 5)
+    star = {"workspace_id": 1, "model": "m", "item_no": 99, "step": "copy", "kind": "star", "star_source": "wide"}
+    inputs.add(model_fields=[*columns("m", wide=" ".join(f"c{number}" for number in range(60))), star])
+    items = model_items(InputTables(spark, inputs.path))
+    fields = step_fields(items)
+    edges = field_edges(items, fields)
+    assert fields.rdd.getNumPartitions() == edges.rdd.getNumPartitions() == 13 and edges.count() == 60
