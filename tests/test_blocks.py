@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import functions as F
 
 from riskloom.models import blocks, boosting, classification, packs, regression
 from riskloom.models.preparation import tree_examples
 from riskloom.models.screening import ModelData
 from riskloom.models.training import Training
-from riskloom.session import small_frame
+from riskloom.session import concurrently, small_frame
 from riskloom.sources.schemas import KEY
 from riskloom.sources.scratch import Scratch
 from riskloom.sources.tables import InputTables
@@ -134,3 +135,15 @@ def test_features_that_are_counted_together_keep_their_own_histograms():
     for feature, column in enumerate(cells):
         np.add.at(expected, (place, feature, column[rows]), amount)
     assert np.allclose(boosting._feature_histograms(cells, rows, place, [amount], 3, 200)[0], expected)
+
+
+def test_forecast_and_network_keep_their_quality_in_blocks(spark, medium_dir):
+    data = ModelData.build(InputTables(spark, medium_dir), ["balance_next_month", "stage3_flag"])
+    fits = [lambda: regression.fit_balance_forecast(data), lambda: classification.fit_impairment_network(data)]
+    with settings(spark, IN_BLOCKS):
+        forecast, network = concurrently(spark, fits)
+    rows = forecast.predictions.toPandas()
+    train, later = rows[rows.split_name == "train"], rows[rows.split_name == "validation"]
+    assert later.residual.abs().mean() <= 0.25 * (later.actual - train.actual.mean()).abs().mean()
+    unseen = network.predictions.join(data.loans.select(KEY), KEY).where("split_name = 'test'").toPandas()
+    assert roc_area(unseen.label, unseen.probability) >= 0.7
