@@ -3,18 +3,19 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from riskloom.models import blocks, boosting, classification, packs, regression
+from riskloom.models import blocks, boosting, classification, forest, packs, regression
 from riskloom.models.preparation import tree_examples
-from riskloom.models.screening import ModelData
+from riskloom.models.screening import MAX_CATEGORIES, ModelData, free_text_columns
 from riskloom.models.training import Training
+from riskloom.models.trees import Tree
 from riskloom.session import concurrently, small_frame
 from riskloom.sources.schemas import KEY
 from riskloom.sources.scratch import Scratch
 from riskloom.sources.tables import InputTables
-from tests.builders import DECEMBER, NOVEMBER, OCTOBER, RERUN, deposit
+from tests.builders import DECEMBER, NOVEMBER, OCTOBER, RERUN, account, deposit, feed
 from tests.compare import roc_area
 from tests.settings import settings
 
@@ -147,3 +148,48 @@ def test_forecast_and_network_keep_their_quality_in_blocks(spark, medium_dir):
     assert later.residual.abs().mean() <= 0.25 * (later.actual - train.actual.mean()).abs().mean()
     unseen = network.predictions.join(data.loans.select(KEY), KEY).where("split_name = 'test'").toPandas()
     assert roc_area(unseen.label, unseen.probability) >= 0.7
+
+
+def test_a_forest_scores_whole_batches_with_the_predictions_of_its_mllib_model(spark, loans, monkeypatch):
+    data = ModelData(None, loans.withColumn("account_balance", F.lit(1.0)), Training(forest_depth=3))
+    with settings(spark, IN_BLOCKS), monkeypatch.context() as patch:
+        patch.setattr(RandomForestRegressionModel, "transform", None)
+        found = regression.fit_raroc(data)
+    expected = found.model.transform(tree_examples(data.loans, found.features, found.categories, KEY))
+    assert in_order(found.predictions, "predicted") == pytest.approx(in_order(expected, "prediction"), rel=1e-12)
+
+
+@pytest.mark.parametrize("large_node", [1, 10_000])
+def test_the_histograms_of_a_forest_hold_each_row_as_often_as_it_was_drawn(monkeypatch, large_node):
+    monkeypatch.setattr(forest, "_LARGE_NODE", large_node)
+    random, tree = np.random.default_rng(0), Tree(32, np.array([True, False, False, False]), 5)
+    cells = random.integers(32, size=(4, 900), dtype=np.uint8)
+    label, hashes = random.normal(size=900), random.integers(1 << 32, size=900)
+    for _ in range(6):
+        candidates = random.random((len(tree.open), 4)).argsort()[:, :2]
+        expected = np.zeros((2, len(tree.open), 2, 32))
+        for row, (leaf, times) in enumerate(zip(tree.leaves(cells), forest._TIMES_DRAWN[hashes >> 16])):
+            if leaf in tree.open:
+                for number, feature in enumerate(candidates[node := tree.open.index(leaf)]):
+                    expected[:, node, number, cells[feature, row]] += times, times * label[row]
+        found = forest._histograms(tree, np.uint32(1), candidates, (cells, np.array([label, hashes])))
+        assert np.allclose(found, expected)
+        tree.split(tree.best_splits(candidates, found))
+
+
+def test_free_text_is_found_without_a_join_unless_a_parameter_is_crowded(spark, inputs, monkeypatch):
+    def found():
+        return sorted(row.field_name for row in free_text_columns(InputTables(spark, inputs.path)).collect())
+
+    depositors, borrowers = range(MAX_CATEGORIES), range(MAX_CATEGORIES, 2 * MAX_CATEGORIES)
+    inputs.add(retail_deposits=[deposit(number, full_name=f"Holder {number}") for number in depositors] * 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(InputTables, "attach", None)
+        assert found() == ["full_name"]
+
+    # A rating date applies only to business loans, so those of deposits do not count.
+    parameters = [feed(number, rating_date=str(number)) for number in depositors]
+    parameters += [feed(number, annual_review_date=str(number)) for number in borrowers]
+    inputs.add(business_loans=[account("business_loans", number) for number in borrowers])
+    inputs.add(simulated_parameters=parameters)
+    assert found() == ["annual_review_date", "full_name"]
