@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 STAGING = {f"stg_{name}": name for name in ACCOUNT_TABLES}
 MASTER = "master_accounts"
 WAREHOUSE_TABLES = (*STAGING, MASTER, *MARTS)
+# The warehouse holds most values two to four times, so a denser codec than the default pays.
+COMPRESSION = "zstd"
 
 _SUMMARY = "table_name string, run_timestamp string, row_count bigint, customers bigint, total_ead double"
 
@@ -43,9 +45,8 @@ class WarehouseTable:
     def __init__(self, spark: SparkSession, output_dir: str, name: str):
         self.name = name
         self._spark = spark
-        self._rows = RunTable(
-            spark, f"{output_dir}/staging/table={name}" if name in STAGING else f"{output_dir}/{name}"
-        )
+        path = f"{output_dir}/staging/table={name}" if name in STAGING else f"{output_dir}/{name}"
+        self._rows = RunTable(spark, path, compression=COMPRESSION)
         self._record_path = f"{output_dir}/_progress/{name}.json"
         try:
             self._record = json.loads(files.read_text(spark, self._record_path))
@@ -145,7 +146,7 @@ def _write_staging(tables: InputTables, output_dir: str, due: Mapping[WarehouseT
     with ExitStack() as unfinished:
         for table, table_runs in due.items():
             unfinished.enter_context(table.replacing(table_runs, schemas[table]))
-        staging = RunTable(tables.spark, f"{output_dir}/staging")
+        staging = RunTable(tables.spark, f"{output_dir}/staging", compression=COMPRESSION)
         staging.write(rows.where(F.concat_ws("/", "table", RUN).isin(wanted)), within=["table"])
 
 
@@ -166,12 +167,9 @@ def _control_totals(spark: SparkSession, built: Sequence[WarehouseTable]) -> Dat
 
     if not built:
         return small_frame(spark, [], _SUMMARY)
-    return (
-        stack(map(exposures, built))
-        .groupBy("table_name", RUN)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("ead").alias("total_ead"),
-        )
-    )
+    # Counted together with the customers, the totals would cross the network once for each of them.
+    keys = ["table_name", RUN]
+    groups = stack(map(exposures, built)).groupBy(keys)
+    totals = groups.agg(F.count("*").alias("row_count"), F.sum("ead").alias("total_ead"))
+    customers = groups.agg(F.count_distinct("customer_id").alias("customers"))
+    return totals.join(customers, keys).select(*keys, "row_count", "customers", "total_ead")

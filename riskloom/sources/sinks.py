@@ -50,6 +50,7 @@ class RunTable:
     path: str
     file_format: str = "parquet"
     run_column: str = RUN
+    compression: str | None = None
 
     def write(self, rows: DataFrame, empty_runs: Iterable[str] = (), within: Sequence[str] = ()) -> None:
         """Replace the runs that occur in ``rows``, and the ``empty_runs``, which have no rows any more.
@@ -59,7 +60,8 @@ class RunTable:
         spark, levels = self.spark, [*within, self.run_column]
         aside = files.TemporaryFolder(spark, self.path, "_incoming")
         incoming, options = f"{aside.path}/rows", _FORMAT_OPTIONS[self.file_format]
-        rows.write.partitionBy(levels).save(incoming, self.file_format, **options)
+        codec = {"compression": self.compression} if self.compression else {}
+        rows.write.partitionBy(levels).save(incoming, self.file_format, **options, **codec)
         for run in empty_runs:
             no_rows = rows.drop(self.run_column).limit(0)
             no_rows.write.save(f"{incoming}/{self.run_column}={quote(run, safe=' ')}", self.file_format, **options)

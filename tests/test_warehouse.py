@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.plans.marts import mart_account_summary
@@ -132,3 +133,14 @@ def test_validation_lists_offenders_under_each_rule_they_break(spark, inputs, ou
     assert offenders() == [(1, "business_lvr_gt_80"), (2, "business_lvr_gt_80"), (2, "lvr_out_of_bounds")]
     portfolio_validation(spark, inputs.path, output_dir, allow_high_business_lvr=True)
     assert offenders() == [(2, "lvr_out_of_bounds")]
+
+
+def test_all_tables_are_stored_densely_and_no_totals_are_shuffled_by_customer(spark, inputs, output_dir, capsys):
+    totals = warehouse_build(spark, inputs.add(retail_loans=[loan(1), loan(2, customer_id=1)]).path, output_dir)
+    footers = [pq.read_metadata(file) for file in data_files(output_dir, "**")]
+    assert len(footers) >= 5 and {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+    totals.explain()
+    plan = capsys.readouterr().out.splitlines()
+    by_customer = [step for step in plan if "Aggregate" in step and "customer_id" in step.split("functions=")[0]]
+    assert by_customer and all("functions=[]" in step for step in by_customer)
+    assert_matches_statement(totals, "warehouse_build", inputs.path)
