@@ -153,3 +153,10 @@ def test_stars_are_expanded_in_more_tasks_as_the_items_grow(spark, inputs, monke
     fields = step_fields(items)
     edges = field_edges(items, fields)
     assert fields.rdd.getNumPartitions() == edges.rdd.getNumPartitions() == 13 and edges.count() == 60
+
+
+def test_graphs_are_searched_in_more_tasks_as_the_links_grow(spark, monkeypatch):
+    monkeypatch.setattr(graph, "ROWS_PER_TASK", 5)
+    links = spark.range(50).selectExpr("id", "struct('a' AS step) AS source", "struct('b' AS step) AS target")
+    reached = graph.paths(links, ["id"], links.selectExpr("id", "source AS origin"))
+    assert reached.rdd.getNumPartitions() == 21 and reached.count() == 100
