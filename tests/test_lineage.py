@@ -160,3 +160,12 @@ def test_graphs_are_searched_in_more_tasks_as_the_links_grow(spark, monkeypatch)
     links = spark.range(50).selectExpr("id", "struct('a' AS step) AS source", "struct('b' AS step) AS target")
     reached = graph.paths(links, ["id"], links.selectExpr("id", "source AS origin"))
     assert reached.rdd.getNumPartitions() == 21 and reached.count() == 100
+
+
+def test_fields_are_counted_in_more_tasks_as_the_edges_grow(spark, inputs, monkeypatch):
+    monkeypatch.setattr(graph, "ROWS_PER_TASK", 5)
+    star = {"workspace_id": 1, "model": "m", "item_no": 99, "step": "copy", "kind": "star", "star_source": "wide"}
+    inputs.add(model_fields=[*columns("m", wide=" ".join(f"c{number}" for number in range(60))), star])
+    counts = lineage_impact_counts(spark, inputs.path)
+    assert counts.rdd.getNumPartitions() == 13
+    assert sorted(row[-3:] for row in counts.collect()) == [(0, 1, 1)] * 60 + [(1, 0, 0)] * 60
