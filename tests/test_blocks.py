@@ -37,6 +37,27 @@ def loans(spark):
     return small_frame(spark, rows, schema).coalesce(2)
 
 
+@pytest.fixture
+def three_senders(spark, loans, monkeypatch):
+    """Make each file a split of its own, and fail any task that is sent more than three sums of one measure."""
+    map_in_arrow = type(loans).mapInArrow
+
+    def checked(rows, function, schema):
+        def limited(batches):
+            batches = list(batches)
+            numbers = [number for batch in batches for number in batch["number"].to_pylist()]
+            if any(numbers.count(number) > 3 for number in numbers):
+                raise OverflowError(f"One task was sent the sums {numbers}")
+            return function(iter(batches))
+
+        return map_in_arrow(rows, limited if "number" in rows.columns else function, schema)
+
+    monkeypatch.setattr(type(loans), "mapInArrow", checked)
+    monkeypatch.setattr(blocks, "_MAX_SENDERS", 3, raising=False)
+    with settings(spark, IN_BLOCKS | {"spark.sql.files.minPartitionNum": "1000"}):
+        yield
+
+
 def examples(loans, label):
     return tree_examples(loans.withColumnRenamed(label, "label"), FEATURES, CATEGORIES, [*KEY, "label"])
 
@@ -128,6 +149,28 @@ def test_many_rows_are_not_copied_but_packed_and_each_counts_once(spark, loans,
         assert packed.sums([lambda block: block[1].sum(axis=1)])[0].tolist() == [1_500, sum(range(1_500))]
 
 
+@pytest.mark.parametrize("measures", [1, 6])
+def test_the_sums_of_many_splits_do_not_meet_in_one_task(spark, loans, three_senders, measures):
+    factors = range(1, measures + 1)
+    multiples = [lambda block, factor=factor: factor * block[1].sum(axis=1) for factor in factors]
+    rows = examples(loans.repartition(11), "raroc")
+    with Scratch(spark) as scratch:
+        packed = blocks.Blocks.pack(scratch, rows, np.array, [F.lit(1), F.col("account_id")])
+        assert packed.table.rdd.getNumPartitions() == 11
+        found = packed.sums(multiples, then=[np.ndarray.tolist] * measures)
+    assert found == [[factor * 1_500, factor * sum(range(1_500))] for factor in factors]
+
+
+@pytest.mark.parametrize("name", ["ead_model"])
+def test_a_risk_parameter_is_learned_from_many_splits_as_from_one(loans, three_senders, name):
+    context = {"date_of_portfolio": F.lit("2024-10-31").cast("date"), "account_balance": F.lit(1.0)}
+    master = loans.drop("default_12m").withColumns(context).withColumnRenamed("raroc", regression.RISK_PARAMETERS[name])
+    training = Training(min_rounds=1, max_rounds=1, max_depth=2)
+    results = [regression.fit_risk_parameter(ModelData(None, master.repartition(n), training), name) for n in (1, 7)]
+    assert np.allclose(*[in_order(result.predictions, "predicted") for result in results])
+    assert results[1].metrics["r2"] > 0.5
+
+
 def test_features_that_are_counted_together_keep_their_own_histograms():
     random = np.random.default_rng(0)
     cells = np.array([random.integers(size, size=500) for size in (32, 1, 2, 200, 5, 32)], np.uint8)
