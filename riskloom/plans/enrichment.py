@@ -29,15 +29,19 @@ _SHARED_BASICS = (
     valuation.transfer_pricing,
     valuation.credit_standing,
 )
-_SHARED_RESULTS = (
-    valuation.segments,
-    valuation.risk_weight,
-    valuation.capital,
-    valuation.stress,
-    valuation.market_shocks,
-    valuation.regulatory_loss,
-    valuation.stage_split,
-)
+_SHARED_CAPITAL = (valuation.capital, valuation.regulatory_loss)
+_SHARED_RESULTS = (valuation.segments, valuation.stress, valuation.market_shocks, valuation.stage_split)
+# The order in which results are published, whichever layer computes them.
+_RESULTS = """
+    lvr monthly_rate monthly_repayment interest_accrued lgd exposure_at_default expected_credit_loss past_due_ecl
+    interest_not_bought_to_account on_balance_exposure_amt exposure_net_credit off_bal_amount credit_conversion_factor
+    capital_off_balance_amount credit_exposure_amount credit_exposure_amount_cashback total_business_group_exposure
+    risk_weight on_bal_rwa off_bal_rwa total_rwa capital_charge capital_buffer_impact risk_weighted_asset_lvr
+    lvr_source lvr_band portfolio_segment industry_sector stage1_ecl stage2_ecl stage3_ecl stage1_pd stage2_pd
+    stage3_pd stage1_lgd stage2_lgd stage3_lgd impaired_net stress_adjusted_pd stress_adjusted_lgd
+    stress_loss_estimate stress_scenario_flag fx_shock_impact credit_spread_shock_impact interest_rate_shock_impact
+    regulatory_pd regulatory_lgd basel_expected_loss exposure_class risk_class customer_risk_segment
+""".split()
 # Working columns, and warehouse columns whose counterpart has another name here.
 _UNPUBLISHED = "is_loan is_business regulatory_asset_class irr_calculation liquidity_premium withdrawal_risk".split()
 
@@ -62,31 +66,48 @@ def _with_terms(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _with_exposure(accounts: DataFrame) -> DataFrame:
+def _with_amounts(accounts: DataFrame) -> DataFrame:
     """Unknown collateral and cashback percentages count as zero, and only cashback is off the balance sheet."""
-    balance, interest = col("account_balance"), col("interest_accrued")
+    balance = col("account_balance")
     limit = by_product(col("market_value"), 0.0)
     collateral = by_product(F.abs(balance) * or_default("collateral_pct", 0.0), 0.0)
     cashback = by_product(or_default(balance * col("cashback_pct"), 0.0), 0.0)
     return accounts.withColumns(
         {
+            "interest_accrued": tolerant.interest_accrued(),
             "credit_limit": limit,
             "available_balance": at_least(limit - balance, 0.0),
             "allocated_cash_collateral": collateral,
             "interest_not_bought_to_account": balance - collateral,
-            "on_balance_exposure_amt": at_least(interest + collateral - or_default("account_provision", 0.0), 0.0),
-            **tolerant.capital_inputs(),
             "off_bal_amount": F.lit(0.0),
             "credit_conversion_factor": by_product(1.0, 0.0),
             **dict.fromkeys(["cashback_amount", "capital_off_balance_amount", "credit_exposure_amount"], cashback),
             "credit_exposure_amount_cashback": CASHBACK_CONVERSION_FACTOR * cashback,
-            "lvr_rwa": col("lvr") * 100,
             "source_lvr": by_product(at_most(or_default(formulas.loan_to_value(), 1.0), formulas.MAX_LVR)),
             "total_business_group_exposure": formulas.business_share(col("total_group_exposure")),
         }
     )
 
 
+def _with_exposure(accounts: DataFrame) -> DataFrame:
+    """The exposure on the balance sheet, in which an unknown provision counts as zero, and its risk weight."""
+    secured = col("interest_accrued") + col("allocated_cash_collateral")
+    inputs = tolerant.capital_inputs()
+    weighted = valuation.derive(accounts.withColumns(inputs), valuation.risk_weight)
+    # Stating the weight's inputs again, instead of passing them on, keeps both in one layer.
+    return weighted.withColumns(
+        {
+            **inputs,
+            "on_balance_exposure_amt": at_least(secured - or_default("account_provision", 0.0), 0.0),
+            "lvr_rwa": col("lvr") * 100,
+        }
+    )
+
+
+def _in_published_order(accounts: DataFrame) -> DataFrame:
+    return accounts.selectExpr(*[name for name in accounts.columns if name not in _RESULTS], *_RESULTS)
+
+
 def _with_losses(accounts: DataFrame) -> DataFrame:
     """Unknown amounts count as zero. The stressed loss is the scored one, and the stressed rates the flat ones."""
     exposure, category = or_default("exposure_at_default", 0.0), col("collateral_category")
@@ -151,20 +172,28 @@ def _with_classes(accounts: DataFrame) -> DataFrame:
 
 
 def portfolio_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run and account with its inputs and all columns of the snapshot formula set. Nothing is rounded."""
+    """Every run and account with its inputs and all columns of the snapshot formula set. Nothing is rounded.
+
+    Each layer of formulas copies the whole row, so the steps are ordered to need only four. All that follows from
+    the inputs alone comes first. That makes the first layer too wide for Spark to fuse it with the next into one
+    method, which the JVM would refuse to compile for its size.
+    """
     accounts = InputTables(spark, data_dir).by_customer(
         lambda tables: tables.attach(without_copies(stack_accounts(checked_tables(tables))), *FEEDS)
     )
     valued = (
         tolerant.with_relationship(accounts)
         .transform(valuation.derive, *_SHARED_BASICS)
-        .drop("lvr", "monthly_rate", "monthly_repayment", "interest_accrued")
+        .drop("lvr", "monthly_rate", "monthly_repayment")
+        .transform(_with_rating)
+        .transform(_with_amounts)
         .transform(tolerant.with_instalments)
+        .transform(_with_exposure)
         .transform(tolerant.with_credit_loss)
-        .transform(_with_rating)
+        .transform(valuation.derive, *_SHARED_CAPITAL)
         .transform(_with_terms)
-        .transform(_with_exposure)
         .transform(valuation.derive, *_SHARED_RESULTS)
+        .transform(_in_published_order)
         .transform(_with_losses)
         .transform(_with_classes)
     )

@@ -51,10 +51,14 @@ def with_instalments(accounts: DataFrame, cap_business_lvr: bool = True) -> Data
     )
 
 
+def interest_accrued() -> Column:
+    """The interest since settlement, which counts as today if it is unknown."""
+    return formulas.accrued_interest(or_default(F.datediff("date_of_portfolio", "date_of_settlement"), 0))
+
+
 def with_credit_loss(accounts: DataFrame, past_due_only: bool = False) -> DataFrame:
     """Exposure and expected loss, of all accounts or only of those in arrears. Needs ``with_instalments``."""
     lvr = col("lvr")
-    days = or_default(F.datediff("date_of_portfolio", "date_of_settlement"), 0)
     lgd = formulas.loss_given_default(
         clip(or_default(lvr, 0.0), 0.0, formulas.MAX_LVR),
         lvr > INSURED_LVR,
@@ -66,7 +70,7 @@ def with_credit_loss(accounts: DataFrame, past_due_only: bool = False) -> DataFr
     return add_missing(
         accounts,
         {
-            "interest_accrued": formulas.accrued_interest(days),
+            "interest_accrued": interest_accrued(),
             "pd": formulas.default_probability(),
             "lgd": lgd,
             "stage_of_ecl": formulas.impairment_stage(),

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom.plans.enrichment import portfolio_enrichment
 from riskloom.plans.master import master_accounts
 from riskloom.quality.history import account_changes
 from riskloom.reports.book import stage_migration
@@ -75,3 +76,12 @@ def test_a_job_leaves_the_settings_of_its_session_alone(spark, small_dir):
     before = session.conf.getAll
     loan_ecl(session, small_dir).collect()
     assert session.conf.getAll == before
+
+
+def test_enrichment_takes_four_layers_that_the_jvm_compiles_in_any_session(spark, awkward_dir, plan_of):
+    with settings(spark, {"spark.sql.codegen.hugeMethodLimit": "65535", "spark.sql.adaptive.enabled": "false"}):
+        enriched = portfolio_enrichment(spark, awkward_dir)
+        plan, code = plan_of(enriched), plan_of(enriched, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+    assert plan.partition("Window")[0].count("Project") == 4
+    assert "lvr monthly_rate monthly_repayment interest_accrued lgd exposure_at_default" in " ".join(enriched.columns)
