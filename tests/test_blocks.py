@@ -161,7 +161,7 @@ def test_the_sums_of_many_splits_do_not_meet_in_one_task(spark, loans, three_sen
     assert found == [[factor * 1_500, factor * sum(range(1_500))] for factor in factors]
 
 
-@pytest.mark.parametrize("name", ["ead_model", "pd_model"])
+@pytest.mark.parametrize("name", ["ead_model", "pd_model", "lgd_model"])
 def test_a_risk_parameter_is_learned_from_many_splits_as_from_one(loans, three_senders, name):
     context = {"date_of_portfolio": F.lit("2024-10-31").cast("date"), "account_balance": F.lit(1.0)}
     master = loans.drop("default_12m").withColumns(context).withColumnRenamed("raroc", regression.RISK_PARAMETERS[name])
