@@ -11,7 +11,7 @@ from riskloom.models import metrics
 from riskloom.models.splits import is_train, with_time_split
 from riskloom.plans import formulas
 from riskloom.reports.accounts import projected_balances
-from riskloom.sources.schemas import KEY, RUN
+from riskloom.sources.schemas import ACCOUNT_TABLES, KEY, RUN
 from riskloom.sources.tables import InputTables
 
 
@@ -41,7 +41,8 @@ def pd_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pd_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate the default probability to the impairment seen in the earliest rows, keeping its order."""
-    loans = _scored_loans(with_time_split(InputTables(spark, data_dir).accounts()))
+    tables = InputTables(spark, data_dir)
+    loans = _scored_loans(with_time_split(tables.accounts(), tables.count(ACCOUNT_TABLES)))
     calibrated = metrics.calibrate(loans, metrics.fit_calibration(loans.where(is_train())), F.lit(None).cast("double"))
     return calibrated.select(
         *KEY, "split_name", col("score").alias("pd"), "label", col("calibrated").alias("calibrated_pd")

@@ -17,7 +17,7 @@ from riskloom.functions.labels import one_zero, translate
 from riskloom.operators.ordering import number_rows
 from riskloom.plans import formulas
 from riskloom.session import small_frame
-from riskloom.sources.schemas import JOIN_KEY, KEY, RUN
+from riskloom.sources.schemas import ACCOUNT_TABLES, JOIN_KEY, KEY, RUN
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import InputTables
 
@@ -69,15 +69,18 @@ def capped_sample(
     return candidates.orderBy(draw(seed), *JOIN_KEY).limit(size)
 
 
-def _time_positions(rows: DataFrame) -> tuple[DataFrame, int]:
+def _time_positions(rows: DataFrame, expected: int) -> tuple[DataFrame, int]:
     """The keys of ``rows`` numbered in time order, and the position of the last training row."""
-    numbered, total = number_rows(rows.select(TIME_ORDER), TIME_ORDER, "row_position")
+    numbered, total = number_rows(rows.select(TIME_ORDER), TIME_ORDER, "row_position", expected)
     return numbered, total * TRAIN_PERCENT // 100
 
 
-def with_time_split(rows: DataFrame) -> DataFrame:
-    """Add ``split_name``: 'train' for the earliest rows, then 'validation'. Only the keys are sorted."""
-    numbered, last = _time_positions(rows)
+def with_time_split(rows: DataFrame, expected: int | None = None) -> DataFrame:
+    """Add ``split_name``: 'train' for the earliest rows, then 'validation'. Only the keys are sorted.
+
+    The number of rows ``expected`` only decides how many tasks sort them. Without it, they are counted first.
+    """
+    numbered, last = _time_positions(rows, rows.count() if expected is None else expected)
     cut = numbered.where(col("row_position") == last).select(TIME_ORDER).collect()
     is_early = F.lit(False)
     if cut:
@@ -87,7 +90,8 @@ def with_time_split(rows: DataFrame) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the portfolio in time, so that no training row is later than a validation row."""
-    numbered, last = _time_positions(InputTables(spark, data_dir).accounts())
+    tables = InputTables(spark, data_dir)
+    numbered, last = _time_positions(tables.accounts(), tables.count(ACCOUNT_TABLES))
     split_name = F.when(col("row_position") <= last, TRAIN).otherwise("validation")
     return numbered.select(*KEY, "date_of_portfolio", "row_position", split_name.alias("split_name"))
 

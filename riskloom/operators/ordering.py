@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_default
 from riskloom.operators.skew import HotKeys
-from riskloom.session import small_frame
+from riskloom.session import partitions_for, small_frame
 from riskloom.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 1 in a total ``order``. Returns them with their count."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, expected: int = 0) -> tuple[DataFrame, int]:
+    """Number all rows from 1 in a total ``order``. Returns them with their count.
+
+    If more rows are ``expected`` than the session's shuffle partitions should hold, they get more slices.
+    """
+    needed = partitions_for(rows.sparkSession, expected)
+    slices = [needed] if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    in_order = rows.repartitionByRange(*slices, *order).sortWithinPartitions(*order)
     within_slice = F.monotonically_increasing_id() % (1 << _ROW_BITS) + 1
     sliced = materialize(in_order.withColumns({"_slice": F.spark_partition_id(), name: within_slice}))
 

@@ -1,12 +1,17 @@
 """Larger inputs give the models more tasks, not larger ones."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from riskloom.models.regression import fit_risk_parameter
 from riskloom.models.screening import ModelData
+from riskloom.models.training import Training
+from riskloom.operators import ordering
 from riskloom.session import PARTITION_ROWS_SETTING, sized_session
 from riskloom.sources.schemas import LOAN_TABLES
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import InputTables
-from tests.builders import account, feed
+from tests.builders import OCTOBER, account, feed
 from tests.settings import settings
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -39,3 +44,24 @@ def test_a_sized_session_differs_only_by_having_more_partitions(spark):
         assert sized_session(spark, 201).conf.getAll == before | {PARTITIONS: "5"}
         assert sized_session(spark, 5_000).conf.getAll == before | {PARTITIONS: "100", INITIAL_PARTITIONS: "100"}
         assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("size", [500, 2_000])
+def test_the_rows_of_a_model_are_put_in_time_order_by_small_tasks(spark, monkeypatch, size):
+    slices = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: slices.append(materialize(rows)) or slices[-1])
+    # Made-up loans, of which those with the highest ids are the earliest.
+    master = spark.range(size).selectExpr(
+        f"'{OCTOBER}' AS run_timestamp",
+        "id AS account_id",
+        "date_sub(date'2024-10-31', int(id)) AS date_of_portfolio",
+        "true AS is_loan",
+        "double(id % 2) AS account_balance",
+        "id % 2 / 4 AS lgd",
+    )
+    with settings(spark, SMALL_TASKS):
+        result = fit_risk_parameter(ModelData(None, master, Training(min_rounds=1, max_rounds=1)), "lgd_model")
+    assert most_rows_of_a_task(*slices) <= 100
+    validated = result.predictions.where("split_name = 'validation'").orderBy("account_id")
+    assert [row.account_id for row in validated.collect()] == list(range(size // 5))
+    assert result.predictions.count() == size and result.metrics["mae"] == pytest.approx(0)
